@@ -24,7 +24,7 @@ _CSV_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _CSV_RECORD = rf"(?=[^\r\n]|\r(?!\n)){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
 _UNCLOSED_FIELD = rf'\A"{_INSIDE_QUOTES}\z'
 _QUOTED_FIELD = rf'\A"({_INSIDE_QUOTES})"'
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 class Unpacked(NamedTuple):
