@@ -1,5 +1,8 @@
 """Building small inputs and comparing results."""
 
+import csv
+import io
+import json
 import math
 from datetime import UTC, datetime
 from pathlib import Path
@@ -8,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from permitscape.jobs import sql
 from permitscape.sources import schemas
 from permitscape.sources.tables import literal_table
 
@@ -60,6 +64,23 @@ def day(number):
     return datetime(2025, 1, number, tzinfo=UTC)
 
 
+def page(*overrides):
+    """The body of a page of permits, from per-record overrides."""
+    return json.dumps([_DEFAULTS["building_permits"] | override for override in overrides])
+
+
+def sale_file_rows(folder):
+    """The good records of a folder's sale files, as Python's own CSV reader sees them."""
+    files = pq.read_table(f"{folder}/sale_files.parquet").to_pylist()
+    rows = []
+    for file_id, body in {file["file_id"]: file["body"] or "" for file in files}.items():
+        lines = io.StringIO(body.removeprefix("\ufeff"), newline="")
+        header, *records = [record for record in csv.reader(lines) if record] or [[]]
+        named = [dict(zip(header, record)) for record in records if len(record) <= len(header)]
+        rows += [(file_id, *(row.get(name) or None for name in schemas.SALES.fields)) for row in named]
+    return rows
+
+
 def raw_arrow(table, overrides):
     """Raw rows from per-row overrides. Ids count up from 1 unless given."""
     records = [
@@ -115,10 +136,19 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
             assert all(_close(a, b, tolerance) for a, b in pairs), f"{ours} != {theirs}"
 
 
-def assert_same_table(actual: pa.Table, expected: pa.Table):
+def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance=1e-9):
     """Both have the same column names, types and rows."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
+    ours, theirs = (zip(*table.to_pydict().values()) for table in (actual, expected))
+    assert_same_rows(ours, theirs, tolerance)
+
+
+def assert_matches_sql(name, result: pa.Table, connection):
+    """A job's result equals that of the SQL statement of the same name."""
+    # Plane coordinates are differences of lengths near 2.4e7 feet, which a double resolves only to
+    # about a nanometre. That shows in the distance between lots a metre apart.
+    tolerance = 1e-8 if name == "nearest_vacant_lot" else 1e-9
+    assert_same_table(result, connection.sql(sql.statement(name)).to_arrow_table(), tolerance)
 
 
 def _sort_key(row):
