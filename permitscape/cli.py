@@ -18,6 +18,7 @@ from permitscape.plans.panel import panel_summary
 from permitscape.runtime.session import build_session
 from permitscape.settings import PrepareSettings, Settings
 from permitscape.sources.layers import Layers
+from permitscape.sources.tables import write_csv
 
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:
@@ -59,14 +60,16 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = catalog()[options.name]
     parameters = inspect.signature(job).parameters
-    extras = {"output": options.output} if "output" in parameters else {}
+    if options.output and "output" not in parameters:
+        raise SystemExit(f"{options.name} saves no layer or report; use --csv to keep its result")
+    extras = {"output": options.output} if options.output else {}
     if "settings" in parameters:
         extras["settings"] = _overridden(parameters["settings"].default, options)
     if unused := _given_settings(options).keys() - _setting_names(extras.get("settings")):
         raise SystemExit(f"{options.name} has no setting {', '.join(sorted(unused))}")
     result = job(spark, options.source, **extras)
-    if options.output and "output" not in parameters:
-        result = Layers.at(spark, options.output).write_report(options.name, result)
+    if options.csv:
+        result = write_csv(result, f"{options.csv}/{options.name}")
     result.show(options.rows, truncate=False)
 
 
@@ -86,7 +89,7 @@ def _overridden(settings, options: argparse.Namespace):
     if isinstance(settings, Settings):
         return Settings(*[_overridden(group, options) for group in vars(settings).values()])
     given = _given_settings(options)
-    return replace(settings, **{name: given[name] for name in _setting_names(settings) & set(given)})
+    return replace(settings, **{name: given[name] for name in given if hasattr(settings, name)})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -95,9 +98,12 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
     group = shared.add_argument_group("settings (see permitscape.settings)")
     group.add_argument("--filed-since", type=date.fromisoformat, metavar="DATE")
-    group.add_argument("--permit-types", type=lambda text: tuple(text.split(",")), metavar="A,B")
-    for name in ("permit-limit", "lot-limit", "station-limit", "sale-limit", "as-of-year"):
+    for name in ("permit-types", "leaking-features"):
+        group.add_argument(f"--{name}", type=lambda text: tuple(text.split(",")), metavar="A,B")
+    for name in ("permit-limit", "lot-limit", "station-limit", "sale-limit"):
         group.add_argument(f"--{name}", type=int, metavar="N")
+    for name in ("as-of-year", "built-after"):
+        group.add_argument(f"--{name}", type=int, metavar="YEAR")
     group.add_argument("--radius-m", type=float, metavar="METRES")
     group.add_argument("--strict", action="store_true", default=None)
     group.add_argument("--test-share", type=float, metavar="SHARE")
@@ -121,7 +127,8 @@ def _parser() -> argparse.ArgumentParser:
 
     job = commands.add_parser("job", parents=[shared], help="run one job and show its result")
     job.add_argument("name", choices=catalog(), metavar="NAME")
-    job.add_argument("--output", help="folder to save the result in")
+    job.add_argument("--output", help="folder for the tables and reports that the job saves")
+    job.add_argument("--csv", metavar="FOLDER", help="also write the result to FOLDER/NAME as CSV")
     job.add_argument("--rows", type=int, default=20, help="rows to show")
     job.set_defaults(action=_job)
     return parser

@@ -15,7 +15,7 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 # everything that has one row per year, month or day.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
-_FOREIGN_TO_NUMBERS = r"[^0-9.eE+\s-]"
+_NUMBER = r"\A\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 _WHOLE = r"\A\s*\d+(?:\.0*)?\s*\z"
 _DATE = r"\A\s*\d{4}-\d\d-\d\d(?:[T ]|\s*\z)"
 
@@ -31,8 +31,7 @@ def read_number(column: str) -> Column:
     text = quoted(column)
     value = f"try_cast({text} AS DOUBLE)"
     return F.expr(
-        f"CASE WHEN {text} NOT RLIKE r'{_FOREIGN_TO_NUMBERS}' AND abs({value}) < double('inf') "
-        f"THEN {value} END"
+        f"CASE WHEN {text} RLIKE r'{_NUMBER}' AND abs({value}) < double('inf') THEN {value} END"
     )
 
 

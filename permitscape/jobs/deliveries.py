@@ -3,26 +3,28 @@
 Every merge is keyed, so applying a delivery again, or resuming after a stop, changes nothing.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitscape.functions.parsing import read_whole
 from permitscape.jobs.inputs import CityData
-from permitscape.jobs.prepare import checked_sales, prepare, save_layers, save_lots, save_sales
-from permitscape.operators.relational import keep_first
-from permitscape.plans.permits import PAGE_ORDER, PERMIT_KEY, clean_permits, filing_year
+from permitscape.jobs.prepare import (
+    Step,
+    checked_sales,
+    prepare,
+    save_layers,
+    save_lots,
+    save_sales,
+)
+from permitscape.plans import merges
+from permitscape.plans.permits import PERMIT_KEY, filing_year
 from permitscape.runtime.concurrency import concurrently
 from permitscape.settings import PrepareSettings
 from permitscape.sources.deliveries import unpack_permit_pages, unpack_sale_files
 from permitscape.sources.keyed_table import KeyedTable
 from permitscape.sources.layers import Layers
-from permitscape.sources.raw import blanks_to_null, read_raw
+from permitscape.sources.raw import read_raw
 from permitscape.sources.schemas import LOT_UPDATES, LOTS, PERMIT_PAGES, SALE_FILES, SALES, RawTable
 
-RELEASE_ORDER = ("released_at", "update_id")
-
 
 def ingest_permit_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Land the records of the permit service's JSON pages and quarantine the broken pages."""
@@ -66,16 +68,13 @@ def refresh_panel(
     layers, deliveries = Layers.at(spark, output), deliveries or source
     if not layers.can_amend("prepare"):
         prepare(source, layers, settings, {"from": source})
-    permits, raw_lots, raw_sales = concurrently(
+    merged_permits, merged_lots, raw_sales = concurrently(
         spark,
         lambda: _merge_permits(lambda: layers.read_processed("permits"), deliveries, layers),
         lambda: _merge_lots(source, deliveries, layers),
         lambda: _merge_sales(source, deliveries, layers),
     )
-    permits = permits.select(
-        F.when(F.col("origin") == "table", F.col("origin_id")).alias("row_id"), *permits.columns[3:]
-    )
-    raw_lots = raw_lots.withColumn("bbl", F.col("bbl").cast("string")).select(*LOTS.types)
+    permits, raw_lots = merges.as_clean_permits(merged_permits), merges.as_raw_lots(merged_lots)
     screen_sales = checked_sales(raw_sales, settings)
     with layers.amending("prepare"):
         return save_layers(
@@ -100,24 +99,18 @@ def _sale_records(deliveries: str, layers: Layers) -> DataFrame:
     return files.records
 
 
-def _merge_permits(initial: Callable[[], DataFrame], deliveries: str, layers: Layers) -> DataFrame:
+def _lot_records(folder: str, table: RawTable, layers: Layers) -> DataFrame:
+    raw = read_raw(layers.spark, folder, table)
+    layers.quarantine(table.name, merges.unidentified_lots(raw))
+    return raw
+
+
+def _merge_permits(initial: Step, deliveries: str, layers: Layers) -> DataFrame:
     """The stored permits, begun from ``initial`` if need be, after taking in the pages."""
     table = KeyedTable(layers.spark, layers.current("permits"), PERMIT_KEY, filing_year())
-
-    def store_initial() -> None:
-        if not table.exists():
-            origin = ["'table' AS origin", "row_id AS origin_id", "0 AS record_no"]
-            table.replace(initial().selectExpr(*origin, "* EXCEPT (row_id)"))
-
-    _, records = concurrently(layers.spark, store_initial, lambda: _page_records(deliveries, layers))
-    table.insert(
-        clean_permits(records, PAGE_ORDER).selectExpr(
-            "'page' AS origin",
-            "page_id AS origin_id",
-            "record_no",
-            f"* EXCEPT ({', '.join(PAGE_ORDER)})",
-        )
-    )
+    if not table.exists():
+        table.replace(merges.table_permits(initial()))
+    table.insert(merges.page_permits(_page_records(deliveries, layers)))
     return table.read()
 
 
@@ -127,19 +120,10 @@ def _merge_lots(source: str, deliveries: str, layers: Layers) -> DataFrame:
     A release touches lots all over the city, so dividing the table would spare no rewriting.
     """
     table = KeyedTable(layers.spark, layers.current("lots"), ["bbl"], F.lit(0))
-    provenance = {**LOT_UPDATES.identifiers, **LOTS.identifiers}
-
-    def identified(folder: str, raw_table: RawTable) -> DataFrame:
-        raw = read_raw(layers.spark, folder, raw_table)
-        layers.quarantine(raw_table.name, raw.where(read_whole("bbl").isNull()))
-        absent = {name: F.lit(None).cast(kind) for name, kind in provenance.items() if name not in raw.columns}
-        rows = blanks_to_null(raw, raw_table).withColumns({"bbl": read_whole("bbl"), **absent})
-        return rows.dropna(subset="bbl").select("bbl", *provenance, *list(LOTS.fields)[1:])
-
     if not table.exists():
-        table.replace(keep_first(identified(source, LOTS), ["bbl"], ["row_id"]))
-    newest = keep_first(identified(deliveries, LOT_UPDATES), ["bbl"], RELEASE_ORDER, descending=True)
-    table.upsert(newest, RELEASE_ORDER, descending=True)
+        table.replace(merges.listed_lots(_lot_records(source, LOTS, layers)))
+    updates = merges.newest_lot_updates(_lot_records(deliveries, LOT_UPDATES, layers))
+    table.upsert(updates, merges.RELEASE_ORDER, descending=True)
     return table.read()
 
 

@@ -43,7 +43,7 @@ def explore_reports(spark: SparkSession, source: str, output: str | None = None)
 
 def explore(saved: Layers, output: Layers) -> DataFrame:
     """Run the stage on the ``saved`` layers, which it leaves unchanged."""
-    inputs = {"from": saved.finished_run("prepare")}
+    inputs = saved.inputs_from("prepare")
     tables = {name: saved.read_processed(name) for name in ("permits", "lots", "sales")}
     tables["panel"] = saved.read_panel()
 

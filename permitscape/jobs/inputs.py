@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from permitscape.operators.cleaning import cap
 from permitscape.plans import lots, panel, permits, sales, transit
 from permitscape.runtime.concurrency import concurrently
 from permitscape.runtime.scratch import materialize
@@ -34,20 +35,28 @@ class CityData:
 
     def uncapped_lots(self) -> DataFrame:
         """The clean lots before capping: a single scan, for work that uses no capped measure."""
-        return lots.uncapped_lots(lots.type_lots(self.raw(LOTS)), self.settings.as_of_year)
+        return lots.uncapped_lots(lots.type_lots(self.raw(LOTS)), self.settings)
 
     def lots(self) -> DataFrame:
         """The clean lots."""
-        return lots.clean_lots(self.raw(LOTS), self.settings.as_of_year)
+        return lots.clean_lots(self.raw(LOTS), self.settings)
 
     def stations(self) -> DataFrame:
         """The clean stations."""
         return transit.screen_stations(self.raw(STATIONS)).passed()
 
     def located_lots(self, capped: bool = True) -> DataFrame:
-        """The clean lots with their station distance and walking-distance flag."""
-        rows = self.lots() if capped else self.uncapped_lots()
-        return transit.locate_lots(rows, self.stations(), self.settings.radius_m)
+        """The clean lots with their station distance and walking-distance flag.
+
+        Work that uses no capped measure can spare the search for the caps.
+        """
+        uncapped = lots.uncapped_lots(materialize(lots.type_lots(self.raw(LOTS))), self.settings)
+        located, thresholds = concurrently(
+            self.spark,
+            lambda: transit.locate_lots(uncapped, self.stations(), self.settings.radius_m),
+            lambda: lots.cap_thresholds(uncapped) if capped else {},
+        )
+        return cap(located, thresholds)
 
     def sale_prices(self, *other_fields: str) -> DataFrame:
         """The clean sales, with only the fields that prices need and any others named."""
@@ -65,7 +74,7 @@ class CityData:
                 self.spark,
                 self.labels,
                 lambda: materialize(panel.district_profile(self.located_lots())),
-                self.borough_prices,
+                lambda: materialize(self.borough_prices()),
             )
         )
 

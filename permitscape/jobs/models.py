@@ -1,14 +1,18 @@
 """Predicting high development: features, splits, single models and the whole model stage."""
 
+from functools import partial
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from permitscape.jobs.inputs import CityData
 from permitscape.jobs.prepare import prepared_layers
 from permitscape.ml import splits
-from permitscape.ml.classifiers import fit_boosted, fit_forest, fit_logistic
+from permitscape.ml.classifiers import CLASSIFIERS, fit_boosted, fit_forest, fit_logistic
 from permitscape.ml.metrics import confusion_matrix
 from permitscape.plans import experiments, forecasts, lot_models
-from permitscape.plans.model_inputs import ModelInput
+from permitscape.plans.model_inputs import FEATURE_SETS, ModelInput
 from permitscape.plans.panel import PANEL_KEY
 from permitscape.plans.permits import LABEL
 from permitscape.runtime.concurrency import concurrently
@@ -18,59 +22,73 @@ from permitscape.sources.layers import Layers
 DEFAULTS = ModelSettings()
 
 
-def prepare_features(spark: SparkSession, source: str) -> DataFrame:
+def prepare_features(
+    spark: SparkSession, source: str, settings: ModelSettings = DEFAULTS
+) -> DataFrame:
     """Every feature value that the models see, one per row, marked if it is free of leakage."""
-    return _model_input(spark, source).listing()
+    return _model_input(spark, source, settings).listing()
 
 
-def stratified_split(spark: SparkSession, source: str, settings: ModelSettings = DEFAULTS) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, source: str, settings: ModelSettings = DEFAULTS
+) -> DataFrame:
     """Each district-year's subset, fold and training weight, as all the models use them."""
     labels = CityData(spark, source).labels().select(*PANEL_KEY, LABEL)
     return splits.stratified_split(labels, PANEL_KEY, LABEL, settings)
 
 
-def logistic_scores(spark: SparkSession, source: str, settings: ModelSettings = DEFAULTS) -> DataFrame:
+def logistic_scores(
+    spark: SparkSession, source: str, settings: ModelSettings = DEFAULTS
+) -> DataFrame:
     """Every district-year scored by the balanced logistic model of the training rows."""
-    return experiments.district_scores(_split(spark, source, settings), fit_logistic, settings)
+    return experiments.district_scores(_model_input(spark, source, settings).split(), fit_logistic)
 
 
-def forest_scores(spark: SparkSession, source: str, settings: ModelSettings = DEFAULTS) -> DataFrame:
+def forest_scores(
+    spark: SparkSession, source: str, settings: ModelSettings = DEFAULTS
+) -> DataFrame:
     """Every district-year scored by the balanced random forest of the training rows."""
-    return experiments.district_scores(_split(spark, source, settings), fit_forest, settings)
+    return experiments.district_scores(_model_input(spark, source, settings).split(), fit_forest)
 
 
-def boosted_scores(spark: SparkSession, source: str, settings: ModelSettings = DEFAULTS) -> DataFrame:
+def boosted_scores(
+    spark: SparkSession, source: str, settings: ModelSettings = DEFAULTS
+) -> DataFrame:
     """Every district-year scored by the gradient-boosted trees of the training rows."""
-    return experiments.district_scores(_split(spark, source, settings), fit_boosted, settings)
+    return experiments.district_scores(_model_input(spark, source, settings).split(), fit_boosted)
 
 
-def logistic_coefficients(spark: SparkSession, source: str) -> DataFrame:
+def logistic_coefficients(
+    spark: SparkSession, source: str, settings: ModelSettings = DEFAULTS
+) -> DataFrame:
     """How each leakage-free feature moves the odds of high development."""
-    return experiments.logistic_coefficients(_model_input(spark, source).stored())
+    return experiments.logistic_coefficients(_model_input(spark, source, settings).stored())
 
 
 def feature_importance(
     spark: SparkSession, source: str, output: str | None = None, settings: ModelSettings = DEFAULTS
 ) -> DataFrame:
     """Write and return the leakage-free features ranked by their importance in a forest."""
-    return _save_importance(_model_input(spark, source).stored(), Layers.at(spark, output), settings)
+    stored = _model_input(spark, source, settings).stored()
+    return _save_importance(stored, Layers.at(spark, output))
 
 
 def holdout_experiment(
     spark: SparkSession, source: str, output: str | None = None, settings: ModelSettings = DEFAULTS
 ) -> DataFrame:
-    """Score three models on two feature sets against one hold-out, and write confusion matrices."""
-    trials = experiments.run_trials(_split(spark, source, settings), [experiments.HOLDOUT], settings)
-    _save_confusion_matrices(trials, Layers.at(spark, output))
-    return experiments.holdout_results(trials)
+    """Score three models on two feature sets against one hold-out; write confusion matrices."""
+    split = _model_input(spark, source, settings).split()
+    results = experiments.holdout_results(experiments.run_trials(split, [experiments.HOLDOUT]))
+    _save_confusion_matrices(results, Layers.at(spark, output))
+    return results
 
 
 def cross_validate_models(
     spark: SparkSession, source: str, settings: ModelSettings = DEFAULTS
 ) -> DataFrame:
     """The area under the ROC curve of each model and feature set on each stratified fold."""
-    trials = experiments.run_trials(_split(spark, source, settings), range(settings.folds), settings)
-    return experiments.fold_results(trials)
+    split = _model_input(spark, source, settings).split()
+    return experiments.fold_results(experiments.run_trials(split, range(settings.folds)))
 
 
 def model_comparison(
@@ -85,16 +103,14 @@ def model_comparison(
 
 def compare_models(saved: Layers, output: Layers, settings: ModelSettings) -> DataFrame:
     """Run the model stage on the ``saved`` panel."""
-    inputs = {"from": saved.finished_run("prepare"), "settings": repr(settings)}
-    split = ModelInput.of(saved.read_panel()).split(settings)
-    folds = [experiments.HOLDOUT, *range(settings.folds)]
-    with output.running("model", inputs):
+    with output.running("model", saved.inputs_from("prepare", settings)):
+        split = ModelInput.of(saved.read_panel(), settings).split()
         trials, _ = concurrently(
             saved.spark,
-            lambda: experiments.run_trials(split, folds, settings),
-            lambda: _save_importance(split, output, settings),
+            lambda: experiments.run_trials(split, [experiments.HOLDOUT, *range(settings.folds)]),
+            lambda: _save_importance(split, output),
         )
-        _save_confusion_matrices(trials, output)
+        _save_confusion_matrices(experiments.holdout_results(trials), output)
         return output.write_report("model_comparison", experiments.comparison(trials))
 
 
@@ -105,7 +121,12 @@ def persistence_baseline(spark: SparkSession, source: str) -> DataFrame:
 
 def next_year_forecast(spark: SparkSession, source: str) -> DataFrame:
     """Each district's chance of being in the top quartile in the year after its latest record."""
-    return forecasts.next_year_forecast(_model_input(spark, source))
+    return forecasts.next_year_forecast(_model_input(spark, source, DEFAULTS))
+
+
+def forecast_backtest(spark: SparkSession, source: str) -> DataFrame:
+    """How the forecast would have done in each of the last three years, against the baseline."""
+    return forecasts.forecast_backtest(_model_input(spark, source, DEFAULTS))
 
 
 def lot_signal_auc(spark: SparkSession, source: str) -> DataFrame:
@@ -120,23 +141,27 @@ def lot_development_model(
     return lot_models.development_scores(_lot_outcomes(spark, source), settings)
 
 
-def _model_input(spark: SparkSession, source: str) -> ModelInput:
-    return ModelInput.of(CityData(spark, source).panel())
-
-
-def _split(spark: SparkSession, source: str, settings: ModelSettings) -> ModelInput:
-    return _model_input(spark, source).split(settings)
+def _model_input(spark: SparkSession, source: str, settings: ModelSettings) -> ModelInput:
+    return ModelInput.of(CityData(spark, source).panel(), settings)
 
 
 def _lot_outcomes(spark: SparkSession, source: str) -> DataFrame:
     data = CityData(spark, source)
-    return lot_models.lot_outcomes(data.located_lots(), data.permits())
+    located, built_on = concurrently(
+        spark, data.located_lots, lambda: lot_models.sites_built_on(data.permits())
+    )
+    return lot_models.lot_outcomes(located, built_on)
+
 
+def _save_importance(stored: ModelInput, layers: Layers) -> DataFrame:
+    return layers.write_report("feature_importance", experiments.feature_importance(stored))
 
-def _save_importance(stored: ModelInput, layers: Layers, settings: ModelSettings) -> DataFrame:
-    return layers.write_report("feature_importance", experiments.feature_importance(stored, settings))
 
+def _save_confusion_matrices(results: DataFrame, layers: Layers) -> None:
+    def save(feature_set: str, model: str) -> None:
+        counts = results.where((F.col("feature_set") == feature_set) & (F.col("model") == model))
+        name = f"{feature_set} {model}".lower().replace(" ", "_")
+        layers.write_report(f"confusion_matrices/{name}", confusion_matrix(counts))
 
-def _save_confusion_matrices(trials: DataFrame, layers: Layers) -> None:
-    matrices = confusion_matrix(experiments.holdout_results(trials), experiments.CANDIDATE)
-    layers.write_report("confusion_matrices", matrices)
+    candidates = product(FEATURE_SETS, CLASSIFIERS)
+    concurrently(layers.spark, *[partial(save, *candidate) for candidate in candidates])

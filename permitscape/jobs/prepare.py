@@ -107,7 +107,7 @@ def prepared_layers(spark: SparkSession, source: str) -> Layers:
 
 
 def prepare(source: str, layers: Layers, settings: PrepareSettings, inputs: dict) -> DataFrame:
-    """Run the stage and return the saved panel. Bad columns or strict boroughs stop it unwritten."""
+    """Run the stage and return the saved panel. Input is validated before anything is written."""
     raw_permits, raw_lots, raw_stations, raw_sales = concurrently(
         layers.spark, *[partial(read_raw, layers.spark, source, table) for table in SOURCE_TABLES]
     )
@@ -140,20 +140,21 @@ def save_layers(
     saved_stations: Step,
     saved_sales: Step,
 ) -> DataFrame:
-    """Take the steps that save the clean tables, side by side, and save all that follows from them."""
+    """Take the steps that save the clean tables, side by side, then save all that follows."""
 
     def labels() -> DataFrame:
         return panel.district_labels(_save_permit_years(saved_permits(), layers))
 
     def profile() -> DataFrame:
-        clean_lots, stations = concurrently(layers.spark, saved_lots, saved_stations)
-        located = transit.locate_lots(clean_lots, stations, settings.radius_m)
+        lot_rows, stations = concurrently(layers.spark, saved_lots, saved_stations)
+        located = transit.locate_lots(lot_rows, stations, settings.radius_m)
         return materialize(panel.district_profile(located))
 
     def prices() -> DataFrame:
-        return sales.borough_prices(_save_sale_years(saved_sales(), layers))
+        return materialize(sales.borough_prices(_save_sale_years(saved_sales(), layers)))
 
-    return _save_panel(panel.join_panel(*concurrently(layers.spark, labels, profile, prices)), layers)
+    joined = panel.join_panel(*concurrently(layers.spark, labels, profile, prices))
+    return _save_panel(joined, layers)
 
 
 def save_permits(raw: DataFrame, layers: Layers) -> DataFrame:
@@ -166,23 +167,22 @@ def save_permits(raw: DataFrame, layers: Layers) -> DataFrame:
         lambda: layers.write_processed("permits", permits.clean_permits(raw)),
         tallies.first,
     )
-    kept = saved.count()
-    log.info("permits: %d lack a filing date, %d an issuance date", records - filed, records - issued)
+    log.info("permits: null dates: %d filing, %d issuance", records - filed, records - issued)
     _log_rule("permits", "borough", records, placed)
-    _log_rule("permits", "duplicates", placed, kept)
+    _log_rule("permits", "duplicates", placed, saved.count())
     return saved
 
 
 def save_lots(raw: DataFrame, layers: Layers, settings: PrepareSettings) -> DataFrame:
     """Clean raw lots into the processed layer."""
     typed = materialize(lots.type_lots(raw))
-    uncapped = lots.uncapped_lots(typed, settings.as_of_year)
+    uncapped = lots.uncapped_lots(typed, settings)
     thresholds = lots.cap_thresholds(uncapped)
     saved, capped, *_ = concurrently(
         layers.spark,
         lambda: layers.write_processed("lots", cap(uncapped, thresholds)),
         lots.cap_report(uncapped, thresholds).collect,
-        lambda: _log_audit("lots", lots.screen_lots(typed)),
+        lambda: _log_audit("lots", lots.screen_lots(typed, settings)),
         lambda: _log_flags("lots", uncapped, ["is_vacant"]),
     )
     for row in capped:
@@ -240,4 +240,5 @@ def _log_audit(table: str, screen: Screen) -> None:
 
 def _log_flags(table: str, rows: DataFrame, flags: Sequence[str]) -> None:
     for flag, n_rows, n_flagged, share in flag_shares(rows, flags).collect():
-        log.info("%s: %s on %d of %d rows (%.1f%%)", table, flag, n_flagged, n_rows, 100 * (share or 0))
+        percent = 100 * (share or 0)
+        log.info("%s: %s on %d of %d rows (%.1f%%)", table, flag, n_flagged, n_rows, percent)

@@ -23,7 +23,7 @@ def validate_raw_fields(spark: SparkSession, source: str) -> DataFrame:
 
 
 def unmapped_boroughs(spark: SparkSession, source: str) -> DataFrame:
-    """Raw borough values that name none of the five, and would split groups or stop a strict run."""
+    """Raw values that name no borough, and so would split groups or stop a strict run."""
     readers = [(PERMITS, known_borough), (LOTS, known_borough), (SALES, decoded_borough)]
     return quality.per_table(
         {
@@ -39,7 +39,7 @@ def cleaning_audit(spark: SparkSession, source: str) -> DataFrame:
     return quality.per_table(
         {
             PERMITS.name: permits.permit_audit(data.raw(PERMITS)),
-            LOTS.name: lots.screen_lots(lots.type_lots(data.raw(LOTS))).audit(),
+            LOTS.name: lots.screen_lots(lots.type_lots(data.raw(LOTS)), data.settings).audit(),
             STATIONS.name: transit.screen_stations(data.raw(STATIONS)).audit(),
             SALES.name: sales.screen_sales(data.raw(SALES.only(*sales.PRICE_FIELDS))).audit(),
         }
@@ -58,7 +58,10 @@ def lot_cap_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def clean_table_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Shape, column types and null counts of the four clean tables. Capping changes none of them."""
+    """Shape, column types and null counts of the four clean tables.
+
+    Capping changes none of these, so the lots are profiled without it.
+    """
     data = CityData(spark, source)
     tables = {
         "clean_permits": data.permits(),
@@ -69,6 +72,11 @@ def clean_table_profile(spark: SparkSession, source: str) -> DataFrame:
     return quality.per_table({name: column_profile(table) for name, table in tables.items()})
 
 
+def panel_column_types(spark: SparkSession, source: str) -> DataFrame:
+    """The panel's rows, and how many of its columns and null cells are of each type."""
+    return quality.type_summary(CityData(spark, source).panel())
+
+
 def panel_null_report(spark: SparkSession, source: str) -> DataFrame:
     """Nulls per panel column before and after imputation, worst first, to expose broken joins."""
     return quality.panel_null_report(CityData(spark, source).joined_panel())

@@ -13,7 +13,8 @@ SELECT
     x.column_name AS column_a,
     y.column_name AS column_b,
     regr_count(x.value, y.value)::BIGINT AS n_pairs,
-    CASE WHEN count(DISTINCT x.value + 0 * y.value) > 1 AND count(DISTINCT y.value + 0 * x.value) > 1
+    CASE WHEN count(DISTINCT x.value + 0 * y.value) > 1
+        AND count(DISTINCT y.value + 0 * x.value) > 1
         THEN corr(x.value, y.value) END AS correlation
 FROM listed AS x
 JOIN listed AS y ON x.id = y.id AND x.place > y.place

@@ -5,7 +5,8 @@ SELECT DISTINCT ON (id)
 FROM (
     SELECT
         *,
-        try_cast(regexp_extract(bbl, '^[[:space:]]*([0-9]+)(\.0*)?[[:space:]]*$', 1) AS BIGINT) AS id
+        try_cast(regexp_extract(bbl, '^[[:space:]]*([0-9]+)(\.0*)?[[:space:]]*$', 1) AS BIGINT)
+            AS id
     FROM (FROM tax_lots UNION ALL BY NAME FROM lot_updates)
 )
 WHERE id IS NOT NULL

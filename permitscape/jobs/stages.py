@@ -64,10 +64,10 @@ def _inputs(stage: str, source: str, layers: Layers, settings: Settings) -> dict
     if stage == "collect":
         return collect_inputs(layers.spark, source, settings.extract)
     if stage == "prepare":
-        return {"from": layers.finished_run("collect"), "settings": repr(settings.prepare)}
+        return layers.inputs_from("collect", settings.prepare)
     if stage == "explore":
-        return {"from": layers.finished_run("prepare")}
-    return {"from": layers.finished_run("prepare"), "settings": repr(settings.model)}
+        return layers.inputs_from("prepare")
+    return layers.inputs_from("prepare", settings.model)
 
 
 def _run(stage: str, source: str, layers: Layers, settings: Settings, inputs: dict) -> None:

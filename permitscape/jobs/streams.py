@@ -18,12 +18,16 @@ def stream_clean_permits(spark: SparkSession, source: str, output: str | None =
     return backfill(feeds.CleanPermitsFeed(Layers.at(spark, output)), source)
 
 
-def stream_monthly_permits(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_monthly_permits(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Keep permit counts per month and type current, without counting re-sent records."""
     return backfill(feeds.MonthlyPermitsFeed(Layers.at(spark, output)), source)
 
 
-def stream_district_counts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_district_counts(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Keep district-year counts of the permits in the service's pages as those land."""
     return backfill(feeds.DistrictCountsFeed(Layers.at(spark, output)), source)
 
@@ -36,5 +40,4 @@ def stream_lot_proximity(
 ) -> DataFrame:
     """Give each lot update its station distance as it arrives."""
     stations = CityData(spark, source).stations()
-    feed = feeds.LotProximityFeed(Layers.at(spark, output), stations, settings.radius_m)
-    return backfill(feed, source)
+    return backfill(feeds.LotProximityFeed(Layers.at(spark, output), stations, settings), source)

@@ -26,9 +26,10 @@ def standard_scores(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
         for name in map(quoted, columns)
     ]
     statistics = df.dropna(subset=list(columns)).selectExpr(*summaries).first()
-    return {
-        name: F.expr(f"({quoted(name)} - {double(mean)}) / {double(std)}" if varies and std else "0D")
+    return dict.fromkeys(columns, F.lit(0.0)) | {
+        name: F.expr(f"({quoted(name)} - {double(mean)}) / {double(std)}")
         for name, (mean, std, varies) in zip(columns, statistics)
+        if varies and std
     }
 
 

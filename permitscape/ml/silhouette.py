@@ -79,7 +79,9 @@ def estimate_silhouettes(
     return scores.groupBy("grouping").agg(F.avg("silhouette").alias("silhouette"))
 
 
-def _distance_sums(scored: DataFrame, n_scored: int, members: DataFrame, n_members: int) -> DataFrame:
+def _distance_sums(
+    scored: DataFrame, n_scored: int, members: DataFrame, n_members: int
+) -> DataFrame:
     """Per scored point, grouping, group and block of members: their count and summed distance."""
     blocks = {
         "scored_block": max(math.ceil(n_scored / _SCORED_PER_BLOCK), 1),

@@ -89,7 +89,9 @@ def fill_gaps(df: DataFrame, fill_values: Mapping[str, float | None]) -> DataFra
     return gaps_as_null.fillna(known) if known else gaps_as_null
 
 
-def impute_medians(df: DataFrame, columns: Sequence[str], default: float | None = None) -> DataFrame:
+def impute_medians(
+    df: DataFrame, columns: Sequence[str], default: float | None = None
+) -> DataFrame:
     """Fill each column's gaps with its median, or with ``default`` if it has no value at all."""
     medians = finite_medians(df, columns)
     return fill_gaps(df, {name: default if mid is None else mid for name, mid in medians.items()})

@@ -86,7 +86,7 @@ def column_quantiles(
 def _clamped(column: str, slot: int) -> str:
     value = f"double({quoted(column)})"
     low, high = f"_brackets[{slot}].low", f"_brackets[{slot}].high"
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return f"if({value} < {low}, {low}, if({value} > {high}, {high}, {value}))"
 
 
 def _find_brackets(

@@ -1,8 +1,7 @@
 """Exact nearest-neighbor and radius joins between points of a plane, as equi-joins on grid cells.
 
-Points and targets carry non-null coordinates ``x`` and ``y``. The nearest-neighbor joins rest on
-one bound: if some target is within ``reach`` of every point of a cell, then no target farther than
-``reach`` from the cell can be the nearest to a point in it.
+Points and targets carry non-null coordinates ``x`` and ``y``. Each cell is given the few targets
+that can be the nearest to some point in it, and a point is measured only against those.
 """
 
 from typing import NamedTuple
@@ -27,7 +26,7 @@ MAX_CELL_CANDIDATES = 128
 _BITS_PER_LEVEL = 3
 _DEEPEST_LEVEL = 17
 
-_SQUARED_DISTANCE = "(t.tx - x) * (t.tx - x) + (t.ty - y) * (t.ty - y)"
+_SQUARED_DISTANCE = "pow(t.tx - x, 2) + pow(t.ty - y, 2)"
 
 
 class Area(NamedTuple):
@@ -94,7 +93,7 @@ def nearest_neighbor(
         placed = points.withColumns(_nested_cell(extent, level))
         narrowed = materialize(_narrow_candidates(placed, candidates))
         divisible = narrowed.where(F.col("_divisible") & F.lit(level < _DEEPEST_LEVEL))
-        crowded = materialize(divisible.groupBy(cell).count().where(F.col("count") > max_candidates))
+        crowded = materialize(divisible.groupBy(cell).count().where(f"count > {max_candidates}"))
         settled = (
             narrowed.join(crowded, cell, "anti")
             .groupBy(cell)
@@ -120,7 +119,7 @@ def nearest_neighbor(
 def within_radius(points: DataFrame, centres: DataFrame, radius: float) -> DataFrame:
     """Every point with each centre at most ``radius`` away, and their ``distance``.
 
-    A centre is listed under the cells that its circle can touch, so a point meets only those nearby.
+    A centre is listed under the cells that its circle can touch, so points meet only near ones.
     """
     side, reach = double(radius / 2 or 1.0), double(radius)
 
@@ -157,19 +156,17 @@ def _grid_cell(area: Area) -> Column:
 
 
 def _candidate_grid(sites: np.ndarray, area: Area) -> pa.Table | None:
-    """The sites that can be nearest within each grid cell, or ``None`` if they are too many."""
-
-    def squared_gaps(low: float, high: float, positions: np.ndarray):
-        edges = np.linspace(low, high, _GRID_SIDE + 1)[:, None]
-        before, beyond = edges[:-1] - positions, positions - edges[1:]
-        return np.maximum(before, beyond).clip(min=0) ** 2, np.minimum(before, beyond) ** 2
-
-    near_x, far_x = squared_gaps(area.left, area.right, sites[:, 0])
-    near_y, far_y = squared_gaps(area.bottom, area.top, sites[:, 1])
-    strips = [
-        near + near_y <= (far + far_y).min(axis=1, keepdims=True) * (1 + 1e-9)
-        for near, far in zip(near_x, far_x)
-    ]
+    """The sites that can be nearest within each grid cell, or ``None`` if they are too many.
+
+    A site is ruled out if the one nearest to the cell's centre beats it in every corner.
+    """
+    size = np.array([area.right - area.left, area.top - area.bottom]) / _GRID_SIDE
+    steps = np.indices((_GRID_SIDE, _GRID_SIDE)).transpose(1, 2, 0)
+    strips = []
+    for centres in (area.left, area.bottom) + (steps + 0.5) * size:
+        squared = sum(np.square(centres[:, [axis]] - sites[:, axis]) for axis in (0, 1))
+        corner_gain = np.abs(sites[squared.argmin(axis=1), None] - sites) @ size
+        strips.append(squared <= (squared.min(axis=1, keepdims=True) + corner_gain) * (1 + 1e-9))
     possible = np.vstack([*strips, np.ones(len(sites), dtype=bool)])
     if possible.sum() > MAX_GRID_CANDIDATES:
         return None
@@ -192,7 +189,11 @@ def _nested_cell(extent: Area, level: int) -> dict[str, Column]:
 
 
 def _narrow_candidates(placed: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Hand each cell's candidates down to those of its occupied parts where they can still win."""
+    """Hand each cell's candidates down to those of its occupied parts where they can still win.
+
+    If some target is within a certain reach of every point of a part, none that is farther than
+    that from the part can be the nearest.
+    """
     parents = candidates.withColumnsRenamed({"_east": "_parent_east", "_north": "_parent_north"})
 
     def with_inherited_candidates(cells: DataFrame) -> DataFrame:
@@ -207,7 +208,7 @@ def _narrow_candidates(placed: DataFrame, candidates: DataFrame) -> DataFrame:
     )
     nearest = _squares("greatest(x0 - tx, tx - x1, 0D)", "greatest(y0 - ty, ty - y1, 0D)")
     farthest = _squares("greatest(tx - x0, x1 - tx)", "greatest(ty - y0, y1 - ty)")
-    # The reach spans one target from each half of the ids, so it holds when one is the point itself.
+    # The reach spans a target from each half of the ids, so it holds if one is the point itself.
     halves = [
         f"min(if(pmod(xxhash64(target_id), 2) = {half}, {farthest}, double('inf')))"
         for half in (0, 1)

@@ -1,4 +1,6 @@
-"""Looking a year ahead: a naive baseline and a fitted forecast of the development label."""
+"""Looking a year ahead: a naive baseline, a fitted forecast, and a backtest of both."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,10 +8,14 @@ from pyspark.sql import functions as F
 from permitscape.ml.classifiers import TrainingSet, fit_and_score, fit_logistic
 from permitscape.ml.features import lay_out
 from permitscape.ml.metrics import scorecard
+from permitscape.operators.relational import union_all
 from permitscape.operators.series import timeline
 from permitscape.plans.model_inputs import ALL_FEATURES, ModelInput
 from permitscape.plans.panel import DISTRICT, PANEL_KEY
 from permitscape.plans.permits import LABEL
+from permitscape.runtime.concurrency import concurrently
+
+_HAS_NEXT_YEAR = "next_recorded_year = forecast_year"
 
 
 def persistence_baseline(labels: DataFrame) -> DataFrame:
@@ -24,22 +30,58 @@ def persistence_baseline(labels: DataFrame) -> DataFrame:
 def next_year_forecast(model_input: ModelInput) -> DataFrame:
     """Each district's chance of high development in the year after its latest record.
 
-    The model learns from every row that is followed by a row for the very next year. It is null
-    throughout unless those examples hold both labels.
+    The model learns from every row that is followed by a row for the very next year. The chance is
+    null throughout unless those examples hold both labels.
     """
-    years = timeline(DISTRICT, "permit_year")
-    with_future = model_input.vectors(ALL_FEATURES).select(
-        *PANEL_KEY,
-        "features",
-        F.lead(LABEL).over(years).alias("label"),
-        F.lead("permit_year").over(years).alias("next_year"),
-    )
-    rows = lay_out(with_future, PANEL_KEY, model_input.n_rows)
-    examples = TrainingSet.of(rows.where("next_year = permit_year + 1"))
-    scored = fit_and_score(fit_logistic, examples, rows.where("next_year IS NULL"))
+    rows = _with_next_label(model_input)
+    examples = TrainingSet.of(rows.where(_HAS_NEXT_YEAR))
+    scored = fit_and_score(fit_logistic, examples, rows.where("next_recorded_year IS NULL"))
     is_fitted = F.lit(examples.has_both_classes)
     return scored.select(
         *DISTRICT,
-        F.expr("permit_year + 1 AS forecast_year"),
+        "forecast_year",
         *[F.when(is_fitted, F.col(name)).alias(name) for name in ("probability", "prediction")],
     )
+
+
+def forecast_backtest(model_input: ModelInput, years: int = 3) -> DataFrame:
+    """Scorecards of the forecast and of persistence, on the same districts, for the last years.
+
+    Each year is forecast by a model that has seen only the labels of earlier years. The features
+    are the panel's, whose lot profile and filled gaps do draw on later records.
+    """
+    examples = _with_next_label(model_input).where(_HAS_NEXT_YEAR)
+    tested = sorted(examples.agg(F.collect_set("forecast_year")).first()[0])[-years:]
+
+    def forecast(year: int) -> DataFrame:
+        known = TrainingSet.of(examples.where(F.col("forecast_year") < year))
+        scored = fit_and_score(fit_logistic, known, examples.where(F.col("forecast_year") == year))
+        return scored.dropna(subset="probability").selectExpr(
+            "forecast_year", "'forecast' AS method", "label", "prediction", "probability AS score"
+        )
+
+    persistence = examples.where(F.col("forecast_year").isin(tested)).selectExpr(
+        "forecast_year",
+        "'persistence' AS method",
+        "label",
+        f"{LABEL} AS prediction",
+        "total_permits AS score",
+    )
+    forecasts = concurrently(examples.sparkSession, *[partial(forecast, year) for year in tested])
+    guesses = union_all([persistence, *forecasts])
+    return scorecard(guesses, ["forecast_year", "method"], "label", "score")
+
+
+def _with_next_label(model_input: ModelInput) -> DataFrame:
+    """Each row's own features, with the district's next recorded year and that year's ``label``."""
+    years = timeline(DISTRICT, "permit_year")
+    rows = model_input.vectors(ALL_FEATURES).select(
+        *PANEL_KEY,
+        LABEL,
+        "total_permits",
+        "features",
+        F.expr("permit_year + 1 AS forecast_year"),
+        F.lead("permit_year").over(years).alias("next_recorded_year"),
+        F.lead(LABEL).over(years).alias("label"),
+    )
+    return lay_out(rows, PANEL_KEY, model_input.n_rows)

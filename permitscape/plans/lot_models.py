@@ -9,18 +9,23 @@ from permitscape.ml.features import lay_out
 from permitscape.ml.metrics import roc_auc
 from permitscape.ml.splits import stratified_split
 from permitscape.operators.cleaning import impute_medians
-from permitscape.operators.relational import long_values, lookup_join, with_blank_row
+from permitscape.operators.relational import long_values, with_blank_row
 from permitscape.plans.panel import LOT_MEASURES
 from permitscape.plans.transit import SITE
 from permitscape.runtime.scratch import materialize
 from permitscape.settings import ModelSettings
 
 
-def lot_outcomes(located_lots: DataFrame, permits: DataFrame) -> DataFrame:
-    """Each lot row's measures and ``developed``: 1 if it ever had a new-building permit. Stored."""
-    built_on = permits.where("is_new_building = 1").select(*SITE).dropna().distinct()
+def sites_built_on(permits: DataFrame) -> DataFrame:
+    """The distinct sites that ever had a new-building permit, stored for joining."""
+    return materialize(permits.where("is_new_building = 1").select(*SITE).dropna().distinct())
+
+
+def lot_outcomes(located_lots: DataFrame, built_on: DataFrame) -> DataFrame:
+    """Each lot row's measures and ``developed``, which is 1 if its site was built on. Stored."""
+    marked = built_on.withColumn("developed", F.lit(1))
     return materialize(
-        lookup_join(located_lots, built_on.withColumn("developed", F.lit(1)), SITE).selectExpr(
+        located_lots.join(marked, list(SITE), "left").selectExpr(
             "row_id",
             "bbl",
             "coalesce(developed, 0) AS developed",

@@ -14,12 +14,10 @@ from permitscape.operators.quantiles import column_quantiles
 from permitscape.operators.ranking import report_rank
 from permitscape.operators.relational import long_values, with_blank_row
 from permitscape.runtime.scratch import materialize
+from permitscape.settings import PrepareSettings
 from permitscape.sources.raw import read_fields
 from permitscape.sources.schemas import LOTS
 
-# Years of construction up to this one are placeholders.
-LAST_PLACEHOLDER_YEAR = 1800
-
 # The long-tailed measures, and the quantile at which each is capped.
 CAPPED_MEASURES = ("assesstot", "value_per_sqft", "bldgarea", "far_proxy")
 CAP_SHARE = 0.99
@@ -36,12 +34,12 @@ def type_lots(raw: DataFrame) -> DataFrame:
     )
 
 
-def screen_lots(typed: DataFrame) -> Screen:
+def screen_lots(typed: DataFrame, settings: PrepareSettings) -> Screen:
     """The rules that a usable lot passes."""
     return Screen(
         typed,
         {
-            "year_built": F.col("yearbuilt") > LAST_PLACEHOLDER_YEAR,
+            "year_built": F.col("yearbuilt") > settings.built_after,
             "lot_area": F.col("lotarea") > 0,
             "required": F.isnotnull("latitude") & F.isnotnull("longitude") & F.isnotnull("bbl"),
             "bounding_box": F.col("latitude").between(*city.LATITUDE_RANGE)
@@ -50,17 +48,17 @@ def screen_lots(typed: DataFrame) -> Screen:
     )
 
 
-def uncapped_lots(typed: DataFrame, as_of_year: int) -> DataFrame:
+def uncapped_lots(typed: DataFrame, settings: PrepareSettings) -> DataFrame:
     """The usable lots with their land-use label, age and ratios, outliers still in place."""
     code = read_whole("landuse")
     derived = {
         "landuse_desc": land_use_label(code),
         "is_vacant": indicator(code == city.VACANT_LAND),
-        "building_age": at_least(as_of_year - F.col("yearbuilt"), 0),
+        "building_age": at_least(settings.as_of_year - F.col("yearbuilt"), 0),
         "value_per_sqft": ratio("assesstot", "lotarea"),
         "far_proxy": ratio("bldgarea", "lotarea"),
     }
-    return screen_lots(typed).passed().withColumns(derived)
+    return screen_lots(typed, settings).passed().withColumns(derived)
 
 
 def cap_thresholds(uncapped: DataFrame) -> dict[str, float | None]:
@@ -68,9 +66,9 @@ def cap_thresholds(uncapped: DataFrame) -> dict[str, float | None]:
     return column_quantiles(uncapped, CAPPED_MEASURES, CAP_SHARE)
 
 
-def clean_lots(raw: DataFrame, as_of_year: int) -> DataFrame:
+def clean_lots(raw: DataFrame, settings: PrepareSettings) -> DataFrame:
     """The usable lots with derived columns and capped outliers. Text is parsed only once."""
-    uncapped = uncapped_lots(materialize(type_lots(raw)), as_of_year)
+    uncapped = uncapped_lots(materialize(type_lots(raw)), settings)
     return cap(uncapped, cap_thresholds(uncapped))
 
 

@@ -146,7 +146,8 @@ def target_correlations(matrix: DataFrame, per_side: int = 5) -> DataFrame:
         .withColumnRenamed("column_b", "feature")
         .selectExpr("*", "explode(map('lowest', 1, 'highest', -1)) AS (side, direction)")
     )
-    extremes = top_per_group(sides, ["side"], [F.expr("direction * correlation"), "feature"], per_side)
+    most_extreme_first = [F.expr("direction * correlation"), "feature"]
+    extremes = top_per_group(sides, ["side"], most_extreme_first, per_side)
     return extremes.select("side", "row_rank", "feature", "correlation")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitscape.functions.labels import look_up
-from permitscape.functions.numeric import finite
 from permitscape.functions.parsing import READERS, read_text
 from permitscape.operators.cleaning import fill_gaps, finite_medians
 from permitscape.operators.profiling import column_profile
@@ -58,12 +57,23 @@ def unmapped_values(raw: DataFrame, column: str, read: Callable[[str], Column])
     )
 
 
+def type_summary(df: DataFrame) -> DataFrame:
+    """Per data type: the table's rows, its columns of that type and the nulls in them."""
+    return (
+        column_profile(df)
+        .groupBy("data_type", "n_rows")
+        .agg(F.count("*").alias("n_columns"), F.sum("n_nulls").alias("n_nulls"))
+    )
+
+
 def panel_null_report(joined: DataFrame) -> DataFrame:
     """Per panel column: its gaps after the joins, the median that fills them, and what is left."""
     medians = finite_medians(joined, IMPUTED_COLUMNS)
-    gaps = joined.withColumns({name: finite(name) for name, kind in joined.dtypes if kind == "double"})
-    before = column_profile(gaps).selectExpr("column_name", "n_nulls AS nulls_before")
-    after = column_profile(fill_gaps(joined, medians)).selectExpr("column_name", "n_nulls AS nulls_after")
+    gaps = fill_gaps(joined, {name: None for name, kind in joined.dtypes if kind == "double"})
+    before, after = (
+        column_profile(table).select("column_name", F.col("n_nulls").alias(name))
+        for name, table in (("nulls_before", gaps), ("nulls_after", fill_gaps(joined, medians)))
+    )
     worst_first = report_rank(F.desc("nulls_after"), F.desc("nulls_before"), "column_name")
     return (
         before.join(after, "column_name")

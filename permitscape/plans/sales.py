@@ -73,7 +73,7 @@ def clean_sales(screen: Screen) -> DataFrame:
 
 
 def neighborhood_prices(sales: DataFrame) -> DataFrame:
-    """Exact median prices per neighborhood and year, and the change since its last recorded year."""
+    """Exact median prices per neighborhood and year, and the change since the last recorded."""
     medians = group_quantiles(
         sales, NEIGHBORHOOD_YEAR, PRICE_MEDIANS, F.count("*").alias("num_sales")
     )

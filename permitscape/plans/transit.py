@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from permitscape import city
 from permitscape.functions.numeric import band_number, indicator
 from permitscape.functions.projection import METRES_PER_FOOT, plane_coordinates, project_point
+from permitscape.operators.cleaning import Screen
 from permitscape.operators.quantiles import group_quantiles
 from permitscape.operators.relational import keep_first, lookup_join
 from permitscape.operators.spatial import Area, nearest_distance, within_radius
-from permitscape.operators.cleaning import Screen
 from permitscape.plans.sales import PRICE_MEDIANS
 from permitscape.runtime.scratch import materialize
 from permitscape.sources.raw import read_fields
@@ -30,13 +30,9 @@ def screen_stations(raw: DataFrame) -> Screen:
 
 
 def station_points(stations: DataFrame) -> DataFrame:
-    """The distinct places on the globe that have stations, in the plane, with ``n_stations``."""
-    return (
-        stations.where("abs(latitude) < 90 AND abs(longitude) <= 180")
-        .groupBy("latitude", "longitude")
-        .agg(F.count("*").alias("n_stations"))
-        .withColumns(plane_coordinates())
-    )
+    """The stations whose coordinates are on the globe, with their place in the plane."""
+    on_globe = stations.where("abs(latitude) < 90 AND abs(longitude) <= 180")
+    return on_globe.withColumns(plane_coordinates())
 
 
 def with_station_distance(points: DataFrame, stations: DataFrame, radius_m: float) -> DataFrame:
@@ -68,7 +64,8 @@ def locate_lots(lots: DataFrame, stations: DataFrame, radius_m: float) -> DataFr
     )
     anchored = (
         lookup_join(lots, repeated, ["bbl"])
-        .withColumns({f"_{axis}": F.coalesce(f"_{axis}", axis) for axis in ("latitude", "longitude")})
+        .withColumn("_latitude", F.coalesce("_latitude", "latitude"))
+        .withColumn("_longitude", F.coalesce("_longitude", "longitude"))
         .withColumns(plane_coordinates("_latitude", "_longitude"))
         .select(*lots.columns, "x", "y")
     )
@@ -77,8 +74,12 @@ def locate_lots(lots: DataFrame, stations: DataFrame, radius_m: float) -> DataFr
 
 def station_catchments(lots: DataFrame, stations: DataFrame, radius_m: float) -> DataFrame:
     """Lots, vacant ground and building intensity around each station. Catchments overlap."""
-    centres = station_points(stations)
-    land = lots.withColumns(plane_coordinates()).select("x", "y", "is_vacant", "lotarea", "far_proxy")
+    centres = (
+        station_points(stations)
+        .groupBy("latitude", "longitude", "x", "y")
+        .agg(F.count("*").alias("n_stations"))
+    )
+    land = lots.withColumns(plane_coordinates()).drop("latitude", "longitude")
     totals = (
         within_radius(land, centres.drop("n_stations"), radius_m / METRES_PER_FOOT)
         .groupBy("latitude", "longitude")

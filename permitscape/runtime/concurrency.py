@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,7 +18,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """
     pool = ThreadPoolExecutor(MAX_CONCURRENT_STEPS)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = [inheritable_thread_target(spark)(step) for step in steps]
+        futures = [pool.submit(copy_context().run, step) for step in inheriting]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -41,12 +42,15 @@ def fingerprint(spark: SparkSession, location: str) -> str:
     return f"{status.getPath().toString()} {size} {status.getModificationTime()}"
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder inside ``parent``. It alone is removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str, lifetime: ExitStack | None) -> str:
+    """Make a new folder in ``parent``. It alone is removed when ``lifetime`` or else Spark ends."""
     folder = f"{parent.rstrip('/')}/permitscape-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if lifetime is None:
+        file_system.deleteOnExit(path)
+    else:
+        lifetime.callback(file_system.delete, path, True)
     return folder
 
 

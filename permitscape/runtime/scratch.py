@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from permitscape.runtime.files import make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_lifetime: ContextVar[ExitStack | None] = ContextVar("scratch_lifetime", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -27,8 +32,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new shared folder that lasts until the application ends."""
-    return make_temporary_folder(spark, shared_folder(spark))
+    """A new shared folder that lasts until the enclosing ``scratch_scope``, or Spark, ends."""
+    return make_temporary_folder(spark, shared_folder(spark), _lifetime.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside the block. For work that saves all of its results."""
+    with ExitStack() as lifetime:
+        lifetime.callback(_lifetime.reset, _lifetime.set(lifetime))
+        yield
 
 
 def materialize(df: DataFrame) -> DataFrame:

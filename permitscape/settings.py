@@ -22,25 +22,37 @@ class ExtractSettings:
 class PrepareSettings:
     """How raw records become the panel.
 
-    ``as_of_year`` is the year that building ages count up to and ``radius_m`` the distance
-    regarded as walkable. With ``strict``, a sale in an unknown borough stops the run instead of
-    being quarantined.
+    ``as_of_year`` is the year that building ages count up to. Lots must be ``built_after`` a year
+    that excludes placeholders; many vacant lots have year 0, so -1 keeps them. ``radius_m`` is the
+    distance regarded as walkable. With ``strict``, a sale in an unknown borough stops the run
+    instead of being quarantined.
     """
 
     as_of_year: int = 2025
+    built_after: int = 1800
     radius_m: float = 800.0
     strict: bool = False
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """How rows are divided for evaluation and how large the tree ensembles are."""
+    """How rows are divided for evaluation and how large the tree ensembles are.
+
+    ``leaking_features`` are left out of the leakage-free set: by default the permit counts, which
+    give away the label that is defined by them.
+    """
 
     seed: int = 42
     test_share: float = 0.25
     folds: int = 5
     forest_trees: int = 300
     boosted_trees: int = 300
+    leaking_features: tuple[str, ...] = (
+        "total_permits",
+        "new_buildings",
+        "major_alterations",
+        "permits_3yr_avg",
+    )
 
 
 @dataclass(frozen=True)

@@ -48,7 +48,8 @@ def unpack_permit_pages(pages: DataFrame) -> Unpacked:
     records = parsed.select(
         "page_id", "fetched_at", F.posexplode("records").alias("position", "record")
     ).selectExpr("page_id", "fetched_at", "position + 1 AS record_no", "record.*")
-    return Unpacked(blanks_to_null(records, PERMITS), parsed.where("records IS NULL").drop("records"))
+    rejected = parsed.where("records IS NULL").drop("records")
+    return Unpacked(blanks_to_null(records, PERMITS), rejected)
 
 
 def unpack_sale_files(files: DataFrame) -> Unpacked:
@@ -73,9 +74,8 @@ def unpack_sale_files(files: DataFrame) -> Unpacked:
     )
     broken = (F.size("fields") > F.col("width")) | F.element_at("fields", -1).rlike(_UNCLOSED_FIELD)
     values = F.transform("positions", lambda position: _unquoted(F.get("fields", position)))
-    parsed = materialize(
-        split.select(*origin, F.when(broken, F.col("record")).alias("record"), values.alias("values"))
-    )
+    text_if_broken = F.when(broken, F.col("record")).alias("record")
+    parsed = materialize(split.select(*origin, text_if_broken, values.alias("values")))
     records = parsed.where("record_no > 0 AND record IS NULL").selectExpr(
         *origin, *[f"values[{index}] AS {name}" for index, name in enumerate(SALES.fields)]
     )
@@ -94,11 +94,12 @@ def _with_page_records(pages: DataFrame) -> DataFrame:
     body = F.regexp_replace("body", _NUMERIC_PERMIT_FIELD, '$1"$2"')
     sealed = F.concat(F.lit("["), body, F.lit(',[{"borough":"'), seal, F.lit('"}]]'))
     record = ", ".join(f"{name} string" for name in PERMITS.fields)
+    parts = F.from_json(sealed, f"array<array<struct<{record}>>>", _STRICT_JSON)
     is_good = (F.expr("get(get(_parts, 1), 0).borough") == seal) & F.expr(
         "forall(get(_parts, 0), record -> record IS NOT NULL)"
     )
     return (
-        pages.withColumn("_parts", F.from_json(sealed, f"array<array<struct<{record}>>>", _STRICT_JSON))
+        pages.withColumn("_parts", parts)
         .withColumn("records", F.when(is_good, F.get("_parts", 0)))
         .drop("_parts")
     )

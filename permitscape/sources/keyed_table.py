@@ -47,9 +47,10 @@ class KeyedTable:
         return self.spark.read.schema(StructType.fromJson(state["schema"])).parquet(*folders)
 
     def replace(self, rows: DataFrame, partitions: Collection[int] = ()) -> None:
-        """Drop what ``partitions`` hold and store ``rows``, whose keys must not remain elsewhere."""
+        """Drop what ``partitions`` hold and add ``rows``, whose keys must then be new."""
         batch = uuid.uuid4().hex
-        rows.withColumn(_PART, self.partition).write.partitionBy(_PART).parquet(f"{self.path}/{batch}")
+        divided = rows.withColumn(_PART, self.partition)
+        divided.write.partitionBy(_PART).parquet(f"{self.path}/{batch}")
         stored = (self._journal.latest() or {"folders": {}})["folders"]
         folders = {part: listed for part, listed in stored.items() if int(part) not in partitions}
         for name in list_names(self.spark, f"{self.path}/{batch}"):
@@ -67,7 +68,9 @@ class KeyedTable:
         self.replace(rows)
         return touched
 
-    def upsert(self, rows: DataFrame, order: Sequence[str], *, descending: bool = False) -> list[int]:
+    def upsert(
+        self, rows: DataFrame, order: Sequence[str], *, descending: bool = False
+    ) -> list[int]:
         """Keep per key whichever comes first by ``order``: the stored row or the one in ``rows``.
 
         Returns the partitions touched.
@@ -98,5 +101,5 @@ class KeyedTable:
         return rows.agg(F.collect_set(self.partition)).first()[0]
 
     def _stored_rivals(self, rows: DataFrame, touched: Collection[int]) -> DataFrame:
-        """Stored rows that share a key with ``rows``. If those are few, the table is only scanned."""
+        """Stored rows that share a key with ``rows``. If those are few, nothing is shuffled."""
         return self._keyed(self.read(touched)).join(self._keyed(rows), "_key", "semi")

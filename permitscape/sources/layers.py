@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from permitscape.runtime.files import Journal
-from permitscape.runtime.scratch import scratch_folder
+from permitscape.runtime.scratch import scratch_folder, scratch_scope
 from permitscape.sources.tables import write_csv, write_table
 
 
@@ -74,15 +74,18 @@ class Layers:
         """What the latest attempt at a stage recorded, finished or not."""
         return self._journal(stage).latest()
 
-    def finished_run(self, stage: str) -> str:
-        """The id of the run that produced a stage's output. Fails unless that output is whole."""
+    def inputs_from(self, stage: str, settings: object = None) -> dict:
+        """The inputs of work that builds on a stage's output. Fails unless that output is whole."""
         record = self.last_run(stage)
         if not (record and record["finished"]):
             raise StageNotFinishedError(f"the {stage} stage has not finished in {self.root}")
-        return record["run"]
+        return {"from": record["run"], "settings": repr(settings)}
 
     def running(self, stage: str, inputs: dict) -> AbstractContextManager[None]:
-        """Mark a stage as unfinished until the block ends well. ``inputs`` says what it reads."""
+        """Mark a stage as unfinished until the block ends well, and free its scratch tables.
+
+        ``inputs`` says what the stage's output is made from.
+        """
         run = uuid.uuid4().hex
         return self._attempt(stage, {"run": run, "base": run, "inputs": inputs})
 
@@ -98,7 +101,8 @@ class Layers:
     @contextmanager
     def _attempt(self, stage: str, record: dict) -> Iterator[None]:
         self._journal(stage).append({**record, "finished": False})
-        yield
+        with scratch_scope():
+            yield
         self._journal(stage).append({**record, "finished": True})
 
     def _journal(self, stage: str) -> Journal:

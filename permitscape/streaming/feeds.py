@@ -24,10 +24,12 @@ from permitscape.plans.permits import (
     yearly_counts,
 )
 from permitscape.plans.transit import with_station_distance
+from permitscape.runtime.scratch import scratch_scope
+from permitscape.settings import PrepareSettings
 from permitscape.sources.deliveries import unpack_permit_pages
 from permitscape.sources.keyed_table import KeyedTable
-from permitscape.sources.schemas import LOT_UPDATES, PERMIT_PAGES, PERMITS, RawTable
 from permitscape.sources.layers import Layers
+from permitscape.sources.schemas import LOT_UPDATES, PERMIT_PAGES, PERMITS, RawTable
 
 _SECONDS_PER_QUARTER = 91 * 24 * 3600
 
@@ -62,7 +64,7 @@ class Feed(ABC):
             # By default Spark skips files a week older than the newest, such as restored ones.
             .option("maxFileAge", "36500d")
             .parquet(landing)
-            .writeStream.foreachBatch(self.absorb)
+            .writeStream.foreachBatch(scratch_scope()(self.absorb))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -147,23 +149,24 @@ class LotProximityFeed(Feed):
     name = "lot_proximity"
     source = LOT_UPDATES
 
-    def __init__(self, layers: Layers, stations: DataFrame, radius_m: float):
+    def __init__(self, layers: Layers, stations: DataFrame, settings: PrepareSettings):
         super().__init__(layers)
         self._stations = stations
-        self._radius_m = radius_m
+        self._settings = settings
         # Copies of an update share its release time, so only that quarter is searched for them.
         quarter = F.floor(F.unix_seconds("released_at") / _SECONDS_PER_QUARTER)
         self._distances = self._table("distances", ("update_id",), quarter)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         points = (
-            screen_lots(type_lots(batch))
+            screen_lots(type_lots(batch), self._settings)
             .passed()
             .withColumns(plane_coordinates())
             .select("update_id", "released_at", "bbl", "x", "y")
             .dropDuplicates(["update_id"])
         )
-        self._distances.insert(with_station_distance(points, self._stations, self._radius_m))
+        measured = with_station_distance(points, self._stations, self._settings.radius_m)
+        self._distances.insert(measured)
 
     def read(self) -> DataFrame:
         return self._distances.read().drop("released_at")

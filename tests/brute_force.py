@@ -10,7 +10,9 @@ def distances(left, right):
 def standard_scores(values, basis=None):
     basis = values if basis is None else basis
     varies = basis.min(axis=0) < basis.max(axis=0)
-    return np.where(varies, (values - basis.mean(axis=0)) / np.where(varies, basis.std(axis=0), 1), 0)
+    return np.where(
+        varies, (values - basis.mean(axis=0)) / np.where(varies, basis.std(axis=0), 1), 0
+    )
 
 
 def roc_auc(labels, scores):
@@ -44,7 +46,9 @@ def best_inertia(points, k, starts=10):
             centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
         nearest, previous = distances(points, centres).argmin(axis=1), None
         while not np.array_equal(nearest, previous):
-            centres = np.array([points[nearest == each].mean(axis=0) for each in np.unique(nearest)])
+            centres = np.array(
+                [points[nearest == each].mean(axis=0) for each in np.unique(nearest)]
+            )
             nearest, previous = distances(points, centres).argmin(axis=1), nearest
         results.append(np.square(points - centres[nearest]).sum())
     return min(results)

@@ -46,7 +46,9 @@ _DEFAULTS = {
     },
     "tax_lots": _LOT,
     "lot_updates": _LOT,
-    "subway_stations": {"stop_name": "Elm Sq", "gtfs_latitude": "40.7", "gtfs_longitude": "-73.951"},
+    "subway_stations": {
+        "stop_name": "Elm Sq", "gtfs_latitude": "40.7", "gtfs_longitude": "-73.951"
+    },
     "property_sales": {
         "borough": "3",
         "neighborhood": "ELM WHARF",
@@ -77,7 +79,9 @@ def sale_file_rows(folder):
         lines = io.StringIO(body.removeprefix("\ufeff"), newline="")
         header, *records = [record for record in csv.reader(lines) if record] or [[]]
         named = [dict(zip(header, record)) for record in records if len(record) <= len(header)]
-        rows += [(file_id, *(row.get(name) or None for name in schemas.SALES.fields)) for row in named]
+        rows += [
+            (file_id, *(row.get(name) or None for name in schemas.SALES.fields)) for row in named
+        ]
     return rows
 
 

@@ -1,6 +1,7 @@
 """Splits, metrics and classifiers: exact where they can be, else by accuracy on held-out rows."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ SMALL = ModelSettings(forest_trees=30, boosted_trees=5)
 
 @pytest.fixture(scope="module")
 def split(panel):
-    return ModelInput.of(panel).split(SMALL)
+    return ModelInput.of(panel, SMALL).split()
 
 
 def as_arrays(split, feature_set):
@@ -47,7 +48,9 @@ def test_a_split_is_exact_balanced_and_independent_of_layout(spark):
     weights = {(row.label, row.weight) for row in rows}
     assert_same_rows(weights, [(0, None), (1, None), (0, 147 / 186), (1, 147 / 108)])
     assert_same_rows(stratified_split(table.repartition(5), ["id"], "label").collect(), rows)
-    assert set(stratified_split(table, ["id"], "label", ModelSettings(seed=1)).collect()) != set(rows)
+    assert set(
+        stratified_split(table, ["id"], "label", ModelSettings(seed=1)).collect()
+    ) != set(rows)
 
 
 def test_the_area_counts_every_pair_and_ties_as_half(spark, configure):
@@ -57,7 +60,9 @@ def test_the_area_counts_every_pair_and_ties_as_half(spark, configure):
     scores = np.where(random.random(900) < 0.33, 0, random.normal(labels).round(2))
     rows = [("mixed", int(label), float(score)) for label, score in zip(labels, scores)]
     rows += [("mixed", 1, None), ("one class", 1, 0.5)]
-    found = metrics.roc_auc(frame(spark, "key string, y int, score double", rows), ["key"], "y", "score")
+    found = metrics.roc_auc(
+        frame(spark, "key string, y int, score double", rows), ["key"], "y", "score"
+    )
     positives = int(labels.sum())
     expected = ("mixed", positives, 900 - positives, brute_force.roc_auc(labels, scores))
     assert_same_rows(found.collect(), [expected, ("one class", 1, 0, None)])
@@ -65,20 +70,28 @@ def test_the_area_counts_every_pair_and_ties_as_half(spark, configure):
 
 def test_rates_are_zero_on_a_zero_divisor(spark):
     rows = [("shy", 0, 0), ("busy", 1, 1), ("busy", 0, 1), ("busy", 1, 0), ("busy", 1, 0)]
-    found = metrics.confusion_rates(frame(spark, "key string, y int, prediction int", rows), ["key"], "y")
-    expected = [("shy", 1, 0, 0, 0, 1.0, 0.0, 0.0, 0.0), ("busy", 0, 1, 2, 1, 0.25, 0.5, 1 / 3, 0.4)]
+    found = metrics.confusion_rates(
+        frame(spark, "key string, y int, prediction int", rows), ["key"], "y"
+    )
+    expected = [
+        ("shy", 1, 0, 0, 0, 1.0, 0.0, 0.0, 0.0), ("busy", 0, 1, 2, 1, 0.25, 0.5, 1 / 3, 0.4)
+    ]
     assert_same_rows(found.collect(), expected)
 
 
 def test_logistic_scores_and_coefficients_reach_the_optimum(split):
     table, features, labels = as_arrays(split, NO_LEAKAGE)
     train = table.subset == "train"
-    scores = experiments.district_scores(split, classifiers.fit_logistic, SMALL).orderBy(*PANEL_KEY)
+    scores = experiments.district_scores(split, classifiers.fit_logistic).orderBy(*PANEL_KEY)
     expected = brute_force.logistic_probabilities(features[train], labels[train], features)
     assert column(scores, "probability") == pytest.approx(expected, abs=5e-4)
 
-    found = {row.feature: row.coefficient for row in experiments.logistic_coefficients(split).collect()}
-    optimum = zip([*split.names(NO_LEAKAGE), "intercept"], brute_force.logistic_optimum(features, labels))
+    found = {
+        row.feature: row.coefficient for row in experiments.logistic_coefficients(split).collect()
+    }
+    optimum = zip(
+        [*split.names(NO_LEAKAGE), "intercept"], brute_force.logistic_optimum(features, labels)
+    )
     assert found == pytest.approx(dict(optimum), abs=5e-4)
 
 
@@ -87,30 +100,55 @@ def test_the_forecast_learns_only_from_consecutive_years(panel, split):
     next_year = table.groupby(list(DISTRICT)).permit_year.shift(-1)
     examples = np.flatnonzero(next_year == table.permit_year + 1)
     latest = next_year.isna()
-    expected = brute_force.logistic_probabilities(features[examples], labels[examples + 1], features[latest])
+    expected = brute_force.logistic_probabilities(
+        features[examples], labels[examples + 1], features[latest]
+    )
     found = forecasts.next_year_forecast(ModelInput.of(panel)).orderBy(*DISTRICT).toPandas()
     assert found.probability.to_numpy() == pytest.approx(expected, abs=5e-4)
     assert found.forecast_year.tolist() == (table.permit_year[latest] + 1).tolist()
 
 
+def test_the_backtest_forecasts_each_year_from_earlier_labels_only(panel, split):
+    table, features, labels = as_arrays(split, ALL_FEATURES)
+    next_year = table.groupby(list(DISTRICT)).permit_year.shift(-1)
+    forecast_year = next_year.where(next_year == table.permit_year + 1)
+    last = int(forecast_year.max())
+    known, tested = np.flatnonzero(forecast_year < last), np.flatnonzero(forecast_year == last)
+    chances = brute_force.logistic_probabilities(
+        features[known], labels[known + 1], features[tested]
+    )
+    expected = [
+        (last, method, brute_force.roc_auc(labels[tested + 1], scores))
+        for method, scores in {
+            "forecast": chances, "persistence": table.total_permits[tested]
+        }.items()
+    ]
+    found = forecasts.forecast_backtest(ModelInput.of(panel), years=1)
+    assert_same_rows(found.select("forecast_year", "method", "roc_auc").collect(), expected)
+
+
 def test_the_lot_model_reaches_the_optimum(spark, source):
     data = CityData(spark, source)
     outcomes = lot_models.lot_outcomes(data.located_lots(), data.permits())
     found = lot_models.development_scores(outcomes, SMALL).orderBy("row_id").toPandas()
     measures = outcomes.orderBy("row_id").toPandas()[list(LOT_MEASURES)]
     features, train = measures.fillna(measures.median()).to_numpy(), found.subset == "train"
-    expected = brute_force.logistic_probabilities(features[train], found.developed[train].to_numpy(), features)
+    expected = brute_force.logistic_probabilities(
+        features[train], found.developed[train].to_numpy(), features
+    )
     assert found.probability.to_numpy() == pytest.approx(expected, abs=5e-4)
 
 
 @pytest.mark.parametrize("fit", [classifiers.fit_forest, classifiers.fit_boosted])
 def test_trees_learn_without_seeing_test_labels(split, fit):
     def probabilities(rows):
-        scores = experiments.district_scores(ModelInput(rows, split.boroughs, split.n_rows), fit, SMALL)
+        scores = experiments.district_scores(replace(split, rows=rows), fit)
         return scores.orderBy(*PANEL_KEY).toPandas().query("subset == 'test'")
 
     planted = "int(avg_floors > 3 AND permit_year > 2017)"
-    honest = probabilities(split.rows.selectExpr("* EXCEPT (high_development)", f"{planted} AS high_development"))
+    honest = probabilities(
+        split.rows.selectExpr("* EXCEPT (high_development)", f"{planted} AS high_development")
+    )
     assert brute_force.roc_auc(honest.high_development, honest.probability) > 0.95
     hidden = f"if(subset = 'test', 0, {planted}) AS high_development"
     blind = probabilities(split.rows.selectExpr("* EXCEPT (high_development)", hidden))
@@ -119,24 +157,28 @@ def test_trees_learn_without_seeing_test_labels(split, fit):
 
 def test_a_single_training_label_is_the_probability(panel):
     model_input = ModelInput.of(panel.where("high_development = 1"))
-    split = model_input.split(SMALL)
-    scores = experiments.district_scores(split, classifiers.fit_forest, SMALL)
+    split = model_input.split()
+    scores = experiments.district_scores(split, classifiers.fit_forest)
     assert set(scores.select("probability", "prediction").collect()) == {(1.0, 1)}
     assert experiments.logistic_coefficients(split).count() == 0
-    assert set(column(experiments.feature_importance(split, SMALL), "importance")) == {0}
+    assert set(column(experiments.feature_importance(split), "importance")) == {0}
     assert set(column(forecasts.next_year_forecast(model_input), "probability")) == {None}
 
 
-def test_the_model_stage_ranks_six_candidates_and_writes_its_reports(spark, layers, split, tmp_path):
+def test_the_model_stage_ranks_six_candidates_and_writes_reports(spark, layers, split, tmp_path):
     ranking = model_comparison(spark, layers.root, str(tmp_path), SMALL).toPandas()
-    in_order = ranking.sort_values(["feature_set", "roc_auc", "model"], ascending=[True, False, True])
+    in_order = ranking.sort_values(
+        ["feature_set", "roc_auc", "model"], ascending=[True, False, True]
+    )
     assert in_order.row_rank.tolist() == [1, 2, 3, 4, 5, 6]
     assert ranking.cv_roc_auc_mean.min() > 0.75
 
     table, features, labels = as_arrays(split, NO_LEAKAGE)
 
     def area(unseen):
-        chances = brute_force.logistic_probabilities(features[~unseen], labels[~unseen], features[unseen])
+        chances = brute_force.logistic_probabilities(
+            features[~unseen], labels[~unseen], features[unseen]
+        )
         return brute_force.roc_auc(labels[unseen], chances)
 
     folds = [area(table.fold == fold) for fold in range(5)]
@@ -145,9 +187,9 @@ def test_the_model_stage_ranks_six_candidates_and_writes_its_reports(spark, laye
         [area(table.subset == "test"), np.mean(folds), np.std(folds)], abs=1e-3
     )
 
-    matrices = read_csv(spark, f"{tmp_path}/reports/confusion_matrices").toPandas()
-    totals = pd.to_numeric(matrices.n_rows).groupby([matrices.feature_set, matrices.model]).sum()
-    assert totals.tolist() == [(table.subset == "test").sum()] * 6
+    matrices = tmp_path.glob("reports/confusion_matrices/*/*.csv")
+    totals = [pd.read_csv(path, index_col="actual").sum(axis=1).to_dict() for path in matrices]
+    assert totals == [Counter(labels[table.subset == "test"])] * 6
     importance = read_csv(spark, f"{tmp_path}/reports/feature_importance").toPandas()
     assert sorted(importance.feature) == sorted(split.names(NO_LEAKAGE))
     assert pd.to_numeric(importance.importance).sum() == pytest.approx(1)

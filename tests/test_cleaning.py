@@ -5,6 +5,7 @@ import pytest
 from permitscape.jobs.inputs import CityData
 from permitscape.operators.cleaning import InvalidValuesError
 from permitscape.plans import lots, panel_reports, permits, sales, transit
+from permitscape.settings import PrepareSettings
 from permitscape.sources.schemas import LOTS, PERMITS, SALES, STATIONS
 from tests.helpers import assert_same_rows, column, frame, raw_frame, write_source
 
@@ -27,22 +28,28 @@ def test_permit_copies_are_recognized_after_reading(spark):
 
 def test_ties_at_the_upper_quartile_are_all_labelled(spark):
     rows = [(2020, n) for n in (1, 2, 3, 10)] + [(2021, 1)] * 4
-    labelled = permits.with_development_label(frame(spark, "permit_year int, total_permits long", rows))
+    labelled = permits.with_development_label(
+        frame(spark, "permit_year int, total_permits long", rows)
+    )
     expected = [(2020, n, 4.75, int(n == 10)) for n in (1, 2, 3, 10)] + [(2021, 1, 1.0, 1)] * 4
     assert_same_rows(labelled.collect(), expected)
 
 
 def test_lot_bounds_are_strict_but_the_box_includes_its_edges(spark):
     dropped = [{"yearbuilt": "1800"}, {"lotarea": "0"}, {"latitude": "40.39"}, {"bbl": "x"}]
-    kept = [{"yearbuilt": "1801"}, {"latitude": "40.4", "longitude": "-73.6"}, {"yearbuilt": "2040"}]
-    clean = lots.clean_lots(raw_frame(spark, LOTS, *kept, *dropped), as_of_year=2030)
+    kept = [
+        {"yearbuilt": "1801"}, {"latitude": "40.4", "longitude": "-73.6"}, {"yearbuilt": "2040"}
+    ]
+    clean = lots.clean_lots(
+        raw_frame(spark, LOTS, *kept, *dropped), PrepareSettings(as_of_year=2030)
+    )
     assert column(clean, "building_age", "row_id") == [229, 80, 0]
 
 
 def test_lot_ratios_come_from_uncapped_values(spark):
     values = [("1", "1"), ("2", "1"), ("3", "1"), ("10", "100"), (None, "1")]
     raw = raw_frame(spark, LOTS, *({"assesstot": value, "lotarea": area} for value, area in values))
-    clean = lots.clean_lots(raw, as_of_year=2025)
+    clean = lots.clean_lots(raw, PrepareSettings())
     assert column(clean, "assesstot", "row_id") == [1, 2, 3, pytest.approx(9.79), None]
     assert column(clean, "value_per_sqft", "row_id") == [1, 2, pytest.approx(2.97), 0.1, None]
 
@@ -72,14 +79,22 @@ def test_unknown_sale_boroughs_are_set_aside_or_named(spark):
 
 
 def test_rows_of_one_lot_are_measured_from_the_first(spark):
-    raw = raw_frame(spark, LOTS, {"bbl": "1"}, {"bbl": "1", "latitude": "40.9"}, {"latitude": "40.9"})
-    clean = lots.uncapped_lots(lots.type_lots(raw), 2025)
-    raw_stations = raw_frame(spark, STATIONS, {}, {}, {"gtfs_latitude": "90"}, {"gtfs_latitude": "?"})
+    raw = raw_frame(
+        spark, LOTS, {"bbl": "1"}, {"bbl": "1", "latitude": "40.9"}, {"latitude": "40.9"}
+    )
+    clean = lots.uncapped_lots(lots.type_lots(raw), PrepareSettings())
+    raw_stations = raw_frame(
+        spark, STATIONS, {}, {}, {"gtfs_latitude": "90"}, {"gtfs_latitude": "?"}
+    )
     stations = transit.screen_stations(raw_stations).passed()
     located = transit.locate_lots(clean, stations, radius_m=800)
-    assert column(located, "dist_to_subway_m", "row_id") == pytest.approx([84.5, 84.5, 22210], rel=1e-3)
+    assert column(located, "dist_to_subway_m", "row_id") == pytest.approx(
+        [84.5, 84.5, 22210], rel=1e-3
+    )
     assert column(located, "within_800m_subway", "row_id") == [1, 1, 0]
-    assert set(column(transit.locate_lots(clean, stations, radius_m=80), "within_800m_subway")) == {0}
+    assert set(
+        column(transit.locate_lots(clean, stations, radius_m=80), "within_800m_subway")
+    ) == {0}
     unserved = transit.locate_lots(clean, stations.where("latitude = 90"), radius_m=800)
     assert set(unserved.select("dist_to_subway_m", "within_800m_subway").collect()) == {(None, 0)}
 
@@ -119,7 +134,9 @@ def test_a_transit_district_needs_more_than_half_its_lots_near_a_station(spark):
 
 def test_distance_bands_leave_out_zero_and_keep_empty_bands(spark):
     rows = [(0.0, 9), (None, 9), (400.0, 2), (400.1, 4)]
-    bands = panel_reports.permits_by_distance(frame(spark, "avg_dist_to_subway_m double, total_permits long", rows))
+    bands = panel_reports.permits_by_distance(
+        frame(spark, "avg_dist_to_subway_m double, total_permits long", rows)
+    )
     assert column(bands, "n_rows", "band_no") == [1, 1, 0, 0]
     assert column(bands, "avg_permits", "band_no") == [2, 4, None, None]
 

@@ -24,12 +24,16 @@ def point_table(spark, points, groups=None):
 
 
 def assert_good_clustering(rows, k):
-    """Distances are to true means, nearly all points are nearest their own, and the fit is tight."""
+    """Distances are to true means, nearly all points are nearest their own, the fit is tight."""
     assert all((row.point is None) == (row.cluster is None) for row in rows)
     rows = [row for row in rows if row.point is not None]
-    points, clusters = np.array([row.point for row in rows]), np.array([row.cluster for row in rows])
+    points, clusters = np.array([row.point for row in rows]), np.array(
+        [row.cluster for row in rows]
+    )
     assert set(clusters) == set(range(k))
-    away = brute_force.distances(points, np.array([points[clusters == n].mean(axis=0) for n in range(k)]))
+    away = brute_force.distances(
+        points, np.array([points[clusters == n].mean(axis=0) for n in range(k)])
+    )
     squared = away[np.arange(len(points)), clusters] ** 2
     assert [row.sq_distance for row in rows] == pytest.approx(squared, abs=1e-9)
     assert (away.argmin(axis=1) == clusters).mean() >= 0.99
@@ -83,7 +87,10 @@ def test_silhouettes_are_exact_across_blocks_and_groupings(spark, blobs, monkeyp
 
 def test_silhouettes_of_degenerate_groupings(spark):
     def scores(points, groups):
-        return column(silhouette.silhouettes(point_table(spark, points, groups), ["id"], ["kind"]), "silhouette")
+        return column(
+            silhouette.silhouettes(point_table(spark, points, groups), ["id"], ["kind"]),
+            "silhouette",
+        )
 
     assert scores([(0.3, 0.7)] * 4, "aabb") == [0, 0, 0, 0]
     assert scores([(1, 1), (2, 2)], "aa") == [None, None]
@@ -123,7 +130,9 @@ def test_district_archetype_reports_describe_one_clustering(panel):
     for k, n_points, inertia, mean_silhouette in sweep:
         rows = clusterings[k].assign(points).dropna(subset="point").collect()
         assert_good_clustering(rows, k)
-        exact = brute_force.silhouettes(np.array([row.point for row in rows]), [row.cluster for row in rows])
+        exact = brute_force.silhouettes(
+            np.array([row.point for row in rows]), [row.cluster for row in rows]
+        )
         expected = (len(rows), sum(row.sq_distance for row in rows), exact.mean())
         assert (n_points, inertia, mean_silhouette) == pytest.approx(expected)
 

@@ -1,8 +1,7 @@
-"""Unpacking pages and files, and merging deliveries. Broken bodies here are made up for the tests."""
+"""Unpacking and merging deliveries. The broken bodies here are made up for the tests."""
 
 import csv
 import io
-import json
 import random
 
 import pyarrow.parquet as pq
@@ -10,7 +9,15 @@ import pyarrow.parquet as pq
 from permitscape.jobs import deliveries
 from permitscape.sources.deliveries import unpack_permit_pages, unpack_sale_files
 from permitscape.sources.schemas import PERMIT_PAGES, SALE_FILES, SALES
-from tests.helpers import assert_same_rows, column, day, page, raw_frame, sale_file_rows, write_source
+from tests.helpers import (
+    assert_same_rows,
+    column,
+    day,
+    page,
+    raw_frame,
+    sale_file_rows,
+    write_source,
+)
 
 
 def unpack_pages(spark, *bodies):
@@ -24,7 +31,9 @@ def unpack_files(spark, *bodies):
 def test_only_a_whole_array_of_objects_is_a_page(spark):
     record = '{"lot": "1"}'
     broken = [None, "", "null", "<html>", record, f"[{record}", f"[{record},", f"[{record},]"]
-    broken += [f"[{record}] x", f"[{record}],[{record}]", f"[{record}],[{record}]]", f"[[{record}]]"]
+    broken += [
+        f"[{record}] x", f"[{record}],[{record}]", f"[{record}],[{record}]]", f"[[{record}]]"
+    ]
     broken += [f"[{record}, null]", f"[{record}, 1]", "[{'lot': '1'}]", '[{"lot": NaN}]']
     broken += ['[{"lot": 01}]', '[{"lot": "a\nb"}]', '[{"other": [1,}]', f'[{record}, ""]']
     pages = unpack_pages(spark, *broken, "[]", f" \n[{record}]\n")
@@ -71,7 +80,9 @@ def test_sale_files_read_back_what_a_csv_writer_wrote(spark):
         if file_id == 1:
             rows.append(['long "note",\n' * 20_000] * len(header))
         text = io.StringIO()
-        csv.writer(text, quoting=chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerows([header, *rows])
+        csv.writer(text, quoting=chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerows(
+            [header, *rows]
+        )
         bodies.append(text.getvalue())
         named = [dict(zip(header, row)) for row in rows]
         expected += [(file_id, *(row.get(name) or None for name in SALES.fields)) for row in named]
@@ -89,7 +100,9 @@ def test_the_first_copy_of_a_permit_stands_however_often_pages_are_merged(spark,
         {"page_id": 2, "body": page({"bin__": "1", "lot": "92"}, {"bin__": "2", "lot": "93"})},
         {"page_id": 3, "body": "<html>"},
     ]
-    source = write_source(tmp_path / "in", building_permits=[{"bin__": "1"}], permit_pages=pages * 2)
+    source = write_source(
+        tmp_path / "in", building_permits=[{"bin__": "1"}], permit_pages=pages * 2
+    )
     for _ in range(2):
         merged = deliveries.merge_permit_pages(spark, source, str(tmp_path / "out"))
         rows = merged.select("origin", "origin_id", "record_no", "lot").collect()
@@ -98,7 +111,9 @@ def test_the_first_copy_of_a_permit_stands_however_often_pages_are_merged(spark,
 
 
 def test_an_older_release_never_replaces_a_newer_one(spark, tmp_path):
-    lots = [{"bbl": "1"}, {"bbl": "2", "cd": "first"}, {"bbl": "2.00", "cd": "repeat"}, {"bbl": "?"}]
+    lots = [
+        {"bbl": "1"}, {"bbl": "2", "cd": "first"}, {"bbl": "2.00", "cd": "repeat"}, {"bbl": "?"}
+    ]
     newer = [{"update_id": 5, "released_at": day(20), "bbl": "1", "cd": ""}]
     older = [
         {"update_id": 9, "released_at": day(2), "bbl": "1", "cd": "stale"},

@@ -57,7 +57,9 @@ def test_borough_codes_are_truncated_numbers(spark):
 
 
 def test_unknown_land_uses_are_other(spark):
-    expected = {1: "One/Two Family", 11: "Vacant Land", 0: "Other", 2**32 + 1: "Other", None: "Other"}
+    expected = {
+        1: "One/Two Family", 11: "Vacant Land", 0: "Other", 2**32 + 1: "Other", None: "Other"
+    }
     check(spark, "bigint", labels.land_use_label(F.col("v")), expected)
 
 

@@ -30,6 +30,7 @@ ROWS_WHEN_EMPTY = {
     "lot_cap_report": 4,
     "lot_signal_auc": 10,
     "model_comparison": 6,
+    "panel_column_types": 4,
     "panel_null_report": 24,
     "permits_by_distance": 4,
     "prepare_layers": 1,
@@ -39,7 +40,7 @@ ROWS_WHEN_EMPTY = {
 
 @contextmanager
 def started(request, spark, source):
-    """Start the jobs of the selected tests that use a fixture. They mostly wait, so they overlap."""
+    """Start the jobs of the selected tests that use a fixture. They run side by side."""
     names = [
         item.callspec.params["name"]
         for item in request.session.items
@@ -47,7 +48,10 @@ def started(request, spark, source):
     ]
     pool = ThreadPoolExecutor(5)
     try:
-        yield {name: pool.submit(lambda job: job(spark, source).toArrow(), JOBS[name]) for name in names}
+        yield {
+            name: pool.submit(lambda job: job(spark, source).toArrow(), JOBS[name])
+            for name in names
+        }
     finally:
         pool.shutdown(cancel_futures=True)
 
@@ -85,7 +89,9 @@ def test_estimated_medians_are_within_their_rank_error(results, source, name):
     key = ["borough", "neighborhood", "sale_year"]
     found = results[name].result().to_pandas().set_index(key)
     assert found.num_sales.to_dict() == sales.groupby(key).size().to_dict()
-    estimates = {"sale_price": "approx_median_price", "price_per_sqft": "approx_median_price_per_sqft"}
+    estimates = {
+        "sale_price": "approx_median_price", "price_per_sqft": "approx_median_price_per_sqft"
+    }
     for measure, estimate in estimates.items():
         rows = sales.dropna(subset=measure).join(found, on=key).set_index(key)
         assert rows[estimate].notna().all()

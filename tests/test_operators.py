@@ -59,7 +59,9 @@ def test_a_row_is_charged_to_the_first_rule_it_fails(spark):
 
 def test_gaps_take_the_median_of_finite_values(spark):
     values = [1.0, 2.0, 3.0, 10.0, None, float("inf"), float("nan")]
-    rows = frame(spark, "n int, v double, blank double", [(n, v, None) for n, v in enumerate(values)])
+    rows = frame(
+        spark, "n int, v double, blank double", [(n, v, None) for n, v in enumerate(values)]
+    )
     filled = cleaning.impute_medians(rows, ["v", "blank"])
     assert column(filled, "v", "n") == [1, 2, 3, 10, 2.5, 2.5, 2.5]
     assert set(column(filled, "blank")) == {None}
@@ -80,14 +82,18 @@ def test_series_step_over_gaps(spark):
 
 
 def test_empty_months_are_zero_and_uncounted_rows_extend_the_range(spark):
-    rows = [(date(2020, 1, 31), "x"), (date(2020, 3, 1), "x"), (date(2020, 4, 2), None), (None, "x")]
+    rows = [
+        (date(2020, 1, 31), "x"), (date(2020, 3, 1), "x"), (date(2020, 4, 2), None), (None, "x")
+    ]
     months = series.monthly_counts(frame(spark, "day date, kind string", rows), "day", "kind", "n")
     ends = [date(2020, 1, 31), date(2020, 2, 29), date(2020, 3, 31), date(2020, 4, 30)]
     assert_same_rows(months.collect(), zip(ends, [1, 0, 1, 0]))
 
 
 def test_describe_lists_columns_without_values(spark):
-    rows = frame(spark, "a int, b double, c double", [(n, None, None) for n in (1, 2, 3)] + [(10, 7, None)])
+    rows = frame(
+        spark, "a int, b double, c double", [(n, None, None) for n in (1, 2, 3)] + [(10, 7, None)]
+    )
     expected = [
         ("a", 4, 4.0, float(np.std([1, 2, 3, 10], ddof=1)), 1.0, 1.75, 2.5, 4.75, 10.0),
         ("b", 1, 7.0, None, 7.0, 7.0, 7.0, 7.0, 7.0),
@@ -108,7 +114,9 @@ def test_correlations_are_pairwise_and_null_for_constants(spark):
 
 
 def test_histogram_closes_its_last_bin_and_widens_a_single_value(spark):
-    rows = frame(spark, "key string, v double", [("a", 0), ("a", 1), ("a", 4), ("b", 7), ("c", None)])
+    rows = frame(
+        spark, "key string, v double", [("a", 0), ("a", 1), ("a", 4), ("b", 7), ("c", None)]
+    )
     expected = [("a", n + 1, float(n), n + 1.0, count) for n, count in enumerate([1, 1, 0, 1])]
     expected += [("b", n + 1, 6.5 + n / 4, 6.75 + n / 4, int(n == 2)) for n in range(4)]
     assert_same_rows(profiling.histogram(rows, ["key"], "v", 4, "n").collect(), expected)

@@ -48,7 +48,9 @@ def test_infinite_values_take_their_place_in_the_order(spark):
     values = [float("-inf")] * 30 + [float(n) for n in range(41)] + [float("inf")] * 60
     rows = frame(spark, "name int, value double", [(1, value) for value in values])
     wanted = {"middle": median("value"), "high": Quantile("value", 0.9)}
-    assert group_quantiles(rows, ["name"], wanted, max_gathered=5).first() == (1, 35.0, float("inf"))
+    assert group_quantiles(rows, ["name"], wanted, max_gathered=5).first() == (
+        1, 35.0, float("inf")
+    )
 
 
 def test_column_quantiles_interpolate_and_skip_nulls(spark):

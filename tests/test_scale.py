@@ -1,7 +1,9 @@
 """Properties that matter on a cluster: hot keys, pruned scans and the shared folder."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,8 @@ from permitscape.jobs.permits import annual_by_type
 from permitscape.operators.ranking import top_per_group
 from permitscape.operators.relational import keep_first, lookup_join
 from permitscape.plans.extracts import wanted_permits
-from permitscape.runtime.scratch import materialize, shared_folder
+from permitscape.runtime.concurrency import concurrently
+from permitscape.runtime.scratch import materialize, scratch_scope, shared_folder
 from permitscape.settings import ExtractSettings
 from permitscape.sources.raw import read_raw
 from permitscape.sources.schemas import PERMITS
@@ -57,12 +60,22 @@ def test_scans_read_only_what_a_job_needs(spark, source, plan):
     read = re.search(r"ReadSchema: struct<(.*)>", plan(annual_by_type(spark, source))).group(1)
     assert set(re.findall(r"(\w+):", read)) == {"borough", "bin__", "filing_date", "permit_type"}
     settings = ExtractSettings()
-    wanted = wanted_permits(read_raw(spark, source, PERMITS), settings.filed_since, settings.permit_types)
+    wanted = wanted_permits(
+        read_raw(spark, source, PERMITS), settings.filed_since, settings.permit_types
+    )
     assert "In(permit_type, [A1,NB])" in plan(wanted)
 
 
-def test_scratch_tables_go_to_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
+def test_scratch_tables_go_to_the_shared_folder_and_end_with_their_scope(spark):
+    def stored_file():
+        return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+
+    lasting = stored_file()
+    with scratch_scope():
+        scoped = [stored_file(), *concurrently(spark, stored_file)]
+        assert all(path.exists() for path in scoped)
+    assert not any(path.exists() for path in scoped)
+    assert lasting.exists() and lasting.is_relative_to(urlparse(shared_folder(spark)).path)
 
 
 def test_a_cluster_must_name_its_shared_folder():

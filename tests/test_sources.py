@@ -49,7 +49,9 @@ def test_csv_columns_are_found_by_name_and_rows_numbered_in_file_order(spark, tm
 @pytest.mark.parametrize("suffix", ["json", "jsonl"])
 def test_json_records_may_lack_keys(spark, tmp_path, suffix):
     records = [dict.fromkeys(STATIONS.fields, "x"), {"gtfs_latitude": 40.5}]
-    text = json.dumps(records, indent=2) if suffix == "json" else "\n".join(map(json.dumps, records))
+    text = json.dumps(records, indent=2) if suffix == "json" else "\n".join(
+        map(json.dumps, records)
+    )
     (tmp_path / f"{STATIONS.name}.{suffix}").write_text(text)
     expected = [("x",) * 5, (None, None, None, "40.5", None)]
     assert_same_rows(read_raw(spark, str(tmp_path), STATIONS).collect(), expected)
@@ -70,7 +72,9 @@ class TestKeyedTable:
 
     @pytest.fixture
     def table(self, spark, tmp_path, rows):
-        table = KeyedTable(spark, str(tmp_path / "t"), ["key"], F.coalesce(F.col("key") % 2, F.lit(9)))
+        table = KeyedTable(
+            spark, str(tmp_path / "t"), ["key"], F.coalesce(F.col("key") % 2, F.lit(9))
+        )
         table.replace(rows((1, 5), (2, 5), (3, 5), (None, 5)))
         return table
 
@@ -92,7 +96,9 @@ class TestKeyedTable:
         assert table.read([1]).count() == 0
 
     def test_a_failed_write_leaves_the_table_as_it_was(self, table, rows):
-        failing = rows((7, 1), (8, 0)).repartition(2).selectExpr("key", "int(1 / version) AS version")
+        failing = rows((7, 1), (8, 0)).repartition(2).selectExpr(
+            "key", "int(1 / version) AS version"
+        )
         with pytest.raises(PySparkException):
             table.replace(failing, [0, 1])
         (Path(table.path) / "_journal" / "stopped.draft").write_text('{"sch')

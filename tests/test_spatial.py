@@ -45,7 +45,9 @@ def test_nearest_neighbor_skips_itself_and_prefers_the_lowest_id(spark, places):
     found = nearest_neighbor(points, targets, own_id="id", max_candidates=16)
     away = distances(places, places[chosen])
     away[chosen, np.arange(len(chosen))] = np.inf
-    expected = zip(range(len(places)), chosen[away.argmin(axis=1)].tolist(), away.min(axis=1).tolist())
+    expected = zip(
+        range(len(places)), chosen[away.argmin(axis=1)].tolist(), away.min(axis=1).tolist()
+    )
     assert_same_rows(found.select("id", "target_id", "distance").collect(), expected)
 
 
@@ -63,4 +65,6 @@ def test_radius_join_finds_each_pair_once(spark, places, radius):
     points = table(spark, places, range(len(places)), "id")
     found = within_radius(points, table(spark, places, chosen, "centre"), radius)
     rows, columns = np.nonzero(distances(places, places[chosen]) <= radius)
-    assert_same_rows(found.select("id", "centre").collect(), zip(rows.tolist(), chosen[columns].tolist()))
+    assert_same_rows(
+        found.select("id", "centre").collect(), zip(rows.tolist(), chosen[columns].tolist())
+    )

@@ -1,7 +1,5 @@
 """Whole stages: what they save, how they resume, and refreshing what they saved."""
 
-from pathlib import Path
-
 import pyarrow as pa
 import pytest
 
@@ -40,7 +38,9 @@ def replace_tables(connection, **queries):
 
 def test_a_stopped_run_resumes_and_a_changed_one_is_redone(spark, source, tmp_path, monkeypatch):
     layers = Layers.at(spark, str(tmp_path))
-    stop_before_the_panel_is_written(monkeypatch, lambda: run_all_stages(spark, source, layers.root))
+    stop_before_the_panel_is_written(
+        monkeypatch, lambda: run_all_stages(spark, source, layers.root)
+    )
     assert not (tmp_path / "reports").exists()
     with pytest.raises(StageNotFinishedError):
         explore_reports(spark, layers.root)
@@ -49,13 +49,17 @@ def test_a_stopped_run_resumes_and_a_changed_one_is_redone(spark, source, tmp_pa
     assert run_stages(source, layers, DEFAULT_STAGES) == []
     connection = database(source)
     replace_tables(connection, building_permits=sql.statement("wanted_permits"))
-    assert_matches_sql("build_panel", run_all_stages(spark, source, layers.root).toArrow(), connection)
+    assert_matches_sql(
+        "build_panel", run_all_stages(spark, source, layers.root).toArrow(), connection
+    )
     for name in [*SINGLE_TABLE_REPORTS, "correlation_matrix", "target_correlations"]:
         schema = spark.createDataFrame(connection.sql(sql.statement(name)).to_arrow_table()).schema
-        assert_matches_sql(name, read_csv(spark, f"{tmp_path}/reports/{name}", schema).toArrow(), connection)
+        assert_matches_sql(
+            name, read_csv(spark, f"{tmp_path}/reports/{name}", schema).toArrow(), connection
+        )
 
     assert run_stages(source, layers, ["collect"], fresh=True) == ["collect"]
-    assert layers.last_run("prepare")["inputs"]["from"] != layers.finished_run("collect")
+    assert layers.last_run("prepare")["inputs"] != layers.inputs_from("collect", PrepareSettings())
 
 
 def test_a_strict_run_writes_nothing(spark, source, tmp_path):
@@ -65,9 +69,13 @@ def test_a_strict_run_writes_nothing(spark, source, tmp_path):
 
 
 def test_a_refresh_equals_a_rebuild_even_after_a_stop(spark, source, tmp_path, monkeypatch):
-    stop_before_the_panel_is_written(monkeypatch, lambda: refresh_panel(spark, source, str(tmp_path)))
+    stop_before_the_panel_is_written(
+        monkeypatch, lambda: refresh_panel(spark, source, str(tmp_path))
+    )
     prepare.prepare_layers(spark, source, str(tmp_path))
-    stop_before_the_panel_is_written(monkeypatch, lambda: refresh_panel(spark, source, str(tmp_path)))
+    stop_before_the_panel_is_written(
+        monkeypatch, lambda: refresh_panel(spark, source, str(tmp_path))
+    )
     refreshed = refresh_panel(spark, source, str(tmp_path))
 
     connection = database(source)
@@ -92,7 +100,9 @@ def test_a_refresh_equals_a_rebuild_even_after_a_stop(spark, source, tmp_path, m
 
 def test_the_command_line_passes_settings_and_notices_new_ones(spark, tmp_path):
     filed = [{"filing_date": f"{year}-06-01"} for year in (2014, 2021, 2016)]
-    source = write_source(tmp_path / "in", building_permits=filed, tax_lots=[{}] * 3, subway_stations=[{}] * 3)
+    source = write_source(
+        tmp_path / "in", building_permits=filed, tax_lots=[{}] * 3, subway_stations=[{}] * 3
+    )
     command = ["run", "--stage", "collect", "--source", source, "--output", str(tmp_path)]
 
     def landed(table, name):
@@ -108,8 +118,8 @@ def test_the_command_line_passes_settings_and_notices_new_ones(spark, tmp_path):
 def test_the_command_line_lists_and_runs_single_jobs(spark, source, tmp_path, capsys):
     main(["list"])
     assert "nearest_vacant_lot" in capsys.readouterr().out
-    main(["job", "top_land_uses", "--source", source, "--output", str(tmp_path)], spark)
+    main(["job", "top_land_uses", "--source", source, "--csv", str(tmp_path)], spark)
     assert "One/Two Family" in capsys.readouterr().out
-    assert list(Path(tmp_path, "reports/top_land_uses").glob("*.csv"))
+    assert list(tmp_path.glob("top_land_uses/*.csv"))
     with pytest.raises(SystemExit, match="no setting seed"):
         main(["job", "clean_lots", "--source", source, "--seed", "1"], spark)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from permitscape.plans.transit import screen_stations
+from permitscape.settings import PrepareSettings
 from permitscape.sources.layers import Layers
 from permitscape.sources.schemas import STATIONS
 from permitscape.streaming import feeds
@@ -48,7 +49,11 @@ def test_an_earlier_record_displaces_a_copy_that_arrived_first(output, deliver):
     table = deliver(
         feeds.CleanPermitsFeed(output),
         [{"row_id": 9, "bin__": "1"}, {"row_id": 4, "bin__": "2"}, {"row_id": 8, **undated}],
-        [{"row_id": 2, "bin__": "1"}, {"row_id": 1, "bin__": "2", "borough": ""}, {"row_id": 3, **undated}],
+        [
+            {"row_id": 2, "bin__": "1"},
+            {"row_id": 1, "bin__": "2", "borough": ""},
+            {"row_id": 3, **undated},
+        ],
     )
     assert_same_rows(table.select("row_id", "bin").collect(), [(2, 1), (4, 2), (3, None)])
 
@@ -67,16 +72,20 @@ def test_an_earlier_page_takes_a_permit_out_of_its_district(output, deliver):
     late = {"page_id": 1, "fetched_at": day(9), "body": page({"bin__": "1"}, other)}
     early = {"page_id": 2, "body": page({"bin__": "1", "community_board": None})}
     # The third body is a made-up broken response.
-    table = deliver(feeds.DistrictCountsFeed(output), [late], [early, late, {"page_id": 3, "body": "[{"}])
+    table = deliver(
+        feeds.DistrictCountsFeed(output), [late], [early, late, {"page_id": 3, "body": "[{"}]
+    )
     assert_same_rows(table.collect(), [("Brooklyn", 301, 2021, 1, 1, 0, 3.0)])
-    assert pq.read_table(f"{output.root}/quarantine/streamed_permit_pages")["page_id"].to_pylist() == [3]
+    assert pq.read_table(
+        f"{output.root}/quarantine/streamed_permit_pages"
+    )["page_id"].to_pylist() == [3]
 
 
 def test_each_update_is_measured_once_from_its_own_place(spark, output, deliver):
     stations = screen_stations(raw_frame(spark, STATIONS, {})).passed()
     near, far = {"update_id": 1, "bbl": "7"}, {"update_id": 2, "bbl": "7", "latitude": "40.9"}
     table = deliver(
-        feeds.LotProximityFeed(output, stations, radius_m=800),
+        feeds.LotProximityFeed(output, stations, PrepareSettings()),
         [near, near],
         [far, near, {"update_id": 3, "lotarea": "0"}],
     )
