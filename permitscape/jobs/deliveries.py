@@ -108,9 +108,13 @@ def _lot_records(folder: str, table: RawTable, layers: Layers) -> DataFrame:
 def _merge_permits(initial: Step, deliveries: str, layers: Layers) -> DataFrame:
     """The stored permits, begun from ``initial`` if need be, after taking in the pages."""
     table = KeyedTable(layers.spark, layers.current("permits"), PERMIT_KEY, filing_year())
-    if not table.exists():
-        table.replace(merges.table_permits(initial()))
-    table.insert(merges.page_permits(_page_records(deliveries, layers)))
+
+    def begin() -> None:
+        if not table.exists():
+            table.replace(merges.table_permits(initial()))
+
+    _, records = concurrently(layers.spark, begin, lambda: _page_records(deliveries, layers))
+    table.insert(merges.page_permits(records))
     return table.read()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitscape.functions.sql_text import double, quoted
-from permitscape.runtime.scratch import pin_layout
+from permitscape.runtime.scratch import materialize, pin_layout
 
 # Every category becomes a coefficient of a model, so an absurd number of them is an error.
 MAX_CATEGORIES = 10_000
@@ -39,9 +39,13 @@ def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def with_point(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``point``, the array of a row's standard scores, or null if the row lacks any of them."""
+    """Add ``point``, the array of a row's standard scores, or null if the row lacks any of them.
+
+    The result is stored, or Spark would copy the scaling into every term of a distance formula.
+    """
     complete = F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
-    return df.withColumn("point", F.when(complete, F.array(*standard_scores(df, columns).values())))
+    point = F.when(complete, F.array(*standard_scores(df, columns).values()))
+    return materialize(df.withColumn("point", point))
 
 
 def categories(df: DataFrame, column: str) -> list[str]:
@@ -66,4 +70,6 @@ def lay_out(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     pays each task's overhead hundreds of times.
     """
     tasks = math.ceil(max(1, math.sqrt(n_rows / _FEW_ROWS), n_rows / _MAX_ROWS_PER_TASK))
-    return pin_layout(df.repartition(tasks, *keys).sortWithinPartitions(*keys))
+    stored = pin_layout(df.repartition(tasks, *keys).sortWithinPartitions(*keys))
+    # Restating the count moves nothing, but lets Spark aggregate a lone partition in place.
+    return stored.coalesce(tasks)

@@ -22,6 +22,8 @@ from permitscape.ml.features import lay_out
 # mean squared distance from a point to its centre.
 _TOLERANCE = 1e-5
 
+_CANDIDATES = 4
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -92,49 +94,69 @@ def _has_converged(clustering: Clustering) -> bool:
     return moved <= max(_TOLERANCE * clustering.inertia / clustering.sizes.sum(), 1e-18)
 
 
-def _best(clusterings: Sequence[Clustering]) -> Clustering:
-    best = min(clusterings, key=lambda each: (-np.count_nonzero(each.sizes), each.inertia))
+def _comparable_inertia(clustering: Clustering) -> np.float32:
+    """Inertia in single precision, so that the order of summation never decides a tie."""
+    return np.float32(clustering.inertia)
+
+
+def _best(runs: Sequence[Clustering]) -> Clustering:
+    best = min(runs, key=lambda run: (-np.count_nonzero(run.sizes), _comparable_inertia(run)))
     order = np.lexsort((*best.means.T, -best.sizes))
     return Clustering(best.centres[order], best.means[order], best.sizes[order], best.inertia)
 
 
 def _spread_out_seeds(points: DataFrame, count: int, starts: int, seed: int) -> list[list]:
-    """Up to ``count`` k-means++ seeds per start (Arthur and Vassilvitskii, 2007), a scan each.
+    """Up to ``count`` seeds per start by greedy k-means++ (Arthur and Vassilvitskii, 2007).
 
-    A point's chance is proportional to its squared distance from the nearest earlier seed. Dividing
-    an exponential draw by that distance and taking the smallest has just that effect.
+    Each step draws a few candidates and keeps the one that gives the tightest clusters.
     """
     seeds = [[] for _ in range(starts)]
+    for step in range(count):
+        draws = _draw_candidates(points, seeds, _CANDIDATES if step else 1, f"{seed}, {step}")
+        if not draws:
+            break
+        if step:
+            tried = _cluster_around(points, [np.array([*seeds[at], point]) for at, point in draws])
+            inertias = [_comparable_inertia(each) for each in tried]
+            draws = [draws[index] for index in np.argsort(inertias, kind="stable")]
+        for start, point in draws:
+            if len(seeds[start]) == step:
+                seeds[start].append(point)
+    return seeds
+
+
+def _draw_candidates(points: DataFrame, seeds: list[list], each: int, salt: str) -> list[tuple]:
+    """``each`` pairs of (start, point) per start; none once every point is one of its seeds.
+
+    A point's chance is proportional to its squared distance from the start's nearest seed. Dividing
+    an exponential draw by that distance and taking the smallest has just that effect.
+    """
 
     def best_draws(batches):
         for batch in batches:
-            block, draws = (
-                column.flatten().to_numpy().reshape(len(batch), -1) for column in batch.columns
-            )
+            block = batch["point"].flatten().to_numpy().reshape(len(batch), -1)
+            hashes = batch["hashes"].flatten().to_numpy().reshape(len(batch), len(seeds), each)
+            exponentials = -np.log(((hashes >> 12) + 0.5) / 2**52 + 0.5)
             winners = []
             for start, earlier in enumerate(seeds):
-                gaps = [np.square(block - point).sum(axis=1) for point in earlier]
+                gaps = [np.square(block - point).sum(axis=1, keepdims=True) for point in earlier]
                 with np.errstate(divide="ignore"):
-                    waits = draws[:, start] / (np.min(gaps, axis=0) if gaps else 1.0)
-                row = waits.argmin()
-                winners.append({"start": start, "wait": waits[row], "point": block[row]})
+                    waits = exponentials[:, start] / (np.min(gaps, axis=0) if gaps else 1.0)
+                winners += [
+                    {"start": start, "draw": draw, "wait": waits[row, draw], "point": block[row]}
+                    for draw, row in enumerate(waits.argmin(axis=0))
+                ]
             yield pa.RecordBatch.from_pylist(winners)
 
-    for step in range(count):
-        exponentials = ", ".join(
-            f"-ln((shiftrightunsigned(xxhash64({seed}, {start}, {step}, id), 12) + 0.5D) / {2**52})"
-            for start in range(starts)
-        )
-        chosen = (
-            points.selectExpr("point", f"array({exponentials}) AS draws")
-            .mapInArrow(best_draws, "start bigint, wait double, point array<double>")
-            .where("wait < double('inf')")
-            .groupBy("start")
-            .agg(F.min_by("point", "wait"))
-        )
-        for start, point in chosen.collect():
-            seeds[start].append(point)
-    return seeds
+    hashes = ", ".join(f"xxhash64({salt}, {draw}, id)" for draw in range(len(seeds) * each))
+    chosen = (
+        points.selectExpr("point", f"array({hashes}) AS hashes")
+        .mapInArrow(best_draws, "start bigint, draw bigint, wait double, point array<double>")
+        .where("wait < double('inf')")
+        .groupBy("start", "draw")
+        .agg(F.min_by("point", "wait"))
+    )
+    return [(start, point) for start, _, point in sorted(chosen.collect())]
 
 
 def _cluster_around(points: DataFrame, centre_sets: list[np.ndarray]) -> list[Clustering]:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from permitscape.operators.relational import lookup_join
 from permitscape.runtime.scratch import materialize
 
 SLICE = "_slice"
@@ -31,17 +32,9 @@ def with_running_total(
 
     ``sliced`` must have a ``SLICE`` column that never falls along ``order`` within a group.
     """
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    part = F.struct(*keys, SLICE).alias("_part")
-    offsets = (
-        sliced.groupBy(*keys, SLICE)
-        .agg(F.sum(weight).alias("_total"))
-        .select(part, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
-    )
     so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.select("*", part)
-        .join(offsets, "_part")
+        _with_offset(sliced, keys, F.sum(weight), origin=F.lit(0))
         .withColumn(name, F.col("_offset") + F.sum(weight).over(so_far))
         .drop("_part", "_offset", SLICE)
     )
@@ -50,8 +43,20 @@ def with_running_total(
 def with_rank(
     df: DataFrame, order: Order, keys: Sequence[str] = (), name: str = "row_rank"
 ) -> DataFrame:
-    """Add each row's position in its group, from 1. ``order`` must leave no ties."""
-    return with_running_total(slice_by_range(df, [*keys, *order]), keys, order, F.lit(1), name)
+    """Add each row's position in its group, from 1. ``order`` must leave no ties.
+
+    Rows are numbered as their slice is sorted and stored, so they are shuffled only once.
+    """
+    numbered = materialize(
+        df.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
+    return (
+        _with_offset(numbered, keys, F.count("*"), origin=1 - F.min(name))
+        .withColumn(name, F.col("_offset") + F.col(name))
+        .drop("_part", "_offset", SLICE)
+    )
 
 
 def report_rank(*order: Column | str) -> Column:
@@ -107,3 +112,18 @@ def newest_rows(
     if oldest_needed is not None:
         dated = dated.where(F.col("_day") >= oldest_needed)
     return first_rows(dated, [newest_first, *tie_break], limit, unique=unique).drop("_day")
+
+
+def _with_offset(
+    sliced: DataFrame, keys: Sequence[str], total: Column, origin: Column
+) -> DataFrame:
+    """Add ``_offset``: the slice's ``origin`` plus the ``total`` of its group's earlier slices."""
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.col("_origin") + F.coalesce(F.sum("_total").over(earlier), F.lit(0))
+    part = F.struct(*keys, SLICE).alias("_part")
+    offsets = (
+        sliced.groupBy(*keys, SLICE)
+        .agg(total.alias("_total"), origin.alias("_origin"))
+        .select(part, offset.alias("_offset"))
+    )
+    return lookup_join(sliced.select("*", part), offsets, ["_part"], "inner")

@@ -4,6 +4,7 @@ Points and targets carry non-null coordinates ``x`` and ``y``. Each cell is give
 that can be the nearest to some point in it, and a point is measured only against those.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from permitscape.functions.sql_text import double, quoted
 from permitscape.operators.ranking import top_per_group
 from permitscape.operators.relational import lookup_join, union_all
+from permitscape.runtime.concurrency import concurrently
 from permitscape.runtime.scratch import materialize
 
 # The broadcast grid is used only within both limits, which keep it below about 30 MB.
@@ -88,7 +90,7 @@ def nearest_neighbor(
         return points.withColumns({"target_id": no_id, "distance": F.lit(None).cast("double")})
 
     cell = ["_east", "_north"]
-    matched = []
+    joins = []
     for level in range(1, _DEEPEST_LEVEL + 1):
         placed = points.withColumns(_nested_cell(extent, level))
         narrowed = materialize(_narrow_candidates(placed, candidates))
@@ -99,7 +101,7 @@ def nearest_neighbor(
             .groupBy(cell)
             .agg(F.collect_list(F.struct("tx", "ty", "target_id")).alias("_candidates"))
         )
-        matched.append(lookup_join(placed, settled, cell, "inner"))
+        joins.append(partial(lookup_join, placed, settled, cell, "inner"))
         if crowded.isEmpty():
             break
         candidates = narrowed.join(crowded, cell, "semi").drop("_divisible")
@@ -110,7 +112,7 @@ def nearest_neighbor(
         f"t -> struct({_SQUARED_DISTANCE} AS squared, t.target_id AS target_id)))"
     )
     return (
-        union_all(matched)
+        union_all(concurrently(points.sparkSession, *joins))
         .withColumn("_best", best)
         .select(*points.columns, "_best.target_id", F.sqrt("_best.squared").alias("distance"))
     )

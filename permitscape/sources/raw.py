@@ -35,11 +35,12 @@ def source_fingerprint(spark: SparkSession, folder: str, table: RawTable) -> str
     return files.fingerprint(spark, locate(spark, folder, table)[0])
 
 
-def read_raw(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
+def read_raw(spark: SparkSession, folder: str, table: RawTable, spread: bool = True) -> DataFrame:
     """The declared columns of a raw table, with their text untouched.
 
     An absent optional column is null. Files without a ``row_id`` get one from the order of their
-    names and records, since the first copy of a record is the one that counts.
+    names and records, since the first copy of a record is the one that counts. A single file's
+    rows are shared out among tasks unless ``spread`` is off.
     """
     path, file_format = locate(spark, folder, table)
     stored = _scan(spark, path, file_format)
@@ -54,7 +55,7 @@ def read_raw(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
             for name, data_type in table.types.items()
         ]
     )
-    return _spread_single_file(declared, table, path, file_format)
+    return _spread_single_file(declared, table, path, file_format) if spread else declared
 
 
 def read_fields(raw: DataFrame, table: RawTable) -> DataFrame:

@@ -8,6 +8,8 @@ from permitscape.runtime import files
 from permitscape.sources.raw import locate, read_raw
 from permitscape.streaming.feeds import Feed
 
+_MIN_ROWS_PER_TASK = 30_000
+
 
 def backfill(feed: Feed, source: str, batches: int = 3) -> DataFrame:
     """Stream the feed's raw table from ``source`` in about ``batches`` parts; return its output.
@@ -24,6 +26,7 @@ def _landing_folder(feed: Feed, source: str, batches: int) -> str:
     """A folder of Parquet files that holds the table.
 
     A stream advances by whole files, so a table kept any other way is copied, once, into several.
+    The copy keeps the order of arrival, in which a batch touches the least of a feed's table.
     """
     spark = feed.layers.spark
     path, file_format = locate(spark, source, feed.source)
@@ -31,7 +34,9 @@ def _landing_folder(feed: Feed, source: str, batches: int) -> str:
         return path
     landing = f"{feed.folder}/landing"
     if not files.exists(spark, f"{landing}/_SUCCESS"):
-        raw = read_raw(spark, source, feed.source)
-        rows_per_file = max(math.ceil(raw.count() / batches), 1)
+        raw = read_raw(spark, source, feed.source, spread=False)
+        rows_per_batch = max(raw.count() / batches, 1)
+        tasks = min(rows_per_batch // _MIN_ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+        rows_per_file = math.ceil(rows_per_batch / tasks)
         raw.write.option("maxRecordsPerFile", rows_per_file).parquet(landing, mode="overwrite")
     return landing
