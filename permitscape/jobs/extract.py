@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from permitscape.operators.relational import union_all
 from permitscape.plans import extracts
 from permitscape.runtime.concurrency import concurrently
+from permitscape.runtime.files import qualified
 from permitscape.settings import ExtractSettings
 from permitscape.sources.layers import Layers
 from permitscape.sources.raw import blanks_to_null, read_raw, source_fingerprint
@@ -76,6 +77,8 @@ def collect_inputs(spark: SparkSession, source: str, settings: ExtractSettings)
 
 def _land(table: RawTable, source: str, layers: Layers, settings: ExtractSettings) -> DataFrame:
     """Write one table's extract. Under a limit, its rows carry their ``row_rank``."""
+    if qualified(layers.spark, source) == qualified(layers.spark, layers.raw):
+        raise ValueError(f"landing into {layers.raw} would overwrite the source itself")
     rows = read_raw(layers.spark, source, table)
     if table is PERMITS:
         rows = extracts.wanted_permits(rows, settings.filed_since, settings.permit_types)

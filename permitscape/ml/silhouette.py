@@ -9,7 +9,7 @@ fixed number of points, each still against all the others.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,19 @@ from permitscape.runtime.scratch import materialize
 # and of about 0.003 at the spread that they usually have.
 SAMPLE_SIZE = 10_000
 
-_SCORED_PER_BLOCK = 1_500
-_MEMBERS_PER_BLOCK = 50_000
+_SCORED_PER_BLOCK = 2_500
+_MEMBERS_PER_BLOCK = 25_000
+
+_SUMS = pa.schema(
+    {
+        "id": pa.int64(),
+        "position": pa.int32(),
+        "own_group": pa.string(),
+        "group": pa.string(),
+        "members": pa.int64(),
+        "distance": pa.float64(),
+    }
+)
 
 
 def silhouettes(
@@ -98,55 +109,51 @@ def _distance_sums(
             .groupBy(*blocks)
         )
 
-    schema = pa.schema(
-        {
-            "id": pa.int64(),
-            "position": pa.int32(),
-            "own_group": pa.string(),
-            "group": pa.string(),
-            "members": pa.int64(),
-            "distance": pa.float64(),
-        }
-    )
+    tiles = tiled(scored, *blocks).cogroup(tiled(members, *reversed(blocks)))
+    return tiles.applyInArrow(_tile_summer(_SUMS), from_arrow_schema(_SUMS))
 
-    def tile_sums(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not (len(left) and len(right)):
-            return schema.empty_table()
 
-        def matrix(table, name):
-            values = table[name].combine_chunks().flatten()
-            return values.to_numpy(zero_copy_only=False).reshape(len(table), -1)
+def _tile_summer(schema: pa.Schema) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The task function for one tile. It is a closure, so executors need not have this package."""
 
-        # Members that share a group in every grouping are summed once, as one run of columns.
-        labels = [np.unique(column, return_inverse=True) for column in matrix(right, "groups").T]
-        codes = np.column_stack([code for _, code in labels])
-        order = np.lexsort(codes.T[::-1])
-        runs, starts = np.unique(codes[order], axis=0, return_index=True)
-        ours, theirs = matrix(left, "point"), matrix(right, "point")[order]
-        ours = np.column_stack([-2 * ours, np.square(ours).sum(axis=1), np.ones(len(ours))])
+    def matrix(table, name):
+        values = table[name].combine_chunks().flatten()
+        return values.to_numpy(zero_copy_only=False).reshape(len(table), -1)
+
+    def sums_per_run(ours, theirs, run_starts):
+        # One product gives all squared distances, less a sliver that makes equal points exactly 0.
+        ours = np.column_stack([-2 * ours, np.square(ours).sum(axis=1) - 1e-12, np.ones(len(ours))])
         theirs = np.vstack([theirs.T, np.ones(len(theirs)), np.square(theirs).sum(axis=1)])
-        run_sums = []
+        sums = []
         for few in np.array_split(ours, math.ceil(len(ours) / 8)):
             squared = few @ theirs
-            # What is this small is the rounding error between equal points.
-            squared[squared < 1e-12] = 0
-            run_sums.append(np.add.reduceat(np.sqrt(squared, out=squared), starts, axis=1))
-        run_sums = np.vstack(run_sums).T
+            distances = np.sqrt(np.maximum(squared, 0, out=squared), out=squared)
+            sums.append(np.add.reduceat(distances, run_starts, axis=1))
+        return np.vstack(sums).T
+
+    def tile_sums(scored: pa.Table, members: pa.Table) -> pa.Table:
+        if not (len(scored) and len(members)):
+            return schema.empty_table()
+        # Members that share a group in every grouping form a run, which is measured only once.
+        labels = [np.unique(column, return_inverse=True) for column in matrix(members, "groups").T]
+        codes = np.column_stack([code for _, code in labels])
+        order = np.lexsort(codes.T[::-1])
+        runs, run_starts = np.unique(codes[order], axis=0, return_index=True)
+        per_run = sums_per_run(matrix(scored, "point"), matrix(members, "point")[order], run_starts)
 
-        own_groups, parts = matrix(left, "groups"), []
+        own_groups, parts = matrix(scored, "groups"), []
         for position, (groups, code) in enumerate(labels):
-            sums = np.zeros((len(groups), len(left)))
-            np.add.at(sums, runs[:, position], run_sums)
-            columns = [
-                np.tile(left["id"].to_numpy(), len(groups)),
-                np.full(sums.size, position),
-                np.tile(own_groups[:, position], len(groups)),
-                np.repeat(groups, len(left)),
-                np.repeat(np.bincount(code), len(left)),
-                sums.ravel(),
-            ]
+            sums = np.zeros((len(groups), len(scored)))
+            np.add.at(sums, runs[:, position], per_run)
+            columns = {
+                "id": np.tile(scored["id"].to_numpy(), len(groups)),
+                "position": np.full(sums.size, position),
+                "own_group": np.tile(own_groups[:, position], len(groups)),
+                "group": np.repeat(groups, len(scored)),
+                "members": np.repeat(np.bincount(code), len(scored)),
+                "distance": sums.ravel(),
+            }
             parts.append(pa.table(columns, schema=schema))
         return pa.concat_tables(parts)
 
-    tiles = tiled(scored, *blocks).cogroup(tiled(members, *reversed(blocks)))
-    return tiles.applyInArrow(tile_sums, from_arrow_schema(schema))
+    return tile_sums

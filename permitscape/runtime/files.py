@@ -27,6 +27,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path in full, with its scheme, so that two spellings of it compare equal."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def single_file_size(spark: SparkSession, location: str) -> int | None:
     """Size in bytes of a file, or ``None`` for a folder."""
     file_system, path = _resolve(spark, location)

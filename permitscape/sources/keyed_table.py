@@ -49,8 +49,8 @@ class KeyedTable:
     def replace(self, rows: DataFrame, partitions: Collection[int] = ()) -> None:
         """Drop what ``partitions`` hold and add ``rows``, whose keys must then be new."""
         batch = uuid.uuid4().hex
-        # Rebalancing splits large partitions and keeps small batches from scattering tiny files.
-        divided = rows.withColumn(_PART, self.partition).hint("rebalance", _PART)
+        # Unique keys spread evenly, and Spark merges small partitions, so batches write few files.
+        divided = rows.repartition(*self.keys).withColumn(_PART, self.partition)
         divided.write.partitionBy(_PART).parquet(f"{self.path}/{batch}")
         stored = (self._journal.latest() or {"folders": {}})["folders"]
         folders = {part: listed for part, listed in stored.items() if int(part) not in partitions}

@@ -129,7 +129,8 @@ def test_the_backtest_forecasts_each_year_from_earlier_labels_only(panel, split)
 
 def test_the_lot_model_reaches_the_optimum(spark, source):
     data = CityData(spark, source)
-    outcomes = lot_models.lot_outcomes(data.located_lots(), data.permits())
+    built_on = lot_models.sites_built_on(data.permits())
+    outcomes = lot_models.lot_outcomes(data.located_lots(), built_on)
     found = lot_models.development_scores(outcomes, SMALL).orderBy("row_id").toPandas()
     measures = outcomes.orderBy("row_id").toPandas()[list(LOT_MEASURES)]
     features, train = measures.fillna(measures.median()).to_numpy(), found.subset == "train"

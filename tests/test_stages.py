@@ -7,6 +7,7 @@ from permitscape.cli import main
 from permitscape.jobs import prepare, sql
 from permitscape.jobs.deliveries import refresh_panel
 from permitscape.jobs.explore import SINGLE_TABLE_REPORTS, explore_reports
+from permitscape.jobs.extract import extract_lots
 from permitscape.jobs.stages import DEFAULT_STAGES, run_all_stages, run_stages
 from permitscape.operators.cleaning import InvalidValuesError
 from permitscape.settings import PrepareSettings
@@ -62,6 +63,12 @@ def test_a_stopped_run_resumes_and_a_changed_one_is_redone(spark, source, tmp_pa
     assert layers.last_run("prepare")["inputs"] != layers.inputs_from("collect", PrepareSettings())
 
 
+def test_landing_refuses_to_overwrite_its_own_source(spark, tmp_path):
+    write_source(tmp_path / "raw", tax_lots=[{}])
+    with pytest.raises(ValueError, match="overwrite the source"):
+        extract_lots(spark, f"file:{tmp_path}/raw/", str(tmp_path))
+
+
 def test_a_strict_run_writes_nothing(spark, source, tmp_path):
     with pytest.raises(InvalidValuesError):
         prepare.prepare_layers(spark, source, str(tmp_path), PrepareSettings(strict=True))
