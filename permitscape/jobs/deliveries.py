@@ -6,6 +6,7 @@ Every merge is keyed, so applying a delivery again, or resuming after a stop, ch
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from permitscape.jobs.extract import like_collected
 from permitscape.jobs.inputs import CityData
 from permitscape.jobs.prepare import (
     Step,
@@ -114,7 +115,7 @@ def _merge_permits(initial: Step, deliveries: str, layers: Layers) -> DataFrame:
             table.replace(merges.table_permits(initial()))
 
     _, records = concurrently(layers.spark, begin, lambda: _page_records(deliveries, layers))
-    table.insert(merges.page_permits(records))
+    table.insert(merges.page_permits(like_collected(records, layers)))
     return table.read()
 
 

@@ -1,5 +1,6 @@
 """The collect stage: landing source records, unmodified, as CSV."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,7 +73,21 @@ def collect_raw_layer(
 def collect_inputs(spark: SparkSession, source: str, settings: ExtractSettings) -> dict:
     """What a raw layer is made from. It can be reused for as long as this stays the same."""
     tables = {table.name: source_fingerprint(spark, source, table) for table in SOURCE_TABLES}
-    return {"from": tables, "settings": repr(settings)}
+    wanted = {"filed_since": settings.filed_since.isoformat(), "types": list(settings.permit_types)}
+    return {"from": tables, "settings": repr(settings), "permits": wanted}
+
+
+def like_collected(raw_permits: DataFrame, layers: Layers) -> DataFrame:
+    """Hold later permits to the types and dates that the layers' own were collected with.
+
+    Layers prepared straight from source tables had no such filter, and take them all.
+    """
+    collected, prepared = layers.last_run("collect"), layers.last_run("prepare")
+    if not (collected and prepared and prepared["inputs"]["from"] == collected["run"]):
+        return raw_permits
+    wanted = collected["inputs"]["permits"]
+    filed_since = date.fromisoformat(wanted["filed_since"])
+    return extracts.wanted_permits(raw_permits, filed_since, wanted["types"])
 
 
 def _land(table: RawTable, source: str, layers: Layers, settings: ExtractSettings) -> DataFrame:

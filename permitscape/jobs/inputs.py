@@ -29,6 +29,10 @@ class CityData:
         """The clean permits."""
         return permits.clean_permits(self.raw(PERMITS))
 
+    def permit_keys(self) -> DataFrame:
+        """The clean permits' building, filing date, year and type, which take no sort to find."""
+        return permits.permit_keys(self.raw(PERMITS))
+
     def labels(self) -> DataFrame:
         """The panel's rows with its permit columns and label, which need no other table."""
         return panel.district_labels(permits.yearly_activity(self.permits()))

@@ -8,7 +8,7 @@ from permitscape.plans import permits
 
 def monthly_permits(spark: SparkSession, source: str) -> DataFrame:
     """Citywide permits per month, with empty months as zero."""
-    return permits.monthly_volume(CityData(spark, source).permits())
+    return permits.monthly_volume(CityData(spark, source).permit_keys())
 
 
 def annual_by_borough(spark: SparkSession, source: str) -> DataFrame:
@@ -18,7 +18,7 @@ def annual_by_borough(spark: SparkSession, source: str) -> DataFrame:
 
 def annual_by_type(spark: SparkSession, source: str) -> DataFrame:
     """Permits per year and type, to set new buildings against alterations."""
-    return permits.annual_by_type(CityData(spark, source).permits())
+    return permits.annual_by_type(CityData(spark, source).permit_keys())
 
 
 def top_quartile_districts(spark: SparkSession, source: str) -> DataFrame:

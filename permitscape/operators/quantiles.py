@@ -18,6 +18,7 @@ from permitscape.operators.relational import long_values, lookup_join
 from permitscape.runtime.scratch import materialize
 
 MAX_GATHERED_VALUES = 100_000
+_FEW_GROUPS = 128
 
 # The first pass has no bracket yet and uses buckets 0.4% wide, which suit any range of values.
 # Each later pass cuts the bracket into 4096 equal parts.
@@ -55,8 +56,10 @@ def group_quantiles(
     """
     wanted = list(quantiles.values())
     rows = df.withColumn("_group", F.struct(*keys))
-    brackets = _find_brackets(rows, wanted, max_gathered)
-    if brackets is None:
+    sizes = rows.groupBy("_group").count()
+    n_groups, smallest, largest = sizes.agg(F.count("*"), F.min("count"), F.max("count")).first()
+    if n_groups == 0 or largest <= max_gathered:
+        together = list(keys)
         shares = sorted({share for _, share in wanted})
         listed = ", ".join(map(double, shares))
         formulas = [
@@ -64,11 +67,19 @@ def group_quantiles(
             for column, share in wanted
         ]
     else:
-        rows = rows.join(brackets, "_group", "left")
+        large = rows
+        if smallest <= max_gathered:
+            large = lookup_join(rows, sizes.where(f"count > {max_gathered}"), ["_group"], "semi")
+        rows = rows.join(_find_brackets(large, wanted, max_gathered), "_group", "left")
+        together = [*keys, F.when(F.isnotnull("_brackets"), F.spark_partition_id())]
         formulas = [
             f"percentile({_clamped(column, slot)}, {double(share)})"
             for slot, (column, share) in enumerate(wanted)
         ]
+    if n_groups > _FEW_GROUPS:
+        # A partial percentile costs far more to ship than a row, so many small groups are brought
+        # together first. Large groups stay salted by the partition that their rows came from.
+        rows = rows.repartition(*together)
     named = [F.expr(formula).alias(name) for name, formula in zip(quantiles, formulas)]
     return rows.groupBy(*keys).agg(*named, *aggregates)
 
@@ -89,23 +100,14 @@ def _clamped(column: str, slot: int) -> str:
     return f"if({value} < {low}, {low}, if({value} > {high}, {high}, {value}))"
 
 
-def _find_brackets(
-    rows: DataFrame, wanted: Sequence[Quantile], max_gathered: int
-) -> DataFrame | None:
-    """A bracket per quantile for each group too large to gather, or ``None`` if none is."""
-    sizes = rows.groupBy("_group").count()
-    smallest, largest = sizes.agg(F.min("count"), F.max("count")).first()
-    if largest is None or largest <= max_gathered:
-        return None
-    large = rows
-    if smallest <= max_gathered:
-        large = lookup_join(rows, sizes.where(F.col("count") > max_gathered), ["_group"], "semi")
+def _find_brackets(large: DataFrame, wanted: Sequence[Quantile], max_gathered: int) -> DataFrame:
+    """For each group and quantile, a bracket with at most ``max_gathered`` values inside it."""
     bracketed = large.withColumn("_brackets", F.expr(_NO_BRACKETS))
     while True:
         brackets = materialize(_narrowed(bracketed, wanted))
         if brackets.where(F.col("_undecided") > max_gathered).isEmpty():
             return brackets
-        bracketed = rows.join(brackets, "_group")
+        bracketed = large.join(brackets, "_group")
 
 
 def _narrowed(bracketed: DataFrame, wanted: Sequence[Quantile]) -> DataFrame:

@@ -69,13 +69,25 @@ def top_per_group(
 ) -> DataFrame:
     """The first few rows of each group, with their position.
 
-    Spark applies a rank filter within each input partition before it shuffles, so even a huge
-    group sends at most ``limit`` rows per partition.
+    Spark applies the rank filter within each input partition before it shuffles (a partial
+    ``WindowGroupLimit``), so even a huge group sends at most ``limit`` rows per partition.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn(name, position).where(F.col(name) <= limit)
 
 
+def keep_first(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], *, descending: bool = False
+) -> DataFrame:
+    """One row per key, nulls equal: the first by the ``order`` columns, in which only copies tie.
+
+    Copies collapse before the shuffle, as in ``top_per_group``, however many there are. On rows
+    with text this is faster than a ``min_by`` aggregate, which has to sort as well.
+    """
+    direction = F.desc if descending else F.asc
+    return top_per_group(df, keys, [direction(name) for name in order], 1, "_first").drop("_first")
+
+
 def first_rows(df: DataFrame, order: Order, limit: int, *, unique: bool = False) -> DataFrame:
     """The first ``limit`` rows with their ``row_rank``. Only identical rows may tie in ``order``.
 

@@ -1,10 +1,9 @@
-"""Choosing, stacking, joining and deduplicating rows."""
+"""Choosing columns, and stacking, reshaping and joining tables."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from permitscape.functions.sql_text import quoted
 from permitscape.runtime.scratch import materialize
@@ -33,24 +32,6 @@ def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     return wide.unpivot(list(keep), None, "column_name", "value")
 
 
-def keep_first(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], *, descending: bool = False
-) -> DataFrame:
-    """One row per key, nulls equal: the first by the ``order`` columns, in which only copies tie.
-
-    This is an aggregate, so copies collapse before the shuffle however many there are. Picking
-    each column on its own lets Spark skip those that the caller does not use.
-    """
-    pick = "max_by" if descending else "min_by"
-    place = f"({', '.join(map(quoted, order))})"
-    picked = [
-        F.expr(f"{pick}({quoted(column)}, {place}) AS {quoted(column)}")
-        for column in df.columns
-        if column not in keys
-    ]
-    return df.groupBy(*keys).agg(*picked).selectExpr(*map(quoted, df.columns))
-
-
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

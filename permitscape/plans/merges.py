@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from permitscape.functions.parsing import read_text, read_whole
-from permitscape.operators.relational import keep_first
+from permitscape.operators.ranking import keep_first
 from permitscape.plans.permits import PAGE_ORDER, clean_permits
 from permitscape.sources.schemas import LOT_UPDATES, LOTS
 

@@ -9,7 +9,7 @@ from permitscape import city
 from permitscape.functions.labels import normalized_borough
 from permitscape.functions.numeric import at_least, indicator
 from permitscape.operators.cleaning import audit_table
-from permitscape.operators.relational import keep_first
+from permitscape.operators.ranking import keep_first
 from permitscape.operators.series import growth, monthly_counts, moving_average, timeline
 from permitscape.runtime.scratch import materialize
 from permitscape.sources.raw import read_fields
@@ -62,6 +62,12 @@ def clean_permits(raw: DataFrame, arrival: Sequence[str] = ("row_id",)) -> DataF
     )
 
 
+def permit_keys(raw: DataFrame) -> DataFrame:
+    """The key and year of each clean permit. Copies agree in these, so none need be picked."""
+    keys = permit_records(raw).select(*PERMIT_KEY).distinct()
+    return keys.withColumn("permit_year", F.year("filing_date"))
+
+
 def permit_audit(raw: DataFrame) -> DataFrame:
     """Records before and after requiring a borough and removing copies."""
     per_permit = (

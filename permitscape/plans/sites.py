@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from permitscape.functions.labels import district_key
 from permitscape.functions.projection import METRES_PER_FOOT, plane_coordinates
-from permitscape.operators.ranking import top_per_group
-from permitscape.operators.relational import keep_first
+from permitscape.operators.ranking import keep_first, top_per_group
 from permitscape.operators.spatial import nearest_neighbor
 from permitscape.plans.panel import DISTRICT
 from permitscape.plans.permits import LABEL

@@ -8,7 +8,8 @@ from permitscape.functions.numeric import band_number, indicator
 from permitscape.functions.projection import METRES_PER_FOOT, plane_coordinates, project_point
 from permitscape.operators.cleaning import Screen
 from permitscape.operators.quantiles import group_quantiles
-from permitscape.operators.relational import keep_first, lookup_join
+from permitscape.operators.ranking import keep_first
+from permitscape.operators.relational import lookup_join
 from permitscape.operators.spatial import Area, nearest_distance, within_radius
 from permitscape.plans.sales import PRICE_MEDIANS
 from permitscape.runtime.scratch import materialize

@@ -20,7 +20,7 @@ from permitscape.plans.permits import (
     PERMIT_KEY,
     clean_permits,
     filing_year,
-    permit_records,
+    permit_keys,
     yearly_counts,
 )
 from permitscape.plans.transit import with_station_distance
@@ -103,8 +103,7 @@ class MonthlyPermitsFeed(Feed):
         self._counts = self._table("counts", ("month_end", "permit_type"), F.year("month_end"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        keys = permit_records(batch).select(*PERMIT_KEY)
-        years = self._seen.insert(keys.dropna(subset=["filing_date", "permit_type"]).distinct())
+        years = self._seen.insert(permit_keys(batch).dropna(subset=["filing_date", "permit_type"]))
         counts = (
             self._seen.read(years)
             .groupBy(F.last_day("filing_date").alias("month_end"), "permit_type")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from permitscape.operators import cleaning, profiling, ranking, relational, series
+from permitscape.operators import cleaning, profiling, ranking, series
 from tests.helpers import assert_same_rows, column, frame
 
 
@@ -39,9 +39,9 @@ def test_newest_rows_give_copies_consecutive_ranks(spark, many_slices, limit):
 def test_keep_first_takes_whole_rows_and_treats_null_keys_as_equal(spark):
     rows = [(None, 2, "late"), (None, 1, None), (5, 4, "kept"), (5, 9, "late")]
     table = frame(spark, "key int, arrival int, note string", rows)
-    first = relational.keep_first(table, ["key"], ["arrival"])
+    first = ranking.keep_first(table, ["key"], ["arrival"])
     assert_same_rows(first.collect(), [(None, 1, None), (5, 4, "kept")])
-    last = relational.keep_first(table, ["key"], ["arrival"], descending=True)
+    last = ranking.keep_first(table, ["key"], ["arrival"], descending=True)
     assert column(last, "note") == ["late", "late"]
 
 

@@ -23,6 +23,7 @@ def groups():
         "constant": np.full(300, 0.1),
         "single": np.array([3.0]),
         None: random.random(500),
+        **{f"small {number}": random.random(number % 5 + 1) for number in range(150)},
     }
 
 

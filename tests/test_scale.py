@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from permitscape.jobs.permits import annual_by_type
+from permitscape.jobs.transit import vacant_sites_near_transit
 from permitscape.operators.ranking import top_per_group
-from permitscape.operators.relational import keep_first, lookup_join
+from permitscape.operators.relational import lookup_join
 from permitscape.plans.extracts import wanted_permits
 from permitscape.runtime.concurrency import concurrently
 from permitscape.runtime.scratch import materialize, scratch_scope, shared_folder
@@ -38,8 +39,14 @@ def skewed(spark):
     return rows.selectExpr("if(id % 3 = 0, 0, id) AS key", "id", "md5(string(id)) AS note")
 
 
-def test_copies_collapse_before_the_shuffle(skewed, plan):
-    assert "partial_min_by" in plan(keep_first(skewed, ["key"], ["id"]))
+@pytest.mark.parametrize("job", [annual_by_type, vacant_sites_near_transit])
+def test_every_rank_filter_of_a_job_is_applied_before_its_shuffle(spark, source, plan, job):
+    explained = plan(job(spark, source))
+    partial_limits = len(re.findall(r"row_number\(\), \d+, Partial", explained))
+    assert partial_limits == explained.count("[row_number() windowspecdefinition") > 0
+
+
+def test_a_hot_group_sends_few_rows_per_partition(skewed, plan):
     assert "row_number(), 2, Partial" in plan(top_per_group(skewed, ["key"], ["id"], 2))
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from permitscape.cli import main
 from permitscape.jobs import prepare, sql
-from permitscape.jobs.deliveries import refresh_panel
+from permitscape.jobs.deliveries import merge_permit_pages, refresh_panel
 from permitscape.jobs.explore import SINGLE_TABLE_REPORTS, explore_reports
 from permitscape.jobs.extract import extract_lots
 from permitscape.jobs.stages import DEFAULT_STAGES, run_all_stages, run_stages
@@ -14,7 +14,7 @@ from permitscape.settings import PrepareSettings
 from permitscape.sources.layers import Layers, StageNotFinishedError
 from permitscape.sources.schemas import SALES
 from permitscape.sources.tables import read_csv
-from tests.helpers import assert_matches_sql, column, database, sale_file_rows, write_source
+from tests.helpers import assert_matches_sql, column, database, page, sale_file_rows, write_source
 
 
 class Stopped(Exception):
@@ -105,6 +105,15 @@ def test_a_refresh_equals_a_rebuild_even_after_a_stop(spark, source, tmp_path, m
     assert quarantined == {"permit_pages", "sale_files", "sales", "tax_lots", "lot_updates"}
 
 
+def test_deliveries_are_filtered_like_the_permits_that_were_collected(spark, tmp_path):
+    records = [{"bin__": "2"}, {"filing_date": "2014-12-31"}, {"permit_type": "DM"}]
+    pages = [{"body": page(*records)}]
+    source = write_source(tmp_path / "in", building_permits=[{"bin__": "1"}], permit_pages=pages)
+    layers = Layers.at(spark, str(tmp_path / "out"))
+    run_stages(source, layers, ["collect", "prepare"])
+    assert column(merge_permit_pages(spark, source, layers.root), "bin", "bin") == [1, 2]
+
+
 def test_the_command_line_passes_settings_and_notices_new_ones(spark, tmp_path):
     filed = [{"filing_date": f"{year}-06-01"} for year in (2014, 2021, 2016)]
     source = write_source(
