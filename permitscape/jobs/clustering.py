@@ -36,7 +36,7 @@ def target_rate_by_cluster(spark: SparkSession, source: str) -> DataFrame:
 
 
 def kmeans_sweep(spark: SparkSession, source: str) -> DataFrame:
-    """Inertia and silhouette for two to eight clusters, to judge how many archetypes there are."""
+    """Inertia and silhouette for two to eight clusters, to show how many archetypes there are."""
     points = _points(spark, source)
     return archetypes.sweep_report(points, archetypes.sweep_clusterings(points))
 

@@ -56,7 +56,7 @@ def correlations(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()
     """Pearson's coefficient of each column with every earlier one, per group.
 
     Each pair uses the rows where both have a value. It is null where either is constant, which is
-    judged by the extremes because a variance merged from parts need not be exactly zero.
+    told from the extremes because a variance merged from parts need not be exactly zero.
     """
     values = ", ".join(f"double({quoted(column)})" for column in columns)
     rows = df.selectExpr(*map(quoted, keys), f"array({values}) AS _values")

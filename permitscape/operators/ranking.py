@@ -122,7 +122,7 @@ def newest_rows(
         .first()[0]
     )
     if oldest_needed is not None:
-        dated = dated.where(F.col("_day") >= oldest_needed)
+        dated = materialize(dated.where(F.col("_day") >= oldest_needed))
     return first_rows(dated, [newest_first, *tie_break], limit, unique=unique).drop("_day")
 
 

@@ -72,10 +72,10 @@ class Journal:
 
     def latest(self) -> dict | None:
         """The current record, if any was written."""
-        names = self._names()
-        if not names:
+        number = self._last_number()
+        if number == 0:
             return None
-        file_system, path = _resolve(self.spark, f"{self.folder}/{names[-1]}")
+        file_system, path = _resolve(self.spark, self._location(number))
         stream = file_system.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -90,10 +90,14 @@ class Journal:
             stream.write(bytearray(json.dumps(record, indent=1).encode()))
         finally:
             stream.close()
-        number = max((int(name.removesuffix(".json")) for name in self._names()), default=0) + 1
-        _, final = _resolve(self.spark, f"{self.folder}/{number:010d}.json")
+        _, final = _resolve(self.spark, self._location(self._last_number() + 1))
         if not file_system.rename(draft, final):
             raise OSError(f"could not record {final.toString()}; is another run writing there?")
 
-    def _names(self) -> list[str]:
-        return [name for name in list_names(self.spark, self.folder) if name.endswith(".json")]
+    def _location(self, number: int) -> str:
+        return f"{self.folder}/{number:010d}.json"
+
+    def _last_number(self) -> int:
+        file_system, pattern = _resolve(self.spark, f"{self.folder}/*.json")
+        by_name = file_system.globStatus(pattern)
+        return int(by_name[-1].getPath().getName().removesuffix(".json")) if by_name else 0

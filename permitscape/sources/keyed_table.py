@@ -13,6 +13,9 @@ from permitscape.runtime.scratch import materialize
 
 _PART = "part"
 
+# Each merge adds a folder to the partitions that it touches. At this many, they are combined.
+MAX_FOLDERS_PER_PARTITION = 200
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -22,6 +25,7 @@ class KeyedTable:
     merge reads only the partitions that it touches and rewrites only those in which a stored row
     is replaced. New files take effect when the journal lists them, so a stop at any moment leaves
     the previous table, and repeating a merge changes nothing. Superseded files are not deleted.
+    Only one run may write at a time.
     """
 
     spark: SparkSession
@@ -48,12 +52,16 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, partitions: Collection[int] = ()) -> None:
         """Drop what ``partitions`` hold and add ``rows``, whose keys must then be new."""
+        stored = (self._journal.latest() or {"folders": {}})["folders"]
+        folders = {part: listed for part, listed in stored.items() if int(part) not in partitions}
+        for part in [part for part in folders if len(folders[part]) >= MAX_FOLDERS_PER_PARTITION]:
+            rows = rows.unionByName(self.read([int(part)]))
+            del folders[part]
+
         batch = uuid.uuid4().hex
         # Unique keys spread evenly, and Spark merges small partitions, so batches write few files.
         divided = rows.repartition(*self.keys).withColumn(_PART, self.partition)
         divided.write.partitionBy(_PART).parquet(f"{self.path}/{batch}")
-        stored = (self._journal.latest() or {"folders": {}})["folders"]
-        folders = {part: listed for part, listed in stored.items() if int(part) not in partitions}
         for name in list_names(self.spark, f"{self.path}/{batch}"):
             if name.startswith(f"{_PART}="):
                 folders.setdefault(name.removeprefix(f"{_PART}="), []).append(f"{batch}/{name}")

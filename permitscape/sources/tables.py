@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# RFC 4180 quoting. Spark's defaults would escape with backslashes and trim values when writing.
+# RFC 4180 quoting. Spark's defaults would escape with backslashes, trim values when writing and
+# drop quoted NUL characters when reading.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -118,10 +118,8 @@ def test_the_backtest_forecasts_each_year_from_earlier_labels_only(panel, split)
         features[known], labels[known + 1], features[tested]
     )
     expected = [
-        (last, method, brute_force.roc_auc(labels[tested + 1], scores))
-        for method, scores in {
-            "forecast": chances, "persistence": table.total_permits[tested]
-        }.items()
+        (last, "forecast", brute_force.roc_auc(labels[tested + 1], chances)),
+        (last, "persistence", brute_force.roc_auc(labels[tested + 1], table.total_permits[tested])),
     ]
     found = forecasts.forecast_backtest(ModelInput.of(panel), years=1)
     assert_same_rows(found.select("forecast_year", "method", "roc_auc").collect(), expected)

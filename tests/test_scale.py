@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from permitscape.jobs.permits import annual_by_type
+from permitscape.jobs.permits import annual_by_borough, annual_by_type
 from permitscape.jobs.transit import vacant_sites_near_transit
 from permitscape.operators.ranking import top_per_group
 from permitscape.operators.relational import lookup_join
@@ -39,7 +39,7 @@ def skewed(spark):
     return rows.selectExpr("if(id % 3 = 0, 0, id) AS key", "id", "md5(string(id)) AS note")
 
 
-@pytest.mark.parametrize("job", [annual_by_type, vacant_sites_near_transit])
+@pytest.mark.parametrize("job", [annual_by_borough, vacant_sites_near_transit])
 def test_every_rank_filter_of_a_job_is_applied_before_its_shuffle(spark, source, plan, job):
     explained = plan(job(spark, source))
     partial_limits = len(re.findall(r"row_number\(\), \d+, Partial", explained))

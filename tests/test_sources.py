@@ -18,6 +18,7 @@ from tests.helpers import assert_same_rows, column, frame
 def test_csv_keeps_every_character(spark, tmp_path):
     # Made-up strings of the characters that CSV writers and readers tend to mangle.
     pieces = [" ", "\t", ",", '"', "\\", "\n", "\r", "\r\n", "#", "0", "a", "é", "庭", "🏗", "null"]
+    pieces += ["\x00", "\ufeff", "\u2028", '""']
     chance = random.Random(3)
 
     def text():
@@ -90,6 +91,13 @@ class TestKeyedTable:
         assert_same_rows(table.read().collect(), [(1, 6), (2, 5), (3, 5), (None, 7), (4, 1)])
         assert even_files < set(table.read([0]).inputFiles())
 
+    def test_many_small_merges_are_combined(self, table, rows, monkeypatch):
+        monkeypatch.setattr("permitscape.sources.keyed_table.MAX_FOLDERS_PER_PARTITION", 2)
+        for key in (4, 6):
+            table.insert(rows((key, 0)))
+        assert column(table.read(), "key", "key") == [None, 1, 2, 3, 4, 6]
+        assert len({Path(name).parent for name in table.read([0]).inputFiles()}) == 1
+
     def test_a_partition_can_be_emptied(self, table, rows):
         table.replace(rows(), [1, 9])
         assert column(table.read(), "key") == [2]
