@@ -17,8 +17,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
 def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices of texts or byte strings, of about ``max_bytes`` or one larger value."""
-    ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(), dtype=np.int64)
+    """Consecutive slices of strings, or structs of them, of about ``max_bytes`` plus one value."""
+    fields = values.flatten() if pa.types.is_struct(values.type) else [values]
+    sizes = sum(pc.binary_length(field).fill_null(0).to_numpy() for field in fields)
+    ends = np.cumsum(sizes, dtype=np.int64)
     cuts = [0, *(np.flatnonzero(np.diff(ends // max_bytes)) + 1), len(values)]
     for start, stop in zip(cuts, cuts[1:]):
         if stop > start:

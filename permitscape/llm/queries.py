@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from permitscape.llm import bpe, mixing, quality_rules, secret_scan, sharding, token_counts
 from permitscape.llm.columns import text_of
+from permitscape.llm.near_duplicates import NearDuplicates
+from permitscape.llm.quality_classifier import QualityModel, fit_quality_model
 from permitscape.llm.tables import read_table
 from permitscape.llm.vocabulary import Vocabulary, tokenizer_path
 from permitscape.runtime.scratch import materialize
 
+NEAR_DUPLICATES = NearDuplicates(threshold=0.85)
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 N_SHARDS = 24
@@ -33,6 +36,28 @@ def production_mix(docs: DataFrame) -> DataFrame:
     return mixing.mix_sources(docs, weights, TOTAL_EPOCHS, MAX_EPOCHS)
 
 
+def production_quality_model(docs: DataFrame, folder: str) -> QualityModel:
+    """A classifier fitted on ``docs`` and the folder's labels, without the held-out third."""
+    labels = read_table(docs.sparkSession, folder, "labels")
+    return fit_quality_model(docs, labels.where(~_held_out()))
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return NEAR_DUPLICATES.groups(read_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being of good quality, and whether its label was held out."""
+    docs = read_table(spark, folder, "documents")
+    scored = production_quality_model(docs, folder).score(docs)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
     scanned = secret_scan.find_secrets(read_table(spark, folder, "documents"))
@@ -57,12 +82,15 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode each document: its token count and digests of its ids and decoded text."""
     vocabulary = production_vocabulary()
     encoded = bpe.encode_documents(read_table(spark, folder, "documents"), vocabulary)
-    return bpe.decode_documents(encoded, vocabulary).select(
-        "doc_id",
-        "n_tokens",
+    return bpe.decode_documents(encoded, vocabulary).select("doc_id", "n_tokens", *token_checksums())
+
+
+def token_checksums() -> list[Column]:
+    """Digests of the ``token_ids`` and ``decoded`` columns."""
+    return [
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    ]
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
