@@ -1,5 +1,6 @@
 """Running NumPy kernels over a column in Arrow batches of bounded size."""
 
+import pickle
 import sys
 from collections.abc import Callable, Iterator
 
@@ -7,11 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 * 1024 * 1024
 
+Kernel = Callable[[pa.Array], pa.Array]
+
 # Kernels travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
@@ -27,12 +30,7 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]
             yield values.slice(start, stop - start)
 
 
-def batched(
-    kernel: Callable[[pa.Array], pa.Array],
-    values: Column,
-    returns: str,
-    max_bytes: int = SLICE_BYTES,
-) -> Column:
+def batched(kernel: Kernel, values: Column, returns: str, max_bytes: int = SLICE_BYTES) -> Column:
     """``kernel`` applied to ``slices`` of a column, so its memory does not follow the batch size."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -43,6 +41,22 @@ def batched(
     return F.arrow_udf(apply, returns).asNondeterministic()(values)
 
 
+def per_worker(spark: SparkSession, kernel: Kernel) -> Kernel:
+    """Broadcast a kernel of fixed size, so that a worker keeps what it memoizes between tasks."""
+    shared = spark.sparkContext.broadcast(_WithCode(kernel))
+    return lambda values: shared.value(values)
+
+
+class _WithCode:
+    """Unpickles as the kernel itself. A plain broadcast would only name the kernel's class."""
+
+    def __init__(self, kernel: Kernel):
+        self.kernel = kernel
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.kernel),)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split at ASCII white space: the distinct words, each word's index in them, words per text."""
     parts = pc.ascii_split_whitespace(texts)

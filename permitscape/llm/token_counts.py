@@ -17,21 +17,25 @@ from operator import attrgetter, getitem
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from permitscape.llm.batches import batched, offsets
+from permitscape.llm.batches import batched, flat_bytes, offsets, per_worker, ranges, split_words
 from permitscape.llm.columns import text_of
 from permitscape.llm.vocabulary import CONTRACTIONS, Vocabulary
 
-# A task forgets its memoized steps when it has this many states, about 60 MB.
-MAX_STATES = 100_000
+# A worker forgets its memoized steps when it has this many states, about 200 MB.
+MAX_STATES = 250_000
+# Each distinct word of a slice is counted once, so larger slices trade memory for time.
+COUNT_SLICE_BYTES = 4 * 1024 * 1024
 
 _BLOCK_CHARACTERS = 16_384
+_OPENINGS = {word[:end] for word in CONTRACTIONS for end in range(1, len(word))}
 _KINDS = regex.compile(r"(?P<space>\s)|(?P<letter>\p{L})|(?P<number>\p{N})|(?P<other>.)")
 # A character with all that may compose with it or be reordered around it.
-_CLUSTER = regex.compile(r"(?s).[\P{ccc=0}\p{NFC_QC=M}\p{NFC_QC=N}]*")
+_CLUSTER = regex.compile(r"(?s)(.?[\P{ccc=0}\p{NFC_QC=M}\p{NFC_QC=N}]+)")
 
 
 def with_prefix_counts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
@@ -41,7 +45,8 @@ def with_prefix_counts(docs: DataFrame, vocabulary: Vocabulary, text_col: str =
     encoded alone, and ``n_tokens`` is its last entry. No token is added, and a special token's
     string counts as one. A null or empty text has the table [0].
     """
-    table = batched(PrefixCounter(vocabulary), text_of(text_col), "array<int>", 512 * 1024)
+    counter = per_worker(docs.sparkSession, PrefixCounter(vocabulary))
+    table = batched(counter, text_of(text_col), "array<int>", COUNT_SLICE_BYTES)
     total = F.element_at("prefix_tokens", -1).cast("long")
     return docs.withColumn("prefix_tokens", table).withColumn("n_tokens", total)
 
@@ -92,12 +97,11 @@ class _WordTable:
         return frontier, change
 
     def _last_token(self, grown: list[tuple], ending: bytes) -> tuple[int, int]:
-        return next(
-            (token, count + 1)
-            for before, since, count in grown
-            if (token := self.ids.get(since + ending)) is not None
-            and (before is None or self._stay_apart(before, token))
-        )
+        for before, since, count in grown:
+            token = self.ids.get(since + ending)
+            if token is not None and (before is None or self._stay_apart(before, token)):
+                return token, count + 1
+        raise ValueError("the vocabulary has a token that is not the encoding of its own bytes")
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether two tokens are the encoding of their joined bytes.
@@ -147,33 +151,48 @@ class PrefixCounter:
         return _WordTable(self.vocabulary)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        tables = [self.counts(text) for text in texts.to_pylist()]
-        return pa.ListArray.from_arrays(offsets([len(t) for t in tables]), np.concatenate(tables))
-
-    def counts(self, text: str) -> np.ndarray:
-        """The token count of each prefix of ``text``, from the empty one on."""
-        changes = [0]
+        # No token spans white space, so a chunk between spaces adds the same wherever it stands.
+        chunks, uses, _ = split_words(texts)
+        order = pc.sort_indices(chunks).to_numpy()
+        lengths = pc.utf8_length(chunks).to_numpy()
+        starts = np.empty(len(chunks), np.int64)
+        starts[order] = offsets(lengths[order] + 1)[:-1]
+        in_chunks = np.array(self._changes(" ".join(chunks.take(order).to_pylist())), np.int8)
+
+        data, _ = flat_bytes(texts)
+        first_bytes = data[data >> 6 != 0b10]
+        is_space = (first_bytes == 0x20) | ((first_bytes >= 0x09) & (first_bytes <= 0x0D))
+        changes = np.zeros(len(first_bytes), np.int8)
+        changes[~is_space] = in_chunks[ranges(starts[uses], lengths[uses])]
+
+        n_entries = pc.utf8_length(texts).to_numpy() + 1
+        totals = np.cumsum(np.insert(changes, offsets(n_entries - 1)[:-1], 0), dtype=np.int32)
+        bounds = offsets(n_entries)
+        return pa.ListArray.from_arrays(bounds, totals - np.repeat(totals[bounds[:-1]], n_entries))
+
+    def _changes(self, text: str) -> list[int]:
+        """What each character of ``text`` adds to the count of the prefix before it."""
+        changes: list[int] = []
         parts = self.vocabulary.split_specials(text)
         for plain, special in zip(parts[::2], parts[1::2]):
             # Until its last character, a special token is ordinary text.
             self._scan(plain + special[:-1], changes)
             changes.append(1 - sum(changes[len(changes) - len(special) + 1 :]))
         self._scan(parts[-1], changes)
-        return np.cumsum(np.array(changes, np.int32), dtype=np.int32)
+        return changes
 
     def _scan(self, text: str, changes: list[int]) -> None:
-        """Append the change of the count at each character of a text without special tokens."""
-        state = self._state("space", _WordTable.EMPTY, 0)
-        if unicodedata.is_normalized("NFC", text):
-            self._follow(state, text, changes)
-            return
-        for cluster in _CLUSTER.findall(text):
+        """Append the changes of a text without special tokens."""
+        parts = [text] if unicodedata.is_normalized("NFC", text) else _CLUSTER.split(text)
+        state = self._follow(self._between_words(), parts[0], changes)
+        for cluster, plain in zip(parts[1::2], parts[2::2]):
             before, counted = state, 0
             for end in range(1, len(cluster) + 1):
                 composed: list[int] = []
                 state = self._follow(before, unicodedata.normalize("NFC", cluster[:end]), composed)
                 changes.append(sum(composed) - counted)
                 counted += changes[-1]
+            state = self._follow(state, plain, changes)
 
     def _follow(self, state: _State, text: str, changes: list[int]) -> _State:
         for start in range(0, len(text), _BLOCK_CHARACTERS):
@@ -184,32 +203,42 @@ class PrefixCounter:
 
     def advance(self, state: _State, character: str) -> _State:
         """The state after one more character of composed text."""
-        word, frontier, change = state.word, state.frontier, 0
-        for letter in character.lower():
-            kind, typed = _KINDS.match(letter).lastgroup, word + letter
-            if typed in CONTRACTIONS:
-                change += self._count(typed) - self._count(word[0]) - self._count(word[1:])
-                word = "space"
-                continue
-            was = word if word[0] != "'" else _KINDS.match(word[-1]).lastgroup
-            continues = kind == was and kind != "number"
-            if kind != "space":
-                frontier, added = self.table.extend(frontier if continues else _WordTable.EMPTY, letter)
-                change += added
-            if any(contraction.startswith(typed) for contraction in CONTRACTIONS):
-                word = typed
-            else:
-                word = letter if letter == "'" and not continues else kind
-        return self._state(word, _WordTable.EMPTY if word == "space" else frontier, change)
+        if character.lower() != character:
+            changes: list[int] = []
+            lowered = self._follow(state, character.lower(), changes)
+            return self._state(lowered.word, lowered.frontier, sum(changes))
+        word, typed, kind = state.word, state.word + character, _kind(character)
+        if typed in CONTRACTIONS:
+            change = self._count(typed) - self._count(word[0]) - self._count(word[1:])
+            return self._state("space", _WordTable.EMPTY, change)
+        if kind == "space":
+            return self._between_words()
+        continues = kind != "number" and kind == (_kind(word[-1]) if word in _OPENINGS else word)
+        if typed in _OPENINGS:
+            kind = typed
+        elif not continues and word != "space":
+            return self._between_words()[character]
+        elif not continues and character in _OPENINGS:
+            kind = character
+        frontier = state.frontier if continues else _WordTable.EMPTY
+        return self._state(kind, *self.table.extend(frontier, character))
+
+    def _between_words(self) -> _State:
+        return self._state("space", _WordTable.EMPTY, 0)
 
     def _count(self, word: str) -> int:
         return self.table.extend(_WordTable.EMPTY, word)[1]
 
     def _state(self, *key) -> _State:
-        if key not in self.states:
+        state = self.states.get(key)
+        if state is None:
             if len(self.states) >= self.max_states:
                 while self.states:
                     self.states.popitem()[1].clear()
             state = self.states[key] = _State()
             state.counter, (state.word, state.frontier, state.change) = self, key
-        return self.states[key]
+        return state
+
+
+def _kind(character: str) -> str:
+    return _KINDS.match(character).lastgroup
