@@ -74,23 +74,24 @@ def assign_shards(
     spread a very common key over the slices. Repeated rows get consecutive slots.
     """
     draw, part, offset = (spare_name(rows, stem) for stem in ("draw", "part", "offset"))
+    per_shard = max(1, n_slices // max(n_shards, 1))
     placed = rows.withColumns(
         {
             "shard": shard_of(F.col(key_col), n_shards),
             draw: F.xxhash64(F.lit("slot"), key_col, *tie_cols),
         }
-    ).withColumn(part, F.pmod(F.col(draw), F.lit(max(1, n_slices // n_shards))))
+    ).withColumn(part, F.col("shard") * per_shard + F.pmod(F.col(draw), F.lit(per_shard)))
 
     through_part = Window.partitionBy("shard").orderBy(part)
     offsets = (
         placed.groupBy("shard", part)
         .count()
-        .select("shard", part, (F.sum("count").over(through_part) - F.col("count")).alias(offset))
+        .select(part, (F.sum("count").over(through_part) - F.col("count")).alias(offset))
     )
-    within_part = Window.partitionBy("shard", part).orderBy(draw, key_col, *tie_cols)
+    within_part = Window.partitionBy(part).orderBy(draw, key_col, *tie_cols)
     return (
         placed.withColumn("slot", F.row_number().over(within_part))
-        .join(F.broadcast(offsets), ["shard", part])
+        .join(F.broadcast(offsets), part)
         .withColumn("slot", F.col(offset) + F.col("slot") - 1)
         .drop(draw, part, offset)
     )
