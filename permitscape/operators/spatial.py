@@ -1,10 +1,11 @@
 """Exact nearest-neighbor and radius joins between points of a plane, as equi-joins on grid cells.
 
-Points and targets carry non-null coordinates ``x`` and ``y``. Each cell is given the few targets
-that can be the nearest to some point in it, and a point is measured only against those.
+Points and targets carry non-null coordinates ``x`` and ``y``. Each cell lists a bounded number of
+targets, and a point is measured only against those of the cells that matter to it.
 """
 
-from functools import partial
+import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from permitscape.functions.sql_text import double, quoted
 from permitscape.operators.ranking import top_per_group
 from permitscape.operators.relational import lookup_join, union_all
-from permitscape.runtime.concurrency import concurrently
 from permitscape.runtime.scratch import materialize
 
 # The broadcast grid is used only within both limits, which keep it below about 30 MB.
@@ -23,10 +23,12 @@ MAX_GRID_TARGETS = 2048
 MAX_GRID_CANDIDATES = 1_000_000
 _GRID_SIDE = 64
 
-# Otherwise a cell is cut into 8 x 8 parts until it has at most this many candidates.
+# Otherwise a cell with more targets than this is searched in 4 x 4 parts.
 MAX_CELL_CANDIDATES = 128
-_BITS_PER_LEVEL = 3
-_DEEPEST_LEVEL = 17
+_LEVEL_STEP = 2
+# With this many standard deviations over the root of their number as its side, a typical target's
+# cell holds about five.
+_SIDE_IN_SPREADS = 8
 
 _SQUARED_DISTANCE = "pow(t.tx - x, 2) + pow(t.ty - y, 2)"
 
@@ -74,46 +76,46 @@ def nearest_neighbor(
 ) -> DataFrame:
     """Add the nearest target's ``target_id`` (the lowest on a tie) and its ``distance``.
 
-    Both tables may be large; ``points`` is scanned repeatedly and should be stored. A point never
+    Both tables may be large; ``points`` is scanned twice and should be stored. A point never
     matches the target named in its ``own_id`` column. Without a match both results are null.
 
-    Cells are cut only where there are points and too many candidates, so the work follows the
-    density of the data and no distance is too far.
+    A search begins in the cells around its point, sized to the targets' density. It widens while a
+    nearer target could lie outside them, and goes into the parts of a cell that has more than
+    ``max_candidates``. Each step takes only the searches still open, and no distance is too far.
     """
-    sites = top_per_group(targets, ["x", "y"], ["target_id"], 2)
-    candidates = materialize(
-        sites.selectExpr("0L AS _east", "0L AS _north", "x AS tx", "y AS ty", "target_id")
+    sites = materialize(
+        top_per_group(targets, ["x", "y"], ["target_id"], 2).selectExpr(
+            "x AS tx", "y AS ty", "target_id"
+        )
     )
-    extent = Area(*points.agg(F.min("x"), F.min("y"), F.max("x"), F.max("y")).first())
-    if extent.left is None or candidates.isEmpty():
-        no_id = F.lit(None).cast(targets.schema["target_id"].dataType)
+    n_sites, spread, first_id, last_id = sites.selectExpr(
+        "count(*)", "greatest(stddev_pop(tx), stddev_pop(ty))", "min(target_id)", "max(target_id)"
+    ).first()
+    no_id = F.lit(None).cast(targets.schema["target_id"].dataType)
+    if n_sites == 0:
         return points.withColumns({"target_id": no_id, "distance": F.lit(None).cast("double")})
 
-    cell = ["_east", "_north"]
-    joins = []
-    for level in range(1, _DEEPEST_LEVEL + 1):
-        placed = points.withColumns(_nested_cell(extent, level))
-        narrowed = materialize(_narrow_candidates(placed, candidates))
-        divisible = narrowed.where(F.col("_divisible") & F.lit(level < _DEEPEST_LEVEL))
-        crowded = materialize(divisible.groupBy(cell).count().where(f"count > {max_candidates}"))
-        settled = (
-            narrowed.join(crowded, cell, "anti")
-            .groupBy(cell)
-            .agg(F.collect_list(F.struct("tx", "ty", "target_id")).alias("_candidates"))
-        )
-        joins.append(partial(lookup_join, placed, settled, cell, "inner"))
-        if crowded.isEmpty():
-            break
-        candidates = narrowed.join(crowded, cell, "semi").drop("_divisible")
-
-    eligible = f"NOT t.target_id <=> {quoted(own_id)}" if own_id else "true"
-    best = F.expr(
-        f"array_min(transform(filter(_candidates, t -> {eligible}), "
-        f"t -> struct({_SQUARED_DISTANCE} AS squared, t.target_id AS target_id)))"
-    )
+    search = F.struct("x", "y", (F.col(quoted(own_id)) if own_id else no_id).alias("own"))
+    levels = [round(math.log2((spread or 1.0) * _SIDE_IN_SPREADS / math.sqrt(n_sites)))]
+    searching = points.select(search.alias("search")).select("search.*").distinct()
+    if first_id == last_id:
+        searching = searching.where(~F.col("own").eqNullSafe(first_id))
+    no_match = F.when(F.lit(False), F.struct(F.lit(0.0).alias("squared"), no_id.alias("target_id")))
+    searching = searching.withColumns({"best": no_match, "block_level": F.lit(levels[0])})
+    searching = searching.withColumn("cells", F.expr(_block_around("block_level")))
+
+    ended = []
+    while levels:
+        lists = _cell_lists(sites, levels, max_candidates)
+        stepped = materialize(_visit_cells(searching, lists, max_candidates))
+        ended.append(stepped.where("size(cells) = 0"))
+        searching = stepped.where("size(cells) > 0")
+        levels = stepped.select(F.explode("cells.level")).agg(F.collect_set("col")).first()[0]
+
+    matches = union_all(ended).selectExpr("struct(x, y, own) AS _search", "best AS _best")
     return (
-        union_all(concurrently(points.sparkSession, *joins))
-        .withColumn("_best", best)
+        points.withColumn("_search", search)
+        .join(matches, "_search", "left")
         .select(*points.columns, "_best.target_id", F.sqrt("_best.squared").alias("distance"))
     )
 
@@ -180,48 +182,62 @@ def _candidate_grid(sites: np.ndarray, area: Area) -> pa.Table | None:
     return pa.table({"_cell": np.arange(len(possible)), "_candidates": candidates})
 
 
-def _nested_cell(extent: Area, level: int) -> dict[str, Column]:
-    """A point's cell at one level. Scaling by a power of two is exact, so the levels nest."""
-    span = max(extent.right - extent.left, extent.top - extent.bottom) * 1.001 or 1.0
-    cells = 2 ** (_BITS_PER_LEVEL * level)
-    return {
-        "_east": F.expr(f"floor((x - {double(extent.left)}) / {double(span)} * {cells})"),
-        "_north": F.expr(f"floor((y - {double(extent.bottom)}) / {double(span)} * {cells})"),
-    }
+def _cell_lists(sites: DataFrame, levels: Sequence[int], max_candidates: int) -> DataFrame:
+    """The targets of each occupied cell of ``levels``; one too many, of any, if it is crowded."""
+    placed = sites.withColumn("level", F.explode(F.lit(list(levels)))).withColumn(
+        "cell", F.expr(_cell("level", "floor(tx / pow(2, level))", "floor(ty / pow(2, level))"))
+    )
+    listed = top_per_group(placed, ["cell"], [F.xxhash64("target_id")], max_candidates + 1)
+    targets = F.collect_list(F.struct("tx", "ty", "target_id"))
+    return listed.groupBy("cell").agg(targets.alias("targets"))
 
 
-def _narrow_candidates(placed: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Hand each cell's candidates down to those of its occupied parts where they can still win.
+def _visit_cells(searching: DataFrame, lists: DataFrame, max_candidates: int) -> DataFrame:
+    """One step of every open search: measure against its ``cells`` and choose the next ones.
 
-    If some target is within a certain reach of every point of a part, none that is farther than
-    that from the part can be the nearest.
+    Those are the parts of the crowded cells, and a wider block unless the best match lies within
+    the last. A cell that is farther away than the best match is left out.
     """
-    parents = candidates.withColumnsRenamed({"_east": "_parent_east", "_north": "_parent_north"})
-
-    def with_inherited_candidates(cells: DataFrame) -> DataFrame:
-        parent = {
-            "_parent_east": F.shiftright("_east", _BITS_PER_LEVEL),
-            "_parent_north": F.shiftright("_north", _BITS_PER_LEVEL),
-        }
-        return cells.withColumns(parent).join(parents, list(parent))
-
-    boxes = placed.groupBy("_east", "_north").agg(
-        *map(F.expr, ("min(x) AS x0", "max(x) AS x1", "min(y) AS y0", "max(y) AS y1"))
+    nearest = (
+        "array_min(transform(filter(targets, t -> NOT t.target_id <=> own), "
+        f"t -> struct({_SQUARED_DISTANCE} AS squared, t.target_id AS target_id)))"
     )
-    nearest = _squares("greatest(x0 - tx, tx - x1, 0D)", "greatest(y0 - ty, ty - y1, 0D)")
-    farthest = _squares("greatest(tx - x0, x1 - tx)", "greatest(ty - y0, y1 - ty)")
-    # The reach spans a target from each half of the ids, so it holds if one is the point itself.
-    halves = [
-        f"min(if(pmod(xxhash64(target_id), 2) = {half}, {farthest}, double('inf')))"
-        for half in (0, 1)
-    ]
-    bounded = (
-        with_inherited_candidates(boxes)
-        .groupBy(*boxes.columns)
-        .agg(F.expr(f"greatest({', '.join(halves)}) AS squared_reach"))
+    visited = (
+        lookup_join(searching.withColumn("cell", F.explode("cells")).drop("cells"), lists, ["cell"])
+        .groupBy("x", "y", "own", "block_level")
+        .agg(
+            F.expr(f"min(least(best, {nearest})) AS best"),
+            F.expr(f"collect_list(if(size(targets) > {max_candidates}, cell, NULL)) AS crowded"),
+        )
     )
-    return (
-        with_inherited_candidates(bounded)
-        .where(f"{nearest} <= squared_reach")
-        .selectExpr(*candidates.columns, "x0 < x1 OR y0 < y1 AS _divisible")
+    cuts = 2**_LEVEL_STEP
+    part = _cell(
+        f"c.level - {_LEVEL_STEP}", f"c.east * {cuts} + n div {cuts}", f"c.north * {cuts} + n % {cuts}"
+    )
+    parts = f"flatten(transform(crowded, c -> transform(sequence(0, {cuts**2 - 1}), n -> {part})))"
+    # A block reaches at least half a cell beyond its point. The margin covers rounding.
+    enclosed = "coalesce(sqrt(best.squared) < 0.499 * pow(2, block_level), false)"
+    wider = f"if({enclosed}, array(), {_block_around(f'block_level + {_LEVEL_STEP}')})"
+    gaps = [
+        f"greatest(c.{index} * pow(2, c.level) - {axis}, {axis} - (c.{index} + 1) * pow(2, c.level), 0)"
+        for index, axis in (("east", "x"), ("north", "y"))
+    ]
+    in_reach = f"coalesce({_squares(*gaps)} <= best.squared, true)"
+    return visited.withColumns(
+        {
+            "cells": F.expr(f"filter(concat({parts}, {wider}), c -> {in_reach})"),
+            "block_level": F.expr(f"block_level + if({enclosed}, 0, {_LEVEL_STEP})"),
+        }
     )
+
+
+def _cell(level: str, east: str, north: str) -> str:
+    """A square of side 2 ** ``level``. Scaling by a power of two is exact, so the levels nest."""
+    return f"struct({level} AS level, {east} AS east, {north} AS north)"
+
+
+def _block_around(level: str) -> str:
+    """The two by two cells of a level that have a point nearest to their middle."""
+    east, north = (f"floor({axis} / pow(2, {level}) - 0.5)" for axis in "xy")
+    corners = [_cell(level, f"{east} + {dx}", f"{north} + {dy}") for dx in (0, 1) for dy in (0, 1)]
+    return f"array({', '.join(corners)})"

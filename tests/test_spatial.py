@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from permitscape.operators import spatial
 from permitscape.operators.spatial import Area, nearest_distance, nearest_neighbor, within_radius
 from permitscape.runtime.scratch import materialize
 from tests.brute_force import distances
@@ -51,6 +52,21 @@ def test_nearest_neighbor_skips_itself_and_prefers_the_lowest_id(spark, places):
     assert_same_rows(found.select("id", "target_id", "distance").collect(), expected)
 
 
+def test_settled_points_leave_the_search_and_no_cell_lists_many_targets(spark, places, monkeypatch):
+    steps, visit = [], spatial._visit_cells
+
+    def recorded(searching, lists, limit):
+        steps.append((searching.count(), *lists.selectExpr("count(*)", "max(size(targets))").first()))
+        return visit(searching, lists, limit)
+
+    monkeypatch.setattr(spatial, "_visit_cells", recorded)
+    points = table(spark, places, range(300), "id")
+    nearest_neighbor(points, table(spark, places, range(600), "target_id"), "id", max_candidates=16)
+    searches, cells, longest_lists = zip(*steps)
+    assert searches[0] == 300 > 2 * searches[1]
+    assert cells[0] > 100 and max(longest_lists) == 17
+
+
 def test_points_without_a_candidate_stay_unmatched(spark, places):
     points = table(spark, places, [0, 1], "id")
     nobody, only_first = (table(spark, places, ids, "target_id") for ids in ([], [0]))
