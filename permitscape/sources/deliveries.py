@@ -9,13 +9,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from permitscape.functions.arrays import let, running
 from permitscape.runtime.scratch import materialize
 from permitscape.sources.raw import blanks_to_null
 from permitscape.sources.schemas import PERMITS, SALES
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
-_NUMERIC_PERMIT_FIELD = rf'("(?:{"|".join(PERMITS.fields)})"\s*:\s*)({_JSON_NUMBER})'
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_TOKEN = rf'{_JSON_STRING}|[\[\]{{}}]|[\s,:]++|[^"\[\]{{}}\s,:]++'
+# Finds, with false alarms, a permit field that holds neither text nor null. Any key with a \u
+# escape might spell such a field.
+_MAY_HOLD_OTHER_VALUES = (
+    rf'(?:"(?:{"|".join(PERMITS.fields)})|\\u\w{{4,20}})"\s*+:\s*+[^"n]'
+)
 
 # RFC 4180 text. Possessive quantifiers keep matching linear, and off the stack, at any length.
 # A quote that is never closed runs to the end of the file.
@@ -85,26 +91,49 @@ def unpack_sale_files(files: DataFrame) -> Unpacked:
 def _with_page_records(pages: DataFrame) -> DataFrame:
     """Add ``records``, the objects of a good page, or null.
 
-    Left alone, ``from_json`` accepts a lone object, ignores text after the array and rewrites
-    numbers (``3000000001.0`` as ``3.000000001E9``). So numbers are quoted first, and the body is
+    Left alone, ``from_json`` accepts a lone object and ignores text after the array. So the body is
     nested in an outer array that ends in a seal: the seal comes out second only if the body was
-    exactly one array.
+    exactly one array. It also respells values that are not strings (``3000000001.0`` as
+    ``3.000000001E9``), so the few good pages that have any are parsed again with them quoted.
     """
-    seal = F.xxhash64("body").cast("string")
-    body = F.regexp_replace("body", _NUMERIC_PERMIT_FIELD, '$1"$2"')
+    body, seal = F.col("body"), F.xxhash64("body").cast("string")
     sealed = F.concat(F.lit("["), body, F.lit(',[{"borough":"'), seal, F.lit('"}]]'))
-    record = ", ".join(f"{name} string" for name in PERMITS.fields)
-    parts = F.from_json(sealed, f"array<array<struct<{record}>>>", _STRICT_JSON)
+    page = f"array<struct<{', '.join(f'{name} string' for name in PERMITS.fields)}>>"
     is_good = (F.expr("get(get(_parts, 1), 0).borough") == seal) & F.expr(
         "forall(get(_parts, 0), record -> record IS NOT NULL)"
     )
+    verbatim = F.from_json(_with_values_quoted(body), page, {"allowUnquotedControlChars": "true"})
+    records = F.when(body.rlike(_MAY_HOLD_OTHER_VALUES), verbatim).otherwise(F.get("_parts", 0))
     return (
-        pages.withColumn("_parts", parts)
-        .withColumn("records", F.when(is_good, F.get("_parts", 0)))
+        pages.withColumn("_parts", F.from_json(sealed, f"array<{page}>", _STRICT_JSON))
+        .withColumn("records", F.when(is_good, records))
         .drop("_parts")
     )
 
 
+def _with_values_quoted(body: Column) -> Column:
+    """A good page with each record's numbers, truth values, arrays and objects as their own text."""
+    quote = F.lit('"')
+
+    def nesting(token: Column) -> Column:
+        return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+
+    def rewritten(token: Column, depth_after: Column) -> Column:
+        in_record = depth_after == 2
+        return (
+            F.when((depth_after == 3) & (nesting(token) > 0), F.concat(quote, token))
+            .when(depth_after > 2, F.regexp_replace(token, r'["\\]', r"\\$0"))
+            .when(in_record & (nesting(token) < 0), F.concat(token, quote))
+            .when(in_record & token.rlike(r"\A[-\dtf]"), F.concat(quote, token, quote))
+            .otherwise(token)
+        )
+
+    def joined(tokens: Column) -> Column:
+        return F.array_join(F.zip_with(tokens, running(F.transform(tokens, nesting)), rewritten), "")
+
+    return let(F.regexp_extract_all(body, F.lit(_JSON_TOKEN), 0), joined)
+
+
 def _split_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CSV_FIELD})"), 1)
 
