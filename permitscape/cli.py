@@ -1,4 +1,4 @@
-"""The command line: run the stages, refresh the panel, or run any single job by name."""
+"""The command line: run the stages, refresh the panel, train and score, or run any job by name."""
 
 import argparse
 import importlib
@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from permitscape import jobs
 from permitscape.jobs.deliveries import refresh_panel
+from permitscape.jobs.prepare import saved_settings
+from permitscape.jobs.scoring import score_with_model, train_model
 from permitscape.jobs.stages import DEFAULT_STAGES, STAGES, run_stages
 from permitscape.plans.panel import panel_summary
 from permitscape.runtime.session import build_session
-from permitscape.settings import PrepareSettings, Settings
+from permitscape.settings import Settings
 from permitscape.sources.layers import Layers
+from permitscape.sources.raw import SINGLE_LINE_SETTING
 from permitscape.sources.tables import write_csv
 
 
@@ -43,7 +46,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("permitscape").setLevel(logging.INFO)
-    options.action(spark or build_session(options.master), options)
+    spark = spark or build_session(options.master)
+    if options.single_line_csv:
+        spark.conf.set(SINGLE_LINE_SETTING, options.single_line_csv)
+    options.action(spark, options)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -52,11 +58,19 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings = _overridden(PrepareSettings(), options)
+    settings = _overridden(saved_settings(Layers.at(spark, options.output)), options)
     panel = refresh_panel(spark, options.source, options.output, settings, options.deliveries)
     panel_summary(panel).show(truncate=False)
 
 
+def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+    train_model(spark, options.panel, options.model).show(100, truncate=False)
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    score_with_model(spark, options.model, options.panel, options.output).show(truncate=False)
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = catalog()[options.name]
     parameters = inspect.signature(job).parameters
@@ -64,7 +78,8 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
         raise SystemExit(f"{options.name} saves no layer or report; use --csv to keep its result")
     extras = {"output": options.output} if options.output else {}
     if "settings" in parameters:
-        extras["settings"] = _overridden(parameters["settings"].default, options)
+        default = parameters["settings"].default or saved_settings(Layers.at(spark, options.output))
+        extras["settings"] = _overridden(default, options)
     if unused := _given_settings(options).keys() - _setting_names(extras.get("settings")):
         raise SystemExit(f"{options.name} has no setting {', '.join(sorted(unused))}")
     result = job(spark, options.source, **extras)
@@ -93,9 +108,15 @@ def _overridden(settings, options: argparse.Namespace):
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    session.add_argument(
+        "--single-line-csv",
+        metavar="TABLE,TABLE",
+        help="raw tables without line breaks in their values, whose CSV files can be split",
+    )
+    shared = argparse.ArgumentParser(add_help=False, parents=[session])
     shared.add_argument("--source", required=True, help="folder of raw tables")
-    shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
     group = shared.add_argument_group("settings (see permitscape.settings)")
     group.add_argument("--filed-since", type=date.fromisoformat, metavar="DATE")
     for name in ("permit-types", "leaking-features"):
@@ -107,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     group.add_argument("--radius-m", type=float, metavar="METRES")
     group.add_argument("--strict", action="store_true", default=None)
     group.add_argument("--test-share", type=float, metavar="SHARE")
-    for name in ("seed", "folds", "forest-trees", "boosted-trees"):
+    for name in ("clusters", "seed", "folds", "forest-trees", "boosted-trees"):
         group.add_argument(f"--{name}", type=int, metavar="N")
 
     parser = argparse.ArgumentParser(prog="permitscape", description=__doc__)
@@ -125,6 +146,15 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--deliveries", help="folder of deliveries, if not the source")
     refresh.set_defaults(action=_refresh)
 
+    saved = argparse.ArgumentParser(add_help=False, parents=[session])
+    saved.add_argument("--panel", required=True, help="layers, or a panel as Parquet or CSV")
+    saved.add_argument("--model", required=True, help="folder of the saved model")
+    train = commands.add_parser("train", parents=[saved], help="fit a model on a panel and save it")
+    train.set_defaults(action=_train)
+    score = commands.add_parser("score", parents=[saved], help="score a panel with a saved model")
+    score.add_argument("--output", required=True, help="folder for the table of scores")
+    score.set_defaults(action=_score)
+
     job = commands.add_parser("job", parents=[shared], help="run one job and show its result")
     job.add_argument("name", choices=catalog(), metavar="NAME")
     job.add_argument("--output", help="folder for the tables and reports that the job saves")

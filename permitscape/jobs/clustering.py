@@ -1,38 +1,71 @@
-"""Finding archetypes among district-years and lots."""
+"""Finding archetypes among district-years and lots. For the former, a saved panel is enough."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from permitscape.jobs.inputs import CityData
+from permitscape.jobs.inputs import CityData, panel_in
 from permitscape.plans import archetypes, panel_reports
 from permitscape.plans.panel import PANEL_KEY
+from permitscape.runtime.concurrency import concurrently
+from permitscape.runtime.scratch import materialize
+from permitscape.settings import ExploreSettings
 from permitscape.sources.layers import Layers
 
+DEFAULTS = ExploreSettings()
+
 
 def standardize_features(spark: SparkSession, source: str) -> DataFrame:
     """The nine clustering features of complete panel rows, scaled to mean 0 and variance 1."""
-    return archetypes.standardized_features(CityData(spark, source).panel())
+    return archetypes.standardized_features(panel_in(spark, source))
 
 
-def cluster_districts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Assign every district-year to one of four archetypes, and write their profiles."""
-    clustered = _clustered(spark, source)
-    save_profiles(clustered, Layers.at(spark, output))
+def cluster_districts(
+    spark: SparkSession, source: str, output: str | None = None, settings: ExploreSettings = DEFAULTS
+) -> DataFrame:
+    """Assign every district-year to one of a few archetypes, and write their profiles."""
+    clustered = _clustered(spark, source, settings)
+    save_profiles(clustered, Layers.outside("explore", spark, output), settings)
     return clustered.select(*PANEL_KEY, "cluster", "sq_distance")
 
 
-def cluster_profiles(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def cluster_map(
+    spark: SparkSession, source: str, output: str | None = None, settings: ExploreSettings = DEFAULTS
+) -> DataFrame:
+    """Write and return each district-year's archetype beside its two principal component scores.
+
+    The profiles and the borough mix of the same clustering are written with it.
+    """
+    clustered = materialize(_clustered(spark, source, settings))
+    layers = Layers.outside("explore", spark, output)
+    scores, *_ = concurrently(
+        spark,
+        lambda: layers.write_report("cluster_map", archetypes.projection(clustered, "cluster")),
+        lambda: layers.write_report("cluster_borough_mix", archetypes.borough_mix(clustered)),
+        lambda: save_profiles(clustered, layers, settings),
+    )
+    return scores
+
+
+def cluster_profiles(
+    spark: SparkSession, source: str, output: str | None = None, settings: ExploreSettings = DEFAULTS
+) -> DataFrame:
     """Write and return each archetype's mean features and high-development rate."""
-    return save_profiles(_clustered(spark, source), Layers.at(spark, output))
+    clustered = _clustered(spark, source, settings)
+    return save_profiles(clustered, Layers.outside("explore", spark, output), settings)
 
 
-def cluster_borough_mix(spark: SparkSession, source: str) -> DataFrame:
+def cluster_borough_mix(
+    spark: SparkSession, source: str, settings: ExploreSettings = DEFAULTS
+) -> DataFrame:
     """District-years per archetype and borough."""
-    return archetypes.borough_mix(_clustered(spark, source))
+    return archetypes.borough_mix(_clustered(spark, source, settings))
 
 
-def target_rate_by_cluster(spark: SparkSession, source: str) -> DataFrame:
+def target_rate_by_cluster(
+    spark: SparkSession, source: str, settings: ExploreSettings = DEFAULTS
+) -> DataFrame:
     """How often the district-years of each archetype are high development."""
-    return panel_reports.target_rate(_clustered(spark, source).dropna(subset="cluster"), "cluster")
+    clustered = _clustered(spark, source, settings).dropna(subset="cluster")
+    return panel_reports.target_rate(clustered, "cluster")
 
 
 def kmeans_sweep(spark: SparkSession, source: str) -> DataFrame:
@@ -51,27 +84,34 @@ def pca_projection(spark: SparkSession, source: str) -> DataFrame:
     return archetypes.projection(_points(spark, source))
 
 
-def cluster_lots(spark: SparkSession, source: str) -> DataFrame:
-    """Assign every lot to one of four archetypes, found among lots rather than district means."""
-    return archetypes.cluster_lots(archetypes.lot_points(CityData(spark, source).located_lots()))
+def cluster_lots(
+    spark: SparkSession, source: str, settings: ExploreSettings = DEFAULTS
+) -> DataFrame:
+    """Assign every lot to one of a few archetypes, found among lots rather than district means."""
+    return archetypes.cluster_lots(_lot_points(spark, source), settings.clusters)
 
 
 def approx_lot_silhouette(spark: SparkSession, source: str) -> DataFrame:
-    """An estimate of how well land uses separate lots, of which there are too many to score all."""
-    points = archetypes.lot_points(CityData(spark, source).located_lots())
-    return archetypes.land_use_silhouette(points)
+    """How well land uses separate lots: the mean silhouette of all of them, to within 0.02."""
+    return archetypes.land_use_silhouette(_lot_points(spark, source))
 
 
-def save_profiles(clustered: DataFrame, layers: Layers) -> DataFrame:
+def save_profiles(clustered: DataFrame, layers: Layers, settings: ExploreSettings) -> DataFrame:
     """Write a clustering's profiles, once as rows and once with a column per cluster."""
     profiles = layers.write_report("cluster_profiles", archetypes.cluster_profiles(clustered))
-    layers.write_report("cluster_profile_table", archetypes.profile_table(profiles))
+    table = archetypes.profile_table(profiles, settings.clusters)
+    layers.write_report("cluster_profile_table", table)
     return profiles
 
 
 def _points(spark: SparkSession, source: str) -> DataFrame:
-    return archetypes.district_points(CityData(spark, source).panel())
+    return archetypes.district_points(panel_in(spark, source))
+
+
+def _lot_points(spark: SparkSession, source: str) -> DataFrame:
+    located = CityData(spark, source).located_lots(without=("block", "lot", "cd", "zonedist1"))
+    return archetypes.lot_points(located)
 
 
-def _clustered(spark: SparkSession, source: str) -> DataFrame:
-    return archetypes.cluster_districts(_points(spark, source))
+def _clustered(spark: SparkSession, source: str, settings: ExploreSettings) -> DataFrame:
+    return archetypes.cluster_districts(_points(spark, source), settings.clusters)

@@ -4,10 +4,8 @@ Every merge is keyed, so applying a delivery again, or resuming after a stop, ch
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from permitscape.jobs.extract import like_collected
-from permitscape.jobs.inputs import CityData
 from permitscape.jobs.prepare import (
     Step,
     checked_sales,
@@ -15,16 +13,17 @@ from permitscape.jobs.prepare import (
     save_layers,
     save_lots,
     save_sales,
+    saved_settings,
 )
 from permitscape.plans import merges
-from permitscape.plans.permits import PERMIT_KEY, filing_year
+from permitscape.plans.permits import PERMIT_KEY, clean_permits
 from permitscape.runtime.concurrency import concurrently
 from permitscape.settings import PrepareSettings
 from permitscape.sources.deliveries import unpack_permit_pages, unpack_sale_files
 from permitscape.sources.keyed_table import KeyedTable
 from permitscape.sources.layers import Layers
 from permitscape.sources.raw import read_raw
-from permitscape.sources.schemas import LOT_UPDATES, LOTS, PERMIT_PAGES, SALE_FILES, SALES, RawTable
+from permitscape.sources.schemas import LOT_UPDATES, LOTS, PERMIT_PAGES, PERMITS, SALE_FILES, SALES
 
 
 def ingest_permit_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -44,8 +43,14 @@ def merge_permit_pages(spark: SparkSession, source: str, output: str | None = No
     """Add the pages' new permits to the stored clean permits, and return the whole table.
 
     ``origin``, ``origin_id`` and ``record_no`` say which table row or page record each one is.
+    If ``output`` was collected with a filter on types and dates, both sides are held to it.
     """
-    return _merge_permits(CityData(spark, source).permits, source, Layers.at(spark, output))
+    layers = Layers.at(spark, output)
+
+    def table_permits() -> DataFrame:
+        return clean_permits(like_collected(read_raw(spark, source, PERMITS), layers))
+
+    return _merge_permits(table_permits, source, layers)
 
 
 def upsert_lot_updates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -57,7 +62,7 @@ def refresh_panel(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    settings: PrepareSettings = PrepareSettings(),
+    settings: PrepareSettings | None = None,
     deliveries: str | None = None,
 ) -> DataFrame:
     """Bring the layers in ``output`` up to date with later deliveries, and return the new panel.
@@ -65,10 +70,12 @@ def refresh_panel(
     ``source`` holds the raw tables that the layers are prepared from, now if they have not been.
     The pages, lot updates and sales files are in ``deliveries``, by default the same folder. Caps,
     thresholds and medians depend on all rows, so all that follows the merges is computed afresh.
+    The settings that the layers were prepared with apply, unless others are given to replace them.
     """
     layers, deliveries = Layers.at(spark, output), deliveries or source
+    settings = settings or saved_settings(layers)
     if not layers.can_amend("prepare"):
-        prepare(source, layers, settings, {"from": source})
+        prepare(source, layers, settings)
     merged_permits, merged_lots, raw_sales = concurrently(
         spark,
         lambda: _merge_permits(lambda: layers.read_processed("permits"), deliveries, layers),
@@ -77,7 +84,7 @@ def refresh_panel(
     )
     permits, raw_lots = merges.as_clean_permits(merged_permits), merges.as_raw_lots(merged_lots)
     screen_sales = checked_sales(raw_sales, settings)
-    with layers.amending("prepare"):
+    with layers.amending("prepare", settings):
         return save_layers(
             layers,
             settings,
@@ -90,50 +97,45 @@ def refresh_panel(
 
 def _page_records(deliveries: str, layers: Layers) -> DataFrame:
     pages = unpack_permit_pages(read_raw(layers.spark, deliveries, PERMIT_PAGES))
-    layers.quarantine(PERMIT_PAGES.name, pages.rejected)
+    layers.add_to_quarantine(PERMIT_PAGES.name, pages.rejected, ["page_id"])
     return pages.records
 
 
 def _sale_records(deliveries: str, layers: Layers) -> DataFrame:
     files = unpack_sale_files(read_raw(layers.spark, deliveries, SALE_FILES))
-    layers.quarantine(SALE_FILES.name, files.rejected)
+    layers.add_to_quarantine(SALE_FILES.name, files.rejected, ["file_id", "record_no"])
     return files.records
 
 
-def _lot_records(folder: str, table: RawTable, layers: Layers) -> DataFrame:
-    raw = read_raw(layers.spark, folder, table)
-    layers.quarantine(table.name, merges.unidentified_lots(raw))
-    return raw
-
-
 def _merge_permits(initial: Step, deliveries: str, layers: Layers) -> DataFrame:
     """The stored permits, begun from ``initial`` if need be, after taking in the pages."""
-    table = KeyedTable(layers.spark, layers.current("permits"), PERMIT_KEY, filing_year())
+    table = KeyedTable(layers.spark, layers.current("permits"), PERMIT_KEY)
 
     def begin() -> None:
         if not table.exists():
-            table.replace(merges.table_permits(initial()))
+            table.merge(merges.table_permits(initial()))
 
     _, records = concurrently(layers.spark, begin, lambda: _page_records(deliveries, layers))
-    table.insert(merges.page_permits(like_collected(records, layers)))
+    table.merge(merges.page_permits(like_collected(records, layers)))
     return table.read()
 
 
 def _merge_lots(source: str, deliveries: str, layers: Layers) -> DataFrame:
-    """The stored raw lots, begun from ``source`` if need be, after taking in the updates.
-
-    A release touches lots all over the city, so dividing the table would spare no rewriting.
-    """
-    table = KeyedTable(layers.spark, layers.current("lots"), ["bbl"], F.lit(0))
+    """The stored raw lots, begun from ``source`` if need be, after taking in the updates."""
+    spark = layers.spark
+    table = KeyedTable(spark, layers.current("lots"), ["bbl"], merges.RELEASE_ORDER, descending=True)
     if not table.exists():
-        table.replace(merges.listed_lots(_lot_records(source, LOTS, layers)))
-    updates = merges.newest_lot_updates(_lot_records(deliveries, LOT_UPDATES, layers))
-    table.upsert(updates, merges.RELEASE_ORDER, descending=True)
+        listed = read_raw(spark, source, LOTS)
+        layers.quarantine(LOTS.name, merges.unidentified_lots(listed))
+        table.merge(merges.listed_lots(listed))
+    updates = read_raw(spark, deliveries, LOT_UPDATES)
+    layers.add_to_quarantine(LOT_UPDATES.name, merges.unidentified_lots(updates), ["update_id"])
+    table.merge(merges.newest_lot_updates(updates))
     return table.read()
 
 
 def _merge_sales(source: str, deliveries: str, layers: Layers) -> DataFrame:
     """The raw sales followed by the records of every file delivered so far, each file once."""
-    table = KeyedTable(layers.spark, layers.current("sales"), ["file_id", "record_no"], F.lit(0))
-    table.insert(_sale_records(deliveries, layers))
+    table = KeyedTable(layers.spark, layers.current("sales"), ["file_id", "record_no"])
+    table.merge(_sale_records(deliveries, layers))
     return read_raw(layers.spark, source, SALES).unionByName(table.read().select(*SALES.fields))

@@ -9,6 +9,7 @@ from permitscape.jobs.clustering import save_profiles
 from permitscape.jobs.prepare import prepared_layers
 from permitscape.plans import archetypes, lots, panel_reports, permits, sales
 from permitscape.runtime.concurrency import concurrently
+from permitscape.settings import ExploreSettings
 from permitscape.sources.layers import Layers
 from permitscape.sources.tables import literal_table
 
@@ -33,17 +34,22 @@ SINGLE_TABLE_REPORTS: dict[str, tuple[str, Report]] = {
 }
 
 
-def explore_reports(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def explore_reports(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    settings: ExploreSettings = ExploreSettings(),
+) -> DataFrame:
     """Write all twenty reports as CSV and return the number of rows read back from each.
 
     ``source`` is a folder of prepared layers, or of raw tables, which are then prepared first.
     """
-    return explore(prepared_layers(spark, source), Layers.at(spark, output))
+    return explore(prepared_layers(spark, source), Layers.at(spark, output), settings)
 
 
-def explore(saved: Layers, output: Layers) -> DataFrame:
+def explore(saved: Layers, output: Layers, settings: ExploreSettings) -> DataFrame:
     """Run the stage on the ``saved`` layers, which it leaves unchanged."""
-    inputs = saved.inputs_from("prepare")
+    inputs = saved.inputs_from("prepare", settings)
     tables = {name: saved.read_processed(name) for name in ("permits", "lots", "sales")}
     tables["panel"] = saved.read_panel()
 
@@ -53,7 +59,7 @@ def explore(saved: Layers, output: Layers) -> DataFrame:
     with output.running("explore", inputs):
         sizes = concurrently(
             saved.spark,
-            partial(_write_archetypes, tables["panel"], output),
+            partial(_write_archetypes, tables["panel"], output, settings),
             partial(_write_correlations, tables["panel"], output),
             *[partial(single, name, *report) for name, report in SINGLE_TABLE_REPORTS.items()],
         )
@@ -67,11 +73,13 @@ def _write_correlations(panel: DataFrame, output: Layers) -> dict[str, int]:
     return {"correlation_matrix": matrix.count(), "target_correlations": extremes.count()}
 
 
-def _write_archetypes(panel: DataFrame, output: Layers) -> dict[str, int]:
-    """The clustering reports. The profiles and the mix describe the sweep's own four clusters."""
+def _write_archetypes(
+    panel: DataFrame, output: Layers, settings: ExploreSettings
+) -> dict[str, int]:
+    """The clustering reports. The profiles and the mix describe one of the sweep's own fits."""
     points = archetypes.district_points(panel)
     clusterings = archetypes.sweep_clusterings(points)
-    clustered = clusterings[archetypes.ARCHETYPES].assign(points)
+    clustered = clusterings[settings.clusters].assign(points)
 
     def write(name: str, plan: Callable[..., DataFrame], *inputs) -> tuple[str, int]:
         return name, output.write_report(name, plan(*inputs)).count()
@@ -82,6 +90,6 @@ def _write_archetypes(panel: DataFrame, output: Layers) -> dict[str, int]:
             partial(write, "kmeans_sweep", archetypes.sweep_report, points, clusterings),
             partial(write, "pca_projection", archetypes.projection, points),
             partial(write, "cluster_borough_mix", archetypes.borough_mix, clustered),
-            lambda: ("cluster_profiles", save_profiles(clustered, output).count()),
+            lambda: ("cluster_profiles", save_profiles(clustered, output, settings).count()),
         )
     )

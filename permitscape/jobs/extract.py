@@ -10,7 +10,7 @@ from permitscape.plans import extracts
 from permitscape.runtime.concurrency import concurrently
 from permitscape.runtime.files import qualified
 from permitscape.settings import ExtractSettings
-from permitscape.sources.layers import Layers
+from permitscape.sources.layers import Layers, stage_inputs
 from permitscape.sources.raw import blanks_to_null, read_raw, source_fingerprint
 from permitscape.sources.schemas import LOTS, PERMITS, SALES, SOURCE_TABLES, STATIONS, RawTable
 
@@ -22,7 +22,7 @@ def extract_permits(
     settings: ExtractSettings = ExtractSettings(permit_limit=300_000),
 ) -> DataFrame:
     """Land the newest permits of the wanted types and dates, and return them ranked."""
-    return _land(PERMITS, source, Layers.at(spark, output), settings)
+    return _land(PERMITS, source, _raw_layer(spark, source, output), settings)
 
 
 def extract_lots(
@@ -32,7 +32,7 @@ def extract_lots(
     settings: ExtractSettings = ExtractSettings(),
 ) -> DataFrame:
     """Land the tax lots and return them."""
-    return _land(LOTS, source, Layers.at(spark, output), settings)
+    return _land(LOTS, source, _raw_layer(spark, source, output), settings)
 
 
 def extract_stations(
@@ -42,7 +42,7 @@ def extract_stations(
     settings: ExtractSettings = ExtractSettings(),
 ) -> DataFrame:
     """Land the stations and return them."""
-    return _land(STATIONS, source, Layers.at(spark, output), settings)
+    return _land(STATIONS, source, _raw_layer(spark, source, output), settings)
 
 
 def extract_sales(
@@ -52,7 +52,7 @@ def extract_sales(
     settings: ExtractSettings = ExtractSettings(sale_limit=250_000),
 ) -> DataFrame:
     """Land the newest sale records and return them ranked."""
-    return _land(SALES, source, Layers.at(spark, output), settings)
+    return _land(SALES, source, _raw_layer(spark, source, output), settings)
 
 
 def collect_raw_layer(
@@ -62,7 +62,7 @@ def collect_raw_layer(
     settings: ExtractSettings = ExtractSettings(),
 ) -> DataFrame:
     """Land all four sources and return, per table, counts taken from the files written."""
-    layers = Layers.at(spark, output)
+    layers = _raw_layer(spark, source, output)
     with layers.running("collect", collect_inputs(spark, source, settings)):
         landed = concurrently(
             spark, *[partial(_land, table, source, layers, settings) for table in SOURCE_TABLES]
@@ -73,27 +73,30 @@ def collect_raw_layer(
 def collect_inputs(spark: SparkSession, source: str, settings: ExtractSettings) -> dict:
     """What a raw layer is made from. It can be reused for as long as this stays the same."""
     tables = {table.name: source_fingerprint(spark, source, table) for table in SOURCE_TABLES}
-    wanted = {"filed_since": settings.filed_since.isoformat(), "types": list(settings.permit_types)}
-    return {"from": tables, "settings": repr(settings), "permits": wanted}
+    return stage_inputs(tables, settings)
 
 
 def like_collected(raw_permits: DataFrame, layers: Layers) -> DataFrame:
-    """Hold later permits to the types and dates that the layers' own were collected with.
+    """Hold raw permits to the types and dates that the layers' own were collected with.
 
     Layers prepared straight from source tables had no such filter, and take them all.
     """
-    collected, prepared = layers.last_run("collect"), layers.last_run("prepare")
-    if not (collected and prepared and prepared["inputs"]["from"] == collected["run"]):
+    prepared = layers.last_run("prepare")
+    if not (prepared and "collect" in prepared["inputs"]["from"]):
         return raw_permits
-    wanted = collected["inputs"]["permits"]
+    wanted = prepared["inputs"]["from"]["collect"]["settings"]
     filed_since = date.fromisoformat(wanted["filed_since"])
-    return extracts.wanted_permits(raw_permits, filed_since, wanted["types"])
+    return extracts.wanted_permits(raw_permits, filed_since, wanted["permit_types"])
+
+
+def _raw_layer(spark: SparkSession, source: str, output: str | None) -> Layers:
+    if output and qualified(spark, source) == qualified(spark, Layers.at(spark, output).raw):
+        raise ValueError(f"landing into {output} would overwrite the source itself")
+    return Layers.outside("collect", spark, output)
 
 
 def _land(table: RawTable, source: str, layers: Layers, settings: ExtractSettings) -> DataFrame:
     """Write one table's extract. Under a limit, its rows carry their ``row_rank``."""
-    if qualified(layers.spark, source) == qualified(layers.spark, layers.raw):
-        raise ValueError(f"landing into {layers.raw} would overwrite the source itself")
     rows = read_raw(layers.spark, source, table)
     if table is PERMITS:
         rows = extracts.wanted_permits(rows, settings.filed_since, settings.permit_types)

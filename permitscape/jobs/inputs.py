@@ -1,15 +1,19 @@
 """The tables that jobs start from, derived from a folder of raw tables."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from permitscape.functions.parsing import read_date
 from permitscape.operators.cleaning import cap
 from permitscape.plans import lots, panel, permits, sales, transit
 from permitscape.runtime.concurrency import concurrently
 from permitscape.runtime.scratch import materialize
 from permitscape.settings import PrepareSettings
-from permitscape.sources.raw import read_raw
+from permitscape.sources.panels import read_panel
+from permitscape.sources.raw import locate, read_raw
 from permitscape.sources.schemas import LOTS, PERMITS, SALES, STATIONS, RawTable
 
 
@@ -49,12 +53,14 @@ class CityData:
         """The clean stations."""
         return transit.screen_stations(self.raw(STATIONS)).passed()
 
-    def located_lots(self, capped: bool = True) -> DataFrame:
+    def located_lots(self, capped: bool = True, without: Sequence[str] = ()) -> DataFrame:
         """The clean lots with their station distance and walking-distance flag.
 
-        Work that uses no capped measure can spare the search for the caps.
+        Work that uses no capped measure can spare the search for the caps, and fields that it can
+        do ``without`` are neither read nor stored.
         """
-        uncapped = lots.uncapped_lots(materialize(lots.type_lots(self.raw(LOTS))), self.settings)
+        typed = materialize(lots.type_lots(self.raw(LOTS)).drop(*without))
+        uncapped = lots.uncapped_lots(typed, self.settings)
         located, thresholds = concurrently(
             self.spark,
             lambda: transit.locate_lots(uncapped, self.stations(), self.settings.radius_m),
@@ -62,6 +68,11 @@ class CityData:
         )
         return cap(located, thresholds)
 
+    def district_profile(self) -> DataFrame:
+        """The lot profile of each district, stored."""
+        located = self.located_lots(without=("block", "lot", "zonedist1"))
+        return materialize(panel.district_profile(located))
+
     def sale_prices(self, *other_fields: str) -> DataFrame:
         """The clean sales, with only the fields that prices need and any others named."""
         raw = self.raw(SALES.only(*sales.PRICE_FIELDS, *other_fields))
@@ -77,7 +88,7 @@ class CityData:
             *concurrently(
                 self.spark,
                 self.labels,
-                lambda: materialize(panel.district_profile(self.located_lots())),
+                self.district_profile,
                 lambda: materialize(self.borough_prices()),
             )
         )
@@ -85,3 +96,37 @@ class CityData:
     def panel(self) -> DataFrame:
         """The finished panel."""
         return panel.impute_panel(self.joined_panel())
+
+    def history(self) -> tuple[DataFrame, Callable[[int], DataFrame]]:
+        """The ``labels``, and a function that builds the panel as known on the eve of a year.
+
+        Permits filed or issued and sales made from that year on have no part in it, not even in the
+        price ceiling, the price fallback or the medians. Lots and stations are one undated
+        snapshot, and are the same in every year.
+        """
+        clean, profile = concurrently(
+            self.spark, lambda: materialize(self.permits()), self.district_profile
+        )
+
+        def labelled(rows: DataFrame) -> DataFrame:
+            return panel.district_labels(permits.yearly_activity(rows))
+
+        def prices_before(year: int) -> DataFrame:
+            raw = self.raw(SALES.only(*sales.PRICE_FIELDS)).where(F.year(read_date("sale_date")) < year)
+            sold = sales.clean_sales(sales.screen_sales(raw))
+            return materialize(sales.borough_prices(sales.neighborhood_prices(sold)))
+
+        def panel_before(year: int) -> DataFrame:
+            known = labelled(permits.known_before(clean, year))
+            return panel.impute_panel(panel.join_panel(known, profile, prices_before(year)))
+
+        return labelled(clean), panel_before
+
+
+def panel_in(spark: SparkSession, source: str) -> DataFrame:
+    """The panel saved in ``source``, as for ``read_panel``, or that of the raw tables there."""
+    try:
+        locate(spark, source, PERMITS)
+    except FileNotFoundError:
+        return read_panel(spark, source)
+    return CityData(spark, source).panel()

@@ -6,18 +6,17 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitscape.jobs.inputs import CityData
-from permitscape.jobs.prepare import prepared_layers
+from permitscape.jobs.inputs import CityData, panel_in
 from permitscape.ml import splits
 from permitscape.ml.classifiers import CLASSIFIERS, fit_boosted, fit_forest, fit_logistic
 from permitscape.ml.metrics import confusion_matrix
-from permitscape.plans import experiments, forecasts, lot_models
+from permitscape.plans import experiments, forecasts, lot_models, saved_model
 from permitscape.plans.model_inputs import FEATURE_SETS, ModelInput
 from permitscape.plans.panel import PANEL_KEY
 from permitscape.plans.permits import LABEL
 from permitscape.runtime.concurrency import concurrently
 from permitscape.settings import ModelSettings
-from permitscape.sources.layers import Layers
+from permitscape.sources.layers import Layers, stage_inputs
 
 DEFAULTS = ModelSettings()
 
@@ -41,7 +40,8 @@ def logistic_scores(
     spark: SparkSession, source: str, settings: ModelSettings = DEFAULTS
 ) -> DataFrame:
     """Every district-year scored by the balanced logistic model of the training rows."""
-    return experiments.district_scores(_model_input(spark, source, settings).split(), fit_logistic)
+    split = _model_input(spark, source, settings).split(for_trees=False)
+    return experiments.district_scores(split, fit_logistic)
 
 
 def forest_scores(
@@ -62,7 +62,8 @@ def logistic_coefficients(
     spark: SparkSession, source: str, settings: ModelSettings = DEFAULTS
 ) -> DataFrame:
     """How each leakage-free feature moves the odds of high development."""
-    return experiments.logistic_coefficients(_model_input(spark, source, settings).stored())
+    stored = _model_input(spark, source, settings).stored(for_trees=False)
+    return saved_model.odds_ratios(saved_model.fit_terms(stored))
 
 
 def feature_importance(
@@ -70,7 +71,7 @@ def feature_importance(
 ) -> DataFrame:
     """Write and return the leakage-free features ranked by their importance in a forest."""
     stored = _model_input(spark, source, settings).stored()
-    return _save_importance(stored, Layers.at(spark, output))
+    return _save_importance(stored, Layers.outside("model", spark, output))
 
 
 def holdout_experiment(
@@ -79,7 +80,7 @@ def holdout_experiment(
     """Score three models on two feature sets against one hold-out; write confusion matrices."""
     split = _model_input(spark, source, settings).split()
     results = experiments.holdout_results(experiments.run_trials(split, [experiments.HOLDOUT]))
-    _save_confusion_matrices(results, Layers.at(spark, output))
+    _save_confusion_matrices(results, Layers.outside("model", spark, output))
     return results
 
 
@@ -96,17 +97,21 @@ def model_comparison(
 ) -> DataFrame:
     """Compare the models by hold-out and cross-validation, write the reports, return the ranking.
 
-    ``source`` is a folder of prepared layers, or of raw tables, which are then prepared first.
+    ``source`` is a folder of prepared layers, a panel on its own as Parquet or CSV, or a folder of
+    raw tables, from which the panel is then built first.
     """
-    return compare_models(prepared_layers(spark, source), Layers.at(spark, output), settings)
+    inputs = stage_inputs({"source": source}, settings)
+    return compare_models(panel_in(spark, source), Layers.at(spark, output), settings, inputs)
 
 
-def compare_models(saved: Layers, output: Layers, settings: ModelSettings) -> DataFrame:
-    """Run the model stage on the ``saved`` panel."""
-    with output.running("model", saved.inputs_from("prepare", settings)):
-        split = ModelInput.of(saved.read_panel(), settings).split()
+def compare_models(
+    panel: DataFrame, output: Layers, settings: ModelSettings, inputs: dict
+) -> DataFrame:
+    """Run the model stage on a panel."""
+    with output.running("model", inputs):
+        split = ModelInput.of(panel, settings).split()
         trials, _ = concurrently(
-            saved.spark,
+            output.spark,
             lambda: experiments.run_trials(split, [experiments.HOLDOUT, *range(settings.folds)]),
             lambda: _save_importance(split, output),
         )
@@ -126,7 +131,7 @@ def next_year_forecast(spark: SparkSession, source: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, source: str) -> DataFrame:
     """How the forecast would have done in each of the last three years, against the baseline."""
-    return forecasts.forecast_backtest(_model_input(spark, source, DEFAULTS))
+    return forecasts.forecast_backtest(*CityData(spark, source).history())
 
 
 def lot_signal_auc(spark: SparkSession, source: str) -> DataFrame:
@@ -142,7 +147,7 @@ def lot_development_model(
 
 
 def _model_input(spark: SparkSession, source: str, settings: ModelSettings) -> ModelInput:
-    return ModelInput.of(CityData(spark, source).panel(), settings)
+    return ModelInput.of(panel_in(spark, source), settings)
 
 
 def _lot_outcomes(spark: SparkSession, source: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from permitscape.jobs.inputs import CityData
+from permitscape.jobs.inputs import CityData, panel_in
 from permitscape.plans import panel, panel_reports, permits
 from permitscape.runtime.concurrency import concurrently
 from permitscape.sources.layers import Layers
@@ -10,8 +10,8 @@ from permitscape.sources.layers import Layers
 
 def describe_panel(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write and return descriptive statistics of every numeric panel column."""
-    statistics = panel_reports.describe_panel(CityData(spark, source).panel())
-    return Layers.at(spark, output).write_report("describe_panel", statistics)
+    statistics = panel_reports.describe_panel(panel_in(spark, source))
+    return Layers.outside("explore", spark, output).write_report("describe_panel", statistics)
 
 
 def class_balance(spark: SparkSession, source: str) -> DataFrame:
@@ -26,27 +26,27 @@ def target_rate_by_borough(spark: SparkSession, source: str) -> DataFrame:
 
 def target_rate_by_transit(spark: SparkSession, source: str) -> DataFrame:
     """The high-development rate of transit-oriented districts against that of the rest."""
-    return panel_reports.target_rate_by_transit(CityData(spark, source).panel())
+    return panel_reports.target_rate_by_transit(panel_in(spark, source))
 
 
 def borough_comparison(spark: SparkSession, source: str) -> DataFrame:
     """Boroughs ranked on permits, vacancy, assessed value and transit access."""
-    return panel_reports.borough_comparison(CityData(spark, source).panel())
+    return panel_reports.borough_comparison(panel_in(spark, source))
 
 
 def permits_by_distance(spark: SparkSession, source: str) -> DataFrame:
     """Mean yearly permits of districts by their distance from the subway."""
-    return panel_reports.permits_by_distance(CityData(spark, source).panel())
+    return panel_reports.permits_by_distance(panel_in(spark, source))
 
 
 def scatter_series(spark: SparkSession, source: str) -> DataFrame:
     """Points that set permit activity against station distance and against price appreciation."""
-    return panel_reports.scatter_series(CityData(spark, source).panel())
+    return panel_reports.scatter_series(panel_in(spark, source))
 
 
 def correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Pairwise correlations among sixteen panel features and the label."""
-    return panel_reports.correlation_matrix(CityData(spark, source).panel())
+    return panel_reports.correlation_matrix(panel_in(spark, source))
 
 
 def target_correlations(spark: SparkSession, source: str) -> DataFrame:

@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from permitscape.jobs.inputs import CityData
@@ -17,7 +17,7 @@ from permitscape.plans import lots, panel, permits, sales, transit
 from permitscape.runtime.concurrency import concurrently
 from permitscape.runtime.scratch import materialize
 from permitscape.settings import PrepareSettings
-from permitscape.sources.layers import Layers
+from permitscape.sources.layers import Layers, stage_inputs
 from permitscape.sources.raw import read_raw
 from permitscape.sources.schemas import LOTS, PERMITS, SALES, SOURCE_TABLES, STATIONS
 
@@ -28,7 +28,7 @@ Step = Callable[[], DataFrame]
 
 def clean_permits(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Save the typed, deduplicated permits with their year, month, approval lag and type flag."""
-    return save_permits(read_raw(spark, source, PERMITS), Layers.at(spark, output))
+    return save_permits(read_raw(spark, source, PERMITS), _outside(spark, output))
 
 
 def clean_lots(
@@ -38,12 +38,12 @@ def clean_lots(
     settings: PrepareSettings = PrepareSettings(),
 ) -> DataFrame:
     """Save the plausible lots with land-use labels, ages, ratios and capped outliers."""
-    return save_lots(read_raw(spark, source, LOTS), Layers.at(spark, output), settings)
+    return save_lots(read_raw(spark, source, LOTS), _outside(spark, output), settings)
 
 
 def clean_stations(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Save the stations that have coordinates, typed and renamed."""
-    return save_stations(read_raw(spark, source, STATIONS), Layers.at(spark, output))
+    return save_stations(read_raw(spark, source, STATIONS), _outside(spark, output))
 
 
 def clean_sales(
@@ -54,7 +54,7 @@ def clean_sales(
 ) -> DataFrame:
     """Save the market sales below the dearest percent, quarantining those in no known borough."""
     screen = sales.screen_sales(read_raw(spark, source, SALES), settings.strict)
-    return save_sales(screen, Layers.at(spark, output))
+    return save_sales(screen, _outside(spark, output))
 
 
 def transit_proximity(
@@ -68,12 +68,12 @@ def transit_proximity(
 
 def aggregate_permits(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Save permit counts per district and year, with their growth and moving average."""
-    return _save_permit_years(CityData(spark, source).permits(), Layers.at(spark, output))
+    return _save_permit_years(CityData(spark, source).permits(), _outside(spark, output))
 
 
 def aggregate_sales(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Save median prices, sale counts and appreciation per neighborhood and year."""
-    return _save_sale_years(CityData(spark, source).sale_prices(), Layers.at(spark, output))
+    return _save_sale_years(CityData(spark, source).sale_prices(), _outside(spark, output))
 
 
 def build_panel(
@@ -83,7 +83,7 @@ def build_panel(
     settings: PrepareSettings = PrepareSettings(),
 ) -> DataFrame:
     """Save the labelled district-by-year panel, without saving the tables that lead to it."""
-    return _save_panel(CityData(spark, source, settings).joined_panel(), Layers.at(spark, output))
+    return _save_panel(CityData(spark, source, settings).joined_panel(), _outside(spark, output))
 
 
 def prepare_layers(
@@ -94,7 +94,7 @@ def prepare_layers(
 ) -> DataFrame:
     """Save the six processed tables and the panel, and return a one-row summary of the panel."""
     layers = Layers.at(spark, output)
-    return panel.panel_summary(prepare(source, layers, settings, {"from": source}))
+    return panel.panel_summary(prepare(source, layers, settings))
 
 
 def prepared_layers(spark: SparkSession, source: str) -> Layers:
@@ -102,17 +102,25 @@ def prepared_layers(spark: SparkSession, source: str) -> Layers:
     layers = Layers.at(spark, source)
     if layers.last_run("prepare") is None:
         layers = Layers.at(spark, None)
-        prepare(source, layers, PrepareSettings(), {"from": source})
+        prepare(source, layers, PrepareSettings())
     return layers
 
 
-def prepare(source: str, layers: Layers, settings: PrepareSettings, inputs: dict) -> DataFrame:
+def saved_settings(layers: Layers) -> PrepareSettings:
+    """The settings that the layers were last prepared with; the defaults if they never were."""
+    prepared = layers.last_run("prepare")
+    return PrepareSettings(**prepared["inputs"]["settings"]) if prepared else PrepareSettings()
+
+
+def prepare(
+    source: str, layers: Layers, settings: PrepareSettings, inputs: dict | None = None
+) -> DataFrame:
     """Run the stage and return the saved panel. Input is validated before anything is written."""
     raw_permits, raw_lots, raw_stations, raw_sales = concurrently(
         layers.spark, *[partial(read_raw, layers.spark, source, table) for table in SOURCE_TABLES]
     )
     screen_sales = checked_sales(raw_sales, settings)
-    with layers.running("prepare", inputs):
+    with layers.running("prepare", inputs or stage_inputs({"source": source}, settings)):
         return save_layers(
             layers,
             settings,
@@ -158,18 +166,17 @@ def save_layers(
 
 
 def save_permits(raw: DataFrame, layers: Layers) -> DataFrame:
-    """Clean raw permits into the processed layer."""
-    tallies = permits.type_permits(raw).agg(
-        *[F.count(column) for column in ("*", "borough", "filing_date", "issuance_date")]
-    )
-    saved, (records, placed, filed, issued) = concurrently(
-        layers.spark,
-        lambda: layers.write_processed("permits", permits.clean_permits(raw)),
-        tallies.first,
-    )
+    """Clean raw permits into the processed layer, counting them in the same scan."""
+    typed, tallies = permits.type_permits(raw), Observation()
+    counts = [F.count(column) for column in ("*", "borough", "filing_date", "issuance_date")]
+    with_borough = typed.observe(tallies, *counts).dropna(subset="borough")
+    saved = layers.write_processed("permits", permits.first_records(with_borough))
+    n_saved = saved.count()
+    # Spark drops a scan that yields nothing from the finished plan, and its tallies with it.
+    records, placed, filed, issued = tallies.get.values() if n_saved else typed.agg(*counts).first()
     log.info("permits: null dates: %d filing, %d issuance", records - filed, records - issued)
     _log_rule("permits", "borough", records, placed)
-    _log_rule("permits", "duplicates", placed, saved.count())
+    _log_rule("permits", "duplicates", placed, n_saved)
     return saved
 
 
@@ -208,6 +215,10 @@ def save_sales(screen: Screen, layers: Layers) -> DataFrame:
     return saved
 
 
+def _outside(spark: SparkSession, output: str | None) -> Layers:
+    return Layers.outside("prepare", spark, output)
+
+
 def _save_permit_years(clean: DataFrame, layers: Layers) -> DataFrame:
     return layers.write_processed("permit_aggregates", permits.yearly_activity(clean))
 

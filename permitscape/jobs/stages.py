@@ -66,7 +66,7 @@ def _inputs(stage: str, source: str, layers: Layers, settings: Settings) -> dict
     if stage == "prepare":
         return layers.inputs_from("collect", settings.prepare)
     if stage == "explore":
-        return layers.inputs_from("prepare")
+        return layers.inputs_from("prepare", settings.explore)
     return layers.inputs_from("prepare", settings.model)
 
 
@@ -76,6 +76,6 @@ def _run(stage: str, source: str, layers: Layers, settings: Settings, inputs: di
     elif stage == "prepare":
         prepare(layers.raw, layers, settings.prepare, inputs)
     elif stage == "explore":
-        explore(layers, layers)
+        explore(layers, layers, settings.explore)
     else:
-        compare_models(layers, layers, settings.model)
+        compare_models(layers.read_panel(), layers, settings.model, inputs)

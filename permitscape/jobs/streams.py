@@ -1,7 +1,7 @@
 """Streaming jobs. Each streams its raw table until it has caught up, and returns what it keeps.
 
-Given the same ``output`` again, a job resumes where it stopped. To follow a folder without end,
-start its feed from ``permitscape.streaming.feeds`` with a polling interval.
+Given the same ``output`` again, a job resumes where it stopped and takes in what is new. To follow
+a folder without end, start its feed from ``permitscape.streaming.feeds`` with a polling interval.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -2,16 +2,16 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitscape.functions.sql_text import double, quoted
+from permitscape.operators.ranking import with_rank
 from permitscape.runtime.scratch import materialize, pin_layout
 
-# Every category becomes a coefficient of a model, so an absurd number of them is an error.
-MAX_CATEGORIES = 10_000
-
 _FEW_ROWS = 4_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
@@ -48,28 +48,59 @@ def with_point(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return materialize(df.withColumn("point", point))
 
 
-def categories(df: DataFrame, column: str) -> list[str]:
-    """The distinct values of a text column, sorted."""
-    found = df.select(column).dropna().distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"{column} has more than {MAX_CATEGORIES} values and cannot be encoded")
-    return sorted(value for (value,) in found)
+@dataclass(frozen=True)
+class Categories:
+    """The ``size`` distinct values of a text column, each with its ``position`` in sorted order."""
+
+    table: DataFrame
+    column: str
+    size: int
+
+    @classmethod
+    def of(cls, df: DataFrame, column: str) -> "Categories":
+        """Number the non-null values of ``column``, however many there are."""
+        ranked = with_rank(df.select(column).dropna().distinct(), [column])
+        table = materialize(ranked.select(column, F.expr("int(row_rank - 1) AS position")))
+        return cls(table, column, table.count())
+
+    def values(self) -> list[str]:
+        """The values in order, to name the terms of a fitted model, which has as many."""
+        return [value for _, value in sorted(self.table.select("position", self.column).collect())]
+
+    def with_position(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the position of each row's value; one past the last if it is null or unknown."""
+        joined = df.join(self.table.withColumnRenamed("position", name), self.column, "left")
+        return joined.fillna(self.size, name)
 
+    def one_hot(self, df: DataFrame, position: str, name: str) -> DataFrame:
+        """Add a sparse vector with 1 at each row's ``position``, or all 0 for an unknown value."""
+        # Declaring the number of values spares the encoder a scan.
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(self.size, 1)}}
+        declared = df.withMetadata(position, nominal)
+        encoder = OneHotEncoder(inputCol=position, outputCol=name, handleInvalid="keep")
+        return encoder.fit(declared).transform(declared)
 
-def one_hot(column: str, values: Sequence[str]) -> Column:
-    """An array with 1 at the position of the row's value in ``values`` and 0 elsewhere."""
-    listed = F.lit(list(values)).cast("array<string>")
-    return F.transform(listed, lambda value: value.eqNullSafe(F.col(column)).cast("double"))
 
+def spread_out(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Store rows for a fit that scans them many times, over as much of the cluster as they fill.
 
-def lay_out(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
-    """Store rows for a fit that scans them many times, in a layout fixed by their unique keys.
+    Small inputs get few tasks, because a fit pays each task's overhead hundreds of times.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return _stored(df, keys, n_rows, min(cores, n_rows / _FEW_ROWS))
+
+
+def lay_out_for_sampling(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Like ``spread_out``, for tree ensembles, whose seeded samples depend on the layout.
 
-    Seeded sampling depends on partitions and row order, so both follow from the rows alone, not
-    from the input's files or the size of the cluster. Small inputs get few tasks, because a fit
-    pays each task's overhead hundreds of times.
+    Partitions and row order follow from the rows and their unique keys alone, so the same trees
+    grow from any files on any cluster.
     """
-    tasks = math.ceil(max(1, math.sqrt(n_rows / _FEW_ROWS), n_rows / _MAX_ROWS_PER_TASK))
+    return _stored(df, keys, n_rows, math.sqrt(n_rows / _FEW_ROWS))
+
+
+def _stored(df: DataFrame, keys: Sequence[str], n_rows: int, wanted_tasks: float) -> DataFrame:
+    tasks = math.ceil(max(1, wanted_tasks, n_rows / _MAX_ROWS_PER_TASK))
     stored = pin_layout(df.repartition(tasks, *keys).sortWithinPartitions(*keys))
     # Restating the count moves nothing, but lets Spark aggregate a lone partition in place.
     return stored.coalesce(tasks)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitscape.functions.sql_text import double
-from permitscape.ml.features import lay_out
+from permitscape.ml.features import spread_out
 
 # A start has converged once its centres' squared moves add up to less than this share of the
 # mean squared distance from a point to its centre.
@@ -68,7 +68,7 @@ def fit_kmeans(
     n_points = rows.count()
     if n_points == 0:
         return dict.fromkeys(ks, Clustering(np.empty((0, 0)), np.empty((0, 0)), np.empty(0), 0.0))
-    points = lay_out(rows, ["id"], n_points)
+    points = spread_out(rows, ["id"], n_points)
     seeds = _spread_out_seeds(points, max(ks), starts, seed)
 
     moving = {(k, start): np.array(seeds[start][:k]) for k in ks for start in range(starts)}

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitscape.functions.sql_text import quoted
@@ -27,6 +27,27 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def control_totals(df: DataFrame) -> DataFrame:
+    """Per column: its position, rows, non-null values and a total that shows if any was altered.
+
+    The total sums the length of texts, the size of numbers, and the days between dates and 1970.
+    """
+    as_number = {"string": F.length, "date": F.unix_date}
+
+    def summary(number: int, name: str, kind: str) -> Column:
+        size = F.abs(as_number.get(kind, F.col)(quoted(name)).cast("double"))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(number).alias("column_no"),
+            F.count("*").alias("n_rows"),
+            F.count(size).alias("n_values"),
+            F.coalesce(F.sum(size), F.lit(0.0)).alias("control_total"),
+        )
+
+    summaries = [summary(number, *column) for number, column in enumerate(df.dtypes, 1)]
+    return df.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+
 def flag_shares(df: DataFrame, flags: Sequence[str]) -> DataFrame:
     """For each 0/1 column, the rows, the flagged rows and their share."""
     flagged = [F.count_if(F.col(flag) == 1).alias(flag) for flag in flags]

@@ -9,15 +9,15 @@ from permitscape.functions.numeric import round_half_even
 from permitscape.ml.features import standardize, with_point
 from permitscape.ml.kmeans import Clustering, fit_kmeans
 from permitscape.ml.pca import principal_components
-from permitscape.ml.silhouette import estimate_silhouettes, silhouettes
+from permitscape.ml.silhouette import mean_silhouettes, silhouettes
 from permitscape.operators.relational import available
 from permitscape.plans.panel import PANEL_KEY
 from permitscape.plans.permits import LABEL
 from permitscape.runtime.scratch import materialize
+from permitscape.settings import SWEPT_KS, ExploreSettings
 from permitscape.sources.tables import literal_table
 
-ARCHETYPES = 4
-SWEPT_KS = range(2, 9)
+ARCHETYPES = ExploreSettings().clusters
 
 # The panel features that district-years are clustered on.
 DISTRICT_FEATURES = (
@@ -68,22 +68,19 @@ def sweep_report(points: DataFrame, clusterings: Mapping[int, Clustering]) -> Da
     """Inertia and silhouette for each k that is below the number of distinct points."""
     n_distinct = points.agg(F.count_distinct("point")).first()[0]
     fitted = {k: clustering for k, clustering in clusterings.items() if k < n_distinct}
-    elbow = literal_table(
+    groupings = {f"k{k}": clustering.cluster() for k, clustering in fitted.items()}
+    scores = mean_silhouettes(points.withColumns(groupings), list(groupings)) if fitted else {}
+    return literal_table(
         points.sparkSession,
-        [(f"k{k}", k, int(each.sizes.sum()), each.inertia) for k, each in fitted.items()],
-        "grouping string, k int, n_points bigint, inertia double",
+        [(k, int(each.sizes.sum()), each.inertia, scores[f"k{k}"]) for k, each in fitted.items()],
+        "k int, n_points bigint, inertia double, silhouette double",
     )
-    if not fitted:
-        return elbow.drop("grouping").withColumn("silhouette", F.lit(None).cast("double"))
-    groupings = {f"k{k}": clustering.cluster() for k, clustering in fitted.items()}
-    separation = estimate_silhouettes(points.withColumns(groupings), PANEL_KEY, list(groupings))
-    return elbow.join(separation, "grouping", "left").drop("grouping")
 
 
-def projection(points: DataFrame) -> DataFrame:
-    """Each district-year's place on the first two principal components."""
+def projection(points: DataFrame, *kept: str) -> DataFrame:
+    """Each district-year's place on the first two principal components, after any ``kept`` columns."""
     projected = principal_components(points, len(available(points, DISTRICT_FEATURES)))
-    return projected.select(*PANEL_KEY, "pc1", "pc2", "pc1_ratio", "pc2_ratio")
+    return projected.select(*PANEL_KEY, *kept, "pc1", "pc2", "pc1_ratio", "pc2_ratio")
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
@@ -124,9 +121,12 @@ def borough_mix(clustered: DataFrame) -> DataFrame:
 def borough_silhouette(points: DataFrame) -> DataFrame:
     """How well boroughs alone separate district-years: exact mean silhouettes, each and overall."""
     means = materialize(
-        silhouettes(points, PANEL_KEY, ["borough"])
+        silhouettes(points, "borough")
         .groupBy(F.col("group").alias("borough"))
-        .agg(F.count("*").alias("n_points"), F.avg("silhouette").alias("mean_silhouette"))
+        .agg(
+            F.sum("n_points").alias("n_points"),
+            F.expr("sum(n_points * silhouette) / sum(n_points) AS mean_silhouette"),
+        )
     )
     overall = means.selectExpr("sum(n_points * mean_silhouette) / sum(n_points)").scalar()
     return means.withColumn("overall_silhouette", overall)
@@ -146,10 +146,10 @@ def cluster_lots(points: DataFrame, k: int = ARCHETYPES) -> DataFrame:
 
 
 def land_use_silhouette(points: DataFrame) -> DataFrame:
-    """One row: how many lots and land uses there are, and an estimate of their mean silhouette."""
-    estimate = estimate_silhouettes(points, ["row_id"], ["landuse_desc"]).select("silhouette")
+    """One row: how many lots and land uses there are, and their mean silhouette to within 0.02."""
+    estimate = mean_silhouettes(points, ["landuse_desc"])["landuse_desc"]
     return (
         points.where("point IS NOT NULL")
         .selectExpr("count(*) AS n_points", "int(count(DISTINCT landuse_desc)) AS n_groups")
-        .withColumn("silhouette", estimate.scalar())
+        .withColumn("silhouette", F.lit(estimate).cast("double"))
     )

@@ -1,12 +1,13 @@
 """Looking a year ahead: a naive baseline, a fitted forecast, and a backtest of both."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from permitscape.ml.classifiers import TrainingSet, fit_and_score, fit_logistic
-from permitscape.ml.features import lay_out
+from permitscape.ml.features import spread_out
 from permitscape.ml.metrics import scorecard
 from permitscape.operators.relational import union_all
 from permitscape.operators.series import timeline
@@ -14,6 +15,7 @@ from permitscape.plans.model_inputs import ALL_FEATURES, ModelInput
 from permitscape.plans.panel import DISTRICT, PANEL_KEY
 from permitscape.plans.permits import LABEL
 from permitscape.runtime.concurrency import concurrently
+from permitscape.runtime.scratch import materialize
 
 _HAS_NEXT_YEAR = "next_recorded_year = forecast_year"
 
@@ -44,32 +46,38 @@ def next_year_forecast(model_input: ModelInput) -> DataFrame:
     )
 
 
-def forecast_backtest(model_input: ModelInput, years: int = 3) -> DataFrame:
+def forecast_backtest(
+    labels: DataFrame, panel_before: Callable[[int], DataFrame], years: int = 3
+) -> DataFrame:
     """Scorecards of the forecast and of persistence, on the same districts, for the last years.
 
-    Each year is forecast by a model that has seen only the labels of earlier years. The features
-    are the panel's, whose lot profile and filled gaps do draw on later records.
+    Each year is forecast from ``panel_before(year)`` alone, the panel as it could have been built
+    on the eve of that year. The stored ``labels`` supply only the outcomes and the baseline.
     """
-    examples = _with_next_label(model_input).where(_HAS_NEXT_YEAR)
-    tested = sorted(examples.agg(F.collect_set("forecast_year")).first()[0])[-years:]
+    timeline_of_district = timeline(DISTRICT, "permit_year")
+    outcomes = materialize(
+        labels.select(
+            *DISTRICT,
+            F.expr("permit_year + 1 AS forecast_year"),
+            F.lead("permit_year").over(timeline_of_district).alias("next_recorded_year"),
+            F.lead(LABEL).over(timeline_of_district).alias("label"),
+            F.col(LABEL).alias("prediction"),
+            F.expr("double(total_permits) AS score"),
+        ).where(_HAS_NEXT_YEAR)
+    )
+    tested = sorted(outcomes.agg(F.collect_set("forecast_year")).first()[0])[-years:]
 
     def forecast(year: int) -> DataFrame:
-        known = TrainingSet.of(examples.where(F.col("forecast_year") < year))
-        scored = fit_and_score(fit_logistic, known, examples.where(F.col("forecast_year") == year))
-        return scored.dropna(subset="probability").selectExpr(
-            "forecast_year", "'forecast' AS method", "label", "prediction", "probability AS score"
-        )
+        chances = next_year_forecast(ModelInput.of(panel_before(year))).dropna(subset="probability")
+        that_year = outcomes.where(F.col("forecast_year") == year).drop("prediction", "score")
+        scored = that_year.join(chances, [*DISTRICT, "forecast_year"])
+        return materialize(scored.withColumnRenamed("probability", "score"))
 
-    persistence = examples.where(F.col("forecast_year").isin(tested)).selectExpr(
-        "forecast_year",
-        "'persistence' AS method",
-        "label",
-        f"{LABEL} AS prediction",
-        "total_permits AS score",
-    )
-    forecasts = concurrently(examples.sparkSession, *[partial(forecast, year) for year in tested])
-    guesses = union_all([persistence, *forecasts])
-    return scorecard(guesses, ["forecast_year", "method"], "label", "score")
+    persistence = outcomes.where(F.col("forecast_year").isin(tested))
+    forecasts = concurrently(labels.sparkSession, *[partial(forecast, year) for year in tested])
+    guesses = [persistence.withColumn("method", F.lit("persistence"))]
+    guesses += [scored.withColumn("method", F.lit("forecast")) for scored in forecasts]
+    return scorecard(union_all(guesses), ["forecast_year", "method"], "label", "score")
 
 
 def _with_next_label(model_input: ModelInput) -> DataFrame:
@@ -77,11 +85,9 @@ def _with_next_label(model_input: ModelInput) -> DataFrame:
     years = timeline(DISTRICT, "permit_year")
     rows = model_input.vectors(ALL_FEATURES).select(
         *PANEL_KEY,
-        LABEL,
-        "total_permits",
         "features",
         F.expr("permit_year + 1 AS forecast_year"),
         F.lead("permit_year").over(years).alias("next_recorded_year"),
         F.lead(LABEL).over(years).alias("label"),
     )
-    return lay_out(rows, PANEL_KEY, model_input.n_rows)
+    return spread_out(rows, PANEL_KEY, model_input.n_rows)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from permitscape.ml.classifiers import TrainingSet, fit_and_score, fit_logistic
-from permitscape.ml.features import lay_out
+from permitscape.ml.features import spread_out
 from permitscape.ml.metrics import roc_auc
 from permitscape.ml.splits import stratified_split
 from permitscape.operators.cleaning import impute_medians
@@ -46,7 +46,7 @@ def development_scores(outcomes: DataFrame, settings: ModelSettings) -> DataFram
     split = stratified_split(
         impute_medians(outcomes, LOT_MEASURES, default=0.0), ["row_id"], "developed", settings
     )
-    rows = lay_out(split, ["row_id"], outcomes.count()).withColumns(
+    rows = spread_out(split, ["row_id"], outcomes.count()).withColumns(
         {"features": array_to_vector(F.array(*LOT_MEASURES)), "label": F.col("developed")}
     )
     scored = fit_and_score(fit_logistic, TrainingSet.of(rows.where("subset = 'train'")), rows)

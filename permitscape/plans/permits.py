@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from permitscape import city
@@ -10,6 +10,7 @@ from permitscape.functions.labels import normalized_borough
 from permitscape.functions.numeric import at_least, indicator
 from permitscape.operators.cleaning import audit_table
 from permitscape.operators.ranking import keep_first
+from permitscape.operators.relational import lookup_join
 from permitscape.operators.series import growth, monthly_counts, moving_average, timeline
 from permitscape.runtime.scratch import materialize
 from permitscape.sources.raw import read_fields
@@ -34,11 +35,6 @@ LABEL = "high_development"
 TOP_QUARTILE = 0.75
 
 
-def filing_year() -> Column:
-    """The partition of a stored permit: its filing year, or 0. All copies of a permit share it."""
-    return F.coalesce(F.year("filing_date"), F.lit(0))
-
-
 def type_permits(raw: DataFrame) -> DataFrame:
     """Every raw record with its values read and its borough normalized."""
     typed = read_fields(raw, PERMITS).withColumnRenamed("bin__", "bin")
@@ -52,7 +48,12 @@ def permit_records(raw: DataFrame) -> DataFrame:
 
 def clean_permits(raw: DataFrame, arrival: Sequence[str] = ("row_id",)) -> DataFrame:
     """The first record of each permit, with its year, month, approval lag and type flag."""
-    return keep_first(permit_records(raw), PERMIT_KEY, arrival).withColumns(
+    return first_records(permit_records(raw), arrival)
+
+
+def first_records(records: DataFrame, arrival: Sequence[str] = ("row_id",)) -> DataFrame:
+    """``clean_permits`` of records that are already typed and have a borough."""
+    return keep_first(records, PERMIT_KEY, arrival).withColumns(
         {
             "permit_year": F.year("filing_date"),
             "permit_month": F.month("filing_date"),
@@ -62,6 +63,12 @@ def clean_permits(raw: DataFrame, arrival: Sequence[str] = ("row_id",)) -> DataF
     )
 
 
+def known_before(permits: DataFrame, year: int) -> DataFrame:
+    """The permits filed before ``year``. One that was issued only later has no approval lag yet."""
+    lag = F.when(F.year("issuance_date") < year, F.col("approval_lag_days"))
+    return permits.where(F.col("permit_year") < year).withColumn("approval_lag_days", lag)
+
+
 def permit_keys(raw: DataFrame) -> DataFrame:
     """The key and year of each clean permit. Copies agree in these, so none need be picked."""
     keys = permit_records(raw).select(*PERMIT_KEY).distinct()
@@ -80,18 +87,24 @@ def permit_audit(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_groups(raw: DataFrame) -> DataFrame:
-    """Each permit that came more than once: the record kept and how far the copies disagree."""
+    """Each permit that came more than once: the record kept and how far the copies disagree.
+
+    Counting two kinds of distinct values multiplies the rows counted, so it is done only for the
+    few permits that a plain count shows to have copies.
+    """
+    key = F.struct(*PERMIT_KEY).alias("permit")
+    records = materialize(permit_records(raw).select(key, "row_id", "issuance_date", "community_board"))
+    repeated = records.groupBy("permit").count().where("count > 1")
     return (
-        permit_records(raw)
-        .groupBy(*PERMIT_KEY)
+        lookup_join(records, repeated, ["permit"], "semi")
+        .groupBy("permit")
         .agg(
             F.min("row_id").alias("kept_row_id"),
             F.count("*").alias("n_rows"),
             F.count_distinct("issuance_date").alias("n_issuance_dates"),
             F.count_distinct("community_board").alias("n_districts"),
         )
-        .where("n_rows > 1")
-        .select("kept_row_id", *PERMIT_KEY, "n_rows", "n_issuance_dates", "n_districts")
+        .select("kept_row_id", "permit.*", "n_rows", "n_issuance_dates", "n_districts")
     )
 
 

@@ -2,10 +2,11 @@
 
 import json
 import uuid
-from contextlib import ExitStack
+from collections.abc import Iterable
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -13,14 +14,6 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names directly inside ``folder``; none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
-
-
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a path, which may hold wildcards."""
     file_system, path = _resolve(spark, pattern)
@@ -48,6 +41,54 @@ def fingerprint(spark: SparkSession, location: str) -> str:
     return f"{status.getPath().toString()} {size} {status.getModificationTime()}"
 
 
+def total_size(spark: SparkSession, location: str) -> int:
+    """Size in bytes of a file, or of all the files in a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def data_files(spark: SparkSession, location: str) -> dict[str, str]:
+    """A file, or the visible files in a folder, each with a text that changes when it does."""
+    file_system, path = _resolve(spark, location)
+    return {
+        name: f"{status.getLen()} {status.getModificationTime()}"
+        for status in file_system.listStatus(path)
+        if (name := status.getPath().toString()).rpartition("/")[2][0] not in "._"
+        and status.isFile()
+    }
+
+
+def first_line(spark: SparkSession, location: str) -> str | None:
+    """The first line that is not blank of a text file, compressed or not."""
+    file_system, path = _resolve(spark, location)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = None if location.endswith(".csv") else codecs(file_system.getConf()).getCodec(path)
+    with closing(file_system.open(path)) as stream:
+        text = getattr(spark._jvm, "java.util.Scanner")(
+            codec.createInputStream(stream) if codec else stream, "UTF-8"
+        )
+        return text.findWithinHorizon(r"\S[^\r\n]*", 0)
+
+
+class OwnFolders:
+    """The Parquet folders that one writer has made, and which therefore it alone may remove."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    def write(self, df: DataFrame, folder: str) -> None:
+        """Write ``df`` to a folder that must not exist yet."""
+        df.write.parquet(folder, mode="errorifexists")
+        self._made.add(folder)
+
+    def keep_only(self, spark: SparkSession, needed: Iterable[str]) -> None:
+        """Remove those of the folders made here that are not ``needed``."""
+        for folder in self._made.difference(needed):
+            file_system, path = _resolve(spark, folder)
+            file_system.delete(path, True)
+            self._made.remove(folder)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, lifetime: ExitStack | None) -> str:
     """Make a new folder in ``parent``. It alone is removed when ``lifetime`` or else Spark ends."""
     folder = f"{parent.rstrip('/')}/permitscape-{uuid.uuid4().hex}"

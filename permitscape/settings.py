@@ -5,6 +5,8 @@ from datetime import date
 
 from permitscape import city
 
+SWEPT_KS = range(2, 9)
+
 
 @dataclass(frozen=True)
 class ExtractSettings:
@@ -34,6 +36,17 @@ class PrepareSettings:
     strict: bool = False
 
 
+@dataclass(frozen=True)
+class ExploreSettings:
+    """The number of archetypes to describe, to be chosen by the elbow and silhouette of a sweep."""
+
+    clusters: int = 4
+
+    def __post_init__(self) -> None:
+        if self.clusters not in SWEPT_KS:
+            raise ValueError(f"clusters must be from {SWEPT_KS[0]} to {SWEPT_KS[-1]}")
+
+
 @dataclass(frozen=True)
 class ModelSettings:
     """How rows are divided for evaluation and how large the tree ensembles are.
@@ -61,4 +74,5 @@ class Settings:
 
     extract: ExtractSettings = ExtractSettings()
     prepare: PrepareSettings = PrepareSettings()
+    explore: ExploreSettings = ExploreSettings()
     model: ModelSettings = ModelSettings()

@@ -1,114 +1,118 @@
 """A stored Parquet table with one row per key, which deliveries and streams are merged into."""
 
 import uuid
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from permitscape.runtime.files import Journal, list_names
-from permitscape.runtime.scratch import materialize
+from permitscape.operators.ranking import top_per_group
+from permitscape.operators.relational import union_all
+from permitscape.runtime.files import Journal, OwnFolders, total_size
 
-_PART = "part"
+# Beyond this many folders, the newest are combined.
+MAX_FOLDERS = 8
 
-# Each merge adds a folder to the partitions that it touches. At this many, they are combined.
-MAX_FOLDERS_PER_PARTITION = 200
+_POSITION = "_position"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows with unique ``keys`` (nulls equal) under ``path``, divided by ``partition``.
+    """Rows with unique ``keys`` (nulls equal) under ``path``.
 
-    ``partition`` must be a non-null integer with few values, the same for all rows of one key. A
-    merge reads only the partitions that it touches and rewrites only those in which a stored row
-    is replaced. New files take effect when the journal lists them, so a stop at any moment leaves
-    the previous table, and repeating a merge changes nothing. Superseded files are not deleted.
-    Only one run may write at a time.
+    Of the rows ever merged for a key, the first by ``order`` stands, and on a tie the one merged
+    first. So repeating a merge changes nothing. A merge writes its own rows as a new folder and
+    reads nothing; keys are resolved on reading. The folder takes effect when the journal lists it,
+    so a stop at any moment leaves the previous table. Only one run may write at a time.
+
+    ``day`` may name a date among the keys. Files are sorted by it, and a lookup skips other days.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
-    partition: Column
+    order: Sequence[str] = ()
+    descending: bool = False
+    day: str | None = None
+    _written: OwnFolders = field(default_factory=OwnFolders, init=False)
 
     def exists(self) -> bool:
         """Whether anything, even no rows, has been stored."""
         return self._journal.latest() is not None
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of some."""
-        state = self._journal.latest()
-        if state is None:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        folders = [
-            f"{self.path}/{folder}"
-            for part, listed in state["folders"].items()
-            if partitions is None or int(part) in partitions
-            for folder in listed
-        ]
-        return self.spark.read.schema(StructType.fromJson(state["schema"])).parquet(*folders)
-
-    def replace(self, rows: DataFrame, partitions: Collection[int] = ()) -> None:
-        """Drop what ``partitions`` hold and add ``rows``, whose keys must then be new."""
-        stored = (self._journal.latest() or {"folders": {}})["folders"]
-        folders = {part: listed for part, listed in stored.items() if int(part) not in partitions}
-        for part in [part for part in folders if len(folders[part]) >= MAX_FOLDERS_PER_PARTITION]:
-            rows = rows.unionByName(self.read([int(part)]))
-            del folders[part]
-
-        batch = uuid.uuid4().hex
-        # Unique keys spread evenly, and Spark merges small partitions, so batches write few files.
-        divided = rows.repartition(*self.keys).withColumn(_PART, self.partition)
-        divided.write.partitionBy(_PART).parquet(f"{self.path}/{batch}")
-        for name in list_names(self.spark, f"{self.path}/{batch}"):
-            if name.startswith(f"{_PART}="):
-                folders.setdefault(name.removeprefix(f"{_PART}="), []).append(f"{batch}/{name}")
-        self._journal.append({"schema": rows.schema.jsonValue(), "folders": folders})
+    def merge(self, rows: DataFrame) -> None:
+        """Take in ``rows``, whose keys must be unique.
 
-    def insert(self, rows: DataFrame) -> list[int]:
-        """Add the rows whose keys are new; stored rows stand. Returns the partitions touched."""
-        rows = materialize(rows)
-        touched = self._partitions_of(rows)
-        if self.exists():
-            taken = self._stored_rivals(rows, touched).select("_key")
-            rows = self._keyed(rows).join(taken, "_key", "anti").drop("_key")
-        self.replace(rows)
-        return touched
-
-    def upsert(
-        self, rows: DataFrame, order: Sequence[str], *, descending: bool = False
-    ) -> list[int]:
-        """Keep per key whichever comes first by ``order``: the stored row or the one in ``rows``.
-
-        Returns the partitions touched.
+        When folders are combined, an older one joins only if it is at most twice the size of those
+        after it, so a large table is rewritten only after merges of about half its size. Folders
+        that this run wrote and superseded go at its next merge; those of earlier runs stay.
         """
-        rows = materialize(rows)
-        touched = self._partitions_of(rows)
+        folders = (self._journal.latest() or {"folders": []})["folders"]
+        self._written.keep_only(self.spark, map(self._location, folders))
+        folders = self._commit(folders, rows)
+        if len(folders) > MAX_FOLDERS:
+            sizes = [total_size(self.spark, self._location(folder)) for folder in folders]
+            kept = len(folders) - 2
+            while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+                kept -= 1
+            self._commit(folders[:kept], self.winners(*self._parts()[kept:]))
+
+    def read(self) -> DataFrame:
+        """The current rows. While later merges are small, the oldest folder is not shuffled."""
+        oldest, *later = self._parts()
+        if not later:
+            return oldest
+        contested = union_all(later)
+        settled = self.winners(self._matching(oldest, contested, "semi"), *later)
+        return self._matching(oldest, contested, "anti").unionByName(settled)
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """The current rows for the keys of ``rows``, a stored table with the same columns."""
         if not self.exists():
-            self.replace(rows)
-            return touched
-        place = F.struct(*order)
-        wins = place > F.col("_rival") if descending else place < F.col("_rival")
-        rivals = self._stored_rivals(rows, touched).select("_key", place.alias("_rival"))
-        contests = self._keyed(rows).join(materialize(rivals), "_key", "left")
-        rewritten = self._partitions_of(contests.where(wins))
-        unbeaten = self._keyed(self.read(rewritten)).join(contests.where(wins), "_key", "anti")
-        winners = contests.where(F.isnull("_rival") | wins).drop("_rival")
-        self.replace(unbeaten.unionByName(winners).drop("_key"), rewritten)
-        return touched
+            return rows.limit(0)
+        stored = self._stacked(self._parts())
+        if self.day:
+            days, undated = rows.agg(F.collect_set(self.day), F.bool_or(F.isnull(self.day))).first()
+            on_days = F.col(self.day).isin(days)
+            stored = stored.where(on_days | F.isnull(self.day) if undated else on_days)
+        return self._resolved(self._matching(stored, rows, "semi"))
+
+    def winners(self, *parts: DataFrame) -> DataFrame:
+        """The rows that would stand if ``parts`` were merged, in order, into an empty table."""
+        return self._resolved(self._stacked(parts))
 
     @property
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.path}/_journal")
 
-    def _keyed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_key", F.struct(*self.keys))
+    def _location(self, folder: str) -> str:
+        return f"{self.path}/{folder}"
+
+    def _parts(self) -> list[DataFrame]:
+        state = self._journal.latest()
+        if state is None:
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        reader = self.spark.read.schema(StructType.fromJson(state["schema"]))
+        return [reader.parquet(self._location(folder)) for folder in state["folders"]]
+
+    def _commit(self, earlier: list[str], rows: DataFrame) -> list[str]:
+        folders = [*earlier, uuid.uuid4().hex]
+        if self.day:
+            rows = rows.hint("rebalance", self.day).sortWithinPartitions(self.day)
+        self._written.write(rows, self._location(folders[-1]))
+        self._journal.append({"schema": rows.schema.jsonValue(), "folders": folders})
+        return folders
+
+    def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        key = F.struct(*self.keys).alias("_key")
+        return rows.select("*", key).join(others.select(key), "_key", how).drop("_key")
 
-    def _partitions_of(self, rows: DataFrame) -> list[int]:
-        return rows.agg(F.collect_set(self.partition)).first()[0]
+    @staticmethod
+    def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
+        return union_all(part.withColumn(_POSITION, F.lit(n)) for n, part in enumerate(parts))
 
-    def _stored_rivals(self, rows: DataFrame, touched: Collection[int]) -> DataFrame:
-        """Stored rows that share a key with ``rows``. If those are few, nothing is shuffled."""
-        return self._keyed(self.read(touched)).join(self._keyed(rows), "_key", "semi")
+    def _resolved(self, stacked: DataFrame) -> DataFrame:
+        order = [*map(F.desc if self.descending else F.asc, self.order), _POSITION]
+        return top_per_group(stacked, self.keys, order, 1, "_rank").drop("_rank", _POSITION)

@@ -1,27 +1,34 @@
 """The layout of an output folder, and the record of which stages have finished in it."""
 
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from permitscape.runtime.files import Journal
+from permitscape.runtime.files import Journal, exists
 from permitscape.runtime.scratch import scratch_folder, scratch_scope
 from permitscape.sources.tables import write_csv, write_table
 
 
 class StageNotFinishedError(RuntimeError):
-    """A stage's output is needed, but the stage never ran or was stopped."""
+    """A stage's output is needed, but the stage never ran, was stopped or was written over."""
+
+
+def stage_inputs(origin: object, settings: object) -> dict:
+    """What a stage's output is made from, as the plain data that its journal holds."""
+    return json.loads(json.dumps({"from": origin, "settings": asdict(settings)}, default=str))
 
 
 @dataclass(frozen=True)
 class Layers:
     """An output folder.
 
-    ``raw`` holds landed CSV, ``processed`` and ``final`` Parquet tables, ``reports`` CSV reports,
-    ``quarantine`` rejected input and ``current`` the tables that deliveries are merged into.
+    ``raw`` holds landed CSV, ``processed`` and ``final`` Parquet tables, ``csv`` copies of those,
+    ``reports`` CSV reports, ``models`` saved models, ``quarantine`` rejected input and ``current``
+    the tables that deliveries are merged into.
     """
 
     spark: SparkSession
@@ -32,11 +39,29 @@ class Layers:
         """The layers in ``output``, or in a scratch folder if none is given."""
         return cls(spark, output.rstrip("/") if output else scratch_folder(spark))
 
+    @classmethod
+    def outside(cls, stage: str, spark: SparkSession, output: str | None) -> "Layers":
+        """Like ``at``, for a single job that replaces a part of what ``stage`` writes.
+
+        The stage then no longer counts as finished, so a later run redoes it instead of building
+        on a mixture of two runs.
+        """
+        layers = cls.at(spark, output)
+        if output and layers.can_amend(stage):
+            record = layers.last_run(stage)
+            layers._journal(stage).append(record | {"finished": False, "written_over": True})
+        return layers
+
     @property
     def raw(self) -> str:
         """The folder of landed source tables."""
         return f"{self.root}/raw"
 
+    @property
+    def panel(self) -> str:
+        """The folder of the final panel."""
+        return f"{self.root}/final/panel"
+
     def write_raw(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a landed table and return it as read back."""
         return write_csv(df, f"{self.raw}/{name}")
@@ -51,20 +76,27 @@ class Layers:
 
     def write_panel(self, panel: DataFrame) -> DataFrame:
         """Replace the final panel and return it as read back."""
-        return write_table(panel, f"{self.root}/final/panel")
+        return write_table(panel, self.panel)
 
     def read_panel(self) -> DataFrame:
         """The final panel, with the types that it was saved with."""
-        return self.spark.read.parquet(f"{self.root}/final/panel")
+        return self.spark.read.parquet(self.panel)
 
     def write_report(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a report and return it as read back."""
         return write_csv(df, f"{self.root}/reports/{name}")
 
     def quarantine(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a table of rejected input and return it as read back."""
+        """Replace the rejected rows of a whole table and return them as read back."""
         return write_table(df, f"{self.root}/quarantine/{name}")
 
+    def add_to_quarantine(self, name: str, df: DataFrame, ids: Sequence[str]) -> None:
+        """Add a delivery's rejects to those of earlier ones, once for each value of ``ids``."""
+        folder, new = f"{self.root}/quarantine/{name}", df.dropDuplicates(list(ids))
+        if exists(self.spark, folder):
+            new = new.join(self.spark.read.schema(df.schema).parquet(folder), list(ids), "anti")
+        new.select(df.columns).write.parquet(folder, mode="append")
+
     def current(self, name: str) -> str:
         """Where a table that takes deliveries lives. Preparing from scratch starts a new one."""
         prepared = self.last_run("prepare") or {}
@@ -74,29 +106,36 @@ class Layers:
         """What the latest attempt at a stage recorded, finished or not."""
         return self._journal(stage).latest()
 
-    def inputs_from(self, stage: str, settings: object = None) -> dict:
-        """The inputs of work that builds on a stage's output. Fails unless that output is whole."""
+    def finished_run(self, stage: str) -> dict:
+        """Like ``last_run``, but fails unless the stage's output is whole."""
         record = self.last_run(stage)
         if not (record and record["finished"]):
             raise StageNotFinishedError(f"the {stage} stage has not finished in {self.root}")
-        return {"from": record["run"], "settings": repr(settings)}
+        return record
 
-    def running(self, stage: str, inputs: dict) -> AbstractContextManager[None]:
-        """Mark a stage as unfinished until the block ends well, and free its scratch tables.
+    def inputs_from(self, stage: str, settings: object) -> dict:
+        """The inputs of work with ``settings`` that builds on a finished stage's output."""
+        record = self.finished_run(stage)
+        origin = {"run": record["run"], "settings": record["inputs"]["settings"]}
+        return stage_inputs({stage: origin}, settings)
 
-        ``inputs`` says what the stage's output is made from.
-        """
+    def running(self, stage: str, inputs: dict) -> AbstractContextManager[None]:
+        """Mark a stage as unfinished until the block ends well, and free its scratch tables."""
         run = uuid.uuid4().hex
         return self._attempt(stage, {"run": run, "base": run, "inputs": inputs})
 
     def can_amend(self, stage: str) -> bool:
         """Whether the stage's last full run finished, whatever became of amendments to it."""
         record = self.last_run(stage)
-        return bool(record) and (record["finished"] or record["run"] != record["base"])
+        if not record or record.get("written_over"):
+            return False
+        return record["finished"] or record["run"] != record["base"]
 
-    def amending(self, stage: str) -> AbstractContextManager[None]:
-        """Like ``running``, for a change that builds on the stage's last full run."""
-        return self._attempt(stage, {**self.last_run(stage), "run": uuid.uuid4().hex})
+    def amending(self, stage: str, settings: object) -> AbstractContextManager[None]:
+        """Like ``running``, for a change with ``settings`` that builds on the last full run."""
+        record = self.last_run(stage)
+        inputs = stage_inputs(record["inputs"]["from"], settings)
+        return self._attempt(stage, record | {"run": uuid.uuid4().hex, "inputs": inputs})
 
     @contextmanager
     def _attempt(self, stage: str, record: dict) -> Iterator[None]:

@@ -5,12 +5,22 @@ from pyspark.sql import functions as F
 
 from permitscape.functions.parsing import READERS, read_text
 from permitscape.operators.ranking import with_rank
+from permitscape.operators.relational import union_all
 from permitscape.runtime import files
 from permitscape.sources.schemas import RawTable
-from permitscape.sources.tables import read_csv
+from permitscape.sources.tables import literal_table, read_csv, same_header_groups
 
 FORMATS = ("parquet", "csv", "json", "jsonl")
 
+# Names the raw tables, separated by commas, whose CSV values hold no line breaks. Their files are
+# then split among tasks.
+SINGLE_LINE_SETTING = "spark.permitscape.singleLineCsv"
+
+_PLACE_IN_FILES = {
+    "_file": "_metadata.file_path",
+    "_block": "_metadata.file_block_start",
+    "_record": "monotonically_increasing_id()",
+}
 _MIN_BYTES_PER_TASK = 256 * 1024
 _SELF_SPLITTING_PARQUET_BYTES = 32 * 1024 * 1024
 
@@ -35,27 +45,40 @@ def source_fingerprint(spark: SparkSession, folder: str, table: RawTable) -> str
     return files.fingerprint(spark, locate(spark, folder, table)[0])
 
 
-def read_raw(spark: SparkSession, folder: str, table: RawTable, spread: bool = True) -> DataFrame:
+def read_raw(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
     """The declared columns of a raw table, with their text untouched.
 
-    An absent optional column is null. Files without a ``row_id`` get one from the order of their
-    names and records, since the first copy of a record is the one that counts. A single file's
-    rows are shared out among tasks unless ``spread`` is off.
+    Each CSV file may order its columns in its own way, and an absent optional column is null.
+    Files without a ``row_id`` get one from the order of their names and records, since the first
+    copy of a record is the one that counts.
     """
     path, file_format = locate(spark, folder, table)
-    stored = _scan(spark, path, file_format)
-    absent = [name for name in table.types if name not in stored.columns]
-    if needed := [name for name in absent if name not in (*table.optional, "row_id")]:
-        raise MissingColumnsError(f"{path} lacks the columns {', '.join(needed)}")
-    if "row_id" in absent:
-        stored = _numbered_in_file_order(stored)
-    declared = stored.selectExpr(
-        *[
-            f"CAST({name if name in stored.columns else 'NULL'} AS {data_type}) AS {name}"
-            for name, data_type in table.types.items()
-        ]
-    )
-    return _spread_single_file(declared, table, path, file_format) if spread else declared
+    paths = sorted(files.data_files(spark, path)) if file_format == "csv" else [path]
+    return _spread_single_file(read_files(spark, paths, file_format, table), table, path, file_format)
+
+
+def read_files(
+    spark: SparkSession, paths: list[str], file_format: str, table: RawTable, first_row_id: int = 1
+) -> DataFrame:
+    """``read_raw`` for given files. Rows that need numbering count from ``first_row_id``."""
+    layouts = _scan(spark, paths, file_format, table)
+    for stored in layouts:
+        if needed := table.types.keys() - {*stored.columns, *table.optional, "row_id"}:
+            where = stored.inputFiles()[0]
+            raise MissingColumnsError(f"{where} lacks the columns {', '.join(sorted(needed))}")
+    if not layouts:
+        return literal_table(spark, [], table.schema)
+    if not _lack_row_ids(layouts, table):
+        return union_all(stored.selectExpr(*_declared(stored, table)) for stored in layouts)
+    places = [f"{place} AS {name}" for name, place in _PLACE_IN_FILES.items()]
+    placed = union_all(stored.selectExpr(*_declared(stored, table), *places) for stored in layouts)
+    numbered = with_rank(placed, list(_PLACE_IN_FILES), name="row_id")
+    return numbered.withColumn("row_id", F.col("row_id") + (first_row_id - 1)).select(*table.types)
+
+
+def has_own_row_ids(spark: SparkSession, paths: list[str], file_format: str, table: RawTable) -> bool:
+    """Whether the rows of these files are identified regardless of the order of the files."""
+    return not _lack_row_ids(_scan(spark, paths, file_format, table), table)
 
 
 def read_fields(raw: DataFrame, table: RawTable) -> DataFrame:
@@ -70,23 +93,27 @@ def blanks_to_null(raw: DataFrame, table: RawTable) -> DataFrame:
     return raw.withColumns({name: read_text(name) for name in table.fields})
 
 
-def _scan(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+def _scan(spark: SparkSession, paths: list[str], file_format: str, table: RawTable) -> list[DataFrame]:
+    """One scan for each layout of columns among the files."""
     if file_format == "parquet":
-        return spark.read.parquet(path)
+        return [spark.read.parquet(*paths)]
     if file_format == "csv":
-        return read_csv(spark, path)
-    return spark.read.json(
-        path, multiLine=file_format == "json", primitivesAsString=True, mode="FAILFAST"
-    )
+        single_line = table.name in spark.conf.get(SINGLE_LINE_SETTING, "").split(",")
+        groups = same_header_groups(spark, paths)
+        return [read_csv(spark, group, single_line=single_line) for group in groups]
+    multi_line = file_format == "json"
+    return [spark.read.json(paths, multiLine=multi_line, primitivesAsString=True, mode="FAILFAST")]
+
+
+def _declared(stored: DataFrame, table: RawTable) -> list[str]:
+    return [
+        f"CAST({name if name in stored.columns else 'NULL'} AS {data_type}) AS {name}"
+        for name, data_type in table.types.items()
+    ]
 
 
-def _numbered_in_file_order(stored: DataFrame) -> DataFrame:
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_block": F.col("_metadata.file_block_start"),
-        "_record": F.monotonically_increasing_id(),
-    }
-    return with_rank(stored.withColumns(place), list(place), name="row_id")
+def _lack_row_ids(layouts: list[DataFrame], table: RawTable) -> bool:
+    return "row_id" in table.types and any("row_id" not in stored.columns for stored in layouts)
 
 
 def _spread_single_file(raw: DataFrame, table: RawTable, path: str, file_format: str) -> DataFrame:

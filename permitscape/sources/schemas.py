@@ -122,3 +122,31 @@ LOT_UPDATES = RawTable(
     identifiers={"update_id": "bigint", "released_at": "timestamp"},
     fields=LOTS.fields,
 )
+
+# The columns of a saved panel, whose types a CSV file does not keep.
+PANEL_TYPES = {
+    "borough": "string",
+    "community_board": "string",
+    "permit_year": "int",
+    "total_permits": "bigint",
+    "new_buildings": "bigint",
+    "major_alterations": "bigint",
+    "avg_approval_lag": "double",
+    "permit_growth_yoy": "double",
+    "permits_3yr_avg": "double",
+    "avg_lot_area": "double",
+    "avg_bldg_area": "double",
+    "avg_floors": "double",
+    "avg_building_age": "double",
+    "pct_vacant": "double",
+    "avg_assessed_value": "double",
+    "avg_value_per_sqft": "double",
+    "avg_far_proxy": "double",
+    "avg_dist_to_subway_m": "double",
+    "pct_within_800m_subway": "double",
+    "num_lots": "double",
+    "borough_median_price": "double",
+    "borough_price_appreciation": "double",
+    "borough_num_sales": "bigint",
+    "high_development": "int",
+}

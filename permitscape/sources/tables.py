@@ -1,5 +1,7 @@
 """Writing and reading Parquet tables and CSV folders."""
 
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -7,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from permitscape.runtime.files import first_line
+
+_PART_FILE = re.compile(r"part-\d+-([0-9a-f-]{36})[^/]*$")
+
 # RFC 4180 quoting. Spark's defaults would escape with backslashes, trim values when writing and
 # drop quoted NUL characters when reading.
 _CSV_DIALECT = {
@@ -18,9 +24,32 @@ _CSV_DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """CSV with a header, as strings unless a schema is given. Every file's header is checked."""
-    return spark.read.csv(path, schema, multiLine=True, enforceSchema=False, **_CSV_DIALECT)
+def read_csv(
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | None = None,
+    single_line: bool = False,
+) -> DataFrame:
+    """CSV files with one and the same header, as strings unless a schema is given.
+
+    A quoted value may hold line breaks, so one task must read a whole file. If every record is
+    known to be a ``single_line``, Spark can split a large file among many.
+    """
+    return spark.read.csv(path, schema, multiLine=not single_line, enforceSchema=False, **_CSV_DIALECT)
+
+
+def same_header_groups(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """Non-empty CSV files, grouped so that each group can be read with one header.
+
+    The part files of one Spark write share their header, so only one of them is opened.
+    """
+    writes = defaultdict(list)
+    for path in paths:
+        writes[_PART_FILE.sub(r"\1", path)].append(path)
+    groups = defaultdict(list)
+    for parts in writes.values():
+        groups[first_line(spark, parts[0])] += parts
+    return [parts for header, parts in groups.items() if header]
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Catching a feed up with a stored raw table, a part at a time."""
 
 import math
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from permitscape.runtime import files
-from permitscape.sources.raw import locate, read_raw
+from permitscape.sources.raw import has_own_row_ids, locate, read_files
 from permitscape.streaming.feeds import Feed
 
 _MIN_ROWS_PER_TASK = 30_000
@@ -14,29 +16,58 @@ _MIN_ROWS_PER_TASK = 30_000
 def backfill(feed: Feed, source: str, batches: int = 3) -> DataFrame:
     """Stream the feed's raw table from ``source`` in about ``batches`` parts; return its output.
 
-    Run again on the same output, it resumes after the last batch that was merged.
+    The output always describes the source as it is now. Run again, the feed resumes after the last
+    batch that was merged and takes in the files that are new. If a file that it has seen was
+    changed or removed, its rows cannot be taken back, so the feed starts over.
+
+    A folder of Parquet files is streamed in place. Other files are first copied to Parquet, since
+    a stream advances by whole files of one layout.
     """
-    landing = _landing_folder(feed, source, batches)
-    n_files = len(feed.layers.spark.read.schema(feed.source.schema).parquet(landing).inputFiles())
-    feed.start(landing, files_per_batch=max(math.ceil(n_files / batches), 1)).awaitTermination()
+    spark = feed.layers.spark
+    path, file_format = locate(spark, source, feed.source)
+    in_place = file_format == "parquet" and files.single_file_size(spark, path) is None
+    listed = files.data_files(spark, path)
+
+    progress = _progress(feed).latest()
+    if progress and not _only_grew(feed, progress["files"], listed, file_format):
+        feed.start_over()
+        progress = None
+    progress = progress or {"files": {}, "rows": 0, "copies": []}
+    new = sorted(listed.keys() - progress["files"].keys())
+    if new and not in_place:
+        progress["copies"].append(uuid.uuid4().hex)
+        raw = read_files(spark, new, file_format, feed.source, first_row_id=progress["rows"] + 1)
+        progress["rows"] += _copy(raw, _landing(feed, progress["copies"][-1:]), batches)
+    _progress(feed).append(progress | {"files": listed})
+
+    arrivals = new if in_place else files.data_files(spark, _landing(feed, progress["copies"][-1:]))
+    landing = path if in_place else _landing(feed, progress["copies"])
+    feed.start(landing, math.ceil(max(len(arrivals or listed), 1) / batches)).awaitTermination()
     return feed.read()
 
 
-def _landing_folder(feed: Feed, source: str, batches: int) -> str:
-    """A folder of Parquet files that holds the table.
+def _progress(feed: Feed) -> files.Journal:
+    return files.Journal(feed.layers.spark, f"{feed.folder}/_source")
 
-    A stream advances by whole files, so a table kept any other way is copied, once, into several.
-    The copy keeps the order of arrival, in which a batch touches the least of a feed's table.
-    """
-    spark = feed.layers.spark
-    path, file_format = locate(spark, source, feed.source)
-    if file_format == "parquet" and files.single_file_size(spark, path) is None:
-        return path
-    landing = f"{feed.folder}/landing"
-    if not files.exists(spark, f"{landing}/_SUCCESS"):
-        raw = read_raw(spark, source, feed.source, spread=False)
-        rows_per_batch = max(raw.count() / batches, 1)
-        tasks = min(rows_per_batch // _MIN_ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
-        rows_per_file = math.ceil(rows_per_batch / tasks)
-        raw.write.option("maxRecordsPerFile", rows_per_file).parquet(landing, mode="overwrite")
-    return landing
+
+def _landing(feed: Feed, copies: Sequence[str]) -> str:
+    """A path pattern for finished copies. What a stopped copy left behind is never matched."""
+    return f"{feed.folder}/landing/" + (copies[0] if len(copies) == 1 else f"{{{','.join(copies)}}}")
+
+
+def _only_grew(feed: Feed, seen: dict, listed: dict, file_format: str) -> bool:
+    """Whether all rows seen so far are still there, under the same ids."""
+    if any(listed.get(name) != version for name, version in seen.items()):
+        return False
+    earlier = [name for name in listed.keys() - seen.keys() if name < max(seen, default="")]
+    return not earlier or has_own_row_ids(feed.layers.spark, earlier, file_format, feed.source)
+
+
+def _copy(raw: DataFrame, folder: str, batches: int) -> int:
+    """Write rows, in order of arrival, as enough files for ``batches``, and return their number."""
+    n_rows = raw.count()
+    rows_per_batch = max(n_rows / batches, 1)
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    tasks = min(rows_per_batch // _MIN_ROWS_PER_TASK + 1, cores)
+    raw.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks)).parquet(folder)
+    return n_rows

@@ -7,32 +7,25 @@ the order of batches and however often one is repeated after a stop.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from permitscape.functions.projection import plane_coordinates
 from permitscape.plans.lots import screen_lots, type_lots
-from permitscape.plans.permits import (
-    PAGE_ORDER,
-    PERMIT_KEY,
-    clean_permits,
-    filing_year,
-    permit_keys,
-    yearly_counts,
-)
+from permitscape.plans.permits import PAGE_ORDER, PERMIT_KEY, clean_permits, permit_keys
 from permitscape.plans.transit import with_station_distance
-from permitscape.runtime.scratch import scratch_scope
+from permitscape.runtime.files import Journal
+from permitscape.runtime.scratch import materialize, scratch_scope
 from permitscape.settings import PrepareSettings
 from permitscape.sources.deliveries import unpack_permit_pages
 from permitscape.sources.keyed_table import KeyedTable
 from permitscape.sources.layers import Layers
 from permitscape.sources.schemas import LOT_UPDATES, PERMIT_PAGES, PERMITS, RawTable
 
-_SECONDS_PER_QUARTER = 91 * 24 * 3600
-
 
 class Feed(ABC):
     """A stream of ``source`` records and the table that it maintains in an output folder."""
@@ -42,7 +35,19 @@ class Feed(ABC):
 
     def __init__(self, layers: Layers):
         self.layers = layers
-        self.folder = f"{layers.root}/streams/{self.name}"
+        self._generations = Journal(layers.spark, f"{layers.root}/streams/{self.name}/_generations")
+        self._tables: dict[str, KeyedTable] = {}
+        self._generation = (self._generations.latest() or {"number": 1})["number"]
+
+    @property
+    def folder(self) -> str:
+        """Where the feed keeps its checkpoint and tables."""
+        return f"{self.layers.root}/streams/{self.name}/{self._generation}"
+
+    def start_over(self) -> None:
+        """Forget all records, by moving on to a new folder. The old one is left as it is."""
+        self._generation += 1
+        self._generations.append({"number": self._generation})
 
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -70,8 +75,33 @@ class Feed(ABC):
             .start()
         )
 
-    def _table(self, name: str, keys: tuple[str, ...], partition: Column) -> KeyedTable:
-        return KeyedTable(self.layers.spark, f"{self.folder}/{name}", keys, partition)
+    def _table(self, name: str, keys: Sequence[str], **rules) -> KeyedTable:
+        path = f"{self.folder}/{name}"
+        return self._tables.setdefault(path, KeyedTable(self.layers.spark, path, keys, **rules))
+
+
+class CountingFeed(Feed):
+    """A feed of ``sums``, SQL expressions of a permit, per group. A batch adds what it changes.
+
+    Totals carry the number of the batch that last changed them, and the first written for a batch
+    stand. They are stored before the batch's permits, so a batch that is repeated after a stop
+    counts exactly once.
+    """
+
+    groups: ClassVar[tuple[str, ...]]
+    sums: ClassVar[Mapping[str, str]]
+
+    @property
+    def _totals(self) -> KeyedTable:
+        return self._table("counts", self.groups, order=["batch_id"], descending=True)
+
+    def _count(self, signed: DataFrame, batch_id: int) -> None:
+        """Add the permits whose ``sign`` is 1 and take away those whose is -1."""
+        batch = F.lit(batch_id).cast("long").alias("batch_id")
+        terms = [F.expr(f"sum(sign * {term}) AS {name}") for name, term in self.sums.items()]
+        changes = materialize(signed.dropna(subset=self.groups).groupBy(*self.groups).agg(*terms, batch))
+        updated = changes.unionByName(self._totals.look_up(changes)).groupBy(*self.groups)
+        self._totals.merge(updated.agg(*[F.sum(name).alias(name) for name in self.sums], batch))
 
 
 class CleanPermitsFeed(Feed):
@@ -80,66 +110,70 @@ class CleanPermitsFeed(Feed):
     name = "clean_permits"
     source = PERMITS
 
-    def __init__(self, layers: Layers):
-        super().__init__(layers)
-        self._permits = self._table("permits", PERMIT_KEY, filing_year())
+    @property
+    def _permits(self) -> KeyedTable:
+        return self._table("permits", PERMIT_KEY, order=["row_id"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._permits.upsert(clean_permits(batch), ["row_id"])
+        self._permits.merge(clean_permits(batch))
 
     def read(self) -> DataFrame:
         return self._permits.read()
 
 
-class MonthlyPermitsFeed(Feed):
-    """Distinct permits per filing month and type. Only years that a batch touches are recounted."""
+class MonthlyPermitsFeed(CountingFeed):
+    """Distinct permits per filing month and type."""
 
     name = "monthly_permits"
     source = PERMITS
-
-    def __init__(self, layers: Layers):
-        super().__init__(layers)
-        self._seen = self._table("seen", PERMIT_KEY, filing_year())
-        self._counts = self._table("counts", ("month_end", "permit_type"), F.year("month_end"))
+    groups = ("month_end", "permit_type")
+    sums: ClassVar = {"n_permits": "1"}
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        years = self._seen.insert(permit_keys(batch).dropna(subset=["filing_date", "permit_type"]))
-        counts = (
-            self._seen.read(years)
-            .groupBy(F.last_day("filing_date").alias("month_end"), "permit_type")
-            .agg(F.count("*").alias("n_permits"))
-        )
-        self._counts.replace(counts, years)
+        seen = self._table("seen", PERMIT_KEY, day="filing_date")
+        keys = permit_keys(batch).select(*PERMIT_KEY).dropna(subset=["filing_date", "permit_type"])
+        keys = materialize(keys)
+        signed = _signed(added=keys, removed=seen.look_up(keys))
+        self._count(signed.withColumn("month_end", F.last_day("filing_date")), batch_id)
+        seen.merge(keys)
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        return self._totals.read().drop("batch_id")
 
 
-class DistrictCountsFeed(Feed):
+class DistrictCountsFeed(CountingFeed):
     """District-year counts of the permits in the service's pages. Broken pages are quarantined.
 
-    Years are recounted rather than added to: an earlier copy that arrives late can move a permit
-    to another district.
+    An earlier copy that arrives late displaces the stored one, and may move it to another district.
     """
 
     name = "district_counts"
     source = PERMIT_PAGES
-
-    def __init__(self, layers: Layers):
-        super().__init__(layers)
-        self._permits = self._table("permits", PERMIT_KEY, filing_year())
-        self._counts = self._table(
-            "counts", ("borough", "community_board", "permit_year"), F.col("permit_year")
-        )
+    groups = ("borough", "community_board", "permit_year")
+    sums: ClassVar = {
+        "total_permits": "int(permit_type IS NOT NULL)",
+        "new_buildings": "is_new_building",
+        "major_alterations": "(1 - is_new_building)",
+        "lag_days": "coalesce(approval_lag_days, 0)",
+        "n_lags": "int(approval_lag_days IS NOT NULL)",
+    }
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         pages = unpack_permit_pages(batch)
-        self.layers.quarantine(f"streamed_permit_pages/batch={batch_id}", pages.rejected)
-        years = self._permits.upsert(clean_permits(pages.records, PAGE_ORDER), PAGE_ORDER)
-        self._counts.replace(yearly_counts(self._permits.read(years)), years)
+        self.layers.add_to_quarantine("streamed_permit_pages", pages.rejected, ["page_id"])
+        permits = self._table("permits", PERMIT_KEY, order=PAGE_ORDER, day="filing_date")
+        arrived = materialize(clean_permits(pages.records, PAGE_ORDER))
+        stored = materialize(permits.look_up(arrived))
+        self._count(_signed(added=permits.winners(stored, arrived), removed=stored), batch_id)
+        permits.merge(arrived)
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        return (
+            self._totals.read()
+            .where("new_buildings + major_alterations > 0")
+            .withColumn("avg_approval_lag", F.try_divide("lag_days", "n_lags"))
+            .drop("lag_days", "n_lags", "batch_id")
+        )
 
 
 class LotProximityFeed(Feed):
@@ -152,20 +186,24 @@ class LotProximityFeed(Feed):
         super().__init__(layers)
         self._stations = stations
         self._settings = settings
-        # Copies of an update share its release time, so only that quarter is searched for them.
-        quarter = F.floor(F.unix_seconds("released_at") / _SECONDS_PER_QUARTER)
-        self._distances = self._table("distances", ("update_id",), quarter)
+
+    @property
+    def _distances(self) -> KeyedTable:
+        return self._table("distances", ["update_id"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         points = (
             screen_lots(type_lots(batch), self._settings)
             .passed()
             .withColumns(plane_coordinates())
-            .select("update_id", "released_at", "bbl", "x", "y")
+            .select("update_id", "bbl", "x", "y")
             .dropDuplicates(["update_id"])
         )
-        measured = with_station_distance(points, self._stations, self._settings.radius_m)
-        self._distances.insert(measured)
+        self._distances.merge(with_station_distance(points, self._stations, self._settings.radius_m))
 
     def read(self) -> DataFrame:
-        return self._distances.read().drop("released_at")
+        return self._distances.read()
+
+
+def _signed(added: DataFrame, removed: DataFrame) -> DataFrame:
+    return added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))

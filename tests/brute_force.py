@@ -71,3 +71,45 @@ def logistic_optimum(features, labels):
 def logistic_probabilities(features, labels, scored):
     *slopes, intercept = logistic_optimum(features, labels)
     return 1 / (1 + np.exp(-(standard_scores(scored, features) @ slopes + intercept)))
+
+
+def mean_silhouette(points, groups):
+    """The mean of ``silhouettes`` without the whole distance matrix, for groups of several points."""
+    members = np.asarray(groups)[:, None] == np.unique(groups)
+    norms, sums = np.square(points).sum(axis=1), []
+    for rows in np.array_split(np.arange(len(points)), len(points) // 50):
+        squared = norms[rows, None] + norms - 2 * np.einsum("ik,jk", points[rows], points)
+        sums.append(np.einsum("ij,jk", np.sqrt(np.maximum(squared, 0)), members * 1.0))
+    inside = (np.vstack(sums) / (members.sum(axis=0) - 1))[members]
+    outside = np.where(members, np.inf, np.vstack(sums) / members.sum(axis=0)).min(axis=1)
+    return ((outside - inside) / np.maximum(inside, outside)).mean()
+
+
+def forest_importances(features, labels, trees=300, leaf=3):
+    """Gini importances of a balanced, bootstrapped forest that tries every threshold."""
+    random = np.random.default_rng(11)
+    n_rows, n_features = features.shape
+    weights = np.eye(2)[labels] * n_rows / (2 * np.bincount(labels))
+
+    def impurity(totals):
+        return 2 * totals[..., 0] * totals[..., 1] / totals.sum(axis=-1)
+
+    def grow(rows, gains):
+        whole, splits = weights[rows].sum(axis=0), []
+        for feature in random.permutation(n_features)[: round(np.sqrt(n_features))]:
+            ordered = rows[np.argsort(features[rows, feature])]
+            cuts = np.flatnonzero(np.diff(features[ordered, feature])) + 1
+            cuts = cuts[(cuts >= leaf) & (cuts <= len(rows) - leaf)]
+            left = weights[ordered].cumsum(axis=0)[cuts - 1]
+            gain = impurity(whole) - impurity(left) - impurity(whole - left)
+            if len(cuts) and gain.max() > 1e-9:
+                splits.append((gain.max(), feature, np.split(ordered, [cuts[gain.argmax()]])))
+        if splits:
+            gain, feature, sides = max(splits, key=lambda split: split[0])
+            gains[feature] += gain
+            for side in sides:
+                grow(side, gains)
+        return gains
+
+    grown = [grow(random.integers(0, n_rows, n_rows), np.zeros(n_features)) for _ in range(trees)]
+    return np.mean([gains / gains.sum() for gains in grown if gains.any()], axis=0)

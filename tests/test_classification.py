@@ -6,18 +6,22 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from permitscape.cli import main
 from permitscape.jobs.inputs import CityData
-from permitscape.jobs.models import model_comparison
+from permitscape.jobs.models import forecast_backtest, model_comparison
+from permitscape.jobs.scoring import score_with_model
 from permitscape.ml import classifiers, metrics
+from permitscape.ml.features import lay_out_for_sampling, spread_out
 from permitscape.ml.splits import held_out_counts, stratified_split
-from permitscape.plans import experiments, forecasts, lot_models
+from permitscape.plans import experiments, forecasts, lot_models, saved_model
 from permitscape.plans.model_inputs import ALL_FEATURES, NO_LEAKAGE, ModelInput
 from permitscape.plans.panel import DISTRICT, LOT_MEASURES, PANEL_KEY
 from permitscape.settings import ModelSettings
-from permitscape.sources.tables import read_csv
+from permitscape.sources.tables import read_csv, write_csv
 from tests import brute_force
-from tests.helpers import assert_same_rows, column, frame
+from tests.helpers import assert_same_rows, column, database, frame
 
 # Ensembles this small fit in seconds and take the same paths as the default ones.
 SMALL = ModelSettings(forest_trees=30, boosted_trees=5)
@@ -86,9 +90,7 @@ def test_logistic_scores_and_coefficients_reach_the_optimum(split):
     expected = brute_force.logistic_probabilities(features[train], labels[train], features)
     assert column(scores, "probability") == pytest.approx(expected, abs=5e-4)
 
-    found = {
-        row.feature: row.coefficient for row in experiments.logistic_coefficients(split).collect()
-    }
+    found = dict(saved_model.fit_terms(split).select("feature", "coefficient").collect())
     optimum = zip(
         [*split.names(NO_LEAKAGE), "intercept"], brute_force.logistic_optimum(features, labels)
     )
@@ -108,23 +110,99 @@ def test_the_forecast_learns_only_from_consecutive_years(panel, split):
     assert found.forecast_year.tolist() == (table.permit_year[latest] + 1).tolist()
 
 
-def test_the_backtest_forecasts_each_year_from_earlier_labels_only(panel, split):
-    table, features, labels = as_arrays(split, ALL_FEATURES)
+def test_the_backtest_forecasts_a_year_from_the_panel_of_its_eve(spark, source):
+    labels, panel_before = CityData(spark, source).history()
+    outcomes = labels.where("permit_year = 2024").toPandas().set_index(list(DISTRICT))
+    table, features, known = as_arrays(ModelInput.of(panel_before(2024)), ALL_FEATURES)
     next_year = table.groupby(list(DISTRICT)).permit_year.shift(-1)
-    forecast_year = next_year.where(next_year == table.permit_year + 1)
-    last = int(forecast_year.max())
-    known, tested = np.flatnonzero(forecast_year < last), np.flatnonzero(forecast_year == last)
+    examples = np.flatnonzero(next_year == table.permit_year + 1)
+    actual = table.join(outcomes.high_development.rename("actual"), on=list(DISTRICT)).actual
+    tested = np.flatnonzero((table.permit_year == 2023) & actual.notna())
     chances = brute_force.logistic_probabilities(
-        features[known], labels[known + 1], features[tested]
+        features[examples], known[examples + 1], features[tested]
     )
     expected = [
-        (last, "forecast", brute_force.roc_auc(labels[tested + 1], chances)),
-        (last, "persistence", brute_force.roc_auc(labels[tested + 1], table.total_permits[tested])),
+        (2024, "forecast", brute_force.roc_auc(actual[tested], chances)),
+        (2024, "persistence", brute_force.roc_auc(actual[tested], table.total_permits[tested])),
     ]
-    found = forecasts.forecast_backtest(ModelInput.of(panel), years=1)
+    found = forecasts.forecast_backtest(labels, panel_before, years=1)
     assert_same_rows(found.select("forecast_year", "method", "roc_auc").collect(), expected)
 
 
+def test_later_records_have_no_part_in_a_years_backtest(spark, source, tmp_path):
+    connection = database(source)
+    without_the_future = {
+        "building_permits": """
+            SELECT * REPLACE (if(trim(issuance_date) < '2022', issuance_date, NULL) AS issuance_date)
+            FROM building_permits WHERE trim(filing_date) < '2023'""",
+        "property_sales": "FROM property_sales WHERE trim(sale_date) < '2022'",
+        "tax_lots": "FROM tax_lots",
+        "subway_stations": "FROM subway_stations",
+    }
+    for name, query in without_the_future.items():
+        connection.sql(query).write_parquet(f"{tmp_path}/{name}.parquet")
+    whole = forecast_backtest(spark, source).where("forecast_year = 2022").collect()
+    cut = forecasts.forecast_backtest(*CityData(spark, str(tmp_path)).history(), years=1)
+    assert len(whole) == 2
+    assert_same_rows(cut.collect(), whole)
+
+
+def test_a_saved_model_scores_new_rows_with_its_training_values_alone(spark, panel, split, tmp_path):
+    model, later = f"{tmp_path}/model", f"{tmp_path}/later"
+    write_csv(panel.withColumn("avg_floors", F.lit(3.0)), f"{tmp_path}/panel")
+    main(["train", "--panel", f"{tmp_path}/panel", "--model", model], spark)
+    changes = {
+        "borough": F.expr("if(borough = 'Queens', 'Queens ', borough)"),
+        "avg_lot_area": F.expr("if(permit_year = 2020, double('inf'), NULL)"),
+    }
+    panel.withColumns(changes).where("permit_year >= 2020").write.parquet(later)
+    scores = score_with_model(spark, model, later, str(tmp_path)).orderBy(*PANEL_KEY)
+
+    table, features, labels = as_arrays(split, NO_LEAKAGE)
+    training = pd.DataFrame(features, columns=split.names(NO_LEAKAGE)).assign(avg_floors=3.0)
+    scored = training.assign(borough_Queens=0.0, avg_lot_area=training.avg_lot_area.median())
+    expected = brute_force.logistic_probabilities(
+        training.to_numpy(), labels, scored[table.permit_year >= 2020].to_numpy()
+    )
+    assert column(scores, "probability") == pytest.approx(expected, abs=5e-4)
+
+
+def test_any_number_of_boroughs_is_encoded_sparsely(spark, panel):
+    many = panel.limit(1).withColumn("borough", F.expr("explode(sequence(100000, 112000))"))
+    encoded = ModelInput.of(many.withColumn("borough", F.col("borough").cast("string")))
+    vector = encoded.vectors(ALL_FEATURES).where("borough = '111111'").first().features
+    assert vector.size == 21 + 12_001 and len(vector.indices) <= 22
+    assert encoded.names(ALL_FEATURES)[vector.indices[-1]] == "borough_111111"
+
+
+def test_only_tree_ensembles_keep_a_layout_apart_from_the_cluster(spark):
+    n_rows = 4_000 * spark.sparkContext.defaultParallelism
+
+    def tasks(store):
+        return store(spark.range(n_rows), ["id"], n_rows).select(F.spark_partition_id()).distinct()
+
+    assert tasks(spread_out).count() == spark.sparkContext.defaultParallelism
+    assert tasks(lay_out_for_sampling).count() == np.ceil(np.sqrt(n_rows / 4_000))
+
+
+def test_full_sized_ensembles_keep_up_with_the_logistic_model(split):
+    def area(fit):
+        scores = experiments.district_scores(replace(split, settings=ModelSettings()), fit)
+        tested = scores.where("subset = 'test'").toPandas()
+        return brute_force.roc_auc(tested.high_development, tested.probability)
+
+    logistic, forest, boosted = map(area, classifiers.CLASSIFIERS.values())
+    assert min(forest, boosted) >= logistic - 0.1
+
+
+def test_importances_agree_with_an_independent_forest(split):
+    ranked = experiments.feature_importance(replace(split, settings=ModelSettings()))
+    independent = brute_force.forest_importances(*as_arrays(split, NO_LEAKAGE)[1:])
+    assert dict(ranked.select("feature", "importance").collect()) == pytest.approx(
+        dict(zip(split.names(NO_LEAKAGE), independent)), abs=0.05
+    )
+
+
 def test_the_lot_model_reaches_the_optimum(spark, source):
     data = CityData(spark, source)
     built_on = lot_models.sites_built_on(data.permits())
@@ -159,13 +237,16 @@ def test_a_single_training_label_is_the_probability(panel):
     split = model_input.split()
     scores = experiments.district_scores(split, classifiers.fit_forest)
     assert set(scores.select("probability", "prediction").collect()) == {(1.0, 1)}
-    assert experiments.logistic_coefficients(split).count() == 0
+    terms = saved_model.fit_terms(split)
+    assert terms.count() == 0
+    assert set(column(saved_model.score_panel(terms, panel), "prediction")) == {None}
     assert set(column(experiments.feature_importance(split), "importance")) == {0}
     assert set(column(forecasts.next_year_forecast(model_input), "probability")) == {None}
 
 
-def test_the_model_stage_ranks_six_candidates_and_writes_reports(spark, layers, split, tmp_path):
-    ranking = model_comparison(spark, layers.root, str(tmp_path), SMALL).toPandas()
+def test_the_model_stage_ranks_six_candidates_and_writes_reports(spark, panel, split, tmp_path):
+    write_csv(panel, f"{tmp_path}/bare_panel")
+    ranking = model_comparison(spark, f"{tmp_path}/bare_panel", str(tmp_path), SMALL).toPandas()
     in_order = ranking.sort_values(
         ["feature_set", "roc_auc", "model"], ascending=[True, False, True]
     )

@@ -4,12 +4,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from permitscape.jobs import clustering
 from permitscape.jobs.inputs import CityData
 from permitscape.ml import silhouette
 from permitscape.ml.features import standardize
 from permitscape.ml.kmeans import fit_kmeans
 from permitscape.ml.pca import principal_components
 from permitscape.plans import archetypes
+from permitscape.settings import ExploreSettings
+from permitscape.sources.tables import read_csv
 from tests import brute_force
 from tests.helpers import assert_same_rows, column, frame
 
@@ -71,41 +74,41 @@ def test_kmeans_with_too_few_distinct_points(spark):
     assert column(fit_kmeans(blank, ["id"], [4])[4].assign(blank), "sq_distance") == [None]
 
 
-def test_silhouettes_are_exact_across_blocks_and_groupings(spark, blobs, monkeypatch):
-    monkeypatch.setattr(silhouette, "_SCORED_PER_BLOCK", 150)
-    monkeypatch.setattr(silhouette, "_MEMBERS_PER_BLOCK", 100)
-    points, kinds = blobs[0][1400:1800], [*blobs[1][1400:1799], 9]
-    table = point_table(spark, points, kinds).withColumn("parity", F.col("id") % 2)
-    found = silhouette.silhouettes(table, ["id"], ["kind", "parity"]).collect()
-    expected = [
-        (name, str(group), float(score))
-        for name, groups in {"kind": kinds, "parity": np.arange(400) % 2}.items()
-        for group, score in zip(groups, brute_force.silhouettes(points, groups))
-    ]
-    assert_same_rows(found, expected)
-
+def test_silhouettes_are_exact_across_blocks_and_for_repeated_points(spark, blobs):
+    points = np.vstack([blobs[0][1400:1800], blobs[0][1400:1450]])
+    kinds = [*blobs[1][1400:1799], 9, *blobs[1][1400:1440], *[1] * 10]
+    rows = silhouette.silhouettes(point_table(spark, points, kinds), "kind", 100).collect()
+    found = [(row.group, row.silhouette) for row in rows for _ in range(row.n_points)]
+    assert_same_rows(found, zip(map(str, kinds), brute_force.silhouettes(points, kinds).tolist()))
 
-def test_silhouettes_of_degenerate_groupings(spark):
-    def scores(points, groups):
-        return column(
-            silhouette.silhouettes(point_table(spark, points, groups), ["id"], ["kind"]),
-            "silhouette",
-        )
 
-    assert scores([(0.3, 0.7)] * 4, "aabb") == [0, 0, 0, 0]
-    assert scores([(1, 1), (2, 2)], "aa") == [None, None]
+@pytest.mark.parametrize(
+    "points, groups, expected", [([(0.3, 0.7)] * 4, "aabb", 0), ([(1, 1), (2, 2)], "aa", None)]
+)
+def test_silhouettes_of_degenerate_groupings(spark, points, groups, expected):
+    table = point_table(spark, points, groups)
+    assert set(column(silhouette.silhouettes(table, "kind", 1), "silhouette")) == {expected}
+    assert silhouette.mean_silhouettes(table, ["kind"]) == {"kind": expected}
 
 
-def test_a_sampled_silhouette_is_close_and_repeatable(spark, blobs):
-    table = point_table(spark, *blobs)
+def test_a_mean_silhouette_of_many_points_with_a_rare_group_is_close_and_repeatable(spark):
+    random = np.random.default_rng(5)
+    groups = np.repeat([0, 1, 2, 3], [9_000, 7_000, 3_990, 10])
+    points = random.standard_t(3, (20_000, 4)) + random.normal(0, 3, (4, 4))[groups]
+    table = point_table(spark, points, groups)
     first, second = (
-        silhouette.estimate_silhouettes(rows, ["id"], ["kind"], sample_size=3000).first().silhouette
-        for rows in (table, table.repartition(3))
+        silhouette.mean_silhouettes(rows, ["kind"])["kind"] for rows in (table, table.repartition(3))
     )
-    assert first == pytest.approx(brute_force.silhouettes(*blobs).mean(), abs=0.02)
+    assert first == pytest.approx(brute_force.mean_silhouette(points, groups), abs=0.02)
     assert first == pytest.approx(second, abs=1e-12)
 
 
+@pytest.mark.parametrize("max_cells, error", [(300_000, 0.002), (20, 1e-9)])
+def test_coarse_cells_are_refined_or_else_given_up_for_the_exact_sum(spark, blobs, max_cells, error):
+    found = silhouette.mean_silhouettes(point_table(spark, *blobs), ["kind"], 0.002, 16, max_cells)
+    assert found["kind"] == pytest.approx(brute_force.mean_silhouette(*blobs), abs=error)
+
+
 def test_principal_components_match_a_singular_value_decomposition(spark, blobs):
     points = brute_force.standard_scores(blobs[0])
     found = principal_components(point_table(spark, [*points, None]), 3).orderBy("id").toPandas()
@@ -149,6 +152,19 @@ def test_district_archetype_reports_describe_one_clustering(panel):
     assert_same_rows(archetypes.borough_mix(clustered).collect(), expected)
 
 
+def test_the_map_of_a_bare_panel_follows_the_chosen_k(spark, layers, tmp_path):
+    projected = clustering.pca_projection(spark, layers.panel).collect()
+    for k in (5, 3):
+        mapped = clustering.cluster_map(spark, layers.panel, str(tmp_path), ExploreSettings(k))
+    assert_same_rows(mapped.drop("cluster").collect(), projected)
+    assigned = clustering.cluster_districts(spark, layers.root, settings=ExploreSettings(3))
+    assert_same_rows(mapped[mapped.columns[:4]].collect(), assigned.dropna().drop("sq_distance").collect())
+    for name in ("cluster_map", "cluster_profiles", "cluster_borough_mix"):
+        assert set(column(read_csv(spark, f"{tmp_path}/reports/{name}"), "cluster")) == set("012")
+    with pytest.raises(ValueError, match="from 2 to 8"):
+        ExploreSettings(9)
+
+
 def test_clustering_skips_features_that_a_panel_lacks(panel):
     points = archetypes.district_points(panel.drop("borough_median_price"))
     assert {len(point) for point in column(points, "point")} == {8}

@@ -53,6 +53,15 @@ def test_page_values_keep_their_text(spark):
     assert_same_rows(records.collect(), [(n, *row) for n, row in enumerate(expected, 1)])
 
 
+def test_values_that_are_not_strings_keep_their_exact_json_text(spark):
+    values = ['{"lot":5}', "[1.50, 3000000001.0]", "-0.10E+2", "false", "[]", "[null]"]
+    values += ['{ "a]" :\n\t["\\"}\\u00e9\\\\", {"lot": true}] }']
+    bodies = [f'[{{"lot" : {value} , "block": "b"}}, {{"lot": null}}]' for value in values]
+    records = unpack_pages(spark, *bodies, r'[{"l\u006ft":3000000001.0, "block": "b"}]').records
+    assert column(records.where("block = 'b'"), "lot", "page_id") == [*values, "3000000001.0"]
+    assert column(records.where("record_no = 2"), "lot") == [None] * len(values)
+
+
 def test_sale_columns_are_matched_by_each_files_own_header(spark):
     files = unpack_files(
         spark,
@@ -126,3 +135,18 @@ def test_an_older_release_never_replaces_a_newer_one(spark, tmp_path):
     expected = [(1, 5, None), (2, None, "first"), (3, 11, "new")]
     assert_same_rows(table.select("bbl", "update_id", "cd").collect(), expected)
     assert pq.read_table(tmp_path / "out/quarantine/tax_lots")["bbl"].to_pylist() == ["?"]
+
+
+def test_the_rejects_of_every_delivery_stay_in_quarantine_once(spark, tmp_path):
+    for number in (1, 2, 1):
+        source = write_source(
+            tmp_path / str(number),
+            permit_pages=[{"page_id": number, "body": "<html>"}],
+            sale_files=[{"file_id": number, "body": "lot\n1,2"}],
+            lot_updates=[{"update_id": number, "bbl": "?"}] * 2,
+        )
+        for job in ("merge_permit_pages", "ingest_sale_files", "upsert_lot_updates"):
+            getattr(deliveries, job)(spark, source, str(tmp_path / "out"))
+    ids = {"permit_pages": "page_id", "sale_files": "file_id", "lot_updates": "update_id"}
+    for table, name in ids.items():
+        assert sorted(pq.read_table(tmp_path / "out/quarantine" / table)[name].to_pylist()) == [1, 2]

@@ -77,8 +77,8 @@ def result(spark, city):
     jobs = catalog()
 
     def run(job):
-        takes_settings = "settings" in inspect.signature(job).parameters
-        return job(spark, city, **({"settings": SMALL} if takes_settings else {})).toPandas()
+        fits_classifiers = inspect.get_annotations(job).get("settings") is ModelSettings
+        return job(spark, city, **({"settings": SMALL} if fits_classifiers else {})).toPandas()
 
     with ThreadPoolExecutor(5) as pool:
         futures = {name: pool.submit(run, jobs[name]) for name in FITTED_JOBS}

@@ -34,6 +34,7 @@ ROWS_WHEN_EMPTY = {
     "panel_null_report": 24,
     "permits_by_distance": 4,
     "prepare_layers": 1,
+    "publish_csv_layers": 98,
     "validate_raw_fields": 30,
 }
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from permitscape.jobs.permits import annual_by_borough, annual_by_type
+from permitscape.jobs.quality import duplicate_permit_groups
 from permitscape.jobs.transit import vacant_sites_near_transit
 from permitscape.operators.ranking import top_per_group
 from permitscape.operators.relational import lookup_join
@@ -73,6 +74,11 @@ def test_scans_read_only_what_a_job_needs(spark, source, plan):
     assert "In(permit_type, [A1,NB])" in plan(wanted)
 
 
+def test_distinct_values_are_counted_only_for_permits_with_copies(spark, source, plan):
+    steps = re.findall(r"Expand|LeftSemi|Scan parquet", plan(duplicate_permit_groups(spark, source)))
+    assert steps[:3] == ["Expand", "LeftSemi", "Scan parquet"]
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_end_with_their_scope(spark):
     def stored_file():
         return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)

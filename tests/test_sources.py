@@ -1,15 +1,17 @@
 """Reading raw tables in each format, CSV fidelity, and the table that merges are stored in."""
 
+import gzip
 import json
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from permitscape.sources.keyed_table import KeyedTable
-from permitscape.sources.raw import MissingColumnsError, read_raw
+from permitscape.sources.keyed_table import MAX_FOLDERS, KeyedTable
+from permitscape.sources.raw import SINGLE_LINE_SETTING, MissingColumnsError, read_raw
 from permitscape.sources.schemas import PERMITS, STATIONS
 from permitscape.sources.tables import write_csv
 from tests.helpers import assert_same_rows, column, frame
@@ -66,48 +68,86 @@ def test_absent_tables_and_columns_are_named(spark, tmp_path):
         read_raw(spark, str(tmp_path), STATIONS)
 
 
+def test_each_csv_file_may_order_its_columns_in_its_own_way(spark, tmp_path):
+    folder = tmp_path / PERMITS.name
+    folder.mkdir()
+    (folder / "empty.csv").touch()
+    for number in range(1, 5):
+        names = random.Random(number % 2).sample(list(PERMITS.fields), len(PERMITS.fields))
+        text = f"\n{','.join(names)}\n{','.join(f'{name}{number}' for name in names)}\n".encode()
+        suffix, content = (".gz", gzip.compress(text)) if number == 3 else ("", text)
+        (folder / f"{number}.csv{suffix}").write_bytes(content)
+    found = read_raw(spark, str(tmp_path), PERMITS).select("row_id", "block", "lot")
+    assert_same_rows(found.collect(), [(n, f"block{n}", f"lot{n}") for n in range(1, 5)])
+
+
+def test_a_csv_file_without_line_breaks_in_values_can_be_split(spark, tmp_path, configure):
+    (tmp_path / STATIONS.name).mkdir()
+    lines = [",".join(STATIONS.fields), *(f'"stop, {n}",A,M,1,2' for n in range(3000))]
+    (tmp_path / STATIONS.name / "all.csv").write_text("\n".join(lines))
+    configure({"spark.sql.files.maxPartitionBytes": "16k"})
+
+    def read():
+        stations = read_raw(spark, str(tmp_path), STATIONS)
+        return dict(stations.select("stop_name", F.spark_partition_id()).collect())
+
+    whole = read()
+    configure({SINGLE_LINE_SETTING: f"other,{STATIONS.name}"})
+    split = read()
+    assert split.keys() == whole.keys() and len(whole) == 3000
+    assert len(set(whole.values())) == 1 < len(set(split.values()))
+
+
 class TestKeyedTable:
     @pytest.fixture
     def rows(self, spark):
         return lambda *rows: frame(spark, "key int, version int", rows)
 
     @pytest.fixture
-    def table(self, spark, tmp_path, rows):
-        table = KeyedTable(
-            spark, str(tmp_path / "t"), ["key"], F.coalesce(F.col("key") % 2, F.lit(9))
-        )
-        table.replace(rows((1, 5), (2, 5), (3, 5), (None, 5)))
+    def new_table(self, spark, tmp_path):
+        return lambda **rules: KeyedTable(spark, str(tmp_path / "t"), ["key"], **rules)
+
+    @pytest.fixture
+    def table(self, new_table, rows):
+        table = new_table(order=["version"], descending=True)
+        table.merge(rows((1, 5), (2, 5), (3, 5), (None, 5)))
         return table
 
-    def test_insert_never_changes_stored_rows(self, table, rows):
+    def test_without_an_order_stored_rows_never_change(self, table, new_table, rows):
         for _ in range(2):
-            table.insert(rows((1, 0), (None, 0), (4, 0)))
-        assert_same_rows(table.read().collect(), [(1, 5), (2, 5), (3, 5), (None, 5), (4, 0)])
+            new_table().merge(rows((1, 9), (None, 9), (4, 0)))
+        assert_same_rows(new_table().read().collect(), [(1, 5), (2, 5), (3, 5), (None, 5), (4, 0)])
 
-    def test_upsert_rewrites_only_partitions_with_a_beaten_row(self, table, rows):
-        even_files = set(table.read([0]).inputFiles())
+    def test_the_first_row_by_the_order_stands(self, table, rows):
         for _ in range(2):
-            table.upsert(rows((1, 6), (2, 4), (4, 1), (None, 7)), ["version"], descending=True)
+            table.merge(rows((1, 6), (2, 4), (4, 1), (None, 7)))
         assert_same_rows(table.read().collect(), [(1, 6), (2, 5), (3, 5), (None, 7), (4, 1)])
-        assert even_files < set(table.read([0]).inputFiles())
-
-    def test_many_small_merges_are_combined(self, table, rows, monkeypatch):
-        monkeypatch.setattr("permitscape.sources.keyed_table.MAX_FOLDERS_PER_PARTITION", 2)
-        for key in (4, 6):
-            table.insert(rows((key, 0)))
-        assert column(table.read(), "key", "key") == [None, 1, 2, 3, 4, 6]
-        assert len({Path(name).parent for name in table.read([0]).inputFiles()}) == 1
-
-    def test_a_partition_can_be_emptied(self, table, rows):
-        table.replace(rows(), [1, 9])
-        assert column(table.read(), "key") == [2]
-        assert table.read([1]).count() == 0
+        found = table.look_up(rows((None, 0), (2, 0), (8, 0)))
+        assert_same_rows(found.collect(), [(None, 7), (2, 5)])
+
+    def test_small_merges_never_rewrite_a_large_table_or_pile_up(self, spark, new_table, rows):
+        table = new_table(order=["version"], descending=True)
+        table.merge(spark.range(100_000).selectExpr("int(id) AS key", "0 AS version"))
+        large = set(table.read().inputFiles())
+        for version in range(1, 3 * MAX_FOLDERS):
+            table.merge(rows((version % 2, version)))
+            assert len(list(Path(table.path).glob("[!_]*"))) <= MAX_FOLDERS + 2
+        assert large < set(table.read().inputFiles())
+        assert_same_rows(table.read().where("version > 0").collect(), [(0, 22), (1, 23)])
+        stored = sum(pq.read_metadata(part).num_rows for part in Path(table.path).glob("*/*.parquet"))
+        assert table.read().count() == 100_000 and stored < 100_020
+
+    def test_a_run_removes_no_folder_of_an_earlier_run(self, table, new_table, rows):
+        earlier, later = set(Path(table.path).iterdir()), new_table()
+        for key in range(MAX_FOLDERS + 2):
+            later.merge(rows((key, 0)))
+        assert all(folder.exists() for folder in earlier)
 
     def test_a_failed_write_leaves_the_table_as_it_was(self, table, rows):
         failing = rows((7, 1), (8, 0)).repartition(2).selectExpr(
             "key", "int(1 / version) AS version"
         )
         with pytest.raises(PySparkException):
-            table.replace(failing, [0, 1])
+            table.merge(failing)
         (Path(table.path) / "_journal" / "stopped.draft").write_text('{"sch')
-        assert table.read().count() == 4
+        assert column(table.read(), "key", "key") == [None, 1, 2, 3]

@@ -1,5 +1,8 @@
 """Whole stages: what they save, how they resume, and refreshing what they saved."""
 
+import logging
+
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -7,14 +10,24 @@ from permitscape.cli import main
 from permitscape.jobs import prepare, sql
 from permitscape.jobs.deliveries import merge_permit_pages, refresh_panel
 from permitscape.jobs.explore import SINGLE_TABLE_REPORTS, explore_reports
-from permitscape.jobs.extract import extract_lots
+from permitscape.jobs.extract import extract_lots, extract_permits
+from permitscape.jobs.publish import publish_csv_layers
 from permitscape.jobs.stages import DEFAULT_STAGES, run_all_stages, run_stages
 from permitscape.operators.cleaning import InvalidValuesError
-from permitscape.settings import PrepareSettings
+from permitscape.settings import ExtractSettings, PrepareSettings
 from permitscape.sources.layers import Layers, StageNotFinishedError
+from permitscape.sources.panels import read_panel
 from permitscape.sources.schemas import SALES
 from permitscape.sources.tables import read_csv
-from tests.helpers import assert_matches_sql, column, database, page, sale_file_rows, write_source
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_table,
+    column,
+    database,
+    page,
+    sale_file_rows,
+    write_source,
+)
 
 
 class Stopped(Exception):
@@ -108,12 +121,91 @@ def test_a_refresh_equals_a_rebuild_even_after_a_stop(spark, source, tmp_path, m
 def test_deliveries_are_filtered_like_the_permits_that_were_collected(spark, tmp_path):
     records = [{"bin__": "2"}, {"filing_date": "2014-12-31"}, {"permit_type": "DM"}]
     pages = [{"body": page(*records)}]
-    source = write_source(tmp_path / "in", building_permits=[{"bin__": "1"}], permit_pages=pages)
+    permits = [{"bin__": "1"}, {"bin__": "9", "permit_type": "DM"}]
+    source = write_source(tmp_path / "in", building_permits=permits, permit_pages=pages)
     layers = Layers.at(spark, str(tmp_path / "out"))
     run_stages(source, layers, ["collect", "prepare"])
     assert column(merge_permit_pages(spark, source, layers.root), "bin", "bin") == [1, 2]
 
 
+def test_a_stage_is_redone_after_a_single_job_wrote_over_it(spark, tmp_path):
+    source = write_source(tmp_path / "in", building_permits=[{}] * 5)
+    layers, stages = Layers.at(spark, str(tmp_path / "out")), ["collect", "prepare"]
+    run_stages(source, layers, ["collect"])
+    extract_permits(spark, source, layers.root, ExtractSettings(permit_limit=2))
+    assert run_stages(source, layers, stages) == stages
+    assert column(layers.read_panel(), "total_permits") == [5]
+
+    prepare.clean_stations(spark, source, layers.root)
+    with pytest.raises(StageNotFinishedError):
+        explore_reports(spark, layers.root)
+    assert run_stages(source, layers, stages) == ["prepare"]
+
+
+def test_a_refresh_keeps_the_settings_of_its_layers_and_records_new_ones(spark, tmp_path):
+    source = write_source(tmp_path / "in", building_permits=[{}], tax_lots=[{}])
+    layers = Layers.at(spark, str(tmp_path / "out"))
+    prepare.prepare_layers(spark, source, layers.root, PrepareSettings(as_of_year=2100))
+    assert column(refresh_panel(spark, source, layers.root), "avg_building_age") == [150]
+    main(["refresh", "--source", source, "--output", layers.root, "--radius-m", "5"], spark)
+    assert prepare.saved_settings(layers) == PrepareSettings(as_of_year=2100, radius_m=5)
+
+
+def test_preparing_reports_what_it_dropped_capped_and_could_not_match(spark, tmp_path, caplog):
+    source = write_source(
+        tmp_path,
+        building_permits=[{"bin__": "1"}, {"bin__": "1"}, {"borough": ""}, {"filing_date": "soon"}],
+        tax_lots=[{"landuse": "11"}, {"assesstot": "200000"}, {"lotarea": "0"}],
+        subway_stations=[{}, {"gtfs_latitude": None}],
+        property_sales=[{}, {"sale_price": "1"}, {"borough": "6"}],
+    )
+    with caplog.at_level(logging.INFO, "permitscape"):
+        prepare.prepare_layers(spark, source)
+        prepare.transit_proximity(spark, source)
+    assert {
+        "permits: null dates: 1 filing, 0 issuance",
+        "permits: rule borough dropped 1 of 4 rows",
+        "permits: rule duplicates dropped 1 of 3 rows",
+        "lots: rule lot_area dropped 1 of 3 rows",
+        "lots: 1 values of assesstot capped at 199000.0",
+        "lots: is_vacant on 1 of 2 rows (50.0%)",
+        "lots: within_800m_subway on 2 of 2 rows (100.0%)",
+        "stations: rule coordinates dropped 1 of 2 rows",
+        "sales: rule market_price dropped 1 of 3 rows",
+        "sales: rule borough dropped 1 of 2 rows",
+        "panel: high_development on 1 of 1 rows (100.0%)",
+    } <= set(caplog.messages)
+    [warning] = [record.message for record in caplog.records if record.levelno == logging.WARNING]
+    assert "permit_growth_yoy 1" in warning and "borough_price_appreciation 1" in warning
+
+
+def test_raw_permits_are_scanned_once_to_be_saved_and_counted(spark, tmp_path):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    raw = spark.read.parquet(f"{write_source(tmp_path, building_permits=[{}] * 3)}/building_*")
+    prepare.save_permits(raw.mapInArrow(counting, raw.schema), Layers.at(spark, None))
+    assert scanned.value == 3
+
+
+def test_exploring_returns_the_rows_that_each_report_holds(spark, layers, tmp_path):
+    sizes = dict(explore_reports(spark, layers.root, str(tmp_path)).collect())
+    assert len(sizes) == 20 and sizes["cluster_profiles"] == 40 and sizes["kmeans_sweep"] == 7
+    for name, n_rows in sizes.items():
+        assert sum(len(pd.read_csv(part)) for part in tmp_path.glob(f"reports/{name}/*.csv")) == n_rows
+
+
+def test_a_published_panel_reads_back_unchanged(spark, layers, tmp_path):
+    publish_csv_layers(spark, layers.root, str(tmp_path))
+    assert len(list(tmp_path.glob("csv/*"))) == 7
+    published = read_panel(spark, f"{tmp_path}/csv/build_panel")
+    assert_same_table(published.toArrow(), layers.read_panel().toArrow(), tolerance=0)
+
+
 def test_the_command_line_passes_settings_and_notices_new_ones(spark, tmp_path):
     filed = [{"filing_date": f"{year}-06-01"} for year in (2014, 2021, 2016)]
     source = write_source(

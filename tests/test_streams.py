@@ -1,17 +1,30 @@
 """Feeds across restarts, with copies that arrive late, out of order and twice."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.csv as pa_csv
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from permitscape.jobs import streams
 from permitscape.plans.transit import screen_stations
 from permitscape.settings import PrepareSettings
+from permitscape.sources.keyed_table import KeyedTable
 from permitscape.sources.layers import Layers
-from permitscape.sources.schemas import STATIONS
+from permitscape.sources.schemas import PERMITS, STATIONS
 from permitscape.streaming import feeds
-from tests.helpers import assert_same_rows, day, page, raw_arrow, raw_frame
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    database,
+    day,
+    page,
+    raw_arrow,
+    raw_frame,
+    write_source,
+)
 
 
 @pytest.fixture
@@ -91,3 +104,56 @@ def test_each_update_is_measured_once_from_its_own_place(spark, output, deliver)
     )
     rows = table.select("update_id", "bbl", "within_800m_subway").collect()
     assert_same_rows(rows, [(1, 7, 1), (2, 7, 0)])
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_clean_permits", "stream_monthly_permits", "stream_district_counts", "stream_lot_proximity"],
+)
+def test_a_rerun_follows_a_file_that_was_replaced(spark, tmp_path, name):
+    for numbers in ([1, 2], [2, 3, 4]):
+        source = write_source(
+            tmp_path / "in",
+            building_permits=[{"row_id": n, "bin__": str(n)} for n in numbers],
+            permit_pages=[{"page_id": n, "body": page({"bin__": str(n)})} for n in numbers],
+            lot_updates=[{"update_id": n, "bbl": str(n)} for n in numbers],
+            subway_stations=[{}],
+        )
+        result = getattr(streams, name)(spark, source, str(tmp_path / "out"))
+        assert_matches_sql(name, result.toArrow(), database(source))
+
+
+def test_a_csv_folder_that_gains_files_is_followed_and_renumbered_if_need_be(spark, tmp_path):
+    folder = tmp_path / PERMITS.name
+    folder.mkdir()
+
+    def add_and_stream(file_name, *bins):
+        rows = raw_arrow(PERMITS, [{"bin__": number} for number in bins]).drop_columns("row_id")
+        pa_csv.write_csv(rows, folder / file_name)
+        table = streams.stream_clean_permits(spark, str(tmp_path), str(tmp_path / "out"))
+        starts = len(list(tmp_path.glob("out/streams/*/*/checkpoint")))
+        return dict(table.select("bin", "row_id").collect()), starts
+
+    assert add_and_stream("b.csv", "7") == ({7: 1}, 1)
+    assert add_and_stream("c.csv", "7", "8") == ({7: 1, 8: 3}, 1)
+    assert add_and_stream("a.csv", "8") == ({7: 2, 8: 1}, 2)
+
+
+def test_a_late_permit_changes_one_count_and_searches_one_day(spark, output, monkeypatch):
+    def stored_rows():
+        return sum(pq.read_metadata(part).num_rows for part in Path(output.root).rglob("*.parquet"))
+
+    feed = feeds.MonthlyPermitsFeed(output)
+    whole_year = [{"filing_date": f"2020-{month:02}-01"} for month in range(1, 13)] * 5
+    feed.absorb(raw_frame(spark, PERMITS, *whole_year), 0)
+    before, searches, look_up = stored_rows(), [], KeyedTable.look_up
+
+    def recorded(table, rows):
+        searches.append(look_up(table, rows))
+        return searches[-1]
+
+    monkeypatch.setattr(KeyedTable, "look_up", recorded)
+    feed.absorb(raw_frame(spark, PERMITS, {"bin__": "99", "filing_date": "2020-03-01"}), 1)
+    assert stored_rows() == before + 2
+    assert feed.read().where("n_permits != 5").collect() == [(date(2020, 3, 31), "NB", 6)]
+    assert "= 2020-03-01" in searches[0]._jdf.queryExecution().optimizedPlan().toString()
