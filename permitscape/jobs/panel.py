@@ -51,7 +51,8 @@ def correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
 
 def target_correlations(spark: SparkSession, source: str) -> DataFrame:
     """The five features most negatively and most positively correlated with high development."""
-    return panel_reports.target_correlations(correlation_matrix(spark, source))
+    with_label = panel_reports.label_correlations(panel_in(spark, source))
+    return panel_reports.target_correlations(with_label)
 
 
 def block_year_panel(spark: SparkSession, source: str) -> DataFrame:

@@ -73,18 +73,23 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ).select("column_name", "n_values", "mean", "std", "min_value", *quartiles, "max_value")
 
 
-def correlations(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Pearson's coefficient of each column with every earlier one, per group.
+def correlations(
+    df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), last_only: bool = False
+) -> DataFrame:
+    """Pearson's coefficient of each column, or only the last, with every earlier one, per group.
 
     Each pair uses the rows where both have a value. It is null where either is constant, which is
     told from the extremes because a variance merged from parts need not be exactly zero.
+
+    The pairs exist only inside one generated loop, ahead of the partial aggregate. That is several
+    times faster than an aggregate with columns for each pair, which is too wide to be compiled.
     """
     values = ", ".join(f"double({quoted(column)})" for column in columns)
     rows = df.selectExpr(*map(quoted, keys), f"array({values}) AS _values")
     last = len(columns) - 1
     paired = (
         (rows if keys else with_blank_row(rows))
-        .selectExpr("*", f"explode(sequence(0, {last})) AS a")
+        .selectExpr("*", f"explode(sequence({last if last_only else 0}, {last})) AS a")
         .where("a > 0")
         .selectExpr("*", "explode(sequence(0, a - 1)) AS b")
         .selectExpr(

@@ -139,6 +139,11 @@ def correlation_matrix(panel: DataFrame) -> DataFrame:
     return correlations(panel, available(panel, [*CORRELATED_FEATURES, LABEL]))
 
 
+def label_correlations(panel: DataFrame) -> DataFrame:
+    """The label's own row of the correlation matrix."""
+    return correlations(panel, [*available(panel, CORRELATED_FEATURES), LABEL], last_only=True)
+
+
 def target_correlations(matrix: DataFrame, per_side: int = 5) -> DataFrame:
     """From a correlation matrix, the features lowest and highest in correlation with the label."""
     sides = (
