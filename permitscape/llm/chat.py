@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from permitscape.llm.columns import excerpts, let, running, text_of
+from permitscape.functions.arrays import let, running
+from permitscape.llm.columns import excerpts, text_of
 
 BLOCK_START = "<|im_start|>"
 TURN_BREAK = "<|im_sep|>"
@@ -116,7 +117,7 @@ def _trained_spans(pieces: Column) -> Column:
         start = end - F.length(piece["text"])
         return F.when(piece["trained"], F.struct(start.alias("start"), end.alias("end")))
 
-    ends = let(F.transform(pieces, lambda piece: F.length(piece["text"])), running)
+    ends = running(F.transform(pieces, lambda piece: F.length(piece["text"])))
     return F.array_compact(F.zip_with(pieces, ends, span))
 
 

@@ -1,17 +1,16 @@
 """Column expressions that the corpus operators share."""
 
-from collections.abc import Callable
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from permitscape.functions.arrays import let
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def text_of(name: str) -> Column:
-    """A text column with the empty text in place of null."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A text column with the empty text in place of null, and U+FFFD for broken UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def words(text: Column) -> Column:
@@ -24,28 +23,6 @@ def count_matches(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern)).cast("long")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` uses it per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column] = add) -> Column:
-    """Running sums (or maxima) of an array of non-negative numbers, in O(n log n).
-
-    Each pass doubles the reach of every element. Appending to an accumulator would copy it for
-    each element and take quadratic time.
-    """
-    passes = F.floor(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int")
-
-    def widen(totals: Column, exponent: Column) -> Column:
-        reach = F.pow(F.lit(2), exponent).cast("int")
-        return F.transform(
-            totals, lambda total, i: combine(total, F.coalesce(F.get(totals, i - reach), F.lit(0)))
-        )
-
-    return F.aggregate(F.sequence(F.lit(0), passes), values, widen)
-
-
 def excerpts(text: Column, spans: Column) -> Column:
     """The parts of ``text`` under an array of (start, end) structs: code points, end exclusive."""
     return let(
@@ -66,11 +43,3 @@ def spare_name(df: DataFrame, stem: str) -> str:
     while name in taken:
         name += "_"
     return name
-
-
-def with_fields(df: DataFrame, result: Column) -> DataFrame:
-    """Add each field of the struct ``result`` as a column."""
-    name = spare_name(df, "result")
-    held = df.withColumn(name, result)
-    fields = held.schema[name].dataType.names
-    return held.withColumns({field: F.col(name)[field] for field in fields}).drop(name)

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from permitscape.llm.columns import let, spare_name, text_of, words
+from permitscape.functions.arrays import let
+from permitscape.llm.columns import spare_name, text_of, words
 
 SKETCH_SIZE = 128
 SHINGLE_WORDS = 5

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from permitscape.llm.columns import WORD, count_matches, let, text_of, words
+from permitscape.functions.arrays import let
+from permitscape.llm.columns import WORD, count_matches, text_of, words
 from permitscape.runtime.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)

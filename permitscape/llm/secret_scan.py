@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from permitscape.functions.arrays import let, running
 from permitscape.llm import trigrams
-from permitscape.llm.columns import excerpts, let, running, spare_name, text_of
+from permitscape.llm.columns import excerpts, spare_name, text_of
 from permitscape.llm.tables import attach
 
 _SPANS = "array<struct<start: int, rule: int, end: int, kind: string>>"
@@ -115,7 +116,7 @@ def _spans(text: Column, rule: SecretRule, number: int) -> Column:
     def place(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.zip_with(matches, let(steps, running), span).cast(_SPANS)
+        spans = F.zip_with(matches, running(steps), span).cast(_SPANS)
         long_enough = F.zip_with(
             spans,
             extract(rule.group) if rule.group else matches,
