@@ -16,10 +16,11 @@ from permitscape.operators.profiling import column_profile, flag_shares
 from permitscape.plans import lots, panel, permits, sales, transit
 from permitscape.runtime.concurrency import concurrently
 from permitscape.runtime.scratch import materialize
+from permitscape.runtime.session import observing_session
 from permitscape.settings import PrepareSettings
 from permitscape.sources.layers import Layers, stage_inputs
 from permitscape.sources.raw import read_raw
-from permitscape.sources.schemas import LOTS, PERMITS, SALES, SOURCE_TABLES, STATIONS
+from permitscape.sources.schemas import LOTS, PERMITS, SALES, STATIONS
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ Step = Callable[[], DataFrame]
 
 def clean_permits(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Save the typed, deduplicated permits with their year, month, approval lag and type flag."""
-    return save_permits(read_raw(spark, source, PERMITS), _outside(spark, output))
+    return checked_permits(source, _outside(spark, output))()
 
 
 def clean_lots(
@@ -116,15 +117,17 @@ def prepare(
     source: str, layers: Layers, settings: PrepareSettings, inputs: dict | None = None
 ) -> DataFrame:
     """Run the stage and return the saved panel. Input is validated before anything is written."""
-    raw_permits, raw_lots, raw_stations, raw_sales = concurrently(
-        layers.spark, *[partial(read_raw, layers.spark, source, table) for table in SOURCE_TABLES]
+    saved_permits, raw_lots, raw_stations, raw_sales = concurrently(
+        layers.spark,
+        partial(checked_permits, source, layers),
+        *[partial(read_raw, layers.spark, source, table) for table in (LOTS, STATIONS, SALES)],
     )
     screen_sales = checked_sales(raw_sales, settings)
     with layers.running("prepare", inputs or stage_inputs({"source": source}, settings)):
         return save_layers(
             layers,
             settings,
-            saved_permits=lambda: save_permits(raw_permits, layers),
+            saved_permits=saved_permits,
             saved_lots=lambda: save_lots(raw_lots, layers, settings),
             saved_stations=lambda: save_stations(raw_stations, layers),
             saved_sales=lambda: save_sales(screen_sales(), layers),
@@ -165,19 +168,9 @@ def save_layers(
     return _save_panel(joined, layers)
 
 
-def save_permits(raw: DataFrame, layers: Layers) -> DataFrame:
-    """Clean raw permits into the processed layer, counting them in the same scan."""
-    typed, tallies = permits.type_permits(raw), Observation()
-    counts = [F.count(column) for column in ("*", "borough", "filing_date", "issuance_date")]
-    with_borough = typed.observe(tallies, *counts).dropna(subset="borough")
-    saved = layers.write_processed("permits", permits.first_records(with_borough))
-    n_saved = saved.count()
-    # Spark drops a scan that yields nothing from the finished plan, and its tallies with it.
-    records, placed, filed, issued = tallies.get.values() if n_saved else typed.agg(*counts).first()
-    log.info("permits: null dates: %d filing, %d issuance", records - filed, records - issued)
-    _log_rule("permits", "borough", records, placed)
-    _log_rule("permits", "duplicates", placed, n_saved)
-    return saved
+def checked_permits(source: str, layers: Layers) -> Step:
+    """A step that cleans the permits into the processed layer. Their columns are checked now."""
+    return partial(_save_permits, read_raw(observing_session(layers.spark), source, PERMITS), layers)
 
 
 def save_lots(raw: DataFrame, layers: Layers, settings: PrepareSettings) -> DataFrame:
@@ -219,6 +212,22 @@ def _outside(spark: SparkSession, output: str | None) -> Layers:
     return Layers.outside("prepare", spark, output)
 
 
+def _save_permits(raw: DataFrame, layers: Layers) -> DataFrame:
+    """The largest table is parsed only once, and counted as it is written."""
+    typed, tallies = permits.type_permits(raw), Observation()
+    counts = [F.count(column) for column in ("*", "borough", "filing_date", "issuance_date")]
+    with_borough = typed.observe(tallies, *counts).dropna(subset="borough")
+    layers.write_processed("permits", permits.first_records(with_borough))
+    saved = layers.read_processed("permits")
+    n_saved = saved.count()
+    # Spark drops a scan that yields nothing from the finished plan, and its tallies with it.
+    records, placed, filed, issued = tallies.get.values() if n_saved else typed.agg(*counts).first()
+    log.info("permits: null dates: %d filing, %d issuance", records - filed, records - issued)
+    _log_rule("permits", "borough", records, placed)
+    _log_rule("permits", "duplicates", placed, n_saved)
+    return saved
+
+
 def _save_permit_years(clean: DataFrame, layers: Layers) -> DataFrame:
     return layers.write_processed("permit_aggregates", permits.yearly_activity(clean))
 

@@ -26,3 +26,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def observing_session(spark: SparkSession) -> SparkSession:
+    """A second session with the same cluster and settings, for queries that use an ``Observation``.
+
+    In Spark 4.1, a session that has served one can no longer be serialized, and every MLlib model
+    fitted in it afterwards then fails to score.
+    """
+    second = spark.newSession()
+    for name, value in spark.conf.getAll.items() - second.conf.getAll.items():
+        second.conf.set(name, value)
+    return second

@@ -17,6 +17,7 @@ from permitscape.operators.cleaning import InvalidValuesError
 from permitscape.settings import ExtractSettings, PrepareSettings
 from permitscape.sources.layers import Layers, StageNotFinishedError
 from permitscape.sources.panels import read_panel
+from permitscape.sources.raw import read_raw
 from permitscape.sources.schemas import SALES
 from permitscape.sources.tables import read_csv
 from tests.helpers import (
@@ -179,7 +180,7 @@ def test_preparing_reports_what_it_dropped_capped_and_could_not_match(spark, tmp
     assert "permit_growth_yoy 1" in warning and "borough_price_appreciation 1" in warning
 
 
-def test_raw_permits_are_scanned_once_to_be_saved_and_counted(spark, tmp_path):
+def test_raw_permits_are_scanned_once_to_be_saved_and_counted(spark, tmp_path, monkeypatch):
     scanned = spark.sparkContext.accumulator(0)
 
     def counting(batches):
@@ -187,9 +188,13 @@ def test_raw_permits_are_scanned_once_to_be_saved_and_counted(spark, tmp_path):
             scanned.add(len(batch))
             yield batch
 
-    raw = spark.read.parquet(f"{write_source(tmp_path, building_permits=[{}] * 3)}/building_*")
-    prepare.save_permits(raw.mapInArrow(counting, raw.schema), Layers.at(spark, None))
-    assert scanned.value == 3
+    def read_counting(*arguments):
+        raw = read_raw(*arguments)
+        return raw.mapInArrow(counting, raw.schema)
+
+    monkeypatch.setattr(prepare, "read_raw", read_counting)
+    saved = prepare.clean_permits(spark, write_source(tmp_path, building_permits=[{}] * 3))
+    assert scanned.value == 3 and saved.sparkSession is spark
 
 
 def test_exploring_returns_the_rows_that_each_report_holds(spark, layers, tmp_path):
