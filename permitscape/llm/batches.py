@@ -31,7 +31,7 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]
 
 
 def batched(kernel: Kernel, values: Column, returns: str, max_bytes: int = SLICE_BYTES) -> Column:
-    """``kernel`` applied to ``slices`` of a column, so its memory does not follow the batch size."""
+    """``kernel`` applied to ``slices`` of a column, which bounds its memory at any batch size."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

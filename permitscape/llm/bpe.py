@@ -59,7 +59,7 @@ class Encoder:
         return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(pa.binary())
 
     def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of texts without ASCII white space, with where each one's start and how many it has."""
+        """Ids of texts without ASCII white space, where each one's start, and how many it has."""
         parts = self.vocabulary.split_specials("".join(f"{c}\n" for c in chunks.to_pylist()))
         # A tab holds the place of a special token, and a line break ends a chunk.
         words = regex.findall(rf"{WORD_PATTERN}|[\t\n]", normalize("\t".join(parts[::2])))

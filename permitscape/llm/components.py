@@ -26,7 +26,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """
     n_tasks = max(1, math.ceil(links.count() / links_per_task))
     contract = partial(_contract, limit=links_per_task)
-    stars = materialize(links.coalesce(n_tasks).mapInArrow(contract, "node long, root long, rank long"))
+    shares = links.coalesce(n_tasks)
+    stars = materialize(shares.mapInArrow(contract, "node long, root long, rank long"))
     if n_tasks == 1:
         return stars.select("node", F.col("root").alias("component"))
 

@@ -12,7 +12,7 @@ from permitscape.llm.shingles import hashed_words, shingle_sets
 
 @dataclass(frozen=True)
 class JaccardTest:
-    """Texts are linked if intersection / union reaches ``threshold``, in whole-number arithmetic."""
+    """Texts are linked if intersection / union reaches ``threshold``, without any rounding."""
 
     threshold: Fraction
     width: int
@@ -65,4 +65,4 @@ class JaccardTest:
             components[np.isin(components, reached)] = components[row]
             lefts += [nodes[row]] * len(reached)
             rights += list(nodes[partners[first]])
-        return pa.table({"left": pa.array(lefts, pa.int64()), "right": pa.array(rights, pa.int64())})
+        return pa.table({"left": np.array(lefts, np.int64), "right": np.array(rights, np.int64)})

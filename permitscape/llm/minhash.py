@@ -43,7 +43,8 @@ class CirculantMinHash:
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """The signature of one set of shingle hashes."""
-        positions = (scramble(shingles + np.uint64(self.seed)) >> 64 - self.ring_bits).astype(np.intp)
+        scattered = scramble(shingles + np.uint64(self.seed))
+        positions = (scattered >> (64 - self.ring_bits)).astype(np.intp)
         lowest = np.full(self.bands * self.rows, 1 << self.ring_bits, np.uint32)
         for start in range(0, len(positions), _SHINGLES_PER_STEP):
             met = self._turns[positions[start : start + _SHINGLES_PER_STEP]]
@@ -58,12 +59,13 @@ class CirculantMinHash:
         return keys.view(np.int64)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        """Each text's set size, a 128-bit digest of the set, and its buckets; none if it is empty."""
+        """Each text's set size, and unless that is 0, the set's 128-bit digest and buckets."""
         sets = shingle_sets(*hashed_words(texts), self.width)
         sizes = np.array([len(shingles) for shingles in sets])
         digests = [xxhash.xxh3_128_digest(shingles) if len(shingles) else None for shingles in sets]
         keys = self.buckets(np.array([self.signature(shingles) for shingles in sets]))
-        buckets = pa.ListArray.from_arrays(offsets((sizes > 0) * self.bands), keys[sizes > 0].ravel())
+        filled = sizes > 0
+        buckets = pa.ListArray.from_arrays(offsets(filled * self.bands), keys[filled].ravel())
         return pa.StructArray.from_arrays(
             [sizes, pa.array(digests, pa.binary()), buckets], ["n_shingles", "digest", "buckets"]
         )

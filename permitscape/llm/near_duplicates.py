@@ -135,7 +135,8 @@ class NearDuplicates:
             .select("node", "component", shingles.alias("shingles"))
             .select("node", "component", F.explode("shingles").alias("shingle"))
         )
-        across = uses.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared"))
+        in_several = F.min("component") < F.max("component")
+        across = uses.groupBy("shingle").agg(in_several.alias("shared"))
         return (
             lookup_join(uses, across.where("shared"), ["shingle"])
             .groupBy("node")

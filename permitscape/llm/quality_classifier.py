@@ -1,4 +1,4 @@
-"""A quality classifier: kernel ridge regression on document statistics, calibrated to a probability.
+"""A quality classifier: calibrated kernel ridge regression on document statistics.
 
 Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel, which makes the
 ridge fit a linear system of fixed size. Each partition sums its share of that system, so every
@@ -19,7 +19,7 @@ from permitscape.llm.text_statistics import STATISTICS, text_statistics
 from permitscape.operators.relational import lookup_join
 from permitscape.runtime.scratch import materialize, scratch_scope
 
-# Statistics are measured in deviations of at least MIN_SPREAD and clipped at MAX_DEVIATIONS, so that
+# Statistics are measured in deviations of at least MIN_SPREAD and clipped at MAX_DEVIATIONS. So
 # a rare symbol is not an outlier, and an extreme text is judged like the most extreme ones seen.
 MIN_SPREAD = 0.02
 MAX_DEVIATIONS = 4.0
@@ -35,7 +35,7 @@ class FourierMap:
     frequencies: np.ndarray
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
-        standard = np.clip((statistics - self.center) / self.spread, -MAX_DEVIATIONS, MAX_DEVIATIONS)
+        standard = ((statistics - self.center) / self.spread).clip(-MAX_DEVIATIONS, MAX_DEVIATIONS)
         angles = standard @ self.frequencies
         return np.hstack((np.cos(angles), np.sin(angles))) / np.sqrt(angles.shape[1])
 
@@ -81,12 +81,13 @@ def fit_quality_model(
     labels, every score is a half, so nothing is rejected.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
-    targets = known.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.avg("label").alias("label"))
+    targets = known.where("label IN (0, 1)").groupBy("id").agg(F.avg("label").alias("label"))
     measured = docs.select(
         F.col(id_col).alias("id"),
         batched(_listed_statistics, text_of(text_col), "array<double>").alias("statistics"),
     )
-    frequencies = np.random.default_rng(seed).normal(size=(len(STATISTICS), n_frequencies)) / bandwidth
+    random = np.random.default_rng(seed)
+    frequencies = random.normal(size=(len(STATISTICS), n_frequencies)) / bandwidth
     with scratch_scope():
         examples = materialize(lookup_join(measured, targets, ["id"], "inner").drop("id"))
         each = [F.col("statistics")[n] for n in range(len(STATISTICS))]
@@ -108,14 +109,15 @@ def fit_quality_model(
 def normal_equations(
     examples: DataFrame, features: FourierMap, base_rate: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Z'Z and Z'(label - ``base_rate``) of (statistics, label) rows, summed partition by partition."""
+    """Z'Z and Z'(label - ``base_rate``) of (statistics, label) rows, summed by partition."""
     width = 2 * features.frequencies.shape[1] + 1
     upper = np.triu_indices(width)
 
     def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))
         for batch in batches:
-            rows = np.column_stack((features(_matrix(batch)), batch["label"].to_numpy() - base_rate))
+            centred = batch["label"].to_numpy() - base_rate
+            rows = np.column_stack((features(_matrix(batch)), centred))
             total += rows.T @ rows
         if total.any():
             yield pa.record_batch({"cell": np.arange(len(upper[0])), "value": total[upper]})

@@ -55,7 +55,7 @@ def _repeated_words(text: Column) -> Column:
             return F.struct(F.array_join(phrase(start), " ").alias("phrase"), start.alias("start"))
 
         starts = F.sequence(F.lit(1), F.size(tokens) - (PHRASE_WORDS - 1))
-        codes = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(phrase(start)), 32) + start)
+        codes = F.transform(starts, lambda n: F.shiftleft(F.xxhash64(phrase(n)), 32) + n)
         suspects = _beside_equal(codes, lambda code: F.shiftright(code, 32))
         repeats = _beside_equal(F.transform(suspects, spelled), lambda entry: entry["phrase"])
         covered = F.transform(

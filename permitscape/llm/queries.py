@@ -82,7 +82,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode each document: its token count and digests of its ids and decoded text."""
     vocabulary = production_vocabulary()
     encoded = bpe.encode_documents(read_table(spark, folder, "documents"), vocabulary)
-    return bpe.decode_documents(encoded, vocabulary).select("doc_id", "n_tokens", *token_checksums())
+    decoded = bpe.decode_documents(encoded, vocabulary)
+    return decoded.select("doc_id", "n_tokens", *token_checksums())
 
 
 def token_checksums() -> list[Column]:
@@ -106,7 +107,8 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "documents"), report=REPORTED_MEASURES
     )
     measures = {name: F.col(name) for name in REPORTED_MEASURES}
-    failed = quality_rules.TOO_SHORT.fails(measures) | quality_rules.REPEATED_PHRASES.fails(measures)
+    too_short = quality_rules.TOO_SHORT.fails(measures)
+    failed = too_short | quality_rules.REPEATED_PHRASES.fails(measures)
     return judged.select("doc_id", *REPORTED_MEASURES, failed.alias("base_failed"), "kept")
 
 
@@ -133,7 +135,8 @@ def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     sized = docs.withColumn("n_bytes", F.octet_length(text_of("text")).cast("long"))
     over_limit = F.col("n_tokens") > CONTEXT_TOKENS
-    fitting = F.when(over_limit, token_counts.longest_prefix(F.col("prefix_tokens"), CONTEXT_TOKENS))
+    longest = token_counts.longest_prefix(F.col("prefix_tokens"), CONTEXT_TOKENS)
+    fitting = F.when(over_limit, longest)
     return token_counts.with_prefix_counts(sized, production_vocabulary()).select(
         "doc_id",
         "n_bytes",

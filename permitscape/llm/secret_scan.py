@@ -128,7 +128,7 @@ def _spans(text: Column, rule: SecretRule, number: int) -> Column:
 
 
 def redact(text: Column, secrets: Column, mark: str = "[REDACTED]") -> Column:
-    """``text`` with one ``mark`` for each run of overlapping secrets. Without any, it is unchanged."""
+    """``text`` with one ``mark`` for each run of overlapping secrets; unchanged without any."""
     gaps = F.zip_with(
         F.concat(F.array(F.lit(0)), running(secrets["end"], F.greatest)),
         F.concat(secrets["start"], F.array(F.length(text))),

@@ -64,7 +64,7 @@ def assign_shards(
     tie_cols: Sequence[str] = (),
     n_slices: int = 65_536,
 ) -> DataFrame:
-    """Add ``shard``, which only the key and ``n_shards`` decide, and ``slot``, its gapless position.
+    """Add ``shard``, which only the key and ``n_shards`` decide, and a gapless ``slot`` in it.
 
     Slots count from 0 in a fixed pseudo-random order. The shards are cut into ``n_slices`` slices
     in all, each numbered on its own from a precomputed offset, so no task sorts a whole shard.

@@ -21,7 +21,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table.repartition(tasks) if tasks > 1 else table
 
 
-def attach(wide: DataFrame, narrow: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    wide: DataFrame, narrow: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join rows that carry texts to a table with at most a few short rows for each.
 
     A partition of ``narrow`` is a small fraction of its partition of ``wide``, so it is hashed in

@@ -34,7 +34,8 @@ STATISTICS = (
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """One row of ``STATISTICS`` per text. Those of an empty text are all 0."""
-    return np.column_stack((*_word_statistics(texts), _repeated_line_share(texts), _byte_shares(texts)))
+    columns = (*_word_statistics(texts), _repeated_line_share(texts), _byte_shares(texts))
+    return np.column_stack(columns)
 
 
 def _word_statistics(texts: pa.Array) -> list[np.ndarray]:
@@ -48,7 +49,8 @@ def _word_statistics(texts: pa.Array) -> list[np.ndarray]:
     def total(per_distinct_word: np.ndarray) -> np.ndarray:
         return run_sums(per_distinct_word[uses], n_words)
 
-    counts = (total(length <= 3), total(length > 12), total(letterless), n_distinct, n_top, n_repeats)
+    kinds = map(total, (length <= 3, length > 12, letterless))
+    counts = (*kinds, n_distinct, n_top, n_repeats)
     per_word = 1 / np.maximum(n_words, 1)
     return [np.log1p(n_words), np.log1p(total(length) * per_word), *(n * per_word for n in counts)]
 
@@ -56,14 +58,15 @@ def _word_statistics(texts: pa.Array) -> list[np.ndarray]:
 def _repeated_line_share(texts: pa.Array) -> np.ndarray:
     lines = pc.split_pattern(texts, "\n")
     filled = pc.greater(pc.binary_length(pc.ascii_trim_whitespace(lines.flatten())), 0)
-    n_lines = run_sums(filled.to_numpy(zero_copy_only=False), pc.list_value_length(lines).to_numpy())
+    per_text = pc.list_value_length(lines).to_numpy()
+    n_lines = run_sums(filled.to_numpy(zero_copy_only=False), per_text)
     codes = lines.flatten().filter(filled).dictionary_encode().indices.to_numpy()
     return (n_lines - _variety(codes, n_lines)[0]) / np.maximum(n_lines, 1)
 
 
 def _byte_shares(texts: pa.Array) -> np.ndarray:
     data, lengths = flat_bytes(texts)
-    membership = np.array([[chr(byte) in kind for kind in _BYTE_KINDS.values()] for byte in range(256)])
+    membership = np.array([[chr(b) in kind for kind in _BYTE_KINDS.values()] for b in range(256)])
     counts = [np.bincount(text, minlength=256) for text in np.split(data, offsets(lengths)[1:-1])]
     return np.array(counts, float) @ membership / np.maximum(lengths, 1)[:, None]
 

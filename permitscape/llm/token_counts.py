@@ -38,7 +38,9 @@ _KINDS = regex.compile(r"(?P<space>\s)|(?P<letter>\p{L})|(?P<number>\p{N})|(?P<o
 _CLUSTER = regex.compile(r"(?s)(.?[\P{ccc=0}\p{NFC_QC=M}\p{NFC_QC=N}]+)")
 
 
-def with_prefix_counts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+def with_prefix_counts(
+    docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
+) -> DataFrame:
     """Add ``prefix_tokens`` and ``n_tokens``, without a shuffle.
 
     Entry i of ``prefix_tokens`` is the number of tokens that the first i code points would have if
@@ -80,18 +82,18 @@ class _WordTable:
         merges = vocabulary.merges.tolist()
         specials = set(vocabulary.specials.values())
         self.ids = {t: n for n, t in enumerate(vocabulary.token_bytes()) if n not in specials}
-        self.stems = {token[:end] for token in self.ids for end in range(1, len(token.rstrip(b" ")))}
+        self.stems = {t[:end] for t in self.ids for end in range(1, len(t.rstrip(b" ")))}
         self.parts = {merged: (left, right) for left, right, merged in merges}
         self.merged = {pair: merged for merged, pair in self.parts.items()}
 
     def extend(self, frontier: tuple, text: str) -> tuple[tuple, int]:
         """The frontier after ``text``, and how much the word's count changes."""
-        change = 0
+        change, stems = 0, self.stems
         for byte in text.encode():
             grown = [(before, since + bytes([byte]), n) for before, since, n in frontier]
             _, as_word = self._last_token(grown, b" ")
             last, as_stem = self._last_token(grown, b"")
-            alive = [(before, since, n - as_word) for before, since, n in grown if since in self.stems]
+            alive = [(token, since, n - as_word) for token, since, n in grown if since in stems]
             frontier = (*alive, (last, b"", as_stem - as_word))
             change += as_word
         return frontier, change

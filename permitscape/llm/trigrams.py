@@ -130,7 +130,8 @@ def postings(docs: DataFrame, key: Column, text: Column) -> DataFrame:
     folded = docs.select(key.alias("key"), F.lower(text).cast("binary").alias("folded"))
     starts = F.sequence(F.lit(1), F.greatest(F.length("folded") - 2, F.lit(1)))
     cut = folded.select("key", "folded", F.explode(starts).alias("start"))
-    return cut.select(F.substring("folded", F.col("start"), 3).cast("string").alias("trigram"), "key")
+    trigram = F.substring("folded", F.col("start"), 3).cast("string")
+    return cut.select(trigram.alias("trigram"), "key")
 
 
 def write_index(index: DataFrame, folder: str) -> None:

@@ -1,4 +1,8 @@
-"""The rules and tables of a byte-pair tokenizer with word ends, read from a tokenizers JSON file."""
+"""The rules and tables of a byte-pair tokenizer with word ends, from a tokenizers JSON file.
+
+Texts are composed, lower-cased and split by the Unicode tables of Python and ``regex``. Another
+implementation may differ on characters that are newer than its own tables.
+"""
 
 import json
 import os
@@ -52,7 +56,7 @@ class Vocabulary:
         if not _has_supported_rules(spec):
             raise ValueError(f"{path} is not a lower-casing byte-level BPE with word ends")
         ids, word_end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
+        pairs = [p.split(" ") if isinstance(p, str) else p for p in spec["model"]["merges"]]
         merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int32)
         if (np.diff(merges[:, 2]) <= 0).any() or (merges[:, :2].max(axis=1) >= merges[:, 2]).any():
             raise ValueError(f"in {path}, each merge must make a new token from earlier ones")

@@ -52,7 +52,9 @@ def test_any_turns_read_back_exactly(spark, turns_per_part):
     }
     rows = [(number, n, *turn) for number, talk in talks.items() for n, turn in enumerate(talk)]
     rng.shuffle(rows)
-    transcripts = chat.format_conversations(frame(spark, TURNS, rows), turns_per_part=turns_per_part)
+    transcripts = chat.format_conversations(
+        frame(spark, TURNS, rows), turns_per_part=turns_per_part
+    )
     assert read_back(transcripts) == {
         number: (talk, [text for role, text in talk if role == "assistant"])
         for number, talk in talks.items()
@@ -72,14 +74,15 @@ def test_nulls_ties_repeats_and_very_long_texts(spark):
     ]
     clashing = {name: F.lit("mine") for name in ("id", "part", "turns", "pieces", "formatted")}
     users = [("user", text) for text in "aab"]
-    assert read_back(chat.format_conversations(frame(spark, TURNS, rows).withColumns(clashing))) == {
+    turns = frame(spark, TURNS, rows).withColumns(clashing)
+    assert read_back(chat.format_conversations(turns)) == {
         1: ([("", "nobody"), *users, ("assistant", ""), ("user", "unnumbered")], [""]),
         None: ([("assistant", long)], [long]),
     }
 
 
 def test_a_runaway_conversation_is_split_into_bounded_parts(spark):
-    turns = spark.range(5_000).selectExpr("0 AS conv_id", "id AS turn", "'user' AS role", "'x' AS text")
+    turns = frame(spark, TURNS, [(0, n, "user", "x") for n in range(5_000)])
     sizes = chat.format_conversations(turns).select(F.size(chat.read_turns(F.col("formatted"))))
     assert sorted(size for (size,) in sizes.collect()) == [904, 1024, 1024, 1024, 1024]
 

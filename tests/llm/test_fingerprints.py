@@ -25,7 +25,8 @@ def estimates(spark, pairs, k):
     texts = frame(spark, "a string, b string", pairs)
     sketched = texts.select(*(fp.sketch(F.col(name), k).alias(name) for name in "ab"))
     a, b = F.col("a"), F.col("b")
-    return sketched.select(fp.resemblance(a, b, k), fp.containment(a, b, k), fp.distinct_count(a, k))
+    measures = fp.resemblance(a, b, k), fp.containment(a, b, k), fp.distinct_count(a, k)
+    return sketched.select(*measures)
 
 
 def test_sets_smaller_than_the_sketch_are_measured_exactly(spark):

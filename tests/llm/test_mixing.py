@@ -34,7 +34,7 @@ def bisected_targets(sizes, weights, total_epochs, max_epochs):
 
 def assert_lawful(rows, weights):
     """The rows have a source, a text and the mix's columns, for 1.5 epochs and at most 2."""
-    sizes = {name: sum(len(words(r["text"])) for r in rows if r["source"] == name) for name in weights}
+    sizes = {s: sum(len(words(row["text"])) for row in rows if row["source"] == s) for s in weights}
     for name, target in bisected_targets(sizes, weights, 1.5, 2).items():
         own = [row for row in rows if row["source"] == name]
         for row in own:
@@ -71,7 +71,8 @@ def test_the_seed_decides_the_mix_and_the_layout_does_not(spark):
     docs, weights = frame(spark, DOCUMENTS, rows), {"hot": 1.0, "rare": 1.0}
 
     def mix(table, seed):
-        return sorted(mix_sources(table, frame(spark, WEIGHTS, weights.items()), 1.5, 2, seed).collect())
+        mixed = mix_sources(table, frame(spark, WEIGHTS, weights.items()), 1.5, 2, seed)
+        return sorted(mixed.collect())
 
     first = mix(docs, 0)
     assert_lawful(first, weights)

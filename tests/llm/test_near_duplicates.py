@@ -53,10 +53,10 @@ def hard_corpus():
     """Cases that one pivot per bucket cannot settle."""
     rng = random.Random(3)
     stream, passage = words(prose("chain", 400)), prose("passage", 100)
-    numbered = [f"w{n}" for n in range(25)]
+    original, numbered = prose("copies", 200), [f"w{n}" for n in range(25)]
     return [
         *(" ".join(stream[start : start + 200]) for start in range(0, 200, 12)),
-        *(edited(prose("copies", 200), *rng.sample(range(200), rng.randint(1, 3))) for _ in range(50)),
+        *(edited(original, *rng.sample(range(200), rng.randint(1, 3))) for _ in range(50)),
         *(f"{passage} {prose(n, rng.randint(2, 40))}" for n in range(60)),
         *(" ".join(numbered[:length]) for length in (21, 24)),
         *(" ".join(reversed(numbered[:length])) for length in (20, 23)),

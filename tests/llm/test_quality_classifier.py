@@ -37,7 +37,7 @@ def fourier_map(n_frequencies):
 def test_held_out_documents_are_classified_and_their_labels_unused(spark, source, tmp_path):
     labels = dict(sql_rows("SELECT doc_id, quality FROM labels", source))
     scores = sorted(queries.quality_scores(spark, source).collect())
-    assert [row.held_out for row in scores] == [zlib.crc32(b"%d" % r.doc_id) % 3 == 1 for r in scores]
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in scores)
     tested = [row for row in scores if row.held_out and row.doc_id in labels]
     assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) >= 0.95
 
@@ -70,7 +70,7 @@ def test_fourier_features_approximate_a_gaussian_kernel():
 def test_partition_sums_equal_the_normal_equations_of_all_rows(spark):
     rng, features = np.random.default_rng(2), fourier_map(8)
     points, labels = rng.normal(size=(100, len(STATISTICS))), rng.integers(0, 2, 100) * 1.0
-    rows = frame(spark, "statistics array<double>, label double", list(zip(points.tolist(), labels)))
+    rows = frame(spark, "statistics array<double>, label double", zip(points.tolist(), labels))
     gram, moments = normal_equations(rows.repartition(5), features, 0.25)
     assert gram == pytest.approx(features(points).T @ features(points))
     assert moments == pytest.approx(features(points).T @ (labels - 0.25))

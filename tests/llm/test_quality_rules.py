@@ -72,7 +72,8 @@ def test_each_rule_rejects_its_junk_in_any_order(spark):
 def test_a_rejected_text_never_reaches_later_rules(spark):
     trap = Rule("trap", lambda measures: F.raise_error(measures["text"]).cast("boolean"))
     docs = materialize(documents(spark, ["short", None]))
-    assert {row.rejected_by for row in run_cascade(docs, [TOO_SHORT, trap]).collect()} == {"too_short"}
+    judged = run_cascade(docs, [TOO_SHORT, trap]).collect()
+    assert {row.rejected_by for row in judged} == {"too_short"}
 
 
 def test_rules_go_by_rejection_per_cost():

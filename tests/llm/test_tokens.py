@@ -49,7 +49,8 @@ def counter(vocabulary):
 @examples
 @given(texts=tricky_texts)
 def test_ids_equal_the_library(encoder, library_ids, texts):
-    assert list(map(unpacked, encoder(pa.array(texts)).to_pylist())) == list(map(library_ids, texts))
+    packed = encoder(pa.array(texts)).to_pylist()
+    assert list(map(unpacked, packed)) == list(map(library_ids, texts))
 
 
 @examples
@@ -73,7 +74,7 @@ def test_counts_stay_exact_when_the_memo_overflows(vocabulary, counter):
     assert len(forgetful.states) <= 20
 
 
-def test_odd_rows_encode_decode_and_count_as_in_the_library(spark, vocabulary, library, library_ids):
+def test_odd_rows_encode_decode_and_count_exactly(spark, vocabulary, library, library_ids):
     docs = odd_documents(spark, "token_ids", "n_tokens", "decoded", "prefix_tokens", "ids")
     decoded = bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary)
     counted = token_counts.with_prefix_counts(docs, vocabulary)
@@ -105,7 +106,8 @@ def test_truncation_takes_the_longest_prefix_within_the_budget(spark, vocabulary
     answers = (
         token_counts.with_prefix_counts(documents(spark, [text]), vocabulary)
         .withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(50))))
-        .select(n, token_counts.truncate(F.col("text"), table, n), token_counts.tokens_in_prefix(table, n))
+        .select(n, token_counts.truncate(F.col("text"), table, n), table)
+        .withColumn("prefix_tokens", token_counts.tokens_in_prefix(table, n))
     )
     for budget, cut, count in answers.collect():
         assert cut == text[: max(end for end, needed in enumerate(counts) if needed <= budget)]
@@ -119,7 +121,7 @@ def test_queries_equal_the_library(spark, source, library, library_ids):
     for (doc_id, text), digest, length in zip(texts, digests, lengths, strict=True):
         ids = library_ids(text)
         contents = [np.array(ids, "<u4"), library.decode(ids, skip_special_tokens=False).encode()]
-        assert digest == (doc_id, len(ids), *(hashlib.sha256(each).hexdigest() for each in contents))
+        assert digest == (doc_id, len(ids), *(hashlib.sha256(c).hexdigest() for c in contents))
         assert length[:4] == (doc_id, len(text.encode()), len(ids), len(ids) > 2048)
         assert len(library_ids(text[: length.chars_within_limit])) <= 2048
 
