@@ -23,12 +23,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near duplicates or repeated rows."""
+    """Keep the one row with the smallest id of each group of near duplicates or repeated rows."""
     return queries.NEAR_DUPLICATES.drop(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a mark and correct ``n_chars``. Rows without any stay exactly as they are."""
+    """Replace secrets by a mark and correct ``n_chars``. Rows without any stay as they are."""
     found = F.size("secrets") > 0
     redacted = (
         secret_scan.find_secrets(_set_aside(docs))
@@ -74,7 +74,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _working_names(docs: DataFrame) -> list[str]:
-    return [name if name in DOCUMENT_COLUMNS else f"extra_{n}" for n, name in enumerate(docs.columns)]
+    numbered = enumerate(docs.columns)
+    return [name if name in DOCUMENT_COLUMNS else f"extra_{n}" for n, name in numbered]
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
