@@ -19,7 +19,10 @@ def standardize_features(spark: SparkSession, source: str) -> DataFrame:
 
 
 def cluster_districts(
-    spark: SparkSession, source: str, output: str | None = None, settings: ExploreSettings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    settings: ExploreSettings = DEFAULTS,
 ) -> DataFrame:
     """Assign every district-year to one of a few archetypes, and write their profiles."""
     clustered = _clustered(spark, source, settings)
@@ -28,7 +31,10 @@ def cluster_districts(
 
 
 def cluster_map(
-    spark: SparkSession, source: str, output: str | None = None, settings: ExploreSettings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    settings: ExploreSettings = DEFAULTS,
 ) -> DataFrame:
     """Write and return each district-year's archetype beside its two principal component scores.
 
@@ -46,7 +52,10 @@ def cluster_map(
 
 
 def cluster_profiles(
-    spark: SparkSession, source: str, output: str | None = None, settings: ExploreSettings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    settings: ExploreSettings = DEFAULTS,
 ) -> DataFrame:
     """Write and return each archetype's mean features and high-development rate."""
     clustered = _clustered(spark, source, settings)

@@ -123,7 +123,8 @@ def _merge_permits(initial: Step, deliveries: str, layers: Layers) -> DataFrame:
 def _merge_lots(source: str, deliveries: str, layers: Layers) -> DataFrame:
     """The stored raw lots, begun from ``source`` if need be, after taking in the updates."""
     spark = layers.spark
-    table = KeyedTable(spark, layers.current("lots"), ["bbl"], merges.RELEASE_ORDER, descending=True)
+    path = layers.current("lots")
+    table = KeyedTable(spark, path, ["bbl"], merges.RELEASE_ORDER, descending=True)
     if not table.exists():
         listed = read_raw(spark, source, LOTS)
         layers.quarantine(LOTS.name, merges.unidentified_lots(listed))

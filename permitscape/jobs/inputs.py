@@ -112,7 +112,8 @@ class CityData:
             return panel.district_labels(permits.yearly_activity(rows))
 
         def prices_before(year: int) -> DataFrame:
-            raw = self.raw(SALES.only(*sales.PRICE_FIELDS)).where(F.year(read_date("sale_date")) < year)
+            earlier = F.year(read_date("sale_date")) < year
+            raw = self.raw(SALES.only(*sales.PRICE_FIELDS)).where(earlier)
             sold = sales.clean_sales(sales.screen_sales(raw))
             return materialize(sales.borough_prices(sales.neighborhood_prices(sold)))
 

@@ -170,7 +170,8 @@ def save_layers(
 
 def checked_permits(source: str, layers: Layers) -> Step:
     """A step that cleans the permits into the processed layer. Their columns are checked now."""
-    return partial(_save_permits, read_raw(observing_session(layers.spark), source, PERMITS), layers)
+    raw = read_raw(observing_session(layers.spark), source, PERMITS)
+    return partial(_save_permits, raw, layers)
 
 
 def save_lots(raw: DataFrame, layers: Layers, settings: PrepareSettings) -> DataFrame:

@@ -23,7 +23,7 @@ def train_model(
 
 
 def score_with_model(spark: SparkSession, model: str, panel: str, output: str) -> DataFrame:
-    """Score a saved ``panel`` with a saved ``model``, replacing the table ``scores`` in ``output``."""
+    """Score a saved ``panel`` with a saved ``model``, replacing the table ``output/scores``."""
     terms = spark.read.schema(saved_model.TERMS).parquet(f"{model}/terms")
     return write_table(saved_model.score_panel(terms, read_panel(spark, panel)), f"{output}/scores")
 

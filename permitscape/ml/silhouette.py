@@ -182,7 +182,7 @@ def _bounder(cells: pa.Table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def bound(batches):
         positions = [position for position, found in enumerate(names) if len(found) > 1]
         totals, n_points = np.zeros((len(positions), 2)), 0
-        for batch in (whole[at : at + 256] for whole in batches for at in range(0, len(whole), 256)):
+        for batch in (whole.slice(n, 256) for whole in batches for n in range(0, len(whole), 256)):
             ours, groups = matrix(batch["point"]), matrix(batch["groups"])
             parts = np.array_split(ours, math.ceil(len(ours) / 4))
             per_run = np.concatenate([distance_sums(few) for few in parts], axis=1)
@@ -198,7 +198,7 @@ def _bounder(cells: pa.Table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 
 
 def _tile_summer() -> Callable[[pa.Table], pa.Table]:
-    """The task function that sums, for both blocks of a tile, the distances to the other's groups."""
+    """The task function that sums the distances from each block to the other block's groups."""
 
     def matrix(block):
         return block["point"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
@@ -225,7 +225,8 @@ def _tile_summer() -> Callable[[pa.Table], pa.Table]:
             return listed(tile[:0], tile, np.empty(0))
         (names, _, codes), (_, starts, _) = groups(left), groups(right)
         ours, theirs = matrix(left), matrix(right)
-        ours = np.column_stack([-2 * ours, np.square(ours).sum(axis=1) - _NOISE, np.ones(len(ours))])
+        norms = np.square(ours).sum(axis=1) - _NOISE
+        ours = np.column_stack([-2 * ours, norms, np.ones(len(ours))])
         theirs = np.vstack([theirs.T, np.ones(len(theirs)), np.square(theirs).sum(axis=1)])
         our_weights, their_weights = (side["n_points"].to_numpy() * 1.0 for side in (left, right))
 

@@ -212,14 +212,17 @@ def _visit_cells(searching: DataFrame, lists: DataFrame, max_candidates: int) ->
     )
     cuts = 2**_LEVEL_STEP
     part = _cell(
-        f"c.level - {_LEVEL_STEP}", f"c.east * {cuts} + n div {cuts}", f"c.north * {cuts} + n % {cuts}"
+        f"c.level - {_LEVEL_STEP}",
+        f"c.east * {cuts} + n div {cuts}",
+        f"c.north * {cuts} + n % {cuts}",
     )
     parts = f"flatten(transform(crowded, c -> transform(sequence(0, {cuts**2 - 1}), n -> {part})))"
     # A block reaches at least half a cell beyond its point. The margin covers rounding.
     enclosed = "coalesce(sqrt(best.squared) < 0.499 * pow(2, block_level), false)"
     wider = f"if({enclosed}, array(), {_block_around(f'block_level + {_LEVEL_STEP}')})"
+    side = "pow(2, c.level)"
     gaps = [
-        f"greatest(c.{index} * pow(2, c.level) - {axis}, {axis} - (c.{index} + 1) * pow(2, c.level), 0)"
+        f"greatest(c.{index} * {side} - {axis}, {axis} - (c.{index} + 1) * {side}, 0)"
         for index, axis in (("east", "x"), ("north", "y"))
     ]
     in_reach = f"coalesce({_squares(*gaps)} <= best.squared, true)"

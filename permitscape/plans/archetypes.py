@@ -78,7 +78,7 @@ def sweep_report(points: DataFrame, clusterings: Mapping[int, Clustering]) -> Da
 
 
 def projection(points: DataFrame, *kept: str) -> DataFrame:
-    """Each district-year's place on the first two principal components, after any ``kept`` columns."""
+    """Each district-year's ``kept`` columns and place on the first two principal components."""
     projected = principal_components(points, len(available(points, DISTRICT_FEATURES)))
     return projected.select(*PANEL_KEY, *kept, "pc1", "pc2", "pc1_ratio", "pc2_ratio")
 

@@ -93,7 +93,8 @@ def duplicate_groups(raw: DataFrame) -> DataFrame:
     few permits that a plain count shows to have copies.
     """
     key = F.struct(*PERMIT_KEY).alias("permit")
-    records = materialize(permit_records(raw).select(key, "row_id", "issuance_date", "community_board"))
+    compared = ("row_id", "issuance_date", "community_board")
+    records = materialize(permit_records(raw).select(key, *compared))
     repeated = records.groupBy("permit").count().where("count > 1")
     return (
         lookup_join(records, repeated, ["permit"], "semi")

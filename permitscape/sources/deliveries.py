@@ -112,7 +112,7 @@ def _with_page_records(pages: DataFrame) -> DataFrame:
 
 
 def _with_values_quoted(body: Column) -> Column:
-    """A good page with each record's numbers, truth values, arrays and objects as their own text."""
+    """A good page with each record's numbers, truth values, arrays and objects in quotes."""
     quote = F.lit('"')
 
     def nesting(token: Column) -> Column:
@@ -129,7 +129,8 @@ def _with_values_quoted(body: Column) -> Column:
         )
 
     def joined(tokens: Column) -> Column:
-        return F.array_join(F.zip_with(tokens, running(F.transform(tokens, nesting)), rewritten), "")
+        depths = running(F.transform(tokens, nesting))
+        return F.array_join(F.zip_with(tokens, depths, rewritten), "")
 
     return let(F.regexp_extract_all(body, F.lit(_JSON_TOKEN), 0), joined)
 

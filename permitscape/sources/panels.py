@@ -11,7 +11,7 @@ from permitscape.sources.tables import read_csv, same_header_groups
 
 
 def read_panel(spark: SparkSession, location: str) -> DataFrame:
-    """The panel in a folder of layers, or in a Parquet or CSV file or folder, with its own types."""
+    """The panel in a folder of layers, or in a Parquet or CSV file or folder, with its types."""
     layers = Layers.at(spark, location)
     prepared = layers.last_run("prepare")
     if prepared and not (prepared["finished"] or prepared.get("written_over")):

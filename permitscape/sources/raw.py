@@ -54,7 +54,8 @@ def read_raw(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
     """
     path, file_format = locate(spark, folder, table)
     paths = sorted(files.data_files(spark, path)) if file_format == "csv" else [path]
-    return _spread_single_file(read_files(spark, paths, file_format, table), table, path, file_format)
+    raw = read_files(spark, paths, file_format, table)
+    return _spread_single_file(raw, table, path, file_format)
 
 
 def read_files(
@@ -76,7 +77,9 @@ def read_files(
     return numbered.withColumn("row_id", F.col("row_id") + (first_row_id - 1)).select(*table.types)
 
 
-def has_own_row_ids(spark: SparkSession, paths: list[str], file_format: str, table: RawTable) -> bool:
+def has_own_row_ids(
+    spark: SparkSession, paths: list[str], file_format: str, table: RawTable
+) -> bool:
     """Whether the rows of these files are identified regardless of the order of the files."""
     return not _lack_row_ids(_scan(spark, paths, file_format, table), table)
 
@@ -93,7 +96,9 @@ def blanks_to_null(raw: DataFrame, table: RawTable) -> DataFrame:
     return raw.withColumns({name: read_text(name) for name in table.fields})
 
 
-def _scan(spark: SparkSession, paths: list[str], file_format: str, table: RawTable) -> list[DataFrame]:
+def _scan(
+    spark: SparkSession, paths: list[str], file_format: str, table: RawTable
+) -> list[DataFrame]:
     """One scan for each layout of columns among the files."""
     if file_format == "parquet":
         return [spark.read.parquet(*paths)]

@@ -35,7 +35,8 @@ def read_csv(
     A quoted value may hold line breaks, so one task must read a whole file. If every record is
     known to be a ``single_line``, Spark can split a large file among many.
     """
-    return spark.read.csv(path, schema, multiLine=not single_line, enforceSchema=False, **_CSV_DIALECT)
+    options = {**_CSV_DIALECT, "multiLine": not single_line, "enforceSchema": False}
+    return spark.read.csv(path, schema, **options)
 
 
 def same_header_groups(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:

@@ -52,7 +52,8 @@ def _progress(feed: Feed) -> files.Journal:
 
 def _landing(feed: Feed, copies: Sequence[str]) -> str:
     """A path pattern for finished copies. What a stopped copy left behind is never matched."""
-    return f"{feed.folder}/landing/" + (copies[0] if len(copies) == 1 else f"{{{','.join(copies)}}}")
+    names = ",".join(copies)
+    return f"{feed.folder}/landing/{names if len(copies) == 1 else '{' + names + '}'}"
 
 
 def _only_grew(feed: Feed, seen: dict, listed: dict, file_format: str) -> bool:

@@ -99,7 +99,8 @@ class CountingFeed(Feed):
         """Add the permits whose ``sign`` is 1 and take away those whose is -1."""
         batch = F.lit(batch_id).cast("long").alias("batch_id")
         terms = [F.expr(f"sum(sign * {term}) AS {name}") for name, term in self.sums.items()]
-        changes = materialize(signed.dropna(subset=self.groups).groupBy(*self.groups).agg(*terms, batch))
+        grouped = signed.dropna(subset=self.groups).groupBy(*self.groups)
+        changes = materialize(grouped.agg(*terms, batch))
         updated = changes.unionByName(self._totals.look_up(changes)).groupBy(*self.groups)
         self._totals.merge(updated.agg(*[F.sum(name).alias(name) for name in self.sums], batch))
 
@@ -199,7 +200,8 @@ class LotProximityFeed(Feed):
             .select("update_id", "bbl", "x", "y")
             .dropDuplicates(["update_id"])
         )
-        self._distances.merge(with_station_distance(points, self._stations, self._settings.radius_m))
+        measured = with_station_distance(points, self._stations, self._settings.radius_m)
+        self._distances.merge(measured)
 
     def read(self) -> DataFrame:
         return self._distances.read()

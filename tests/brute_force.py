@@ -74,7 +74,7 @@ def logistic_probabilities(features, labels, scored):
 
 
 def mean_silhouette(points, groups):
-    """The mean of ``silhouettes`` without the whole distance matrix, for groups of several points."""
+    """The mean of ``silhouettes`` in little memory, where no group is a single point."""
     members = np.asarray(groups)[:, None] == np.unique(groups)
     norms, sums = np.square(points).sum(axis=1), []
     for rows in np.array_split(np.arange(len(points)), len(points) // 50):

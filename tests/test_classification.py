@@ -133,7 +133,8 @@ def test_later_records_have_no_part_in_a_years_backtest(spark, source, tmp_path)
     connection = database(source)
     without_the_future = {
         "building_permits": """
-            SELECT * REPLACE (if(trim(issuance_date) < '2022', issuance_date, NULL) AS issuance_date)
+            SELECT * REPLACE (
+                if(trim(issuance_date) < '2022', issuance_date, NULL) AS issuance_date)
             FROM building_permits WHERE trim(filing_date) < '2023'""",
         "property_sales": "FROM property_sales WHERE trim(sale_date) < '2022'",
         "tax_lots": "FROM tax_lots",
@@ -147,7 +148,7 @@ def test_later_records_have_no_part_in_a_years_backtest(spark, source, tmp_path)
     assert_same_rows(cut.collect(), whole)
 
 
-def test_a_saved_model_scores_new_rows_with_its_training_values_alone(spark, panel, split, tmp_path):
+def test_a_saved_model_scores_with_its_training_values_alone(spark, panel, split, tmp_path):
     model, later = f"{tmp_path}/model", f"{tmp_path}/later"
     write_csv(panel.withColumn("avg_floors", F.lit(3.0)), f"{tmp_path}/panel")
     main(["train", "--panel", f"{tmp_path}/panel", "--model", model], spark)

@@ -97,14 +97,15 @@ def test_a_mean_silhouette_of_many_points_with_a_rare_group_is_close_and_repeata
     points = random.standard_t(3, (20_000, 4)) + random.normal(0, 3, (4, 4))[groups]
     table = point_table(spark, points, groups)
     first, second = (
-        silhouette.mean_silhouettes(rows, ["kind"])["kind"] for rows in (table, table.repartition(3))
+        silhouette.mean_silhouettes(rows, ["kind"])["kind"]
+        for rows in (table, table.repartition(3))
     )
     assert first == pytest.approx(brute_force.mean_silhouette(points, groups), abs=0.02)
     assert first == pytest.approx(second, abs=1e-12)
 
 
 @pytest.mark.parametrize("max_cells, error", [(300_000, 0.002), (20, 1e-9)])
-def test_coarse_cells_are_refined_or_else_given_up_for_the_exact_sum(spark, blobs, max_cells, error):
+def test_coarse_cells_are_refined_or_given_up_for_the_exact_sum(spark, blobs, max_cells, error):
     found = silhouette.mean_silhouettes(point_table(spark, *blobs), ["kind"], 0.002, 16, max_cells)
     assert found["kind"] == pytest.approx(brute_force.mean_silhouette(*blobs), abs=error)
 
@@ -158,7 +159,8 @@ def test_the_map_of_a_bare_panel_follows_the_chosen_k(spark, layers, tmp_path):
         mapped = clustering.cluster_map(spark, layers.panel, str(tmp_path), ExploreSettings(k))
     assert_same_rows(mapped.drop("cluster").collect(), projected)
     assigned = clustering.cluster_districts(spark, layers.root, settings=ExploreSettings(3))
-    assert_same_rows(mapped[mapped.columns[:4]].collect(), assigned.dropna().drop("sq_distance").collect())
+    expected = assigned.dropna().drop("sq_distance")
+    assert_same_rows(mapped.select(expected.columns).collect(), expected.collect())
     for name in ("cluster_map", "cluster_profiles", "cluster_borough_mix"):
         assert set(column(read_csv(spark, f"{tmp_path}/reports/{name}"), "cluster")) == set("012")
     with pytest.raises(ValueError, match="from 2 to 8"):

@@ -149,4 +149,5 @@ def test_the_rejects_of_every_delivery_stay_in_quarantine_once(spark, tmp_path):
             getattr(deliveries, job)(spark, source, str(tmp_path / "out"))
     ids = {"permit_pages": "page_id", "sale_files": "file_id", "lot_updates": "update_id"}
     for table, name in ids.items():
-        assert sorted(pq.read_table(tmp_path / "out/quarantine" / table)[name].to_pylist()) == [1, 2]
+        rejected = pq.read_table(tmp_path / "out/quarantine" / table)
+        assert sorted(rejected[name].to_pylist()) == [1, 2]

@@ -1,7 +1,7 @@
 """Reports on a made-up town so small that every expected row was worked out by hand.
 
 District 301 (block 1) has two vacant lots of equal size by a station, and 1, 2 and 1 permits in
-2020, 2021 and 2023. District 302 (block 2) has one dear lot 1.1 km away, and 2 and 1 permits in 2020
+2020, 2021 and 2023. District 302 (block 2) has a dear lot 1.1 km away, and 2 and 1 permits in 2020
 and 2021. Atlantis is no borough, has no lots or sales, and has 1 and 2 permits in those years.
 """
 

@@ -75,7 +75,8 @@ def test_scans_read_only_what_a_job_needs(spark, source, plan):
 
 
 def test_distinct_values_are_counted_only_for_permits_with_copies(spark, source, plan):
-    steps = re.findall(r"Expand|LeftSemi|Scan parquet", plan(duplicate_permit_groups(spark, source)))
+    explained = plan(duplicate_permit_groups(spark, source))
+    steps = re.findall(r"Expand|LeftSemi|Scan parquet", explained)
     assert steps[:3] == ["Expand", "LeftSemi", "Scan parquet"]
 
 

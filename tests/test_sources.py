@@ -134,7 +134,8 @@ class TestKeyedTable:
             assert len(list(Path(table.path).glob("[!_]*"))) <= MAX_FOLDERS + 2
         assert large < set(table.read().inputFiles())
         assert_same_rows(table.read().where("version > 0").collect(), [(0, 22), (1, 23)])
-        stored = sum(pq.read_metadata(part).num_rows for part in Path(table.path).glob("*/*.parquet"))
+        parts = Path(table.path).glob("*/*.parquet")
+        stored = sum(pq.read_metadata(part).num_rows for part in parts)
         assert table.read().count() == 100_000 and stored < 100_020
 
     def test_a_run_removes_no_folder_of_an_earlier_run(self, table, new_table, rows):

@@ -56,7 +56,8 @@ def test_settled_points_leave_the_search_and_no_cell_lists_many_targets(spark, p
     steps, visit = [], spatial._visit_cells
 
     def recorded(searching, lists, limit):
-        steps.append((searching.count(), *lists.selectExpr("count(*)", "max(size(targets))").first()))
+        cells, longest = lists.selectExpr("count(*)", "max(size(targets))").first()
+        steps.append((searching.count(), cells, longest))
         return visit(searching, lists, limit)
 
     monkeypatch.setattr(spatial, "_visit_cells", recorded)

@@ -201,7 +201,8 @@ def test_exploring_returns_the_rows_that_each_report_holds(spark, layers, tmp_pa
     sizes = dict(explore_reports(spark, layers.root, str(tmp_path)).collect())
     assert len(sizes) == 20 and sizes["cluster_profiles"] == 40 and sizes["kmeans_sweep"] == 7
     for name, n_rows in sizes.items():
-        assert sum(len(pd.read_csv(part)) for part in tmp_path.glob(f"reports/{name}/*.csv")) == n_rows
+        parts = tmp_path.glob(f"reports/{name}/*.csv")
+        assert sum(len(pd.read_csv(part)) for part in parts) == n_rows
 
 
 def test_a_published_panel_reads_back_unchanged(spark, layers, tmp_path):

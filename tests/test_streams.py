@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from permitscape.cli import catalog
 from permitscape.jobs import streams
 from permitscape.plans.transit import screen_stations
 from permitscape.settings import PrepareSettings
@@ -106,10 +107,7 @@ def test_each_update_is_measured_once_from_its_own_place(spark, output, deliver)
     assert_same_rows(rows, [(1, 7, 1), (2, 7, 0)])
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["stream_clean_permits", "stream_monthly_permits", "stream_district_counts", "stream_lot_proximity"],
-)
+@pytest.mark.parametrize("name", [name for name in catalog() if name.startswith("stream_")])
 def test_a_rerun_follows_a_file_that_was_replaced(spark, tmp_path, name):
     for numbers in ([1, 2], [2, 3, 4]):
         source = write_source(
