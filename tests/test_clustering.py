@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from permitscape.jobs import clustering
 from permitscape.jobs.inputs import CityData
