@@ -1,5 +1,6 @@
 """Circulant MinHash (Li and Li, 2021): whole signatures from just two permutations."""
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,8 +24,7 @@ class CirculantMinHash:
     positions. The second numbers that ring. Coordinate k is the lowest number that the set meets
     once the ring is turned by k, so each shingle reads one contiguous stretch of one table.
 
-    Sets of similarity s share a band with probability 1 - (1 - s**rows)**bands. With the defaults,
-    3 pairs in 10 million are missed at 0.85, and 6 in 100,000 at 0.8.
+    Sets of similarity s share a band with probability 1 - (1 - s**rows)**bands.
     """
 
     bands: int = 32
@@ -33,6 +33,14 @@ class CirculantMinHash:
     seed: int = 0
     ring_bits: int = 22
 
+    @classmethod
+    def catching(cls, similarity: float, miss_rate: float, width: int) -> "CirculantMinHash":
+        """The fewest bands that miss at most ``miss_rate`` of the pairs of that ``similarity``."""
+        if not (0.5 <= similarity <= 1 and 0 < miss_rate < 1):
+            raise ValueError("similarity must be from 0.5 to 1, and miss_rate between 0 and 1")
+        bands = 1 if similarity == 1 else math.log(miss_rate, 1 - similarity**cls.rows)
+        return cls(bands=math.ceil(bands), width=width)
+
     @cached_property
     def _turns(self) -> np.ndarray:
         """A view whose row p holds the numbers that pass position p as the ring turns."""

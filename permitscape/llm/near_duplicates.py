@@ -31,14 +31,18 @@ from permitscape.runtime.scratch import materialize
 class NearDuplicates:
     """Links documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
-    Words are split at ASCII white space, with A-Z lower-cased, and shingles are compared by their
-    64-bit hashes. A text that is null or has no words is linked with nothing. Each row is judged
-    by its own text, also where ids repeat or are null. A tile holds two blocks of about
+    Words are split at ASCII white space, with A-Z lower-cased, and shingles of ``width`` words are
+    compared by their 64-bit hashes. There are so many bands that a pair just at the threshold
+    shares none with a chance of at most ``miss_rate``. A tile holds two blocks of about
     ``block_shingles`` shingles each.
+
+    A text that is null or has no words is linked with nothing. Each row is judged by its own whole
+    text, also where ids repeat or are null, and other columns play no part.
     """
 
-    threshold: float = 0.85
-    minhash: CirculantMinHash = CirculantMinHash()
+    threshold: float = 0.8
+    width: int = 5
+    miss_rate: float = 3e-7
     block_shingles: int = 250_000
     id_col: str = "doc_id"
     text_col: str = "text"
@@ -77,10 +81,11 @@ class NearDuplicates:
 
     @property
     def _test(self) -> JaccardTest:
-        return JaccardTest(Fraction(self.threshold).limit_denominator(10**6), self.minhash.width)
+        return JaccardTest(Fraction(self.threshold).limit_denominator(10**6), self.width)
 
     def _sketch(self, docs: DataFrame) -> DataFrame:
-        sketch = batched(self.minhash, text_of(self.text_col), SKETCH_TYPE)
+        minhash = CirculantMinHash.catching(self.threshold, self.miss_rate, self.width)
+        sketch = batched(minhash, text_of(self.text_col), SKETCH_TYPE)
         rows = docs.select(self._row.alias("row"), sketch.alias("sketch")).select("row", "sketch.*")
         on_its_own = F.col("row").cast("string").cast("binary")
         return materialize(rows.withColumn("digest", F.coalesce("digest", on_its_own)))

@@ -15,7 +15,7 @@ from permitscape.llm.tables import read_table
 from permitscape.llm.vocabulary import Vocabulary, tokenizer_path
 from permitscape.runtime.scratch import materialize
 
-NEAR_DUPLICATES = NearDuplicates(threshold=0.85)
+REPORTED_SIMILARITY = 0.85
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 N_SHARDS = 24
@@ -48,7 +48,7 @@ def _held_out() -> Column:
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one that stays."""
-    return NEAR_DUPLICATES.groups(read_table(spark, folder, "documents"))
+    return NearDuplicates(REPORTED_SIMILARITY).groups(read_table(spark, folder, "documents"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

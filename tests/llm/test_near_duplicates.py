@@ -39,12 +39,12 @@ def lowest_reachable(nodes, links):
     return {node: min(group) for node, group in groups.items()}
 
 
-def brute_force(texts):
+def brute_force(texts, percent):
     sets = dict(enumerate(map(shingles, texts)))
     links = [
         (a, b)
         for a, b in combinations(sets, 2)
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     return [(n, len(sets[n]), low, n == low) for n, low in lowest_reachable(sets, links).items()]
 
@@ -69,8 +69,8 @@ def hard_corpus():
 def test_groups_equal_brute_force_with_small_and_crowded_buckets(spark, block_shingles):
     texts = hard_corpus()
     random.Random(block_shingles).shuffle(texts)
-    found = NearDuplicates(block_shingles=block_shingles).groups(documents(spark, texts))
-    assert sorted(map(tuple, found.collect())) == brute_force(texts)
+    found = NearDuplicates(0.85, block_shingles=block_shingles).groups(documents(spark, texts))
+    assert sorted(map(tuple, found.collect())) == brute_force(texts, 85)
 
 
 def test_query_equals_its_sql(spark, source):
@@ -104,7 +104,7 @@ def test_each_coordinate_is_the_minimum_under_one_more_turn_of_the_same_permutat
 
 
 def test_signatures_estimate_similarity_and_bands_catch_pairs_at_the_threshold():
-    minhash, rng = CirculantMinHash(), np.random.default_rng(0)
+    minhash, rng = CirculantMinHash.catching(0.85, 3e-7, 5), np.random.default_rng(0)
     unions = rng.integers(0, 2**64, (1000, 200), np.uint64)
     left = np.array([minhash.signature(union[:185]) for union in unions])
     right = np.array([minhash.signature(union[15:]) for union in unions])

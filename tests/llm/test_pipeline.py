@@ -43,7 +43,7 @@ def test_the_decisions_of_every_stage_take_effect(spark, source, library_ids):
     assert set(good) < set(given)
     assert {row.doc_id for row in good} & labels.keys() == {n for n in labels if labels[n]}
 
-    verdicts = brute_force([row.text for row in good])
+    verdicts = brute_force([row.text for row in good], 80)
     assert distinct == [row for row, (*_, kept) in zip(good, verdicts) if kept] != good
 
     leaking = {row.doc_id for row in find_secrets(tables[2]).collect() if row.secrets}
