@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitscape.llm import bpe, mixing, queries, secret_scan
+from permitscape.llm.near_duplicates import NearDuplicates
 from permitscape.llm.tables import read_table
-from permitscape.runtime.scratch import materialize
+from permitscape.runtime.scratch import scratch_folder, scratch_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -23,8 +24,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the one row with the smallest id of each group of near duplicates or repeated rows."""
-    return queries.NEAR_DUPLICATES.drop(docs)
+    """Keep one row, with the smallest id, of each group that similarities of 0.8 or more link."""
+    return NearDuplicates(threshold=0.8).drop(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,12 +65,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents.
 
     What a stage keeps is written as Parquet to the shared checkpoint folder and read again by the
-    next, so a lost executor repeats tasks of one stage only.
+    next, so a lost executor repeats tasks of one stage only. Its working tables are then freed.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
     *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in earlier:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return last(spark, docs, sf_dir)
 
 
