@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 * 1024 * 1024
 
+# Spark's default batch of 10,000 rows is tens of megabytes of documents, and is held several times
+# over outside the heap. A session that sets no limit of its own gets this one.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024 * 1024
+
 Kernel = Callable[[pa.Array], pa.Array]
 
 # Kernels travel with their tasks, so executors do not need this package installed.
@@ -23,8 +28,8 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]
     """Consecutive slices of strings, or structs of them, of about ``max_bytes`` plus one value."""
     fields = values.flatten() if pa.types.is_struct(values.type) else [values]
     sizes = sum(pc.binary_length(field).fill_null(0).to_numpy() for field in fields)
-    ends = np.cumsum(sizes, dtype=np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // max_bytes)) + 1), len(values)]
+    starts = offsets(sizes)[:-1]
+    cuts = [0, *(np.flatnonzero(np.diff(starts // max_bytes)) + 1), len(values)]
     for start, stop in zip(cuts, cuts[1:]):
         if stop > start:
             yield values.slice(start, stop - start)
@@ -36,7 +41,10 @@ def batched(kernel: Kernel, values: Column, returns: str, max_bytes: int = SLICE
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(kernel, slices(batch, max_bytes))
+        pa.default_memory_pool().release_unused()
 
+    settings = SparkSession.active().conf
+    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
     # Otherwise a filter on the result is pushed below it, and the kernel runs a second time.
     return F.arrow_udf(apply, returns).asNondeterministic()(values)
 
@@ -83,7 +91,9 @@ def offsets(lengths: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices of all the given ranges, one after the other."""
     bounds = offsets(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+    indices = np.repeat(starts - bounds[:-1], lengths)
+    indices += np.arange(bounds[-1])
+    return indices
 
 
 def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:

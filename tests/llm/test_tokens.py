@@ -141,4 +141,4 @@ def test_slices_cover_a_batch_in_order_and_bound_its_bytes():
     texts = ["x" * size for size in (0, 3, 50, 4, 4, 4, 0, 9)]
     parts = [part.to_pylist() for part in slices(pa.array(texts), 10)]
     assert sum(parts, []) == texts
-    assert all(len("".join(part[1:])) < 10 for part in parts)
+    assert all(len("".join(part[:-1])) < 10 for part in parts)
