@@ -68,9 +68,11 @@ class NearDuplicates:
         """Exactly one whole row of each group, with its smallest id; also of repeated rows."""
         row, copy = spare_name(docs, "row"), spare_name(docs, "copy")
         firsts = _first_rows(self._label_nodes(docs, self._sketch(docs)))
-        distinct = top_per_group(docs.withColumn(row, self._row), [row], [row], 1, copy)
-        kept = attach(distinct, firsts.select(F.col("first").alias(row)), [row], "left_semi")
-        return kept.drop(row, copy)
+        # As text, the key needs no cast in the join, which then reuses the shuffle of the window.
+        keyed = docs.withColumn(row, self._row.cast("string"))
+        wanted = firsts.select(F.col("first").cast("string").alias(row))
+        distinct = top_per_group(keyed, [row], [row], 1, copy)
+        return attach(distinct, wanted, [row], "left_semi").drop(row, copy)
 
     @property
     def _row(self) -> Column:
