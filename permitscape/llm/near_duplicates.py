@@ -26,6 +26,11 @@ from permitscape.operators.ranking import keep_first, top_per_group
 from permitscape.operators.relational import lookup_join
 from permitscape.runtime.scratch import materialize
 
+# Comparisons grow with the number of texts too, so a block takes no more short ones than this.
+BLOCK_TEXTS = 256
+# In a bucket of more blocks, weeding out by shingle counts costs less than the tiles it saves.
+CROWDED_BLOCKS = 16
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -101,7 +106,9 @@ class NearDuplicates:
         spokes = _around_pivots(members)
 
         links = materialize(self._pivot_links(spokes, texts))
-        labelled = materialize(_with_component(spokes.drop("pivot"), connected_components(links)))
+        load = F.greatest("n_shingles", F.lit(self.block_shingles // BLOCK_TEXTS)).alias("load")
+        weighed = spokes.select("bucket", "node", load)
+        labelled = materialize(_with_component(weighed, connected_components(links)))
         links = links.unionByName(materialize(self._remaining_links(labelled, texts)))
         final = _with_component(nodes, connected_components(links))
         return materialize(final.select("digest", "row", "component"))
@@ -118,9 +125,9 @@ class NearDuplicates:
         return with_texts.where(linked).select("node", "pivot").toDF("left", "right")
 
     def _remaining_links(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """Links between the components of a bucket, from (bucket, node, n_shingles, component)."""
+        """Links between the components of a bucket, from (bucket, node, load, component)."""
         unsettled = materialize(_unsettled(members))
-        crowded = unsettled.where(F.col("total") > self.block_shingles)
+        crowded = unsettled.where(F.col("total") > CROWDED_BLOCKS * self.block_shingles)
         if not crowded.isEmpty():
             hopeful = lookup_join(unsettled, self._loners(crowded, texts), ["node"], "left_anti")
             unsettled = _unsettled(materialize(hopeful.select(members.columns)))
@@ -177,8 +184,8 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components, with the shingles of all and the largest."""
-    shares = members.groupBy("bucket", "component").agg(F.sum("n_shingles").alias("total"))
+    """The members of buckets with several components, with the load of all and of the largest."""
+    shares = members.groupBy("bucket", "component").agg(F.sum("load").alias("total"))
     buckets = shares.groupBy("bucket").agg(
         F.sum("total").alias("total"), F.max(F.struct("total", "component")).alias("largest")
     )

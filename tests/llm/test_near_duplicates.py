@@ -65,8 +65,8 @@ def hard_corpus():
     ]
 
 
-@pytest.mark.parametrize("block_shingles", [250_000, 1_500])
-def test_groups_equal_brute_force_with_small_and_crowded_buckets(spark, block_shingles):
+@pytest.mark.parametrize("block_shingles", [250_000, 1_500, 60])
+def test_groups_equal_brute_force_in_whole_tiled_and_crowded_buckets(spark, block_shingles):
     texts = hard_corpus()
     random.Random(block_shingles).shuffle(texts)
     found = NearDuplicates(0.85, block_shingles=block_shingles).groups(documents(spark, texts))
