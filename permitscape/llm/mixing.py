@@ -9,8 +9,8 @@ from permitscape.llm.columns import WORD, count_matches, spare_name, text_of
 from permitscape.operators.ranking import with_rank
 from permitscape.runtime.scratch import materialize
 
-# A source's documents are first summed in 2**12 slices of their random order.
-SLICE_BITS = 12
+# The random order of a source's documents is searched in 2**8 slices at a time.
+SLICE_BITS = 8
 
 
 def mix_sources(
@@ -44,7 +44,7 @@ def mix_sources(
     draw = F.xxhash64(F.lit(seed), id_col, text_of(text_col))
     draws = materialize(
         docs.select(F.col(source_col).alias("source"), size.alias("size"), draw.alias("draw"))
-    ).withColumn("slice", F.shiftright("draw", 64 - SLICE_BITS))
+    )
 
     offered = weights.select(
         F.col(source_col).alias("source"), F.nanvl(F.col("weight"), F.lit(0.0)).alias("weight")
@@ -107,23 +107,26 @@ def fill_targets(sources: DataFrame, total_epochs: float, max_epochs: float) ->
 def _with_last_draw(plans: DataFrame, draws: DataFrame) -> DataFrame:
     """Add the highest draw that a source's fractional epoch takes; null if it takes none.
 
-    Slice totals show in which slice the epoch ends, and only that slice is put in order.
+    The totals of equal slices of the order show in which one the epoch ends. That slice is cut up
+    in turn until it holds a single draw, so no source is ever sorted or gathered.
     """
     key = F.struct("source").alias("key")
-    draws = draws.select(key, "slice", "draw", "size")
     fraction = F.col("target") - F.col("epochs") * F.col("source_size")
-    wanted = plans.select(key, fraction.alias("wanted")).where(F.col("wanted") > 0)
-
-    def reach(totals: DataFrame, order: str) -> DataFrame:
-        """The row of each source in which the wanted words run out, and how many it owes."""
-        before = F.sum("size").over(Window.partitionBy("key").orderBy(order)) - F.col("size")
-        owed = totals.withColumn("wanted", F.col("wanted") - before)
-        return owed.where((F.col("wanted") > 0) & (F.col("wanted") <= F.col("size")))
-
-    total = F.sum("size").alias("size")
-    last_slice = reach(draws.groupBy("key", "slice").agg(total).join(wanted, "key"), "slice")
-    in_last_slice = draws.join(materialize(last_slice.drop("size")), ["key", "slice"])
-    last = reach(in_last_slice.groupBy("key", "wanted", "draw").agg(total), "draw")
+    last = plans.select(key, fraction.alias("wanted"))
+    inside = draws.select(key, "draw", "size")
+    before = F.sum("size").over(Window.partitionBy("key").orderBy("slice")) - F.col("size")
+    for shift in range(64 - SLICE_BITS, -1, -SLICE_BITS):
+        sliced = inside.withColumn("slice", F.shiftright("draw", shift))
+        last = materialize(
+            sliced.groupBy("key", "slice")
+            .agg(*map(F.expr, ("sum(size) AS size", "min(draw) AS first", "max(draw) AS draw")))
+            .join(last.select("key", "wanted"), "key")
+            .withColumn("wanted", F.col("wanted") - before)
+            .where("wanted > 0 AND wanted <= size")
+        )
+        if last.where("first < draw").isEmpty():
+            break
+        inside = materialize(sliced.join(last, ["key", "slice"], "semi"))
     nearer_without = (2 * F.col("wanted") < F.col("size")).cast("long")
     cuts = last.select("key", F.try_subtract("draw", nearer_without).alias("last_draw"))
     return plans.select("*", key).join(cuts, "key", "left").drop("key")
