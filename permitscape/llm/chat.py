@@ -36,7 +36,7 @@ def unescape(text: Column) -> Column:
 def format_conversations(
     turns: DataFrame,
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int = 1024,
+    turns_per_part: int | None = 1024,
     id_col: str = "conv_id",
     turn_col: str = "turn",
     role_col: str = "role",
@@ -48,20 +48,22 @@ def format_conversations(
 
     Part p holds the turns numbered from p × ``turns_per_part`` on, so an ordinary conversation is
     one row, and a runaway one is spread over many rows and tasks. Parts are transcripts in their
-    own right, and joined in order they are the transcript of the whole.
+    own right, and joined in order they are the transcript of the whole. With ``None``, every
+    conversation is one part, number 0.
 
-    Turns go by number, then role and text. Those without a number come last, in a null part.
+    Turns go by number, then role and text. Those without a number come last, in a null part if any.
     Repeated rows are repeated turns, a null role or text is empty, and rows without an id form one
     conversation. Other columns are ignored.
     """
-    if turns_per_part < 1:
+    if turns_per_part is not None and turns_per_part < 1:
         raise ValueError("turns_per_part must be at least 1")
     turn = F.struct(
+        F.isnull(turn_col).alias("unnumbered"),
         F.col(turn_col).alias("number"),
         text_of(role_col).alias("role"),
         text_of(text_col).alias("text"),
     )
-    part = F.floor(F.col(turn_col) / turns_per_part)
+    part = F.floor(F.col(turn_col) / turns_per_part if turns_per_part else F.lit(0))
     gathered = (
         turns.select(F.col(id_col).alias("id"), part.alias("part"), turn.alias("turn"))
         .groupBy("id", "part")

@@ -38,7 +38,7 @@ def test_adjacent_turns_of_a_role_share_a_block(spark):
     assert (part, [formatted[start:end] for start, end in spans]) == (0, ["😀!", "c"])
 
 
-@pytest.mark.parametrize("turns_per_part", [1024, 3])
+@pytest.mark.parametrize("turns_per_part", [1024, 3, None])
 def test_any_turns_read_back_exactly(spark, turns_per_part):
     rng = random.Random(0)
     parts = [chat.BLOCK_START, chat.BLOCK_END, chat.TURN_BREAK, *"<<||\\\\>\n $é😀", "assistant\n"]
