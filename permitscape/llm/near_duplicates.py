@@ -106,9 +106,7 @@ class NearDuplicates:
         spokes = _around_pivots(members)
 
         links = materialize(self._pivot_links(spokes, texts))
-        load = F.greatest("n_shingles", F.lit(self.block_shingles // BLOCK_TEXTS)).alias("load")
-        weighed = spokes.select("bucket", "node", load)
-        labelled = materialize(_with_component(weighed, connected_components(links)))
+        labelled = materialize(_with_component(spokes.drop("pivot"), connected_components(links)))
         links = links.unionByName(materialize(self._remaining_links(labelled, texts)))
         final = _with_component(nodes, connected_components(links))
         return materialize(final.select("digest", "row", "component"))
@@ -125,12 +123,15 @@ class NearDuplicates:
         return with_texts.where(linked).select("node", "pivot").toDF("left", "right")
 
     def _remaining_links(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """Links between the components of a bucket, from (bucket, node, load, component)."""
-        unsettled = materialize(_unsettled(members))
+        """Links between the components of a bucket, from (bucket, node, n_shingles, component)."""
+        unsettled = materialize(self._unsettled(members))
         crowded = unsettled.where(F.col("total") > CROWDED_BLOCKS * self.block_shingles)
         if not crowded.isEmpty():
-            hopeful = lookup_join(unsettled, self._loners(crowded, texts), ["node"], "left_anti")
-            unsettled = _unsettled(materialize(hopeful.select(members.columns)))
+            counted = lookup_join(unsettled, self._shared_shingles(crowded, texts), ["node"])
+            at_most = F.coalesce("n_shared", "n_shingles")
+            least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - at_most, F.lit(0))
+            hopeful = counted.where(self._test.reaches(at_most, least_union))
+            unsettled = self._unsettled(materialize(hopeful.select(members.columns)))
         test, tiles = self._test, _in_tiles(unsettled.join(texts, "node"), self.block_shingles)
         return (
             tiles.select("bucket", "low", "high", "node", "component", "probe", "text")
@@ -138,10 +139,28 @@ class NearDuplicates:
             .applyInArrow(lambda tile: test.spanning_links(tile), "left long, right long")
         )
 
-    def _loners(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """The nodes that share too few shingles with all other components together to be linked.
+    def _unsettled(self, members: DataFrame) -> DataFrame:
+        """The members of buckets with several components.
 
-        In linear work, this empties the huge buckets that a common passage makes.
+        Each gets its bucket's ``total`` load, ``largest`` component and ``smallest`` set size.
+        """
+        load = F.greatest("n_shingles", F.lit(self.block_shingles // BLOCK_TEXTS))
+        shares = members.groupBy("bucket", "component").agg(
+            F.sum(load).alias("total"), F.min("n_shingles").alias("smallest")
+        )
+        buckets = shares.groupBy("bucket").agg(
+            F.sum("total").alias("total"),
+            F.max(F.struct("total", "component")).alias("largest"),
+            F.min("smallest").alias("smallest"),
+        )
+        divided = buckets.where(F.col("largest.total") < F.col("total"))
+        return lookup_join(members, divided, ["bucket"], "inner")
+
+    def _shared_shingles(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """How many of each node's shingles any other component has, which bounds its similarities.
+
+        In linear work, that bound clears a huge bucket of the texts that only share a passage, and
+        of the copies that were edited too much.
         """
         shingles = batched(self._test.listed_sets, F.col("text"), "array<long>")
         uses = (
@@ -154,8 +173,7 @@ class NearDuplicates:
         return (
             lookup_join(uses, across.where("shared"), ["shingle"])
             .groupBy("node")
-            .agg(self._test.reaches(F.count("shared"), F.count("*")).alias("hopeful"))
-            .where(~F.col("hopeful"))
+            .agg(F.count("shared").alias("n_shared"))
         )
 
 
@@ -183,16 +201,6 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components, with the load of all and of the largest."""
-    shares = members.groupBy("bucket", "component").agg(F.sum("load").alias("total"))
-    buckets = shares.groupBy("bucket").agg(
-        F.sum("total").alias("total"), F.max(F.struct("total", "component")).alias("largest")
-    )
-    divided = buckets.where(F.col("largest.total") < F.col("total"))
-    return lookup_join(members, divided, ["bucket"], "inner")
-
-
 def _in_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     """Repeat each member for every tile, a pair (low, high) of blocks of its bucket, that needs it.
 
