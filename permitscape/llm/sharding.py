@@ -11,6 +11,7 @@ from permitscape.llm.columns import spare_name
 MULTIPLIER = 2862933555777941757
 # A key jumps about ln(shards) times. More than 128 jumps have a chance below 1e-50.
 MAX_JUMPS = 128
+SLICES_PER_PARTITION = 8
 
 _LOW_BITS = 0xFFFFFFFF
 
@@ -58,29 +59,25 @@ def shard_of(key: Column, n_shards: int) -> Column:
 
 
 def assign_shards(
-    rows: DataFrame,
-    n_shards: int,
-    key_col: str = "doc_id",
-    tie_cols: Sequence[str] = (),
-    n_slices: int = 65_536,
+    rows: DataFrame, n_shards: int, key_col: str = "doc_id", tie_cols: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``shard``, which only the key and ``n_shards`` decide, and a gapless ``slot`` in it.
 
-    Slots count from 0 in a fixed pseudo-random order. The shards are cut into ``n_slices`` slices
-    in all, each numbered on its own from a precomputed offset, so no task sorts a whole shard.
-    Only those offsets are broadcast.
+    Slots count from 0 in a fixed pseudo-random order. That order is cut into a few slices per
+    shuffle partition, each numbered on its own from a precomputed offset, so no task sorts a whole
+    shard. Only those offsets are broadcast.
 
     Equal keys, null ones too, share a shard and get different slots. ``tie_cols`` order them and
     spread a very common key over the slices. Repeated rows get consecutive slots.
     """
     draw, part, offset = (spare_name(rows, stem) for stem in ("draw", "part", "offset"))
-    per_shard = max(1, n_slices // max(n_shards, 1))
+    shard = shard_of(F.col(key_col), n_shards)
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = max(1, SLICES_PER_PARTITION * n_partitions // n_shards).bit_length()
+    slice_number = F.col("shard").cast("long") * 2**bits + F.shiftrightunsigned(draw, 64 - bits)
     placed = rows.withColumns(
-        {
-            "shard": shard_of(F.col(key_col), n_shards),
-            draw: F.xxhash64(F.lit("slot"), key_col, *tie_cols),
-        }
-    ).withColumn(part, F.col("shard") * per_shard + F.pmod(F.col(draw), F.lit(per_shard)))
+        {"shard": shard, draw: F.xxhash64(F.lit("slot"), key_col, *tie_cols)}
+    ).withColumn(part, slice_number)
 
     through_part = Window.partitionBy("shard").orderBy(part)
     offsets = (

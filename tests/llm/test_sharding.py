@@ -47,13 +47,14 @@ def test_a_new_shard_takes_only_its_fair_share_and_nothing_else_moves(spark):
     assert len(moved) == pytest.approx(2_000, rel=0.08)
 
 
-def test_shards_are_even_and_slots_do_not_depend_on_the_layout(spark):
-    placed = assign_shards(spark.range(24_000), 24, "id", n_slices=100)
+def test_shards_are_even_and_slots_do_not_depend_on_the_layout(spark, configure):
+    placed = assign_shards(spark.range(24_000), 24, "id")
     assert_native(placed)
     rows = sorted(placed.select("id", "shard", "slot").collect())
     assert_gapless(rows)
     assert all(880 < size < 1120 for size in Counter(row.shard for row in rows).values())
-    again = assign_shards(spark.range(24_000).repartition(5), 24, "id", n_slices=100)
+    configure({"spark.sql.shuffle.partitions": "50"})
+    again = assign_shards(spark.range(24_000).repartition(5), 24, "id")
     assert sorted(again.select("id", "shard", "slot").collect()) == rows
 
 
