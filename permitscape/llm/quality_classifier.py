@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from permitscape.llm.batches import batched
 from permitscape.llm.columns import text_of
 from permitscape.llm.text_statistics import STATISTICS, text_statistics
-from permitscape.operators.relational import lookup_join
 from permitscape.runtime.scratch import materialize, scratch_scope
 
 # Statistics are measured in deviations of at least MIN_SPREAD and clipped at MAX_DEVIATIONS. So
@@ -24,6 +23,8 @@ from permitscape.runtime.scratch import materialize, scratch_scope
 MIN_SPREAD = 0.02
 MAX_DEVIATIONS = 4.0
 CALIBRATION_STEPS = 1000
+# Up to this many ids with their labels, 16 MB, are broadcast.
+MAX_BROADCAST_LABELS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -82,14 +83,11 @@ def fit_quality_model(
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
     targets = known.where("label IN (0, 1)").groupBy("id").agg(F.avg("label").alias("label"))
-    measured = docs.select(
-        F.col(id_col).alias("id"),
-        batched(_listed_statistics, text_of(text_col), "array<double>").alias("statistics"),
-    )
+    texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     random = np.random.default_rng(seed)
     frequencies = random.normal(size=(len(STATISTICS), n_frequencies)) / bandwidth
     with scratch_scope():
-        examples = materialize(lookup_join(measured, targets, ["id"], "inner").drop("id"))
+        examples = materialize(_examples(texts, materialize(targets)))
         each = [F.col("statistics")[n] for n in range(len(STATISTICS))]
         base_rate, center, spread = examples.agg(
             F.coalesce(F.avg("label"), F.lit(0.5)),
@@ -106,6 +104,14 @@ def fit_quality_model(
     return QualityModel(features, weights, *isotonic_curve(steps or [(0.0, 1, base_rate)]))
 
 
+def _examples(texts: DataFrame, targets: DataFrame) -> DataFrame:
+    """(statistics, label) of the labelled texts. Either way, no text is shuffled to find them."""
+    statistics = batched(_listed_statistics, F.col("text"), "array<double>").alias("statistics")
+    if targets.count() <= MAX_BROADCAST_LABELS:
+        return texts.join(F.broadcast(targets), "id").select(statistics, "label")
+    return texts.select("id", statistics).join(targets, "id").drop("id")
+
+
 def normal_equations(
     examples: DataFrame, features: FourierMap, base_rate: float
 ) -> tuple[np.ndarray, np.ndarray]:

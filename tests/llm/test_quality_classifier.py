@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from permitscape.llm import queries
+from permitscape.llm import quality_classifier, queries
 from permitscape.llm.quality_classifier import (
     FourierMap,
     fit_quality_model,
@@ -110,7 +110,9 @@ def test_statistics_of_a_hand_worked_text():
     assert dict(zip(STATISTICS, worked)) == pytest.approx(expected)
 
 
-def test_odd_rows_and_odd_labels_all_get_a_score(spark):
+@pytest.mark.parametrize("broadcast_limit", [1_000, 0])
+def test_odd_rows_and_odd_labels_all_get_a_score(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(quality_classifier, "MAX_BROADCAST_LABELS", broadcast_limit)
     docs = odd_documents(spark, "score", "label", "statistics", "id")
     labels = [(1, 1), (1, 1), (3, 0), (4, 0), (6, 1), (6, 0), (None, 1), (2, None), (5, 7), (99, 0)]
     rows = fit_quality_model(docs, frame(spark, LABELS, labels)).score(docs).collect()
