@@ -125,12 +125,12 @@ class NearDuplicates:
     def _remaining_links(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Links between the components of a bucket, from (bucket, node, n_shingles, component)."""
         unsettled = materialize(self._unsettled(members))
-        crowded = unsettled.where(F.col("total") > CROWDED_BLOCKS * self.block_shingles)
-        if not crowded.isEmpty():
-            counted = lookup_join(unsettled, self._shared_shingles(crowded, texts), ["node"])
-            at_most = F.coalesce("n_shared", "n_shingles")
-            least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - at_most, F.lit(0))
-            hopeful = counted.where(self._test.reaches(at_most, least_union))
+        crowded = F.col("total") > CROWDED_BLOCKS * self.block_shingles
+        if not unsettled.where(crowded).isEmpty():
+            shared = self._shared_shingles(unsettled.where(crowded), texts)
+            least_union = F.expr("n_shingles + greatest(smallest - n_shared, 0)")
+            may_link = ~crowded | self._test.reaches(F.col("n_shared"), least_union)
+            hopeful = lookup_join(unsettled, shared, ["node"]).where(may_link)
             unsettled = self._unsettled(materialize(hopeful.select(members.columns)))
         test, tiles = self._test, _in_tiles(unsettled.join(texts, "node"), self.block_shingles)
         return (

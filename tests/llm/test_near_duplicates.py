@@ -73,6 +73,16 @@ def test_groups_equal_brute_force_in_whole_tiled_and_crowded_buckets(spark, bloc
     assert sorted(map(tuple, found.collect())) == brute_force(texts, 85)
 
 
+def test_a_text_cleared_from_a_crowded_bucket_keeps_its_links_elsewhere(spark):
+    contents = [*map(prose, range(20)), edited(prose(0), 0)]
+    texts = frame(spark, "node long, text string", enumerate(contents))
+    buckets = {1: range(20), 2: (0, 20)}
+    rows = [(bucket, n, 116, n) for bucket, nodes in buckets.items() for n in nodes]
+    members = frame(spark, "bucket long, node long, n_shingles long, component long", rows)
+    links = NearDuplicates(block_shingles=120)._remaining_links(members, texts).collect()
+    assert {frozenset(link) for link in links} == {frozenset((0, 20))}
+
+
 def test_query_equals_its_sql(spark, source):
     found = queries.duplicate_groups(spark, source).collect()
     assert sorted(map(tuple, found)) == sorted(sql_rows(sql.DUPLICATE_GROUPS, source))
