@@ -83,11 +83,10 @@ def nearest_neighbor(
     nearer target could lie outside them, and goes into the parts of a cell that has more than
     ``max_candidates``. Each step takes only the searches still open, and no distance is too far.
     """
-    sites = materialize(
-        top_per_group(targets, ["x", "y"], ["target_id"], 2).selectExpr(
-            "x AS tx", "y AS ty", "target_id"
-        )
-    )
+    in_plane = "abs(x) + abs(y) < double('inf')"
+    named = targets.where(in_plane).dropna(subset="target_id")
+    lowest_two = top_per_group(named, ["x", "y"], ["target_id"], 2)
+    sites = materialize(lowest_two.selectExpr("x AS tx", "y AS ty", "target_id"))
     n_sites, spread, first_id, last_id = sites.selectExpr(
         "count(*)", "greatest(stddev_pop(tx), stddev_pop(ty))", "min(target_id)", "max(target_id)"
     ).first()
@@ -97,7 +96,7 @@ def nearest_neighbor(
 
     search = F.struct("x", "y", (F.col(quoted(own_id)) if own_id else no_id).alias("own"))
     levels = [round(math.log2((spread or 1.0) * _SIDE_IN_SPREADS / math.sqrt(n_sites)))]
-    searching = points.select(search.alias("search")).select("search.*").distinct()
+    searching = points.where(in_plane).select(search.alias("search")).select("search.*").distinct()
     if first_id == last_id:
         searching = searching.where(~F.col("own").eqNullSafe(first_id))
     no_match = F.when(F.lit(False), F.struct(F.lit(0.0).alias("squared"), no_id.alias("target_id")))

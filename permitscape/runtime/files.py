@@ -37,7 +37,7 @@ def fingerprint(spark: SparkSession, location: str) -> str:
     """The place, total size and modification time of a file or folder."""
     file_system, path = _resolve(spark, location)
     status = file_system.getFileStatus(path)
-    size = file_system.getContentSummary(path).getLength()
+    size = total_size(spark, location)
     return f"{status.getPath().toString()} {size} {status.getModificationTime()}"
 
 
@@ -48,14 +48,18 @@ def total_size(spark: SparkSession, location: str) -> int:
 
 
 def data_files(spark: SparkSession, location: str) -> dict[str, str]:
-    """A file, or the visible files in a folder, each with a text that changes when it does."""
+    """A file, or the visible files below a folder, each with a text that changes when it does."""
     file_system, path = _resolve(spark, location)
-    return {
-        name: f"{status.getLen()} {status.getModificationTime()}"
-        for status in file_system.listStatus(path)
-        if (name := status.getPath().toString()).rpartition("/")[2][0] not in "._"
-        and status.isFile()
-    }
+    found = {}
+    for status in file_system.listStatus(path):
+        name = status.getPath().toString()
+        if name.rpartition("/")[2].startswith((".", "_")):
+            continue
+        if status.isFile():
+            found[name] = f"{status.getLen()} {status.getModificationTime()}"
+        else:
+            found |= data_files(spark, name)
+    return found
 
 
 def first_line(spark: SparkSession, location: str) -> str | None:

@@ -8,7 +8,7 @@ from permitscape.operators.ranking import with_rank
 from permitscape.operators.relational import union_all
 from permitscape.runtime import files
 from permitscape.sources.schemas import RawTable
-from permitscape.sources.tables import literal_table, read_csv, same_header_groups
+from permitscape.sources.tables import read_csv, same_header_groups
 
 FORMATS = ("parquet", "csv", "json", "jsonl")
 
@@ -55,20 +55,22 @@ def read_raw(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
     path, file_format = locate(spark, folder, table)
     paths = sorted(files.data_files(spark, path)) if file_format == "csv" else [path]
     raw = read_files(spark, paths, file_format, table)
+    if raw is None:
+        raise MissingColumnsError(f"{path} has no header")
     return _spread_single_file(raw, table, path, file_format)
 
 
 def read_files(
     spark: SparkSession, paths: list[str], file_format: str, table: RawTable, first_row_id: int = 1
-) -> DataFrame:
-    """``read_raw`` for given files. Rows that need numbering count from ``first_row_id``."""
+) -> DataFrame | None:
+    """``read_raw`` for given files, with any numbering from ``first_row_id``; ``None`` if blank."""
     layouts = _scan(spark, paths, file_format, table)
     for stored in layouts:
         if needed := table.types.keys() - {*stored.columns, *table.optional, "row_id"}:
             where = stored.inputFiles()[0]
             raise MissingColumnsError(f"{where} lacks the columns {', '.join(sorted(needed))}")
     if not layouts:
-        return literal_table(spark, [], table.schema)
+        return None
     if not _lack_row_ids(layouts, table):
         return union_all(stored.selectExpr(*_declared(stored, table)) for stored in layouts)
     places = [f"{place} AS {name}" for name, place in _PLACE_IN_FILES.items()]

@@ -2,7 +2,6 @@
 
 import math
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -34,15 +33,20 @@ def backfill(feed: Feed, source: str, batches: int = 3) -> DataFrame:
         progress = None
     progress = progress or {"files": {}, "rows": 0, "copies": []}
     new = sorted(listed.keys() - progress["files"].keys())
-    if new and not in_place:
-        progress["copies"].append(uuid.uuid4().hex)
-        raw = read_files(spark, new, file_format, feed.source, first_row_id=progress["rows"] + 1)
-        progress["rows"] += _copy(raw, _landing(feed, progress["copies"][-1:]), batches)
+    landing, n_new_files = path, len(new)
+    if not in_place:
+        next_id = progress["rows"] + 1
+        raw = read_files(spark, new, file_format, feed.source, next_id) if new else None
+        if raw is not None:
+            progress["copies"].append(uuid.uuid4().hex)
+            copy = f"{feed.folder}/landing/{progress['copies'][-1]}"
+            progress["rows"] += _copy(raw, copy, batches)
+            n_new_files = len(files.data_files(spark, copy))
+        # Only finished copies are named, so what a stopped one left behind is never read.
+        landing = f"{feed.folder}/landing/{{{','.join(progress['copies'])}}}"
     _progress(feed).append(progress | {"files": listed})
 
-    arrivals = new if in_place else files.data_files(spark, _landing(feed, progress["copies"][-1:]))
-    landing = path if in_place else _landing(feed, progress["copies"])
-    feed.start(landing, math.ceil(max(len(arrivals or listed), 1) / batches)).awaitTermination()
+    feed.start(landing, math.ceil((n_new_files or len(listed) or 1) / batches)).awaitTermination()
     return feed.read()
 
 
@@ -50,12 +54,6 @@ def _progress(feed: Feed) -> files.Journal:
     return files.Journal(feed.layers.spark, f"{feed.folder}/_source")
 
 
-def _landing(feed: Feed, copies: Sequence[str]) -> str:
-    """A path pattern for finished copies. What a stopped copy left behind is never matched."""
-    names = ",".join(copies)
-    return f"{feed.folder}/landing/{names if len(copies) == 1 else '{' + names + '}'}"
-
-
 def _only_grew(feed: Feed, seen: dict, listed: dict, file_format: str) -> bool:
     """Whether all rows seen so far are still there, under the same ids."""
     if any(listed.get(name) != version for name, version in seen.items()):

@@ -63,6 +63,9 @@ def test_json_records_may_lack_keys(spark, tmp_path, suffix):
 def test_absent_tables_and_columns_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=STATIONS.name):
         read_raw(spark, str(tmp_path), STATIONS)
+    (tmp_path / f"{STATIONS.name}.csv").touch()
+    with pytest.raises(MissingColumnsError, match="no header"):
+        read_raw(spark, str(tmp_path), STATIONS)
     (tmp_path / f"{STATIONS.name}.csv").write_text("stop_name,line,borough\n")
     with pytest.raises(MissingColumnsError, match="gtfs_latitude, gtfs_longitude"):
         read_raw(spark, str(tmp_path), STATIONS)

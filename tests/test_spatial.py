@@ -74,6 +74,8 @@ def test_points_without_a_candidate_stay_unmatched(spark, places):
     assert column(nearest_distance(points, nobody, AREA), "distance") == [None, None]
     assert column(nearest_neighbor(points, nobody), "target_id") == [None, None]
     assert column(nearest_neighbor(points, only_first, "id"), "target_id", "id") == [None, 0]
+    nowhere = frame(spark, "x double, y double", [(float("nan"), 0.0), (None, 0.0)])
+    assert column(nearest_neighbor(nowhere, only_first), "target_id") == [None, None]
 
 
 @pytest.mark.parametrize("radius", [0, 3, 120])
