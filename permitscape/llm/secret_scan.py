@@ -19,7 +19,7 @@ class SecretRule:
     """A kind of secret: the leftmost non-overlapping matches of ``pattern``.
 
     A match whose ``group`` has fewer than ``min_length`` characters is dropped, but still uses up
-    its text. The pattern must mean the same in Java and Python, and cannot match the empty text.
+    its text. The pattern is a Java regex that cannot match the empty text.
     """
 
     kind: str
@@ -28,7 +28,7 @@ class SecretRule:
     min_length: int = 0
 
     def __post_init__(self) -> None:
-        if trigrams.shortest_match(self.pattern) == 0:
+        if trigrams.matches_empty_text(self.pattern):
             raise ValueError(f"the pattern of {self.kind!r} can match the empty text")
 
 

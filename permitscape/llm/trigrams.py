@@ -5,6 +5,7 @@ queries are lower-cased and queries use ASCII trigrams only, so one index serves
 case rule. A query may admit texts that do not match, but never excludes one that does.
 """
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 # Beyond this many alternative spellings, a part of a pattern is treated as unknown text.
 MAX_SPELLINGS = 8
 _BITS_PER_MASK = 63
+# Intersected and nested character classes, and Unicode case folding.
+_READ_OTHERWISE_BY_JAVA = re.compile(r"&&|\[[^\]]*\[|\(\?[a-z]*[uU]")
 
 
 @dataclass(frozen=True)
@@ -49,16 +52,25 @@ def _any_of(terms: Iterable[Query]) -> Query:
 
 
 def trigram_query(pattern: str) -> Query:
-    """What a text must hold to match ``pattern``; ``EVERY_TEXT`` if no trigram is mandatory.
+    """What a text must hold to match a Java regex; ``EVERY_TEXT`` if no trigram is mandatory.
 
-    The pattern must be in the syntax that Java and Python share.
+    That is also the answer for a pattern beyond the syntax that Java and Python share.
     """
-    return _required(regex_syntax.parse(pattern))
+    parsed = _parse(pattern)
+    return EVERY_TEXT if parsed is None else _required(parsed)
 
 
-def shortest_match(pattern: str) -> int:
-    """The fewest characters that ``pattern`` can match."""
-    return regex_syntax.parse(pattern).getwidth()[0]
+def matches_empty_text(pattern: str) -> bool:
+    """Whether ``pattern`` is known to allow a match of no characters."""
+    parsed = _parse(pattern)
+    return parsed is not None and parsed.getwidth()[0] == 0
+
+
+def _parse(pattern: str) -> regex_syntax.SubPattern | None:
+    try:
+        return None if _READ_OTHERWISE_BY_JAVA.search(pattern) else regex_syntax.parse(pattern)
+    except re.error:
+        return None
 
 
 def _required(sequence) -> Query:
