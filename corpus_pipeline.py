@@ -6,6 +6,9 @@ sources are values like any other, further columns pass through whatever their n
 table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from permitscape.llm import bpe, mixing, queries, secret_scan
 from permitscape.llm.near_duplicates import NearDuplicates
 from permitscape.llm.tables import read_table
 from permitscape.runtime.scratch import scratch_folder, scratch_scope
+from permitscape.runtime.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -76,6 +80,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--source", required=True, help="folder of documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the encoded corpus")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    options = parser.parse_args(arguments)
+    run(spark or build_session(options.master), options.source).write.parquet(options.output)
+
+
 def _working_names(docs: DataFrame) -> list[str]:
     numbered = enumerate(docs.columns)
     return [name if name in DOCUMENT_COLUMNS else f"extra_{n}" for n, name in numbered]
@@ -88,3 +102,7 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 
 def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
     return result.select(_working_names(docs)).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()
