@@ -35,7 +35,7 @@ def source(spark, source, tmp_path):
     return str(tmp_path)
 
 
-def test_the_decisions_of_every_stage_take_effect(spark, source, library_ids):
+def test_the_decisions_of_every_stage_take_effect(spark, source, library_ids, tmp_path):
     tables = run_stages(spark, read_table(spark, source, "documents"), source)
     given, good, distinct, redacted, mixed, encoded = (sorted(t.collect()) for t in tables)
 
@@ -55,7 +55,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, source, library_ids):
 
     ids = [np.frombuffer(row.token_ids, "<u4").tolist() for row in encoded]
     assert ids == [library_ids(row.text) for row in mixed]
-    assert sorted(corpus_pipeline.run(spark, source).collect()) == encoded
+    corpus_pipeline.main(["--source", source, "--output", f"{tmp_path}/tokens"], spark)
+    assert sorted(spark.read.parquet(f"{tmp_path}/tokens").collect()) == encoded
 
 
 def test_odd_rows_and_clashing_columns_pass_through(spark, tmp_path):
