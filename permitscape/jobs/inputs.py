@@ -124,10 +124,10 @@ class CityData:
         return labelled(clean), panel_before
 
 
-def panel_in(spark: SparkSession, source: str) -> DataFrame:
-    """The panel saved in ``source``, as for ``read_panel``, or that of the raw tables there."""
+def panel_in(spark: SparkSession, location: str) -> DataFrame:
+    """The panel saved at ``location``, as for ``read_panel``, or that of the raw tables there."""
     try:
-        locate(spark, source, PERMITS)
+        locate(spark, location, PERMITS)
     except FileNotFoundError:
-        return read_panel(spark, source)
-    return CityData(spark, source).panel()
+        return read_panel(spark, location)
+    return CityData(spark, location).panel()

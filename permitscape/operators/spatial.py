@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from permitscape.functions.sql_text import double, quoted
 from permitscape.operators.ranking import top_per_group
-from permitscape.operators.relational import lookup_join, union_all
+from permitscape.operators.relational import union_all
 from permitscape.runtime.scratch import materialize
 
 # The broadcast grid is used only within both limits, which keep it below about 30 MB.
@@ -23,12 +23,14 @@ MAX_GRID_TARGETS = 2048
 MAX_GRID_CANDIDATES = 1_000_000
 _GRID_SIDE = 64
 
-# Otherwise a cell with more targets than this is searched in 4 x 4 parts.
-MAX_CELL_CANDIDATES = 128
-_LEVEL_STEP = 2
-# With this many standard deviations over the root of their number as its side, a typical target's
-# cell holds about five.
-_SIDE_IN_SPREADS = 8
+# Otherwise a cell with more targets than this is searched in 8 x 8 parts.
+MAX_CELL_CANDIDATES = 256
+_LEVEL_STEP = 3
+# A search that has met no target yet widens by this many levels.
+_BLIND_STEP = 4
+# The first step is this many standard deviations of the targets over the root of their number. If
+# they are spread evenly, a cell then holds about twenty, and nearly all searches end in it.
+_STEP_IN_SPREADS = 8
 
 _SQUARED_DISTANCE = "pow(t.tx - x, 2) + pow(t.ty - y, 2)"
 
@@ -76,14 +78,14 @@ def nearest_neighbor(
 ) -> DataFrame:
     """Add the nearest target's ``target_id`` (the lowest on a tie) and its ``distance``.
 
-    Both tables may be large; ``points`` is scanned twice and should be stored. A point never
-    matches the target named in its ``own_id`` column. Without a match both results are null.
+    Both tables may be large. A point never matches the target named in its ``own_id`` column.
+    Without a match both results are null.
 
-    A search begins in the cells around its point, sized to the targets' density. It widens while a
-    nearer target could lie outside them, and goes into the parts of a cell that has more than
+    A search begins in one cell around its point, sized to the targets' density. It widens while a
+    nearer target could lie outside, and goes into the parts of a cell that has more than
     ``max_candidates``. Each step takes only the searches still open, and no distance is too far.
     """
-    in_plane = "abs(x) + abs(y) < double('inf')"
+    in_plane = F.expr("abs(x) + abs(y) < double('inf')")
     named = targets.where(in_plane).dropna(subset="target_id")
     lowest_two = top_per_group(named, ["x", "y"], ["target_id"], 2)
     sites = materialize(lowest_two.selectExpr("x AS tx", "y AS ty", "target_id"))
@@ -94,30 +96,35 @@ def nearest_neighbor(
     if n_sites == 0:
         return points.withColumns({"target_id": no_id, "distance": F.lit(None).cast("double")})
 
-    search = F.struct("x", "y", (F.col(quoted(own_id)) if own_id else no_id).alias("own"))
-    levels = [round(math.log2((spread or 1.0) * _SIDE_IN_SPREADS / math.sqrt(n_sites)))]
-    searching = points.where(in_plane).select(search.alias("search")).select("search.*").distinct()
-    if first_id == last_id:
-        searching = searching.where(~F.col("own").eqNullSafe(first_id))
-    no_match = F.when(F.lit(False), F.struct(F.lit(0.0).alias("squared"), no_id.alias("target_id")))
-    searching = searching.withColumns({"best": no_match, "block_level": F.lit(levels[0])})
-    searching = searching.withColumn("cells", F.expr(_block_around("block_level")))
-
-    ended = []
-    while levels:
-        lists = _cell_lists(sites, levels, max_candidates)
-        stepped = materialize(_visit_cells(searching, lists, max_candidates))
-        ended.append(stepped.where("size(cells) = 0"))
-        searching = stepped.where("size(cells) > 0")
-        levels = stepped.select(F.explode("cells.level")).agg(F.collect_set("col")).first()[0]
-
-    matches = union_all(ended).selectExpr("struct(x, y, own) AS _search", "best AS _best")
-    return (
-        points.withColumn("_search", search)
-        .join(matches, "_search", "left")
-        .select(*points.columns, "_best.target_id", F.sqrt("_best.squared").alias("distance"))
+    own = F.col(quoted(own_id)) if own_id else no_id
+    can_match = in_plane & ~(F.col("own").eqNullSafe(first_id) & (first_id == last_id))
+    level = round(math.log2((spread or 1.0) * _STEP_IN_SPREADS / math.sqrt(n_sites)))
+    searches = points.select(
+        F.struct("*").alias("row"), "x", "y", own.alias("own"), F.lit(level).alias("widest")
+    ).withColumn("cell", F.when(can_match, F.expr(_cell_around("widest"))))
+    first_visits = _visit(searches, materialize(_cell_lists(sites, [level], max_candidates)))
+    stepped = materialize(
+        _with_next_cells(first_visits)
+        .withColumn("cells", F.expr("if(cell IS NULL, array(), cells)"))
+        .withColumn("search", F.monotonically_increasing_id())
+        .drop("cell")
     )
 
+    steps = [stepped]
+    while levels := stepped.select(F.explode("cells.level")).agg(F.collect_set("col")).first()[0]:
+        searches = stepped.withColumn("cell", F.explode("cells")).drop("cells")
+        lists = _cell_lists(sites, levels, max_candidates, wanted=searches)
+        visits = _visit(searches.withColumnRenamed("best", "earlier"), lists).groupBy("search")
+        gathered = visits.agg(
+            *[F.first(name).alias(name) for name in ("row", "x", "y", "own", "widest")],
+            F.min(F.least("earlier", "best")).alias("best"),
+            F.flatten(F.collect_list("crowded")).alias("crowded"),
+        )
+        stepped = materialize(_with_next_cells(gathered))
+        steps.append(stepped)
+    ended = union_all(steps).where("size(cells) = 0")
+    return ended.select("row.*", "best.target_id", F.sqrt("best.squared").alias("distance"))
+
 
 def within_radius(points: DataFrame, centres: DataFrame, radius: float) -> DataFrame:
     """Every point with each centre at most ``radius`` away, and their ``distance``.
@@ -181,65 +188,76 @@ def _candidate_grid(sites: np.ndarray, area: Area) -> pa.Table | None:
     return pa.table({"_cell": np.arange(len(possible)), "_candidates": candidates})
 
 
-def _cell_lists(sites: DataFrame, levels: Sequence[int], max_candidates: int) -> DataFrame:
-    """The targets of each occupied cell of ``levels``; one too many, of any, if it is crowded."""
-    placed = sites.withColumn("level", F.explode(F.lit(list(levels)))).withColumn(
-        "cell", F.expr(_cell("level", "floor(tx / pow(2, level))", "floor(ty / pow(2, level))"))
-    )
-    listed = top_per_group(placed, ["cell"], [F.xxhash64("target_id")], max_candidates + 1)
-    targets = F.collect_list(F.struct("tx", "ty", "target_id"))
-    return listed.groupBy("cell").agg(targets.alias("targets"))
+def _cell(level: str, east: str, north: str) -> str:
+    """A square of two steps of 2 ** ``level`` each way, from a corner at whole steps.
+
+    Cells overlap by half, so each point lies at least half a step inside one of them. Scaling by a
+    power of two is exact, so the levels nest.
+    """
+    return f"struct({level} AS level, {east} AS east, {north} AS north)"
 
 
-def _visit_cells(searching: DataFrame, lists: DataFrame, max_candidates: int) -> DataFrame:
-    """One step of every open search: measure against its ``cells`` and choose the next ones.
+def _cell_around(level: str) -> str:
+    return _cell(level, *(f"floor({axis} / pow(2, {level}) - 0.5)" for axis in "xy"))
 
-    Those are the parts of the crowded cells, and a wider block unless the best match lies within
-    the last. A cell that is farther away than the best match is left out.
-    """
-    nearest = (
-        "array_min(transform(filter(targets, t -> NOT t.target_id <=> own), "
-        f"t -> struct({_SQUARED_DISTANCE} AS squared, t.target_id AS target_id)))"
+
+def _cell_lists(
+    sites: DataFrame, levels: Sequence[int], limit: int, wanted: DataFrame | None = None
+) -> DataFrame:
+    """Up to ``limit`` + 1 ``targets`` of each (``wanted``) cell, and whether it ``is_crowded``."""
+    steps = [f"floor({axis} / pow(2, level))" for axis in ("tx", "ty")]
+    cell = _cell("level", f"{steps[0]} - corner div 2", f"{steps[1]} - corner % 2")
+    placed = (
+        sites.withColumn("level", F.explode(F.lit(list(levels))))
+        .withColumn("corner", F.explode(F.lit([0, 1, 2, 3])))
+        .withColumn("cell", F.expr(cell))
     )
-    visited = (
-        lookup_join(searching.withColumn("cell", F.explode("cells")).drop("cells"), lists, ["cell"])
-        .groupBy("x", "y", "own", "block_level")
-        .agg(
-            F.expr(f"min(least(best, {nearest})) AS best"),
-            F.expr(f"collect_list(if(size(targets) > {max_candidates}, cell, NULL)) AS crowded"),
-        )
+    if wanted is not None:
+        placed = placed.join(wanted.select("cell"), "cell", "semi")
+    return (
+        top_per_group(placed, ["cell"], [F.xxhash64("target_id")], limit + 1)
+        .groupBy("cell")
+        .agg(F.collect_list(F.struct("tx", "ty", "target_id")).alias("targets"))
+        .withColumn("is_crowded", F.size("targets") > limit)
+    )
+
+
+def _visit(searches: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add the ``best`` target listed for each row's cell, and that cell if it is ``crowded``."""
+    best = (
+        "array_min(transform(targets, t -> if(t.target_id <=> own, NULL, "
+        f"struct({_SQUARED_DISTANCE} AS squared, t.target_id AS target_id))))"
     )
+    return searches.join(lists, "cell", "left").selectExpr(
+        *searches.columns, f"{best} AS best", "if(is_crowded, array(cell), array()) AS crowded"
+    )
+
+
+def _with_next_cells(visited: DataFrame) -> DataFrame:
+    """Add the ``cells`` that each search has yet to visit.
+
+    Those are the parts of its crowded cells, and a cell wide enough to hold any better match unless
+    the ``widest`` so far was. A cell that is farther away than the best match is left out.
+    """
     cuts = 2**_LEVEL_STEP
     part = _cell(
         f"c.level - {_LEVEL_STEP}",
-        f"c.east * {cuts} + n div {cuts}",
-        f"c.north * {cuts} + n % {cuts}",
+        f"c.east * {cuts} + 2 * (n div {cuts})",
+        f"c.north * {cuts} + 2 * (n % {cuts})",
     )
     parts = f"flatten(transform(crowded, c -> transform(sequence(0, {cuts**2 - 1}), n -> {part})))"
-    # A block reaches at least half a cell beyond its point. The margin covers rounding.
-    enclosed = "coalesce(sqrt(best.squared) < 0.499 * pow(2, block_level), false)"
-    wider = f"if({enclosed}, array(), {_block_around(f'block_level + {_LEVEL_STEP}')})"
-    side = "pow(2, c.level)"
+    # The margin below half a step covers rounding.
+    enclosing = "if(best.squared = 0, widest, int(ceil(log2(sqrt(best.squared) / 0.499))))"
+    wider = f"if(needed > widest, array({_cell_around('needed')}), array())"
+    step = "pow(2, c.level)"
     gaps = [
-        f"greatest(c.{index} * {side} - {axis}, {axis} - (c.{index} + 1) * {side}, 0)"
+        f"greatest(c.{index} * {step} - {axis}, {axis} - (c.{index} + 2) * {step}, 0)"
         for index, axis in (("east", "x"), ("north", "y"))
     ]
     in_reach = f"coalesce({_squares(*gaps)} <= best.squared, true)"
-    return visited.withColumns(
-        {
-            "cells": F.expr(f"filter(concat({parts}, {wider}), c -> {in_reach})"),
-            "block_level": F.expr(f"block_level + if({enclosed}, 0, {_LEVEL_STEP})"),
-        }
+    return (
+        visited.withColumn("needed", F.expr(f"coalesce({enclosing}, widest + {_BLIND_STEP})"))
+        .withColumn("cells", F.expr(f"filter(concat({parts}, {wider}), c -> {in_reach})"))
+        .withColumn("widest", F.greatest("widest", "needed"))
+        .drop("crowded", "needed")
     )
-
-
-def _cell(level: str, east: str, north: str) -> str:
-    """A square of side 2 ** ``level``. Scaling by a power of two is exact, so the levels nest."""
-    return f"struct({level} AS level, {east} AS east, {north} AS north)"
-
-
-def _block_around(level: str) -> str:
-    """The two by two cells of a level that have a point nearest to their middle."""
-    east, north = (f"floor({axis} / pow(2, {level}) - 0.5)" for axis in "xy")
-    corners = [_cell(level, f"{east} + {dx}", f"{north} + {dy}") for dx in (0, 1) for dy in (0, 1)]
-    return f"array({', '.join(corners)})"

@@ -53,14 +53,14 @@ def test_nearest_neighbor_skips_itself_and_prefers_the_lowest_id(spark, places):
 
 
 def test_settled_points_leave_the_search_and_no_cell_lists_many_targets(spark, places, monkeypatch):
-    steps, visit = [], spatial._visit_cells
+    steps, visit = [], spatial._visit
 
-    def recorded(searching, lists, limit):
+    def recorded(searches, lists):
         cells, longest = lists.selectExpr("count(*)", "max(size(targets))").first()
-        steps.append((searching.count(), cells, longest))
-        return visit(searching, lists, limit)
+        steps.append((searches.select("row").distinct().count(), cells, longest or 0))
+        return visit(searches, lists)
 
-    monkeypatch.setattr(spatial, "_visit_cells", recorded)
+    monkeypatch.setattr(spatial, "_visit", recorded)
     points = table(spark, places, range(300), "id")
     nearest_neighbor(points, table(spark, places, range(600), "target_id"), "id", max_candidates=16)
     searches, cells, longest_lists = zip(*steps)
