@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from permitscape.functions.parsing import read_date
 from permitscape.operators.cleaning import cap
 from permitscape.plans import lots, panel, permits, sales, transit
 from permitscape.runtime.concurrency import concurrently
-from permitscape.runtime.scratch import materialize
+from permitscape.runtime.scratch import keep_only_result, materialize
 from permitscape.settings import PrepareSettings
 from permitscape.sources.panels import read_panel
 from permitscape.sources.raw import locate, read_raw
@@ -70,8 +71,8 @@ class CityData:
 
     def district_profile(self) -> DataFrame:
         """The lot profile of each district, stored."""
-        located = self.located_lots(without=("block", "lot", "zonedist1"))
-        return materialize(panel.district_profile(located))
+        located = partial(self.located_lots, without=("block", "lot", "zonedist1"))
+        return keep_only_result(self.spark, lambda: panel.district_profile(located()))
 
     def sale_prices(self, *other_fields: str) -> DataFrame:
         """The clean sales, with only the fields that prices need and any others named."""
@@ -89,7 +90,7 @@ class CityData:
                 self.spark,
                 self.labels,
                 self.district_profile,
-                lambda: materialize(self.borough_prices()),
+                lambda: keep_only_result(self.spark, self.borough_prices),
             )
         )
 
@@ -115,11 +116,12 @@ class CityData:
             earlier = F.year(read_date("sale_date")) < year
             raw = self.raw(SALES.only(*sales.PRICE_FIELDS)).where(earlier)
             sold = sales.clean_sales(sales.screen_sales(raw))
-            return materialize(sales.borough_prices(sales.neighborhood_prices(sold)))
+            return sales.borough_prices(sales.neighborhood_prices(sold))
 
         def panel_before(year: int) -> DataFrame:
             known = labelled(permits.known_before(clean, year))
-            return panel.impute_panel(panel.join_panel(known, profile, prices_before(year)))
+            prices = keep_only_result(self.spark, partial(prices_before, year))
+            return panel.impute_panel(panel.join_panel(known, profile, prices))
 
         return labelled(clean), panel_before
 

@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -50,10 +50,16 @@ def materialize(df: DataFrame) -> DataFrame:
     Later passes read only the columns they need, and Spark learns the table's true size, which
     it checks before broadcasting it in a join.
     """
-    spark = df.sparkSession
+    return keep_only_result(df.sparkSession, lambda: df)
+
+
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and free the scratch tables that it made on the way."""
     folder = scratch_folder(spark)
-    df.write.mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    with scratch_scope():
+        result = compute()
+        result.write.mode("append").parquet(folder)
+    return spark.read.schema(result.schema).parquet(folder)
 
 
 def pin_layout(df: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from permitscape.operators.ranking import top_per_group
 from permitscape.operators.relational import lookup_join
 from permitscape.plans.extracts import wanted_permits
 from permitscape.runtime.concurrency import concurrently
-from permitscape.runtime.scratch import materialize, scratch_scope, shared_folder
+from permitscape.runtime.scratch import keep_only_result, materialize, scratch_scope, shared_folder
 from permitscape.settings import ExtractSettings
 from permitscape.sources.raw import read_raw
 from permitscape.sources.schemas import PERMITS
@@ -92,6 +92,18 @@ def test_scratch_tables_go_to_the_shared_folder_and_end_with_their_scope(spark):
     assert lasting.exists() and lasting.is_relative_to(urlparse(shared_folder(spark)).path)
 
 
+def test_a_result_can_outlive_the_scratch_tables_that_led_to_it(spark):
+    working_files = []
+
+    def compute():
+        working = materialize(spark.range(3))
+        working_files.extend(Path(urlparse(name).path) for name in working.inputFiles())
+        return working.agg(F.sum("id"))
+
+    assert keep_only_result(spark, compute).collect() == [(3,)]
+    assert working_files and not any(path.exists() for path in working_files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
