@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from permitscape.llm.columns import WORD, count_matches, spare_name, text_of
 from permitscape.operators.ranking import with_rank
-from permitscape.runtime.scratch import materialize
+from permitscape.runtime.scratch import keep_only_result, materialize
 
 # The random order of a source's documents is searched in 2**8 slices at a time.
 SLICE_BITS = 8
@@ -42,25 +42,13 @@ def mix_sources(
         raise ValueError("total_epochs and max_epochs cannot be negative")
     size = count_matches(text_of(text_col), WORD)
     draw = F.xxhash64(F.lit(seed), id_col, text_of(text_col))
-    draws = materialize(
-        docs.select(F.col(source_col).alias("source"), size.alias("size"), draw.alias("draw"))
+    source = F.col(source_col).alias("source")
+    draws = docs.select(source, size.alias("size"), draw.alias("draw"))
+    offered = weights.select(source, F.nanvl(F.col("weight"), F.lit(0.0)).alias("weight"))
+    plans = keep_only_result(
+        docs.sparkSession, lambda: _plans(materialize(draws), offered, total_epochs, max_epochs)
     )
 
-    offered = weights.select(
-        F.col(source_col).alias("source"), F.nanvl(F.col("weight"), F.lit(0.0)).alias("weight")
-    )
-    sources = materialize(
-        draws.unionByName(offered, allowMissingColumns=True)
-        .groupBy("source")
-        .agg(
-            F.coalesce(F.sum("size"), F.lit(0)).alias("source_size"),
-            F.greatest(F.sum("weight"), F.lit(0.0)).alias("weight"),
-        )
-    )
-    targets = fill_targets(sources, total_epochs, max_epochs)
-    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    plans = materialize(_with_last_draw(targets.withColumn("epochs", epochs), draws))
-
     name = spare_name(docs, "plan")
     plan = F.col(name)
     drawn = F.coalesce(draw <= plan["last_draw"], F.lit(False))
@@ -82,6 +70,23 @@ def mix_sources(
     )
 
 
+def _plans(
+    draws: DataFrame, weights: DataFrame, total_epochs: float, max_epochs: float
+) -> DataFrame:
+    """Per source: its size, its target, its whole epochs and the last draw of the fraction."""
+    sources = materialize(
+        draws.unionByName(weights, allowMissingColumns=True)
+        .groupBy("source")
+        .agg(
+            F.coalesce(F.sum("size"), F.lit(0)).alias("source_size"),
+            F.greatest(F.sum("weight"), F.lit(0.0)).alias("weight"),
+        )
+    )
+    targets = fill_targets(sources, total_epochs, max_epochs)
+    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
+    return _with_last_draw(targets.withColumn("epochs", epochs), draws)
+
+
 def fill_targets(sources: DataFrame, total_epochs: float, max_epochs: float) -> DataFrame:
     """Add ``target`` to a table of (source_size, weight): the lesser of cap and level × weight.
 

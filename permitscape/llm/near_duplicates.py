@@ -24,7 +24,7 @@ from permitscape.llm.minhash import SKETCH_TYPE, CirculantMinHash
 from permitscape.llm.tables import attach
 from permitscape.operators.ranking import keep_first, top_per_group
 from permitscape.operators.relational import lookup_join
-from permitscape.runtime.scratch import materialize
+from permitscape.runtime.scratch import keep_only_result, materialize
 
 # Comparisons grow with the number of texts too, so a block takes no more short ones than this.
 BLOCK_TEXTS = 256
@@ -59,7 +59,7 @@ class NearDuplicates:
         only if none of those rows has an id. ``kept`` says that it is the row's own.
         """
         sketches = self._sketch(docs)
-        nodes = self._label_nodes(docs, sketches)
+        nodes = keep_only_result(docs.sparkSession, lambda: self._label_nodes(docs, sketches))
         firsts = lookup_join(nodes, _first_rows(nodes), ["component"]).select("digest", "first")
         own, first = F.col("row.id"), F.col("first.id")
         return lookup_join(sketches, firsts, ["digest"]).select(
@@ -72,7 +72,9 @@ class NearDuplicates:
     def drop(self, docs: DataFrame) -> DataFrame:
         """Exactly one whole row of each group, with its smallest id; also of repeated rows."""
         row, copy = spare_name(docs, "row"), spare_name(docs, "copy")
-        firsts = _first_rows(self._label_nodes(docs, self._sketch(docs)))
+        firsts = keep_only_result(
+            docs.sparkSession, lambda: _first_rows(self._label_nodes(docs, self._sketch(docs)))
+        )
         # As text, the key needs no cast in the join, which then reuses the shuffle of the window.
         keyed = docs.withColumn(row, self._row.cast("string"))
         wanted = firsts.select(F.col("first").cast("string").alias(row))
@@ -109,7 +111,7 @@ class NearDuplicates:
         labelled = materialize(_with_component(spokes.drop("pivot"), connected_components(links)))
         links = links.unionByName(materialize(self._remaining_links(labelled, texts)))
         final = _with_component(nodes, connected_components(links))
-        return materialize(final.select("digest", "row", "component"))
+        return final.select("digest", "row", "component")
 
     def _texts(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
         rows = docs.select(self._row.alias("row"), text_of(self.text_col).alias("text"))
