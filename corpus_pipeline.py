@@ -8,6 +8,7 @@ table stays empty.
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from permitscape.llm import bpe, mixing, queries, secret_scan
 from permitscape.llm.near_duplicates import NearDuplicates
 from permitscape.llm.tables import read_table
-from permitscape.runtime.scratch import scratch_folder, scratch_scope
+from permitscape.runtime.scratch import keep_only_result
 from permitscape.runtime.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -71,12 +72,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     What a stage keeps is written as Parquet to the shared checkpoint folder and read again by the
     next, so a lost executor repeats tasks of one stage only. Its working tables are then freed.
     """
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
-    for name, stage in earlier:
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    for _, stage in earlier:
+        docs = keep_only_result(spark, partial(stage, spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
 
 
