@@ -23,7 +23,7 @@ from permitscape.runtime.scratch import materialize, scratch_scope
 MIN_SPREAD = 0.02
 MAX_DEVIATIONS = 4.0
 CALIBRATION_STEPS = 1000
-# Up to this many ids with their labels, 16 MB, are broadcast.
+# Up to this many ids with their labels, some tens of megabytes as a hash table, are broadcast.
 MAX_BROADCAST_LABELS = 1_000_000
 
 
