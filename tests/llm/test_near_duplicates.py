@@ -123,6 +123,11 @@ def test_signatures_estimate_similarity_and_bands_catch_pairs_at_the_threshold()
     assert not (minhash.buckets(left[1:]) == minhash.buckets(right[:-1])).any()
 
 
+def test_a_batch_without_any_word_has_no_buckets():
+    empty = {"n_shingles": 0, "digest": None, "buckets": []}
+    assert CirculantMinHash()(pa.array(["", " \n"])).to_pylist() == [empty, empty]
+
+
 def test_a_tile_returns_a_spanning_forest_and_not_all_pairs():
     texts = [edited(prose(0, 300), n) for n in range(40)]
     ids = list(range(len(texts)))

@@ -91,7 +91,7 @@ def test_isotonic_curve_equals_the_max_min_formula():
 
 def test_statistics_of_a_hand_worked_text():
     empty, worked, blank = text_statistics(pa.array(["", "Go on #\nGo on #\n\n12345!", " "]))
-    assert not empty.any() and not blank.any()
+    assert not empty.any() and not blank.any() and not text_statistics(pa.array([""])).any()
     expected = dict.fromkeys(STATISTICS, 0) | {
         "log_words": np.log(8),
         "log_word_length": np.log(1 + 16 / 7),
