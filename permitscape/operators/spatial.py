@@ -217,19 +217,25 @@ def _cell_lists(
     return (
         top_per_group(placed, ["cell"], [F.xxhash64("target_id")], limit + 1)
         .groupBy("cell")
-        .agg(F.collect_list(F.struct("tx", "ty", "target_id")).alias("targets"))
+        .agg(F.sort_array(F.collect_list(F.struct("target_id", "tx", "ty"))).alias("targets"))
         .withColumn("is_crowded", F.size("targets") > limit)
     )
 
 
 def _visit(searches: DataFrame, lists: DataFrame) -> DataFrame:
     """Add the ``best`` target listed for each row's cell, and that cell if it is ``crowded``."""
-    best = (
-        "array_min(transform(targets, t -> if(t.target_id <=> own, NULL, "
-        f"struct({_SQUARED_DISTANCE} AS squared, t.target_id AS target_id))))"
-    )
-    return searches.join(lists, "cell", "left").selectExpr(
-        *searches.columns, f"{best} AS best", "if(is_crowded, array(cell), array()) AS crowded"
+    squares = f"transform(targets, t -> if(t.target_id = own, NULL, {_SQUARED_DISTANCE}))"
+    # Targets are listed by id, so the first of equally near ones has the lowest.
+    winner = "targets[int(array_position(squares, squared)) - 1].target_id"
+    return (
+        searches.join(lists, "cell", "left")
+        .withColumn("squares", F.expr(squares))
+        .withColumn("squared", F.array_min("squares"))
+        .selectExpr(
+            *searches.columns,
+            f"if(squared IS NULL, NULL, struct(squared, {winner} AS target_id)) AS best",
+            "if(is_crowded, array(cell), array()) AS crowded",
+        )
     )
 
 

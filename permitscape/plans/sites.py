@@ -24,6 +24,10 @@ def nearest_vacant_lot(lots: DataFrame) -> DataFrame:
     first = keep_first(rows, ["bbl"], ["row_id"]).withColumns(plane_coordinates())
     points = materialize(first.select("bbl", "is_vacant", "x", "y"))
     vacant = points.where("is_vacant = 1").selectExpr("x", "y", "bbl AS target_id")
+    # Spark packs such short rows into few files, but each row is the start of a whole search.
+    cores = lots.sparkSession.sparkContext.defaultParallelism
+    if len(points.inputFiles()) < cores:
+        points = points.repartition(cores)
     return nearest_neighbor(points, vacant, own_id="bbl").select(
         "bbl",
         F.col("target_id").alias("vacant_bbl"),
