@@ -80,21 +80,22 @@ def format_conversations(
 
 
 def _merge_runs(turns: Column) -> Column:
-    """Fold sorted turns into (role, texts) blocks, one per run of the same role."""
+    """Aggregate sorted turns into (role, texts) blocks, one per run of the same role.
 
-    def block(role: Column, texts: Column) -> Column:
-        return F.array(F.struct(role.alias("role"), texts.alias("texts")))
+    A running maximum carries the start of each run to its last turn, which gathers the texts.
+    Folding turn by turn into a growing array would take quadratic time in a long conversation.
+    """
+
+    def role_changes_at(position: Column) -> Column:
+        return ~F.get(turns, position)["role"].eqNullSafe(F.get(turns, position - 1)["role"])
 
-    def take(blocks: Column, turn: Column) -> Column:
-        last, text = F.try_element_at(blocks, F.lit(-1)), F.array(escape(turn["text"]))
-        earlier = F.slice(blocks, 1, F.size(blocks) - 1)
-        return F.when(
-            last["role"] == turn["role"],
-            F.concat(earlier, block(turn["role"], F.concat(last["texts"], text))),
-        ).otherwise(F.concat(blocks, block(turn["role"], text)))
+    def block(first: Column, last: Column) -> Column:
+        texts = F.transform(F.slice(turns, first + 1, last - first + 1)["text"], escape)
+        merged = F.struct(F.get(turns, last)["role"].alias("role"), texts.alias("texts"))
+        return F.when(role_changes_at(last + 1), merged)
 
-    none = F.array().cast("array<struct<role: string, texts: array<string>>>")
-    return F.aggregate(turns, none, take)
+    starts = F.transform(turns, lambda _, i: F.when(role_changes_at(i), i).otherwise(0))
+    return F.array_compact(F.transform(running(starts, F.greatest), block))
 
 
 def _pieces(block: Column, trained_roles: Sequence[str]) -> Column:
