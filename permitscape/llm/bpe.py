@@ -3,13 +3,13 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from permitscape.llm.batches import batched, flat_bytes, offsets, ranges, run_sums, split_words
+from permitscape.llm.characters import normalized_matches
 from permitscape.llm.columns import text_of
-from permitscape.llm.vocabulary import WORD_PATTERN, Vocabulary, normalize
+from permitscape.llm.vocabulary import WORD_PATTERN, Vocabulary
 
 TOKEN_ID = np.dtype("<u4")
 # Each distinct word of a slice is encoded once, so larger slices trade memory for time.
@@ -62,7 +62,7 @@ class Encoder:
         """Ids of texts without ASCII white space, where each one's start, and how many it has."""
         parts = self.vocabulary.split_specials("".join(f"{c}\n" for c in chunks.to_pylist()))
         # A tab holds the place of a special token, and a line break ends a chunk.
-        words = regex.findall(rf"{WORD_PATTERN}|[\t\n]", normalize("\t".join(parts[::2])))
+        words = normalized_matches(rf"{WORD_PATTERN}|[\t\n]", "\t".join(parts[::2]))
         coded = pa.array(words, pa.string()).dictionary_encode()
         data, lengths = flat_bytes(coded.dictionary)
         word_ids, n_ids = self.merge_words(data, lengths)

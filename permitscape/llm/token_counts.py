@@ -11,7 +11,8 @@ do not always rise with the prefix: a whole word often takes fewer tokens than i
 """
 
 import unicodedata
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, lru_cache
 from itertools import accumulate
 from operator import attrgetter, getitem
 
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitscape.llm.batches import batched, flat_bytes, offsets, per_worker, ranges, split_words
+from permitscape.llm.characters import compose, kind_of, lower
 from permitscape.llm.columns import text_of
 from permitscape.llm.vocabulary import CONTRACTIONS, Vocabulary
 
@@ -32,8 +34,9 @@ MAX_STATES = 250_000
 COUNT_SLICE_BYTES = 4 * 1024 * 1024
 
 _BLOCK_CHARACTERS = 16_384
-_OPENINGS = {word[:end] for word in CONTRACTIONS for end in range(1, len(word))}
-_KINDS = regex.compile(r"(?P<space>\s)|(?P<letter>\p{L})|(?P<number>\p{N})|(?P<other>.)")
+_REMEMBERED_CHARACTERS = 65_536
+# The beginnings of contractions, each with the kind of its last character.
+_OPENINGS = {w[:end]: kind_of(w[end - 1]) for w in CONTRACTIONS for end in range(1, len(w))}
 # A character with all that may compose with it or be reordered around it.
 _CLUSTER = regex.compile(r"(?s)(.?[\P{ccc=0}\p{NFC_QC=M}\p{NFC_QC=N}]+)")
 
@@ -152,6 +155,11 @@ class PrefixCounter:
     def table(self) -> _WordTable:
         return _WordTable(self.vocabulary)
 
+    @cached_property
+    def describe(self) -> Callable[[str], tuple[str, str]]:
+        """Gives a character's lower case and kind."""
+        return lru_cache(_REMEMBERED_CHARACTERS)(lambda typed: (lower(typed), kind_of(typed)))
+
     def __call__(self, texts: pa.Array) -> pa.Array:
         # No token spans white space, so a chunk between spaces adds the same wherever it stands.
         chunks, uses, _ = split_words(texts)
@@ -188,13 +196,23 @@ class PrefixCounter:
         parts = [text] if unicodedata.is_normalized("NFC", text) else _CLUSTER.split(text)
         state = self._follow(self._between_words(), parts[0], changes)
         for cluster, plain in zip(parts[1::2], parts[2::2]):
-            before, counted = state, 0
-            for end in range(1, len(cluster) + 1):
-                composed: list[int] = []
-                state = self._follow(before, unicodedata.normalize("NFC", cluster[:end]), composed)
-                changes.append(sum(composed) - counted)
-                counted += changes[-1]
-            state = self._follow(state, plain, changes)
+            state = self._follow(self._follow_cluster(state, cluster, changes), plain, changes)
+
+    def _follow_cluster(self, before: _State, cluster: str, changes: list[int]) -> _State:
+        """A mark may change the characters before it, so the cluster is composed anew for each.
+
+        One that repeats the last uncomposed mark changes nothing, which keeps long runs linear.
+        """
+        state, composed, counted = before, "", 0
+        for end, character in enumerate(cluster, 1):
+            if composed.endswith(character) and unicodedata.combining(character):
+                state = self._follow(state, character, changes)
+            else:
+                composed, steps = compose(cluster[:end]), []
+                state = self._follow(before, composed, steps)
+                changes.append(sum(steps) - counted)
+            counted += changes[-1]
+        return state
 
     def _follow(self, state: _State, text: str, changes: list[int]) -> _State:
         for start in range(0, len(text), _BLOCK_CHARACTERS):
@@ -205,17 +223,18 @@ class PrefixCounter:
 
     def advance(self, state: _State, character: str) -> _State:
         """The state after one more character of composed text."""
-        if character.lower() != character:
+        lower_case, kind = self.describe(character)
+        if lower_case != character:
             changes: list[int] = []
-            lowered = self._follow(state, character.lower(), changes)
+            lowered = self._follow(state, lower_case, changes)
             return self._state(lowered.word, lowered.frontier, sum(changes))
-        word, typed, kind = state.word, state.word + character, _kind(character)
+        word, typed = state.word, state.word + character
         if typed in CONTRACTIONS:
             change = self._count(typed) - self._count(word[0]) - self._count(word[1:])
             return self._state("space", _WordTable.EMPTY, change)
         if kind == "space":
             return self._between_words()
-        continues = kind != "number" and kind == (_kind(word[-1]) if word in _OPENINGS else word)
+        continues = kind != "number" and kind == _OPENINGS.get(word, word)
         if typed in _OPENINGS:
             kind = typed
         elif not continues and word != "space":
@@ -240,7 +259,3 @@ class PrefixCounter:
             state = self.states[key] = _State()
             state.counter, (state.word, state.frontier, state.change) = self, key
         return state
-
-
-def _kind(character: str) -> str:
-    return _KINDS.match(character).lastgroup

@@ -1,12 +1,7 @@
-"""The rules and tables of a byte-pair tokenizer with word ends, from a tokenizers JSON file.
-
-Texts are composed, lower-cased and split by the Unicode tables of Python and ``regex``. Another
-implementation may differ on characters that are newer than its own tables.
-"""
+"""The rules and tables of a byte-pair tokenizer with word ends, from a tokenizers JSON file."""
 
 import json
 import os
-import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,11 +18,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def normalize(text: str) -> str:
-    """Compose and lower-case. Letters are lowered one by one, so a sigma has no final form."""
-    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-
-
 def byte_alphabet() -> list[str]:
     """The character that stands for each byte: itself if visible, else the next from U+0100 on."""
     spare = iter(range(256, 512))

@@ -1,10 +1,13 @@
 """Encoding, decoding and prefix counts against the tokenizers library."""
 
 import hashlib
+import sys
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -27,6 +30,8 @@ from tests.llm.corpus import (
 FRAGMENTS = [
     *"'relsvT1!é😀İΣ ́각 \t\n\x00\x1c\x85 ̣",
     *["the", "ing", "aaaa", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|"],
+    # A capital, a letter, a digit, marks and a composing pair that only some Unicode tables know.
+    *"\ua7cb\u088f\U00011de0\u07fd\u1df6\U00011935\U00011930",
 ]
 tricky_texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1)
 examples = settings(max_examples=150, deadline=None, database=None, derandomize=True)
@@ -68,6 +73,26 @@ def test_the_whole_vocabulary_and_very_long_words(vocabulary, encoder, counter,
     assert [table[-1] for table in counter(texts).to_pylist()] == list(map(len, expected))
 
 
+@pytest.mark.parametrize("setting", ["a{}b", "!{}!", "a\u0345{}\u0301b"])
+def test_characters_of_every_script_and_age(encoder, counter, library, setting):
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", everything)
+    changeable = regex.findall(r"[\p{Lu}\p{Lt}\p{M}\p{N}\p{Z}\p{Cc}]", everything)
+    chosen = {*changeable, *assigned[::37]}
+    spellings = sorted(chosen | {unicodedata.normalize("NFD", character) for character in chosen})
+    texts = [setting.format(spelling) for spelling in spellings]
+    expected = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
+    assert list(map(unpacked, encoder(pa.array(texts)).to_pylist())) == expected
+    assert [table[-1] for table in counter(pa.array(texts)).to_pylist()] == list(map(len, expected))
+
+
+def test_a_very_long_run_of_one_accent(counter, library_ids):
+    text = "e" + "\u0301" * 100_000 + "\u0323x"
+    [table] = counter(pa.array([text])).to_pylist()
+    ends = [1, 2, 3, 4, 777, len(text) - 2, len(text) - 1, len(text)]
+    assert [table[end] for end in ends] == [len(library_ids(text[:end])) for end in ends]
+
+
 def test_counts_stay_exact_when_the_memo_overflows(vocabulary, counter):
     forgetful, texts = token_counts.PrefixCounter(vocabulary, 20), pa.array([prose(1).title()])
     assert forgetful(texts) == counter(texts)
