@@ -1,7 +1,7 @@
 """Operators that turn a text corpus into training data for language models.
 
 Unless its docstring says otherwise, an operator returns every input row once, repeated rows and
-null ids included, with its results as further columns. A result replaces an input column of the
-same name, and all other columns pass through. A null text counts as empty, and an empty table
-gives an empty table.
+null ids included, with its results as further columns. A result replaces all input columns of its
+name, and all other columns pass through. A null text counts as empty, and an empty table gives an
+empty table.
 """

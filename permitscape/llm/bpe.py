@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from permitscape.llm.batches import batched, flat_bytes, offsets, ranges, run_sums, split_words
 from permitscape.llm.characters import normalized_matches
-from permitscape.llm.columns import text_of
+from permitscape.llm.columns import text_of, with_results
 from permitscape.llm.vocabulary import WORD_PATTERN, Vocabulary
 
 TOKEN_ID = np.dtype("<u4")
@@ -22,11 +22,12 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "t
     """Add ``token_ids``, packed as little-endian unsigned 32-bit integers, and ``n_tokens``.
 
     Whole texts are encoded where they lie, without a shuffle. No token is added, and a special
-    token's string in a text becomes that token. A null or blank text has no tokens.
+    token's string in a text becomes that token. A null or blank text has no tokens. Every row
+    stays, repeated or not, and so does every column that is not named like a result.
     """
     packed = batched(Encoder(vocabulary), text_of(text_col), "binary", ENCODE_SLICE_BYTES)
     n_tokens = F.floor(F.length("token_ids") / TOKEN_ID.itemsize)
-    return docs.withColumn("token_ids", packed).withColumn("n_tokens", n_tokens)
+    return with_results(with_results(docs, token_ids=packed), n_tokens=n_tokens)
 
 
 def decode_documents(
@@ -38,7 +39,7 @@ def decode_documents(
     ids give the empty text, and unknown ids are skipped.
     """
     decoded = batched(Decoder(vocabulary, readable), F.col(ids_col), "string")
-    return encoded.withColumn("decoded", decoded)
+    return with_results(encoded, decoded=decoded)
 
 
 class Encoder:

@@ -21,6 +21,7 @@ from permitscape.llm.columns import excerpts, text_of
 BLOCK_START = "<|im_start|>"
 TURN_BREAK = "<|im_sep|>"
 BLOCK_END = "<|im_end|>\n"
+TURNS_PER_PART = 1024
 
 
 def escape(text: Column) -> Column:
@@ -36,7 +37,7 @@ def unescape(text: Column) -> Column:
 def format_conversations(
     turns: DataFrame,
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int | None = 1024,
+    turns_per_part: int | None = TURNS_PER_PART,
     id_col: str = "conv_id",
     turn_col: str = "turn",
     role_col: str = "role",
@@ -53,7 +54,7 @@ def format_conversations(
 
     Turns go by number, then role and text. Those without a number come last, in a null part if any.
     Repeated rows are repeated turns, a null role or text is empty, and rows without an id form one
-    conversation. Other columns are ignored.
+    conversation. Other columns are ignored, and an empty table has no transcripts.
     """
     if turns_per_part is not None and turns_per_part < 1:
         raise ValueError("turns_per_part must be at least 1")

@@ -43,3 +43,10 @@ def spare_name(df: DataFrame, stem: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def with_results(df: DataFrame, **results: Column) -> DataFrame:
+    """Append ``results``. Each replaces all columns of its name, of which a join may leave two."""
+    names = {spare_name(df, name): name for name in results}
+    added = df.withColumns({spare: results[name] for spare, name in names.items()})
+    return added.drop(*results).withColumnsRenamed(names)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from permitscape.functions.arrays import let
-from permitscape.llm.columns import spare_name, text_of, words
+from permitscape.llm.columns import spare_name, text_of, with_results, words
 
 SKETCH_SIZE = 128
 SHINGLE_WORDS = 5
@@ -91,8 +91,12 @@ def with_sketch(
     text_col: str = "text",
     sketch_col: str = "sketch",
 ) -> DataFrame:
-    """Add the ``sketch`` of each whole text, without a shuffle. Equal texts get equal sketches."""
-    return docs.withColumn(sketch_col, sketch(text_of(text_col), k, width))
+    """Add the ``sketch`` of each whole text, without a shuffle. Equal texts get equal sketches.
+
+    A null or blank text has the empty sketch, and a very long one no more than ``k`` hashes. Every
+    row stays, repeated or not, and so does every column that is not named like the result.
+    """
+    return with_results(docs, **{sketch_col: sketch(text_of(text_col), k, width)})
 
 
 def merge_groups(

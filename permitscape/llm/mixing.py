@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from permitscape.llm.columns import WORD, count_matches, spare_name, text_of
+from permitscape.llm.columns import WORD, count_matches, spare_name, text_of, with_results
 from permitscape.operators.ranking import with_rank
 from permitscape.runtime.scratch import keep_only_result, materialize
 
@@ -36,7 +36,8 @@ def mix_sources(
 
     Adds ``size`` (words), ``source_size``, ``target`` (the source's) and ``copies``. Null is a
     source like any other. A source without a positive weight or without words gets no copies, and
-    repeated weights add up. Rows equal in id and text are drawn together, as one document.
+    repeated weights add up. Rows equal in id and text are drawn together, as one document. A null
+    or blank text has size 0. Every row stays, and so does every column not named like a result.
     """
     if total_epochs < 0 or max_epochs < 0:
         raise ValueError("total_epochs and max_epochs cannot be negative")
@@ -52,22 +53,14 @@ def mix_sources(
     name = spare_name(docs, "plan")
     plan = F.col(name)
     drawn = F.coalesce(draw <= plan["last_draw"], F.lit(False))
-    return (
-        docs.join(
-            plans.select(F.struct("*").alias(name)),
-            F.col(source_col).eqNullSafe(plan["source"]),
-            "left",
-        )
-        .withColumns(
-            {
-                "size": size,
-                "source_size": plan["source_size"],
-                "target": plan["target"],
-                "copies": plan["epochs"] + drawn.cast("long"),
-            }
-        )
-        .drop(name)
-    )
+    own_source = F.col(source_col).eqNullSafe(plan["source"])
+    return with_results(
+        docs.join(plans.select(F.struct("*").alias(name)), own_source, "left"),
+        size=size,
+        source_size=plan["source_size"],
+        target=plan["target"],
+        copies=plan["epochs"] + drawn.cast("long"),
+    ).drop(name)
 
 
 def _plans(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from permitscape.llm.batches import batched
-from permitscape.llm.columns import text_of
+from permitscape.llm.columns import text_of, with_results
 from permitscape.llm.text_statistics import STATISTICS, text_statistics
 from permitscape.runtime.scratch import materialize, scratch_scope
 
@@ -54,10 +54,11 @@ class QualityModel:
         """Add ``score``, the chance of label 1, and ``predicted``, 1 where it is at least a half.
 
         Only the whole text is an input, so equal texts score alike. Null and empty texts score by
-        statistics of 0. Nothing is shuffled.
+        statistics of 0. Nothing is shuffled. Every row stays, repeated or not, and so does every
+        column that is not named like a result.
         """
-        scored = docs.withColumn("score", batched(self._scores, text_of(text_col), "double"))
-        return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+        scored = with_results(docs, score=batched(self._scores, text_of(text_col), "double"))
+        return with_results(scored, predicted=(F.col("score") >= 0.5).cast("int"))
 
     def _scores(self, texts: pa.Array) -> pa.Array:
         ridge = (self.features(text_statistics(texts)) @ self.weights).round(9)

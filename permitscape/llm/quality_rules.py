@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitscape.functions.arrays import let
-from permitscape.llm.columns import WORD, count_matches, text_of, words
+from permitscape.llm.columns import WORD, count_matches, text_of, with_results, words
 from permitscape.runtime.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -160,8 +160,8 @@ def run_cascade(
     cascade = F.when(F.lit(False), F.lit(""))
     for rule in rules:
         cascade = cascade.when(rule.fails(measures), rule.name)
-    judged = with_measures(docs, report, text_col).withColumn("rejected_by", cascade)
-    return judged.withColumn("kept", F.col("rejected_by").isNull())
+    judged = with_results(with_measures(docs, report, text_col), rejected_by=cascade)
+    return with_results(judged, kept=F.col("rejected_by").isNull())
 
 
 def apply_rules(
@@ -175,6 +175,7 @@ def apply_rules(
 
     The sample sets only the order. ``kept`` never depends on it, while ``rejected_by`` may for a
     text that fails several rules. Null and empty texts measure 0 throughout and are too short.
+    Every row stays, repeated or not, and so does every column that is not named like a result.
     """
     ordered = cheapest_first(profile_rules(docs, rules, report, sample_rows, text_col=text_col))
     log.info("rule order: %s", ", ".join(rule.name for rule in ordered))
@@ -184,7 +185,7 @@ def apply_rules(
 def with_measures(docs: DataFrame, names: Sequence[str], text_col: str = "text") -> DataFrame:
     """Add the named ``MEASURES`` of each text."""
     text = text_of(text_col)
-    return docs.withColumns({name: MEASURES[name](text).cast("long") for name in names})
+    return with_results(docs, **{name: MEASURES[name](text).cast("long") for name in names})
 
 
 def _measures(text: Column, stored: Sequence[str]) -> dict[str, Column]:

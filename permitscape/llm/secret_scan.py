@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from permitscape.functions.arrays import let, running
 from permitscape.llm import trigrams
-from permitscape.llm.columns import excerpts, spare_name, text_of
+from permitscape.llm.columns import excerpts, spare_name, text_of, with_results
 from permitscape.llm.tables import attach
 
 _SPANS = "array<struct<start: int, rule: int, end: int, kind: string>>"
@@ -81,7 +81,7 @@ def find_secrets(
 
     Positions are code points from 0, end exclusive, and ``rule`` is the position in ``rules``.
     Spans go by start and then rule, and those of different rules may overlap. A null or empty text
-    has none.
+    has none. Every row stays, repeated or not, and so does every column not named ``secrets``.
 
     A rule's regex runs only on the texts that the index offers for it, or on all if the rule has
     no mandatory trigram. ``index`` may be a saved copy of ``index_documents(docs)``.
@@ -101,7 +101,7 @@ def find_secrets(
             spans = F.when(F.array_contains(offered, str(number)), spans)
         found.append(F.coalesce(spans, none))
     joined = attach(docs.withColumn(key, _row_key(id_col, text_col)), candidates, [key], "left")
-    return joined.withColumn("secrets", F.sort_array(F.concat(*found))).drop(key, offered)
+    return with_results(joined, secrets=F.sort_array(F.concat(*found))).drop(key, offered)
 
 
 def _spans(text: Column, rule: SecretRule, number: int) -> Column:

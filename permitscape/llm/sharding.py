@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from permitscape.llm.columns import spare_name
+from permitscape.llm.columns import spare_name, with_results
 
 # The multiplier of the algorithm's 64-bit congruential generator.
 MULTIPLIER = 2862933555777941757
@@ -68,16 +68,16 @@ def assign_shards(
     shard. Only those offsets are broadcast.
 
     Equal keys, null ones too, share a shard and get different slots. ``tie_cols`` order them and
-    spread a very common key over the slices. Repeated rows get consecutive slots.
+    spread a very common key over the slices. Repeated rows get consecutive slots. Every row stays,
+    and so does every column that is not named like a result.
     """
     draw, part, offset = (spare_name(rows, stem) for stem in ("draw", "part", "offset"))
     shard = shard_of(F.col(key_col), n_shards)
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = max(1, SLICES_PER_PARTITION * n_partitions // n_shards).bit_length()
     slice_number = F.col("shard").cast("long") * 2**bits + F.shiftrightunsigned(draw, 64 - bits)
-    placed = rows.withColumns(
-        {"shard": shard, draw: F.xxhash64(F.lit("slot"), key_col, *tie_cols)}
-    ).withColumn(part, slice_number)
+    drawn = rows.withColumn(draw, F.xxhash64(F.lit("slot"), key_col, *tie_cols))
+    placed = with_results(drawn, shard=shard).withColumn(part, slice_number)
 
     through_part = Window.partitionBy("shard").orderBy(part)
     offsets = (
@@ -87,7 +87,7 @@ def assign_shards(
     )
     within_part = Window.partitionBy(part).orderBy(draw, key_col, *tie_cols)
     return (
-        placed.withColumn("slot", F.row_number().over(within_part))
+        with_results(placed, slot=F.row_number().over(within_part))
         .join(F.broadcast(offsets), part)
         .withColumn("slot", F.col(offset) + F.col("slot") - 1)
         .drop(draw, part, offset)
@@ -97,7 +97,7 @@ def assign_shards(
 def moved_rows(rows: DataFrame, n_before: int, n_after: int, key_col: str = "doc_id") -> DataFrame:
     """The rows that change shards with the shard count, with ``old_shard`` and ``shard``."""
     key = F.col(key_col)
-    both = rows.withColumns({"old_shard": shard_of(key, n_before), "shard": shard_of(key, n_after)})
+    both = with_results(rows, old_shard=shard_of(key, n_before), shard=shard_of(key, n_after))
     return both.where(F.col("old_shard") != F.col("shard"))
 
 

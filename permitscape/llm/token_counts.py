@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from permitscape.llm.batches import batched, flat_bytes, offsets, per_worker, ranges, split_words
 from permitscape.llm.characters import compose, kind_of, lower
-from permitscape.llm.columns import text_of
+from permitscape.llm.columns import text_of, with_results
 from permitscape.llm.vocabulary import CONTRACTIONS, Vocabulary
 
 # A worker forgets its memoized steps when it has this many states, about 200 MB.
@@ -48,12 +48,13 @@ def with_prefix_counts(
 
     Entry i of ``prefix_tokens`` is the number of tokens that the first i code points would have if
     encoded alone, and ``n_tokens`` is its last entry. No token is added, and a special token's
-    string counts as one. A null or empty text has the table [0].
+    string counts as one. A null or empty text has the table [0], and a very long one a full table.
+    Every row stays, repeated or not, and so does every column that is not named like a result.
     """
     counter = per_worker(docs.sparkSession, PrefixCounter(vocabulary))
     table = batched(counter, text_of(text_col), "array<int>", COUNT_SLICE_BYTES)
     total = F.element_at("prefix_tokens", -1).cast("long")
-    return docs.withColumn("prefix_tokens", table).withColumn("n_tokens", total)
+    return with_results(with_results(docs, prefix_tokens=table), n_tokens=total)
 
 
 def tokens_in_prefix(prefix_tokens: Column, n_characters: Column) -> Column:
