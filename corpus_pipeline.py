@@ -8,7 +8,6 @@ table stays empty.
 
 import argparse
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,13 +69,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents.
 
     What a stage keeps is written as Parquet to the shared checkpoint folder and read again by the
-    next, so a lost executor repeats tasks of one stage only. Its working tables are then freed.
+    next, so a lost executor repeats tasks of one stage only. Its working tables and the table of
+    the stage before it are then freed, so at most two stages' tables exist at a time.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = keep_only_result(spark, partial(stage, spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 1:
+            docs = read_table(spark, sf_dir, "documents")
+        else:
+            docs = keep_only_result(spark, lambda: after(n_stages - 1))
+        _, stage = STAGES[n_stages - 1]
+        return stage(spark, docs, sf_dir)
+
+    return after(len(STAGES))
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
