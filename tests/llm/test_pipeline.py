@@ -1,8 +1,6 @@
 """The corpus pipeline, stage by stage."""
 
 from collections import Counter
-from pathlib import Path
-from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -11,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from permitscape.llm.secret_scan import find_secrets
 from permitscape.llm.tables import read_table
-from permitscape.runtime.scratch import materialize, shared_folder
+from permitscape.runtime.scratch import materialize
 from tests.faults import assert_survives_lost_shuffles
 from tests.llm.corpus import ODD_ROWS, no_documents, odd_documents, sql_rows
 from tests.llm.test_near_duplicates import brute_force
@@ -78,11 +76,11 @@ def test_an_empty_corpus_stays_empty(spark, source):
     assert run_stages(spark, no_documents(spark), source)[-1].collect() == []
 
 
-def test_a_stage_table_is_freed_once_the_next_is_written(spark, source):
-    shared = Path(urlparse(shared_folder(spark)).path)
-    before = set(shared.iterdir())
+def test_a_stage_table_is_freed_once_the_next_is_written(spark, source, monkeypatch, tmp_path):
+    shared = tmp_path / "shared"
+    monkeypatch.setattr("permitscape.runtime.scratch.shared_folder", lambda _: str(shared))
     assert corpus_pipeline.run(spark, source).count() > 0
-    assert len(set(shared.iterdir()) - before) == 1
+    assert len(list(shared.iterdir())) == 1
 
 
 def test_lost_shuffle_output_changes_no_token(spark, source):
