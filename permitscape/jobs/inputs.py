@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitscape.functions.parsing import read_date
 from permitscape.operators.cleaning import cap
 from permitscape.plans import lots, panel, permits, sales, transit
 from permitscape.runtime.concurrency import concurrently
@@ -105,17 +104,19 @@ class CityData:
         price ceiling, the price fallback or the medians. Lots and stations are one undated
         snapshot, and are the same in every year.
         """
-        clean, profile = concurrently(
-            self.spark, lambda: materialize(self.permits()), self.district_profile
+        clean, profile, typed_sales = concurrently(
+            self.spark,
+            lambda: materialize(self.permits().select(*permits.HISTORY_COLUMNS)),
+            self.district_profile,
+            lambda: sales.type_sales(self.raw(SALES.only(*sales.PRICE_FIELDS))),
         )
 
         def labelled(rows: DataFrame) -> DataFrame:
             return panel.district_labels(permits.yearly_activity(rows))
 
         def prices_before(year: int) -> DataFrame:
-            earlier = F.year(read_date("sale_date")) < year
-            raw = self.raw(SALES.only(*sales.PRICE_FIELDS)).where(earlier)
-            sold = sales.clean_sales(sales.screen_sales(raw))
+            earlier = typed_sales.where(F.year("sale_date") < year)
+            sold = sales.clean_sales(sales.screen_typed_sales(earlier))
             return sales.borough_prices(sales.neighborhood_prices(sold))
 
         def panel_before(year: int) -> DataFrame:

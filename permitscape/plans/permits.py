@@ -31,6 +31,17 @@ ACTIVITY_COLUMNS = (
     "permits_3yr_avg",
 )
 
+# What ``known_before`` and a district's ``yearly_activity`` read of a clean permit.
+HISTORY_COLUMNS = (
+    "borough",
+    "community_board",
+    "permit_year",
+    "permit_type",
+    "is_new_building",
+    "issuance_date",
+    "approval_lag_days",
+)
+
 LABEL = "high_development"
 TOP_QUARTILE = 0.75
 

@@ -41,11 +41,20 @@ def screen_sales(raw: DataFrame, strict: bool = False) -> Screen:
     borough as it came stays in ``borough_code``. With ``strict``, a sale that passes everything
     but the borough rule raises ``InvalidValuesError``.
     """
-    typed = materialize(
+    return screen_typed_sales(type_sales(raw), strict)
+
+
+def type_sales(raw: DataFrame) -> DataFrame:
+    """Every raw sale with its values read and its borough decoded, stored."""
+    return materialize(
         read_fields(raw, SALES).withColumns(
             {"borough": decoded_borough("borough"), "borough_code": F.col("borough")}
         )
     )
+
+
+def screen_typed_sales(typed: DataFrame, strict: bool = False) -> Screen:
+    """``screen_sales`` of sales that are already typed."""
     at_market = F.col("sale_price") > NOMINAL_PRICE
     ceiling = column_quantiles(typed.where(at_market), ["sale_price"], TRIM_SHARE)["sale_price"]
     screen = Screen(
