@@ -23,6 +23,9 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A file that may hold quoted line breaks is read by a single task, so none may grow with its table.
+_MAX_ROWS_PER_CSV_FILE = 250_000
+
 
 def read_csv(
     spark: SparkSession,
@@ -55,7 +58,8 @@ def same_header_groups(spark: SparkSession, paths: Sequence[str]) -> list[list[s
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Replace the CSV folder at ``path`` and return its rows as read back."""
-    df.write.csv(path, mode="overwrite", **_CSV_DIALECT)
+    writer = df.write.option("maxRecordsPerFile", _MAX_ROWS_PER_CSV_FILE)
+    writer.csv(path, mode="overwrite", **_CSV_DIALECT)
     return read_csv(df.sparkSession, path, df.schema)
 
 
