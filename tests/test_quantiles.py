@@ -58,3 +58,15 @@ def test_column_quantiles_interpolate_and_skip_nulls(spark):
     rows = frame(spark, "a int, b double", [(n, None) for n in (1, 2, 3, 10, None)])
     assert column_quantiles(rows, ["a", "b"], 0.75) == {"a": 4.75, "b": None}
     assert column_quantiles(rows.limit(0), ["a"], 0.5) == {"a": None}
+
+
+@pytest.mark.parametrize("share", [0.5, 0.99])
+def test_columns_have_the_same_quantiles_when_bracketed_and_counted(spark, groups, share):
+    columns = {name: np.resize(groups[name], 400).tolist() for name in list(groups)[:7]}
+    columns |= {"blank": [None] * 400, "gaps": [None, 1.0, 2.0, 4.0] * 100}
+    columns["endless"] = [float("-inf"), 1.0, 2.0, float("inf")] * 100
+    schema = ", ".join(f"`{name}` double" for name in columns)
+    rows = frame(spark, schema, zip(*columns.values())).repartition(3)
+    bracketed = column_quantiles(rows, list(columns), share, max_gathered=20)
+    assert bracketed == column_quantiles(rows, list(columns), share)
+    assert bracketed["hot"] == pytest.approx(np.quantile(columns["hot"], share), rel=1e-14)
