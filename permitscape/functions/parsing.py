@@ -15,6 +15,9 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 # everything that has one row per year, month or day.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
+# Without an exponent, a number of fewer characters than this is certain to be finite.
+_FINITE_LENGTH = 309
+
 _NUMBER = r"\A\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 _WHOLE = r"\A\s*\d+(?:\.0*)?\s*\z"
 _DATE = r"\A\s*\d{4}-\d\d-\d\d(?:[T ]|\s*\z)"
@@ -27,12 +30,16 @@ def read_text(column: str) -> Column:
 
 
 def read_number(column: str) -> Column:
-    """A finite double written with an optional sign, point and exponent."""
+    """A finite double written with an optional sign, point and exponent.
+
+    Only text that could overflow is converted a second time, to see whether it does.
+    """
     text = quoted(column)
     value = f"try_cast({text} AS DOUBLE)"
-    return F.expr(
-        f"CASE WHEN {text} RLIKE r'{_NUMBER}' AND abs({value}) < double('inf') THEN {value} END"
-    )
+    has_exponent = f"contains({text}, 'e') OR contains({text}, 'E')"
+    is_plain = f"octet_length({text}) < {_FINITE_LENGTH} AND NOT ({has_exponent})"
+    is_finite = f"{is_plain} OR abs({value}) < double('inf')"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_NUMBER}' AND ({is_finite}) THEN {value} END")
 
 
 def read_whole(column: str) -> Column:
@@ -45,12 +52,18 @@ def read_whole(column: str) -> Column:
 
 
 def read_date(column: str) -> Column:
-    """A real ``yyyy-MM-dd`` date. Anything after a following ``T`` or space is ignored."""
+    """A real ``yyyy-MM-dd`` date. Anything after a following ``T`` or space is ignored.
+
+    Text that begins with its year is in range by its sort order, and need not be trimmed or cut.
+    """
     text = quoted(column)
     year = f"substring(trim(LEADING '{WHITE_SPACE}' FROM {text}), 1, 4)"
+    in_range = (
+        f"{text} >= '{FIRST_YEAR}' AND {text} < '{LAST_YEAR + 1}' "
+        f"OR {year} >= '{FIRST_YEAR}' AND {year} <= '{LAST_YEAR}'"
+    )
     return F.expr(
-        f"CASE WHEN {text} RLIKE r'{_DATE}' AND {year} >= '{FIRST_YEAR}' "
-        f"AND {year} <= '{LAST_YEAR}' THEN try_cast({text} AS DATE) END"
+        f"CASE WHEN {text} RLIKE r'{_DATE}' AND ({in_range}) THEN try_cast({text} AS DATE) END"
     )
 
 

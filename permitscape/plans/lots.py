@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitscape import city
-from permitscape.functions.labels import land_use_label, look_up, normalized_borough
+from permitscape.functions.labels import land_use_label, normalized_borough
 from permitscape.functions.numeric import at_least, finite, indicator, ratio
 from permitscape.functions.parsing import read_text, read_whole
 from permitscape.operators.cleaning import Screen, cap, fill_gaps, finite_medians
@@ -74,17 +74,19 @@ def clean_lots(raw: DataFrame, settings: PrepareSettings) -> DataFrame:
 
 def cap_report(uncapped: DataFrame, thresholds: Mapping[str, float | None]) -> DataFrame:
     """Per capped measure: its threshold, how many values exceed it and the largest of them."""
-    threshold = look_up(F.col("column_name"), thresholds).cast("double")
-    return (
-        _capped_values(uncapped)
-        .groupBy("column_name")
-        .agg(
-            F.count("value").alias("n_values"),
+
+    def summary(name: str) -> Column:
+        threshold = F.lit(thresholds.get(name)).cast("double")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("n_values"),
             threshold.alias("threshold"),
-            F.count_if(F.col("value") > threshold).alias("n_capped"),
-            F.max("value").alias("max_before"),
+            F.count_if(F.col(name) > threshold).alias("n_capped"),
+            F.max(name).alias("max_before"),
         )
-    )
+
+    summaries = F.array(*map(summary, CAPPED_MEASURES))
+    return uncapped.agg(summaries.alias("summaries")).select(F.inline("summaries"))
 
 
 def estimated_quantiles(

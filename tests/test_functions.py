@@ -41,6 +41,18 @@ def test_dates_are_real_and_in_range(spark):
     check(spark, "string", parsing.read_date("v"), readable | dict.fromkeys(junk))
 
 
+def test_numbers_overflow_by_their_digits_as_by_their_exponent(spark):
+    expected = {"9" * 308: 1e308, "1" + "0" * 308: 1e308, "0" * 400 + "7": 7.0}
+    junk = ["9" * 309, "-" + "9" * 309, "1E999", "-2e308"]
+    check(spark, "string", parsing.read_number("v"), expected | dict.fromkeys(junk))
+
+
+def test_padded_dates_have_the_same_range_of_years(spark):
+    expected = {" 1678-01-01": date(1678, 1, 1), "\t2261-12-31T1": date(2261, 12, 31)}
+    junk = [" 1677-12-31", "\n2262-01-01", "2262-01-01T1"]
+    check(spark, "string", parsing.read_date("v"), expected | dict.fromkeys(junk))
+
+
 def test_only_empty_text_is_null(spark):
     check(spark, "string", parsing.read_text("v"), {"": None, " ": " ", "a ": "a ", None: None})
 

@@ -14,6 +14,7 @@ from permitscape.jobs.transit import vacant_sites_near_transit
 from permitscape.operators.ranking import top_per_group
 from permitscape.operators.relational import lookup_join
 from permitscape.plans.extracts import wanted_permits
+from permitscape.plans.lots import CAPPED_MEASURES, cap_report
 from permitscape.runtime.concurrency import concurrently
 from permitscape.runtime.scratch import keep_only_result, materialize, scratch_scope, shared_folder
 from permitscape.settings import ExtractSettings
@@ -80,6 +81,18 @@ def test_distinct_values_are_counted_only_for_permits_with_copies(spark, source,
     assert steps[:3] == ["Expand", "LeftSemi", "Scan parquet"]
 
 
+def test_capped_values_are_counted_without_a_row_for_each(spark, plan):
+    lots = spark.range(10).selectExpr(*[f"double(nullif(id, 0)) AS {n}" for n in CAPPED_MEASURES])
+    report = cap_report(lots, dict(zip(CAPPED_MEASURES, (7.5, 9.0, 0.0, None))))
+    assert "Expand" not in plan(report)
+    assert {name: rest for name, *rest in report.collect()} == {
+        "assesstot": [9, 7.5, 2, 9.0],
+        "value_per_sqft": [9, 9.0, 0, 9.0],
+        "bldgarea": [9, 0.0, 9, 9.0],
+        "far_proxy": [9, None, 0, 9.0],
+    }
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_end_with_their_scope(spark):
     def stored_file():
         return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
